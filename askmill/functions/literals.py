@@ -40,12 +40,3 @@ PARSERS = {
     "boolean": parse_boolean,
     "timestamp_ntz": parse_timestamp,
 }
-
-
-def parse_as(text: Column, type_name: str) -> Column:
-    """Parse text as ``string`` or as one of the types in ``PARSERS``."""
-    if type_name == "string":
-        return text
-    if type_name not in PARSERS:
-        raise ValueError(f"Exported text cannot be read as {type_name}.")
-    return PARSERS[type_name](text)

@@ -1,9 +1,8 @@
 """Predicting which new questions will be closed, from what is known when they are asked."""
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,45 +34,44 @@ def predict_question_closed(
 
 
 def question_evidence(posts: DataFrame, users: DataFrame) -> DataFrame:
-    """Every dated question's title words and tags as ``terms``, and its owner's standing."""
+    """Every dated question with its ``terms``: title words, tags, and its owner's standing.
+
+    Standing is one term for each power of e that the reputation reaches, so it needs no scaling and
+    its effect need not be linear.
+    """
     questions = steps.with_owners(
         steps.dated_questions(posts), users, "reputation", how="left", hot=steps.prolific_askers(posts)
     )
-    tags = F.transform(tag_list(), lambda tag: F.concat(F.lit("<"), tag))
-    return questions.select(
-        "post_id",
-        "year",
-        F.isnotnull("closed_date").alias("was_closed"),
-        F.concat(title_words(), tags).alias("terms"),
-        F.log1p(F.greatest("reputation", F.lit(0))).alias("standing"),
-        F.isnull("reputation").alias("lacks_standing"),
+    magnitude = F.floor(F.log1p(F.greatest("reputation", F.lit(0))))
+    levels = F.sequence(F.lit(0), F.when(F.isnull("reputation"), 0).otherwise(magnitude + 1))
+    terms = F.concat(
+        title_words(),
+        F.transform(tag_list(), lambda tag: F.concat(F.lit("tag:"), tag)),
+        F.transform(levels, lambda level: F.concat(F.lit("standing:"), level)),
     )
+    was_closed = F.isnotnull("closed_date").alias("was_closed")
+    return questions.select("post_id", "year", was_closed, terms.alias("terms"))
 
 
-def train(evidence: DataFrame, *, features: int = 2**16, penalty: float = 10.0) -> PipelineModel:
+def train(evidence: DataFrame, *, buckets: int = 2**16, penalty: float = 10.0) -> LogisticRegressionModel:
     """Fit a logistic regression. Hashing the terms fixes the model's size whatever the vocabulary.
 
     The ``penalty`` on large weights is shared among the questions, so it fades as they grow.
     """
-    examples = evidence.select(
-        F.col("was_closed").cast("double").alias("label"), "terms", "standing", "lacks_standing"
-    )
     # One blank example of each outcome, so that a model exists even if training lacks one of them.
-    blanks = evidence.sparkSession.range(0, 2, numPartitions=1).select(
-        F.col("id").cast("double"), F.array().cast("array<string>"), F.lit(0.0), F.lit(True)
-    )
-    examples = examples.union(blanks)
-    stages = [
-        HashingTF(inputCol="terms", outputCol="hashed", numFeatures=features, binary=True),
-        VectorAssembler(inputCols=["hashed", "standing", "lacks_standing"], outputCol="features"),
-        LogisticRegression(
-            regParam=penalty / examples.count(), standardization=False, maxIter=50, tol=1e-4
-        ),
-    ]
-    return Pipeline(stages=stages).fit(examples)
+    blanks = evidence.sparkSession.range(0, 2, numPartitions=1).withColumn("terms", F.array())
+    examples = evidence.select(F.col("was_closed").cast("double").alias("label"), "terms").union(blanks)
+    regression = LogisticRegression(regParam=penalty / examples.count(), standardization=False, tol=1e-4)
+    return regression.fit(_hashed(examples, buckets))
 
 
 def score(evidence: DataFrame, model_folder: str) -> DataFrame:
     """Give each question of ``question_evidence`` its ``closing_chance`` under a stored model."""
+    model = LogisticRegressionModel.load(model_folder)
     chance = vector_to_array(F.col("probability"))[1].alias("closing_chance")
-    return PipelineModel.load(model_folder).transform(evidence).select("post_id", "was_closed", chance)
+    return model.transform(_hashed(evidence, model.numFeatures)).select("post_id", "was_closed", chance)
+
+
+def _hashed(evidence: DataFrame, buckets: int) -> DataFrame:
+    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=buckets, binary=True)
+    return hashing.transform(evidence)

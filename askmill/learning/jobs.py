@@ -1,4 +1,4 @@
-"""The models, each trained on a folder of tables and stored in a fresh place."""
+"""The models, each trained on a folder of tables and stored in ``target`` or a fresh folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,33 +7,33 @@ from askmill.sources.site import Site
 from askmill.workspace import fresh_folder
 
 
-def estimate_question_views(spark: SparkSession, folder: str) -> DataFrame:
+def estimate_question_views(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Estimated views for the questions from 2022 on and for those without a view count."""
-    target = fresh_folder(spark, "views_model")
+    target = target or fresh_folder(spark, "views_model")
     return views.estimate_question_views(Site(spark, folder).posts, target).rows
 
 
-def predict_question_closed(spark: SparkSession, folder: str) -> DataFrame:
+def predict_question_closed(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """The chance that each question from 2022 on gets closed, for moderators to sort by."""
-    site, target = Site(spark, folder), fresh_folder(spark, "closing_model")
+    site, target = Site(spark, folder), target or fresh_folder(spark, "closing_model")
     return closing.predict_question_closed(site.posts, site.users, target).rows
 
 
-def suggest_question_tags(spark: SparkSession, folder: str) -> DataFrame:
+def suggest_question_tags(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Three tags for each question from 2022 on, suggested from its title alone."""
-    target = fresh_folder(spark, "tag_model")
+    target = target or fresh_folder(spark, "tag_model")
     return tag_suggestions.suggest_question_tags(Site(spark, folder).posts, target).rows
 
 
-def recommend_tags_to_answerers(spark: SparkSession, folder: str) -> DataFrame:
+def recommend_tags_to_answerers(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Five new tags for each user who answered before 2022."""
-    target = fresh_folder(spark, "tag_recommendations")
+    target = target or fresh_folder(spark, "tag_recommendations")
     return tag_recommendations.recommend_tags_to_answerers(Site(spark, folder).posts, target).rows
 
 
-def user_segments(spark: SparkSession, folder: str) -> DataFrame:
+def user_segments(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Every user in one of five segments of activity."""
-    site, target = Site(spark, folder), fresh_folder(spark, "user_segments")
+    site, target = Site(spark, folder), target or fresh_folder(spark, "user_segments")
     return segments.user_segments(site.users, site.posts, site.comments, site.badges, target).rows
 
 

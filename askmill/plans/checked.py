@@ -1,17 +1,17 @@
 """The whole run: from CSV files to the five core reports, each checked against its SQL form."""
 
 import logging
-from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from askmill.operators.compare import compare_tables
 from askmill.operators.reshape import stack
 from askmill.plans import core, core_sql
+from askmill.session import side_by_side
 from askmill.sources.csv_files import CSV_FILES, read_records
 from askmill.sources.loader import load_export
 
@@ -72,24 +72,32 @@ CORE_REPORTS = (
 )
 
 
+@dataclass(frozen=True)
+class CheckedReports:
+    """The reports' rows, and the names of the reports whose forms disagree, even if they are empty.
+
+    A row has its ``report``, ``position``, ``label`` and ``measure``, and ``forms_agree``: whether
+    both forms of that whole report have equal columns, types, rows and order.
+    """
+
+    rows: DataFrame
+    mismatched: list[str]
+
+
 def export_to_checked_reports(
     spark: SparkSession, csv_folder: str, location: str, prefix: str = "", pattern: str = CSV_FILES
-) -> DataFrame:
+) -> CheckedReports:
     """Load a folder of CSV files into named tables under ``location`` and check the reports."""
     loaded = load_export(read_records(spark, csv_folder, pattern=pattern), location, prefix)
     return check_reports(spark, loaded.names)
 
 
 def check_reports(
-    spark: SparkSession, names: Mapping[str, str], reports: tuple[CoreReport, ...] = CORE_REPORTS
-) -> DataFrame:
-    """Run each report in both forms over the named tables.
-
-    One row per report row: its ``position``, ``label`` and ``measure``, and ``forms_agree``, which
-    tells whether the two forms of that whole report have equal columns, types, rows and order.
-    """
+    spark: SparkSession, names: Mapping[str, str], reports: Sequence[CoreReport] = CORE_REPORTS
+) -> CheckedReports:
+    """Run each report in both forms over the named tables, and log any rows in which they differ."""
 
-    def check(report: CoreReport) -> DataFrame:
+    def check(report: CoreReport) -> tuple[DataFrame, bool]:
         comparison = compare_tables(
             report.operations(*(spark.table(names[table]) for table in report.tables)),
             core_sql.run_report(spark, report.sql, names),
@@ -97,17 +105,19 @@ def check_reports(
         )
         forms_agree = comparison.is_equal()
         if not forms_agree:
-            mismatch = comparison.schema_mismatches or comparison.differences().take(50)
+            # A report has no more rows than its limit or the calendar has years.
+            mismatch = comparison.schema_mismatches or comparison.differences().collect()
             log.error("%s: operations (left) and SQL (right) differ: %s", report.name, mismatch)
-        return comparison.left.select(
+        rows = comparison.left.select(
             F.lit(report.name).alias("report"),
             F.col("position").cast("int"),
             F.col(report.label).alias("label"),
             F.col(report.measure).cast("double").alias("measure"),
             F.lit(forms_agree).alias("forms_agree"),
         )
+        return rows, forms_agree
 
     # The reports are independent, so one's small last stages overlap with another's scans.
-    with ThreadPoolExecutor(len(reports)) as pool:
-        runs = [pool.submit(inheritable_thread_target(spark)(check), report) for report in reports]
-        return stack(run.result() for run in runs)
+    rows, verdicts = zip(*side_by_side(spark, [partial(check, report) for report in reports]))
+    mismatched = [report.name for report, agrees in zip(reports, verdicts) if not agrees]
+    return CheckedReports(stack(rows), mismatched)

@@ -208,7 +208,8 @@ def signup_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     return activity.signup_cohort_retention(site.users, site.posts, site.comments)
 
 
-def sample_site_extract(spark: SparkSession, folder: str) -> DataFrame:
+def sample_site_extract(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Write a tenth of the threads as a five-table extract, and list the size of each."""
-    drawn = extract.write_extract(Site(spark, folder), fresh_folder(spark, "extract"))
+    target = target or fresh_folder(spark, "extract")
+    drawn = extract.write_extract(Site(spark, folder), target)
     return extract.thread_sizes(drawn.posts, drawn.comments, drawn.votes)

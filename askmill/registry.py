@@ -1,4 +1,8 @@
-"""Every job by name. A job takes a session and a folder of tables, and returns a DataFrame."""
+"""Every job by name.
+
+A job takes a session and a folder of tables, and returns a DataFrame. One that stores something also
+takes a ``target`` folder for it.
+"""
 
 import inspect
 from collections.abc import Callable

@@ -1,10 +1,15 @@
-"""Building a Spark session, and changing its settings for a while."""
+"""Building a Spark session and working with it."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
+
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -12,6 +17,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Lets Spark drop the checkpoints that iterative jobs have moved past.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python line behind every column expression doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -44,3 +51,10 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def side_by_side(spark: SparkSession, actions: Sequence[Callable[[], Result]]) -> list[Result]:
+    """Run independent Spark actions at once, in the caller's job group, and return their results."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        runs = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [run.result() for run in runs]

@@ -9,9 +9,9 @@ from askmill.sources.site import Site
 from askmill.workspace import fresh_folder
 
 
-def approx_active_users(spark: SparkSession, folder: str) -> DataFrame:
+def approx_active_users(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Distinct users who posted or commented per month, per year and overall, estimated."""
-    site, target = Site(spark, folder), fresh_folder(spark, "monthly_users")
+    site, target = Site(spark, folder), target or fresh_folder(spark, "monthly_users")
     return active_users(store_monthly_summaries(site.posts, site.comments, target))
 
 

@@ -4,14 +4,13 @@ All functions take records in the form of ``export_records``, as ``csv_files.rea
 them. Columns bind by their exact header name, so the files of one source may differ in order.
 """
 
-from collections.abc import Sequence
-from functools import reduce
-from operator import or_
+import json
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from askmill.functions.literals import parse_as
+from askmill.functions.literals import PARSERS
 from askmill.functions.records import field_text, split_fields
 from askmill.operators.joins import lookup, lookup_measured
 from askmill.sources.schemas import EXPORT_SOURCES, USERS_CSV, ExportSource
@@ -29,8 +28,6 @@ QUARANTINE_SCHEMA = (
     "file_name STRING, record_no BIGINT, source_table STRING, reason STRING, csv_text STRING"
 )
 
-_ABSENT = -1
-
 
 def read_headers(records: DataFrame) -> DataFrame:
     """The column ``names`` of every file whose header is well quoted."""
@@ -46,41 +43,37 @@ def parse_records(records: DataFrame, sources: Sequence[ExportSource]) -> DataFr
     columns; ``reason``, null unless it is faulty; and ``is_loadable``. An empty or unparsable field
     is null, as is a column that the record's own source or file does not have.
     """
-    types = {field.name: field.dataType for source in sources for field in source.schema}
+    columns = {name: kind for source in sources for name, kind in source.kinds.items()}
+    kinds = sorted(set(columns.values()))
     records = records.where(F.col("source_table").isin([source.name for source in sources]))
     data = records.where(F.col("record_no") != 0)
     bound = lookup_measured(
         data.withColumn("fields", split_fields(F.col("csv_text"))),
-        _layouts(records, sources, list(types)),
+        _layouts(records, sources, columns),
         ["file_name", "source_table"],
         spread_by=["record_no"],
         how="left",
     )
 
-    texts, values, losses = {}, [], []
-    for slot, (name, data_type) in enumerate(types.items()):
-        field = F.get("fields", F.col("places")[slot])
-        texts[f"text_{slot}"] = F.when(field != "", field_text(field))
-        text = F.col(f"text_{slot}")
-        values.append(parse_as(text, data_type.simpleString()).alias(name))
-        needed_by = [source.name for source in sources if name in source.required]
-        is_lost = text.isNotNull() & F.col("row")[name].isNull()
-        losses.append(F.col("source_table").isin(needed_by) & is_lost)
-
+    # Columns of one type are parsed in a loop. Spelled out one by one, they would make a generated
+    # method too large for the JVM to compile, which is several times slower.
+    parsed = bound.selectExpr(
+        "*", *(f"transform({kind}_places, place -> get(fields, place)) AS {kind}_fields" for kind in kinds)
+    ).withColumns({f"{kind}_values": _parse_fields(kind) for kind in kinds})
+    row = [
+        F.expr(f"get({kind}_values, get(slots, {number}))").alias(name)
+        for number, (name, kind) in enumerate(columns.items())
+    ]
     rejection = (
-        F.when(F.isnull("places"), MISSING_COLUMN)
+        F.when(F.isnull("field_count"), MISSING_COLUMN)
         .when(F.isnull("fields"), BAD_QUOTING)
         .when(F.size("fields") != F.col("field_count"), FIELD_COUNT)
     )
-    return (
-        bound.withColumns(texts)
-        .withColumn("row", F.struct(*values))
-        .select(
-            *records.columns,
-            "row",
-            F.coalesce(rejection, F.when(reduce(or_, losses), BAD_VALUE)).alias("reason"),
-            rejection.isNull().alias("is_loadable"),
-        )
+    return parsed.select(
+        *records.columns,
+        F.struct(*row).alias("row"),
+        F.coalesce(rejection, F.when(_loses_required_value(kinds), BAD_VALUE)).alias("reason"),
+        rejection.isNull().alias("is_loadable"),
     )
 
 
@@ -107,25 +100,54 @@ def quarantine_faulty_records(
     return written(parsed.where(F.isnotnull("reason")).select(*QUARANTINE_COLUMNS), folder)
 
 
-def _layouts(
-    records: DataFrame, sources: Sequence[ExportSource], columns: Sequence[str]
-) -> DataFrame:
-    """Per file: its ``field_count`` and the ``places`` of the columns, null if it lacks any needed."""
-
-    def places(source: ExportSource) -> Column:
-        def place(column: str) -> Column:
-            if column not in source.schema.names:
-                return F.lit(_ABSENT)
-            return F.array_position("names", source.header_of(column)).cast("int") - 1
-
-        is_complete = F.col("source_table") == source.name
-        for column in source.required:
-            is_complete &= place(column) != _ABSENT
-        return F.when(is_complete, F.array(*map(place, columns)))
-
-    return read_headers(records).select(
-        "file_name",
-        "source_table",
-        F.size("names").alias("field_count"),
-        F.coalesce(*map(places, sources)).alias("places"),
+def _layouts(records: DataFrame, sources: Sequence[ExportSource], columns: Mapping[str, str]) -> DataFrame:
+    """One row per file whose header holds all required columns, telling how to read its records.
+
+    ``<type>_places`` lists where the source's columns of that type stand in a record, -1 if nowhere,
+    and ``required_places`` does so for the required ones. ``slots`` tells where each of ``columns``
+    stands in the list of its type.
+    """
+    kinds = sorted(set(columns.values()))
+
+    def declared(source: ExportSource) -> dict[str, list]:
+        groups = {"required": source.required, **{kind: source.columns_of(kind) for kind in kinds}}
+        slots = [groups[kind].index(name) if name in groups[kind] else -1 for name, kind in columns.items()]
+        return {"slots": slots, **{group: [*map(source.header_of, names)] for group, names in groups.items()}}
+
+    declarations = F.from_json(
+        F.lit(json.dumps({source.name: declared(source) for source in sources})),
+        "MAP<STRING, MAP<STRING, ARRAY<STRING>>>",
+    )
+    places = [
+        f"transform(wanted['{group}'], header -> int(array_position(names, header)) - 1) AS {group}_places"
+        for group in ["required", *kinds]
+    ]
+    return (
+        read_headers(records)
+        .withColumn("wanted", declarations[F.col("source_table")])
+        .selectExpr(
+            "file_name",
+            "source_table",
+            "size(names) AS field_count",
+            "CAST(wanted['slots'] AS ARRAY<INT>) AS slots",
+            *places,
+        )
+        .where(~F.array_contains("required_places", -1))
     )
+
+
+def _parse_fields(kind: str) -> Column:
+    if kind != "string" and kind not in PARSERS:
+        raise ValueError(f"Exported text cannot be read as {kind}.")
+    parse = PARSERS.get(kind, field_text)
+    return F.transform(f"{kind}_fields", lambda field: F.when(field != "", parse(field)))
+
+
+def _loses_required_value(kinds: Sequence[str]) -> Column:
+    lost = [
+        f"""size(filter({kind}_values, (value, slot) -> value IS NULL
+            AND {kind}_fields[slot] != '' AND array_contains(required_places, {kind}_places[slot]))) > 0"""
+        for kind in kinds
+        if kind in PARSERS
+    ]
+    return F.expr(" OR ".join(lost) or "false")

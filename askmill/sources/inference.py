@@ -1,6 +1,6 @@
 """Inferring column types from every value of an export, not from a sample."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from askmill.functions.columns import or_zero
@@ -9,6 +9,7 @@ from askmill.functions.records import split_fields
 from askmill.sources.export import read_headers
 
 _PLACE = ["file_name", "source_table", "field_count", "place"]
+_EMPTY = "empty"
 
 
 def infer_column_types(records: DataFrame) -> DataFrame:
@@ -20,42 +21,49 @@ def infer_column_types(records: DataFrame) -> DataFrame:
     Fields are tallied by their place in their file, and only the tallies meet the headers. So the
     records are neither joined nor shuffled, however large one file is.
     """
-    fields = (
+    tallies = (
         records.where(F.col("record_no") != 0)
         .select("file_name", "source_table", split_fields(F.col("csv_text")).alias("fields"))
         .withColumn("field_count", F.size("fields"))
         .select(*_PLACE[:-1], F.posexplode_outer("fields").alias("place", "field"))
+        .groupBy(*_PLACE, _narrowest_type(F.col("field")).alias("kind"))
+        .count()
     )
-    field = F.col("field")
-    tallies = {
-        "filled_fields": F.count_if(field != ""),
-        "empty_fields": F.count_if(field == ""),
-        **{f"fits_{name}": F.count(parse(field)) for name, parse in PARSERS.items()},
-    }
-    by_place = fields.groupBy(*_PLACE).agg(*(tally.alias(name) for name, tally in tallies.items()))
-
     columns = (
         read_headers(records)
         .select("*", F.posexplode("names").alias("place", "column_name"))
         .where(F.array_position("names", F.col("column_name")) == F.col("place") + 1)
         .withColumn("field_count", F.size("names"))
     )
-    by_column = (
-        columns.join(by_place, _PLACE, "left")
+
+    filled = _fields_of(*PARSERS, "string")
+    inferred = (
+        F.when(filled == 0, "string")
+        .when(_fields_of("bigint") == filled, "bigint")
+        .when(_fields_of("bigint", "double") == filled, "double")
+        .when(_fields_of("boolean") == filled, "boolean")
+        .when(_fields_of("timestamp_ntz") == filled, "timestamp_ntz")
+        .otherwise("string")
+    )
+    return (
+        columns.join(tallies, _PLACE, "left")
         .groupBy("source_table", "column_name")
-        .agg(*(or_zero(F.sum(name)).alias(name) for name in tallies))
+        .agg(
+            inferred.alias("inferred_type"),
+            filled.alias("filled_fields"),
+            _fields_of(_EMPTY).alias("empty_fields"),
+            _fields_of("bigint").alias("integer_fields"),
+            _fields_of("timestamp_ntz").alias("timestamp_fields"),
+        )
     )
 
-    filled = F.col("filled_fields")
-    inferred = F.when(filled == 0, "string")
-    for name in PARSERS:
-        inferred = inferred.when(F.col(f"fits_{name}") == filled, name)
-    return by_column.select(
-        "source_table",
-        "column_name",
-        inferred.otherwise("string").alias("inferred_type"),
-        "filled_fields",
-        "empty_fields",
-        F.col("fits_bigint").alias("integer_fields"),
-        F.col("fits_timestamp_ntz").alias("timestamp_fields"),
-    )
+
+def _narrowest_type(field: Column) -> Column:
+    kind = F.when(field == "", _EMPTY)
+    for name, parse in PARSERS.items():
+        kind = kind.when(parse(field).isNotNull(), name)
+    return kind.otherwise("string")
+
+
+def _fields_of(*kinds: str) -> Column:
+    return or_zero(F.sum(F.when(F.col("kind").isin(*kinds), F.col("count"))))

@@ -11,10 +11,11 @@ from askmill.sources.site import Site
 from askmill.workspace import fresh_folder, fresh_name
 
 
-def load_export_tables(spark: SparkSession, folder: str) -> DataFrame:
+def load_export_tables(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Load the five CSV sources into named tables, and account for every record."""
+    target = target or fresh_folder(spark, "export")
     records = Site(spark, folder).export_records
-    return load_export(records, fresh_folder(spark, "export"), f"{fresh_name('site')}_").account()
+    return load_export(records, target, f"{fresh_name('site')}_").account()
 
 
 def load_posts_csv(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,10 +34,11 @@ def load_activity_csv(spark: SparkSession, folder: str) -> DataFrame:
     return export.load_rows(Site(spark, folder).export_records, *sources, keep=["source_table"])
 
 
-def export_rejects(spark: SparkSession, folder: str) -> DataFrame:
+def export_rejects(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Quarantine and list every record that cannot be loaded or loses a value, with the reason."""
+    target = target or fresh_folder(spark, "quarantine")
     records = Site(spark, folder).export_records
-    faulty = export.quarantine_faulty_records(records, fresh_folder(spark, "quarantine"))
+    faulty = export.quarantine_faulty_records(records, target)
     return faulty.drop("source_table")
 
 
@@ -45,9 +47,9 @@ def infer_export_schema(spark: SparkSession, folder: str) -> DataFrame:
     return infer_column_types(Site(spark, folder).export_records)
 
 
-def posts_csv_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+def posts_csv_round_trip(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Export the posts as CSV files and load them again."""
-    files = fresh_folder(spark, "posts_csv")
-    write_csv(Site(spark, folder).posts.select(*POSTS_CSV.required), files)
-    records = read_records(spark, files, source=POSTS_CSV.name)
+    target = target or fresh_folder(spark, "posts_csv")
+    write_csv(Site(spark, folder).posts.select(*POSTS_CSV.required), target)
+    records = read_records(spark, target, source=POSTS_CSV.name)
     return export.load_rows(records, POSTS_CSV.required_only())

@@ -119,6 +119,15 @@ class ExportSource:
     required: tuple[str, ...]
     header_of: Callable[[str], str] = header_name
 
+    @property
+    def kinds(self) -> dict[str, str]:
+        """The name of each column's type, such as ``bigint``."""
+        return {field.name: field.dataType.simpleString() for field in self.schema}
+
+    def columns_of(self, kind: str) -> list[str]:
+        """The columns of one type."""
+        return [name for name, own_kind in self.kinds.items() if own_kind == kind]
+
     def required_only(self) -> "ExportSource":
         """The same source without its optional columns."""
         return replace(self, schema=StructType([self.schema[name] for name in self.required]))

@@ -1,4 +1,8 @@
-"""The streaming jobs, each run over all files of a folder's tables into a fresh place."""
+"""The streaming jobs, each run until it has caught up with the files of a folder's tables.
+
+A job keeps its progress and results in ``target``, by default a fresh folder. Run again with the
+same target, it takes up only the files that have arrived since.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,52 +19,52 @@ from askmill.streaming import (
 from askmill.workspace import fresh_folder
 
 
-def stream_top_badge_per_year(spark: SparkSession, folder: str) -> DataFrame:
+def stream_top_badge_per_year(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Each year's most awarded badge from the stream of awards, ignoring redeliveries."""
-    target = fresh_folder(spark, "top_badges")
+    target = target or fresh_folder(spark, "top_badges")
     top_badges.start(Site(spark, folder).stream("badges"), target).awaitTermination()
     return top_badges.result(spark, target)
 
 
-def stream_post_period_votes(spark: SparkSession, folder: str) -> DataFrame:
+def stream_post_period_votes(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Every titled post's selected votes by period, from the stream of votes."""
-    site, target = Site(spark, folder), fresh_folder(spark, "period_votes")
+    site, target = Site(spark, folder), target or fresh_folder(spark, "period_votes")
     period_votes.start(site.stream("votes"), site.posts, target).awaitTermination()
     return period_votes.result(spark, target)
 
 
-def stream_comment_score_leaders(spark: SparkSession, folder: str) -> DataFrame:
+def stream_comment_score_leaders(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """The ten questions whose comments score highest, from the stream of comments."""
-    site, target = Site(spark, folder), fresh_folder(spark, "comment_leaders")
+    site, target = Site(spark, folder), target or fresh_folder(spark, "comment_leaders")
     comments = site.stream("post_comments")
     comment_leaders.start(comments, site.posts, site.users, target).awaitTermination()
     return comment_leaders.result(spark, target)
 
 
-def stream_daily_votes(spark: SparkSession, folder: str) -> DataFrame:
+def stream_daily_votes(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Daily vote counts by type from the stream of votes, with the late ones told apart."""
-    target = fresh_folder(spark, "daily_votes")
+    target = target or fresh_folder(spark, "daily_votes")
     daily_votes.start(Site(spark, folder).stream("votes"), target).awaitTermination()
     return daily_votes.result(spark, target)
 
 
-def stream_post_state(spark: SparkSession, folder: str) -> DataFrame:
+def stream_post_state(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Each post's latest version and its gain in views, from the stream of updates."""
-    target = fresh_folder(spark, "post_state")
+    target = target or fresh_folder(spark, "post_state")
     post_state.start(Site(spark, folder).stream("post_updates"), target).awaitTermination()
     return post_state.result(spark, target)
 
 
-def stream_early_comments(spark: SparkSession, folder: str) -> DataFrame:
+def stream_early_comments(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """The comments made in their question's first day, from the streams of posts and comments."""
-    site, target = Site(spark, folder), fresh_folder(spark, "early_comments")
+    site, target = Site(spark, folder), target or fresh_folder(spark, "early_comments")
     posts, comments = site.stream("posts"), site.stream("post_comments")
     early_comments.start(posts, comments, target).awaitTermination()
     return early_comments.result(spark, target)
 
 
-def stream_comment_sessions(spark: SparkSession, folder: str) -> DataFrame:
+def stream_comment_sessions(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Each user's sessions of commenting, from the stream of comments."""
-    target = fresh_folder(spark, "comment_sessions")
+    target = target or fresh_folder(spark, "comment_sessions")
     comment_sessions.start(Site(spark, folder).stream("post_comments"), target).awaitTermination()
     return comment_sessions.result(spark, target)

@@ -1,4 +1,8 @@
-"""The upkeep jobs, each run from scratch over a folder of tables into a fresh place."""
+"""The upkeep jobs, each run over a folder of tables.
+
+A job keeps its table in ``target``, by default a fresh folder. Run again with the same target, it
+applies only what is new.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,31 +11,32 @@ from askmill.upkeep import posts, users, view_totals, votes_by_year
 from askmill.workspace import fresh_folder, fresh_name
 
 
-def store_votes_by_year(spark: SparkSession, folder: str) -> DataFrame:
+def store_votes_by_year(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Store each vote once in a named table divided by year, and sum up every year."""
+    target = target or fresh_folder(spark, "votes_by_year")
     votes, table = Site(spark, folder).votes, fresh_name("votes_by_year")
-    votes_by_year.store_votes(votes, table, fresh_folder(spark, "votes_by_year"))
+    votes_by_year.store_votes(votes, table, target)
     return votes_by_year.summarise_votes(votes, spark.table(table))
 
 
-def merge_post_updates(spark: SparkSession, folder: str) -> DataFrame:
+def merge_post_updates(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Store the posts, merge the later exports into them, and return the table as stored."""
-    site, target = Site(spark, folder), fresh_folder(spark, "posts")
+    site, target = Site(spark, folder), target or fresh_folder(spark, "posts")
     posts.store_posts(site.posts, target)
     posts.merge_post_updates(site.post_updates, target)
     return posts.current_posts(spark, target)
 
 
-def refresh_user_view_totals(spark: SparkSession, folder: str) -> DataFrame:
+def refresh_user_view_totals(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Store the view totals per author, then adjust them by the later exports."""
-    site, target = Site(spark, folder), fresh_folder(spark, "view_totals")
+    site, target = Site(spark, folder), target or fresh_folder(spark, "view_totals")
     view_totals.store_view_totals(site.posts, target)
     view_totals.apply_post_updates(site.post_updates, target)
     return view_totals.view_totals(spark, target)
 
 
-def user_history(spark: SparkSession, folder: str) -> DataFrame:
+def user_history(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Turn the repeated exports of the users into a stored history with validity spans."""
-    target = fresh_folder(spark, "user_history")
+    target = target or fresh_folder(spark, "user_history")
     users.merge_user_exports(Site(spark, folder).user_snapshots, target)
     return users.user_history(spark, target)

@@ -6,9 +6,9 @@ from pathlib import Path
 
 import pytest
 
-from askmill.session import build_session
-
-pytest.register_assert_rewrite("tests.support")
+from askmill.session import build_session, session_settings
+from tests.awkward_site import awkward_site
+from tests.support import write_site
 
 
 @pytest.fixture(scope="session")
@@ -35,3 +35,26 @@ def spark(tmp_path_factory):
 def samples() -> Path:
     """The folder that holds one sample site for each scale."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def awkward_folder(spark, tmp_path_factory) -> str:
+    return write_site(tmp_path_factory.mktemp("awkward"), awkward_site())
+
+
+@pytest.fixture(scope="session")
+def empty_folder(spark, tmp_path_factory) -> str:
+    return write_site(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture
+def as_if_huge(spark):
+    """Make a handful of rows take the paths that are meant for huge, skewed tables."""
+    settings = {
+        "spark.askmill.hotKeyRows": "2",
+        "spark.askmill.broadcastBytes": "-1",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with session_settings(spark, settings):
+        yield

@@ -2,8 +2,10 @@
 
 import importlib
 import importlib.util
+import io
 import math
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
 from datetime import datetime
 from pathlib import Path
 
@@ -17,14 +19,6 @@ from pyspark.sql.types import StructType
 from askmill.registry import JOBS_BY_PACKAGE
 from askmill.sources.schemas import TABLES
 
-# Settings under which a handful of rows takes the paths that are meant for huge, skewed tables.
-AS_IF_HUGE = {
-    "spark.askmill.hotKeyRows": "2",
-    "spark.askmill.broadcastBytes": "-1",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-}
-
 _SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP": "timestamp_ntz"}
 
 
@@ -64,6 +58,13 @@ def rows_of(result: DataFrame) -> list[tuple]:
     return [tuple(row) for row in result.collect()]
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan, with the details of every step."""
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
+
+
 def in_order(rows: Iterable[tuple]) -> list[tuple]:
     """Rows sorted by their exact values first and their floats last, with nulls first."""
 

@@ -3,7 +3,7 @@
 import pytest
 
 from askmill.registry import JOBS
-from tests.support import assert_matches_sql, expected_sql
+from tests.support import assert_matches_sql, duck, expected_sql
 
 EXPECTED_SQL = expected_sql()
 ORDERED = {
@@ -27,3 +27,14 @@ def check(spark, name, folder):
 @pytest.mark.parametrize("name", EXPECTED_SQL)
 def test_on_the_sample_site(spark, samples, name):
     check(spark, name, samples / "sf0.01")
+
+
+@pytest.mark.parametrize("name", EXPECTED_SQL)
+def test_on_awkward_rows_with_hot_keys(spark, awkward_folder, as_if_huge, name):
+    assert duck(awkward_folder).sql(EXPECTED_SQL[name]).fetchall()
+    check(spark, name, awkward_folder)
+
+
+@pytest.mark.parametrize("name", EXPECTED_SQL)
+def test_on_empty_tables(spark, empty_folder, name):
+    check(spark, name, empty_folder)
