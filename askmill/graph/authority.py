@@ -6,9 +6,8 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from askmill.functions.columns import or_zero
 from askmill.graph.links import Adjacency, answer_links, self_links
-from askmill.operators.reshape import fan_out
+from askmill.operators.joins import HotKeys, with_group_totals
 from askmill.workspace import checkpoint, single_value
 
 log = logging.getLogger(__name__)
@@ -32,16 +31,25 @@ def pagerank(links: DataFrame, *, damping: float = 0.85, tolerance: float = 1e-6
     if not 0 <= damping < 1:
         raise ValueError(f"The damping must be at least 0 and below 1, not {damping}.")
     links = checkpoint(links)
-    nodes = checkpoint(_node_weights(links))
+    hubs = HotKeys.of(links, ["source"])
+    nodes = checkpoint(_weights_in(links))
+    shares = with_group_totals(links, ["source"], {"out": F.sum("weight")}, spread_by=["target"], hot=hubs)
+    flows = shares.select("source", "target", (damping * F.col("weight") / F.col("out")).alias("weight"))
+
     rank, earlier = F.col("rank"), F.col("earlier")
+    receiver = F.col("target").alias("node")
+    next_state = [
+        (1 + F.sum(rank * F.col("weight"))).alias("rank"),
+        F.max(F.when(F.col("source") == F.col("target"), earlier)).alias("earlier"),
+    ]
     slowest = damping**_STEPS
 
-    state, last_change, has_leapt = nodes.withColumn("rank", F.lit(1.0)), None, False
-    with Adjacency(links.unionByName(self_links(nodes))) as adjacency:
+    state, last_change, has_leapt = nodes.select("node", F.lit(1.0).alias("rank")), None, False
+    with Adjacency(flows.union(self_links(nodes)), hubs) as adjacency:
         for steps in count(_STEPS, _STEPS):
             state = state.withColumn("earlier", rank)
             for _ in range(_STEPS):
-                state = _step(adjacency, state, damping)
+                state = adjacency.send(state).groupBy(receiver).agg(*next_state)
             state = checkpoint(state)
             change = single_value(state, F.max(F.abs(rank - earlier) / rank)) or 0.0
             log.info("PageRank changes by %.1e after %d steps", change, steps)
@@ -55,24 +63,10 @@ def pagerank(links: DataFrame, *, damping: float = 0.85, tolerance: float = 1e-6
             last_change = change
 
     total = single_value(state, F.sum(rank))
-    return state.select("node", (rank / total).alias("rank"), "weight_in")
-
-
-def _node_weights(links: DataFrame) -> DataFrame:
-    weight, none = F.col("weight"), F.lit(0).cast("bigint")
-    ends = fan_out(
-        [
-            {"node": F.col("source"), "weight_out": weight, "weight_in": none},
-            {"node": F.col("target"), "weight_out": none, "weight_in": weight},
-        ]
-    )
-    sums = [F.sum(name).alias(name) for name in ("weight_out", "weight_in")]
-    return links.select(ends).groupBy("node").agg(*sums)
+    return state.select("node", (rank / total).alias("rank")).join(nodes, "node")
 
 
-def _step(adjacency: Adjacency, state: DataFrame, damping: float) -> DataFrame:
-    inflow = F.sum(F.try_divide(F.col("rank") * F.col("weight"), "weight_out"))
-    is_own = F.col("source") == F.col("target")
-    kept = [F.max(F.when(is_own, F.col(n))).alias(n) for n in ("earlier", "weight_out", "weight_in")]
-    received = adjacency.send(state).groupBy(F.col("target").alias("node"))
-    return received.agg((1 + damping * or_zero(inflow)).alias("rank"), *kept)
+def _weights_in(links: DataFrame) -> DataFrame:
+    sources = links.select(F.col("source").alias("node"), F.lit(0).alias("weight"))
+    ends = sources.union(links.select("target", "weight"))
+    return ends.groupBy("node").agg(F.sum("weight").alias("weight_in"))

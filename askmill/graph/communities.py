@@ -19,12 +19,13 @@ from askmill.graph.links import (
     both_ways,
     follow_labels,
     merge_by_label,
+    name_groups,
     self_links,
     with_end_labels,
 )
-from askmill.operators.joins import HotKeys, lookup
+from askmill.operators.joins import HotKeys, lookup, with_group_totals
 from askmill.operators.ranking import best_by
-from askmill.workspace import single_value, sized_checkpoint
+from askmill.workspace import checkpoint, single_value, sized_checkpoint
 
 log = logging.getLogger(__name__)
 
@@ -39,23 +40,17 @@ def user_communities(posts: DataFrame, *, seed: int = 0) -> DataFrame:
     the user gave or got, and ``inside_links`` those of them that stayed within the community.
     """
     links = sized_checkpoint(both_ways(answer_links(posts)))
-    members = louvain(links, seed=seed)
-    hubs = HotKeys.of(links, ["source"])
     is_inside = F.col("source_label") == F.col("target_label")
     ties = (
-        with_end_labels(links, members, hubs)
-        .groupBy(F.col("source").alias("user_id"), F.col("source_label").alias("label"))
+        with_end_labels(links, louvain(links, seed=seed), HotKeys.of(links, ["source"]))
+        .groupBy(F.col("source").alias("node"), F.col("source_label").alias("label"))
         .agg(
             F.sum("weight").alias("answer_links"),
             or_zero(F.sum(F.when(is_inside, F.col("weight")))).alias("inside_links"),
         )
     )
-    communities = members.groupBy("label").agg(
-        F.min("node").alias("community_id"), F.count("*").alias("community_size")
-    )
-    large = HotKeys.of(members, ["label"])
-    return lookup(ties, communities, ["label"], spread_by=["user_id"], hot=large).select(
-        "user_id", "community_id", "community_size", "answer_links", "inside_links"
+    return name_groups(ties, "community").select(
+        F.col("node").alias("user_id"), "community_id", "community_size", "answer_links", "inside_links"
     )
 
 
@@ -66,53 +61,60 @@ def louvain(links: DataFrame, *, sweeps: int = 6, min_gain: float = 0.01, seed:
     modularity by less than ``min_gain``, and a level that lowers it is discarded.
     """
     total_weight = single_value(links, F.sum("weight"))
-    members = links.select(F.col("source").alias("node"), F.col("source").alias("label")).distinct()
+    nodes = _node_weights(links)
+    members = nodes.select("node", F.col("node").alias("label"))
     if not total_weight:
         return members
-    quality = modularity(links, total_weight)
+    size, quality = _size_and_modularity(nodes, total_weight)
+    users = size
     for level in count():
-        hubs = HotKeys.of(links, ["source"])
+        # No node has more links, and no community more members, than there are nodes.
+        hubs = HotKeys.of(links, ["source"], size=size)
         seeds = [hash((seed, level, sweep)) for sweep in range(sweeps)]
-        labels = _move_nodes(links, hubs, total_weight, seeds)
+        labels = _move_nodes(nodes, links, hubs, size, total_weight, seeds)
         links = sized_checkpoint(merge_by_label(links, labels, hubs))
-        gain = modularity(links, total_weight) - quality
-        if gain > 0:
-            quality += gain
-            log.info("Modularity is %.3f after level %d", quality, level)
-            members = sized_checkpoint(follow_labels(members, labels))
-        if gain < min_gain:
+        nodes = _node_weights(links)
+        size, reached = _size_and_modularity(nodes, total_weight)
+        log.info("Level %d has %d communities and modularity %.3f", level, size, reached)
+        if reached > quality:
+            common = HotKeys.of(members, ["label"], size=users)
+            members = sized_checkpoint(follow_labels(members, labels, common))
+        if reached < quality + min_gain:
             return members
+        quality = reached
+
+
+def _node_weights(links: DataFrame) -> DataFrame:
+    inside = or_zero(F.sum(F.when(F.col("source") == F.col("target"), F.col("weight"))))
+    per_node = links.groupBy(F.col("source").alias("node"))
+    return checkpoint(per_node.agg(F.sum("weight").alias("degree"), inside.alias("inside")))
 
 
-def modularity(merged: DataFrame, total_weight: int) -> float:
-    """The modularity of a two-way graph in which each node stands for one community."""
-    inside = F.sum(F.when(F.col("source") == F.col("target"), F.col("weight")))
-    term = or_zero(inside) / total_weight - (F.sum("weight") / total_weight) ** 2
-    return single_value(merged.groupBy("source").agg(term.alias("term")), F.sum("term"))
+def _size_and_modularity(nodes: DataFrame, total_weight: int) -> tuple[int, float]:
+    """The number of nodes, and the modularity of leaving each in a community of its own."""
+    term = F.col("inside") / total_weight - (F.col("degree") / total_weight) ** 2
+    return tuple(nodes.agg(F.count("*"), F.sum(term)).collect()[0])
 
 
-def _move_nodes(links: DataFrame, hubs: HotKeys, total_weight: int, seeds: list[int]) -> DataFrame:
-    degrees = links.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("degree"))
-    state = sized_checkpoint(degrees.withColumn("label", F.col("node")))
-    between = links.where(F.col("source") != F.col("target")).unionByName(self_links(state))
-    targets = state.select(F.col("node").alias("target"), F.col("degree").alias("target_degree"))
+def _move_nodes(
+    nodes: DataFrame, links: DataFrame, hubs: HotKeys, size: int, total_weight: int, seeds: list[int]
+) -> DataFrame:
+    """Start each node alone, make one sweep of moves per seed, and return the nodes' labels."""
+    is_own, degree = F.col("source") == F.col("target"), F.col("degree")
+    between = links.where(~is_own).unionByName(self_links(nodes))
+    targets = nodes.select(F.col("node").alias("target"), degree.alias("target_degree"))
     weighed = lookup(between, targets, ["target"], spread_by=["source"], hot=hubs)
+
+    option = [F.col("target").alias("node"), F.col("target_degree").alias("degree"), "label", "volume"]
+    ties = [F.sum("weight").alias("ties"), F.bool_or(is_own).alias("is_current")]
+    others_volume = F.col("volume") - F.when(F.col("is_current"), degree).otherwise(0)
+    best = best_by("label", F.col("ties") - degree * (others_volume / total_weight)).alias("label")
+
+    state = nodes.select("node", degree, F.col("node").alias("label"))
     with Adjacency(weighed, hubs) as adjacency:
         for seed in seeds:
-            state = sized_checkpoint(_sweep(adjacency, state, total_weight, seed))
+            large = HotKeys.of(state, ["label"], size=size)
+            sized = with_group_totals(state, ["label"], {"volume": F.sum(degree)}, spread_by=["node"], hot=large)
+            heard = adjacency.send(sized).where(is_own | (chance("target", seed) < _MOVING_SHARE))
+            state = sized_checkpoint(heard.groupBy(*option).agg(*ties).groupBy("node", degree).agg(best))
     return state.select("node", "label")
-
-
-def _sweep(adjacency: Adjacency, state: DataFrame, total_weight: int, seed: int) -> DataFrame:
-    volumes = state.groupBy("label").agg(F.sum("degree").alias("volume"))
-    is_own = F.col("source") == F.col("target")
-    options = (
-        adjacency.send(lookup(state, volumes, ["label"], spread_by=["node"]))
-        .where(is_own | (chance("target", seed) < _MOVING_SHARE))
-        .groupBy(F.col("target").alias("node"), F.col("target_degree").alias("degree"), "label", "volume")
-        .agg(F.sum("weight").alias("ties"), F.bool_or(is_own).alias("is_current"))
-    )
-    degree = F.col("degree")
-    others_volume = F.col("volume") - F.when(F.col("is_current"), degree).otherwise(0)
-    gain = F.col("ties") - degree * (others_volume / total_weight)
-    return options.groupBy("node", "degree").agg(best_by("label", gain).alias("label"))

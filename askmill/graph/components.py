@@ -1,16 +1,17 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020).
 
-In each pass every node joins the neighbour with the smallest hash, and the groups so formed become
-the nodes of a smaller graph. The graph shrinks by a constant factor in expectation, so even a long
-chain takes a logarithmic number of passes, each cheaper than the one before.
+In each pass every node chooses the neighbour with the smallest hash, and takes as its label either
+that neighbour or the neighbour's own choice, whichever has the smaller hash. The labels become the
+nodes of a smaller graph. A star collapses at once and a chain to about a third, so the number of
+passes is logarithmic, and each is cheaper than the one before.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from askmill.graph.links import answer_links, both_ways, follow_labels, merge_by_label
+from askmill.graph.links import answer_links, both_ways, follow_labels, merge_by_label, name_groups
 from askmill.operators.joins import HotKeys, lookup
-from askmill.workspace import checkpoint, sized_checkpoint
+from askmill.workspace import sized_checkpoint
 
 
 def user_components(posts: DataFrame) -> DataFrame:
@@ -23,31 +24,26 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Each ``node`` with its component's smallest node, ``component_id``, and ``component_size``."""
     contractions = []
     links = sized_checkpoint(both_ways(links))
-    while not links.isEmpty():
-        hubs = HotKeys.of(links, ["source"])
-        labels = sized_checkpoint(_first_neighbours(links, seed=len(contractions)))
-        contractions.append((labels, hubs))
+    while size := links.count():
+        hubs = HotKeys.of(links, ["source"], size=size)
+        labels = sized_checkpoint(_choose_labels(links, hubs, seed=len(contractions)))
+        contractions.append((labels, HotKeys.of(labels, ["label"], size=size)))
         merged = merge_by_label(links, labels, hubs)
         links = sized_checkpoint(merged.where(F.col("source") != F.col("target")))
 
-    # Later contractions are smaller, so composing them from the last keeps the early joins cheap.
-    final = nodes.select("node", F.col("node").alias("label")).limit(0)
-    for labels, hubs in reversed(contractions):
-        final = follow_labels(labels, final, hubs)
-    members = checkpoint(follow_labels(nodes.withColumn("label", F.col("node")), final, HotKeys()))
+    # Later contractions are smaller, so composing them from the last keeps most joins cheap.
+    own_labels = nodes.withColumn("label", F.col("node"))
+    members = own_labels.limit(0)
+    for labels, common in [*reversed(contractions), (own_labels, HotKeys())]:
+        members = follow_labels(labels, members, common)
+    return name_groups(members, "component")
 
-    components = members.groupBy("label").agg(
-        F.min("node").alias("component_id"), F.count("*").alias("component_size")
-    )
-    return lookup(members, components, ["label"], spread_by=["node"]).drop("label")
 
+def _choose_labels(links: DataFrame, hubs: HotKeys, seed: int) -> DataFrame:
+    def place(node: str) -> Column:
+        return F.xxhash64(F.lit(seed), node)
 
-def _first_neighbours(links: DataFrame, seed: int) -> DataFrame:
-    """Label each node with whichever of itself and its neighbours comes first in a hashed order."""
-
-    def shuffled(end: str):
-        return F.xxhash64(F.lit(seed), end)
-
-    first = F.when(shuffled("target") < shuffled("source"), F.col("target")).otherwise(F.col("source"))
-    candidates = links.select(F.col("source").alias("node"), first.alias("first"))
-    return candidates.groupBy("node").agg(F.min_by("first", shuffled("first")).alias("label"))
+    choices = links.groupBy(F.col("source").alias("node")).agg(F.min_by("target", place("target")).alias("first"))
+    followed = lookup(choices, choices.toDF("first", "second"), ["first"], spread_by=["node"], hot=hubs)
+    label = F.when(place("first") < place("second"), F.col("first")).otherwise(F.col("second"))
+    return followed.select("node", label.alias("label"))

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from askmill.operators.joins import LANE, HotKeys, lookup
+from askmill.operators.joins import LANE, HotKeys, lookup, with_group_totals
 from askmill.operators.reshape import fan_out
 from askmill.plans import steps
 from askmill.session import shuffle_partitions
+from askmill.workspace import checkpoint
 
 
 def answer_links(posts: DataFrame) -> DataFrame:
@@ -51,13 +52,19 @@ def merge_by_label(links: DataFrame, labels: DataFrame, hubs: HotKeys) -> DataFr
     return with_end_labels(links, labels, hubs).groupBy(*ends).agg(F.sum("weight").alias("weight"))
 
 
-def follow_labels(labels: DataFrame, later: DataFrame, common: HotKeys | None = None) -> DataFrame:
+def follow_labels(labels: DataFrame, later: DataFrame, common: HotKeys) -> DataFrame:
     """Replace each node's label by the label that this label got later as a node, if it got one."""
     onward = later.select(F.col("node").alias("label"), F.col("label").alias("later_label"))
     joined = lookup(labels, onward, ["label"], spread_by=["node"], how="left", hot=common)
     return joined.select("node", F.coalesce("later_label", "label").alias("label"))
 
 
+def name_groups(members: DataFrame, name: str) -> DataFrame:
+    """Replace each ``label`` by its group's smallest node and size, ``<name>_id`` and ``<name>_size``."""
+    totals = {f"{name}_id": F.min("node"), f"{name}_size": F.count("*")}
+    return with_group_totals(checkpoint(members), ["label"], totals, spread_by=["node"]).drop("label")
+
+
 class Adjacency:
     """Links cached in the layout of a join on their source, for use in a ``with`` block.
 

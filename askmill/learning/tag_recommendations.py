@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from askmill.functions.columns import or_zero
 from askmill.functions.posts import tag_list
 from askmill.learning.common import FIRST_HELD_OUT_YEAR, Outcome, reported
-from askmill.operators.joins import lookup, lookup_measured
+from askmill.operators.joins import lookup, lookup_measured, with_group_totals
 from askmill.operators.ranking import top_k_per_group
 from askmill.operators.reshape import fan_out, stack
 from askmill.operators.running import number_rows
@@ -62,20 +62,9 @@ def recommend_tags_to_answerers(
     chosen = best(F.desc("votes"), by_popularity)
     recommended = written(chosen.select("user_id", "position", "tag"), f"{folder}/recommendations")
 
-    new = answered.where(F.col("answers") == 0)
-    groups = {
-        "tested": lookup_measured(new, popular, ["tag"], spread_by=["user_id"]),
-        "hits": chosen.where("is_hit"),
-        "popular_hits": best(by_popularity).where("is_hit"),
-    }
-    users = stack(rows.select("user_id", F.lit(name).alias("group")) for name, rows in groups.items())
-    sizes = users.distinct().agg(*(F.count_if(F.col("group") == name).alias(name) for name in groups))
-    report = sizes.select(
-        F.col("tested").alias("tested_users"),
-        F.try_divide("hits", "tested").alias("hit_share"),
-        F.try_divide("popular_hits", "tested").alias("hit_share_of_most_popular"),
-    )
-    return reported(recommended, report.collect()[0].asDict(), folder)
+    new_tags = lookup_measured(answered.where(F.col("answers") == 0), popular, ["tag"], spread_by=["user_id"])
+    report = _hit_shares(chosen, best(by_popularity), new_tags)
+    return reported(recommended, report, folder)
 
 
 def tag_affinities(tag_lists: DataFrame, min_affinity: float) -> DataFrame:
@@ -92,9 +81,8 @@ def tag_affinities(tag_lists: DataFrame, min_affinity: float) -> DataFrame:
     )
     pairs = adjacent.select(fan_out([{"tag": tag, "other": other}, {"tag": other, "other": tag}]))
     meetings = sized_checkpoint(pairs.groupBy(tag, other).agg(F.count("*").alias("meetings")))
-    totals = meetings.groupBy(tag).agg(F.sum("meetings").alias("all_meetings"))
     return (
-        lookup(meetings, totals, ["tag"], spread_by=["other"])
+        with_group_totals(meetings, ["tag"], {"all_meetings": F.sum("meetings")}, spread_by=["other"])
         .select(tag, other, (F.col("meetings") / F.col("all_meetings")).alias("affinity"))
         .where(F.col("affinity") >= min_affinity)
     )
@@ -114,3 +102,19 @@ def _popular_candidates(known: DataFrame, popular: DataFrame, wanted: int) -> Da
     places = F.explode(F.sequence(F.lit(1), F.col("count") + wanted)).alias("popularity")
     needed = known.groupBy("user_id").count().select("user_id", places)
     return lookup_measured(needed, popular, ["popularity"], spread_by=["user_id"])
+
+
+def _hit_shares(chosen: DataFrame, most_popular: DataFrame, new_tags: DataFrame) -> dict:
+    marks = [
+        chosen.select("user_id", F.col("is_hit").alias("hit")),
+        most_popular.select("user_id", F.col("is_hit").alias("popular_hit")),
+        new_tags.select("user_id", F.lit(True).alias("has_new_tag")),
+    ]
+    flags = [F.bool_or(name).alias(name) for name in ("hit", "popular_hit", "has_new_tag")]
+    tested = stack(marks).groupBy("user_id").agg(*flags).where(F.col("has_new_tag") & F.isnotnull("hit"))
+    shares = tested.agg(
+        F.count("*").alias("tested_users"),
+        F.avg(F.col("hit").cast("int")).alias("hit_share"),
+        F.avg(F.col("popular_hit").cast("int")).alias("hit_share_of_most_popular"),
+    )
+    return shares.collect()[0].asDict()

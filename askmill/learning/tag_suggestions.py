@@ -4,14 +4,16 @@ The model is a table: for each word, the tags that it makes more likely and by h
 a count and scoring is a join, so neither the vocabulary nor the tags need to fit on one machine.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from askmill.functions.posts import has_title, tag_list, title_words
 from askmill.learning.common import FIRST_HELD_OUT_YEAR, Outcome, reported
-from askmill.operators.joins import HotKeys, lookup
+from askmill.operators.joins import HotKeys, lookup, lookup_measured
 from askmill.operators.ranking import top_k, top_k_per_group
+from askmill.operators.reshape import stack
 from askmill.plans.steps import dated_questions
+from askmill.session import shuffle_partitions
 from askmill.workspace import checkpoint, written
 
 
@@ -30,7 +32,8 @@ def suggest_question_tags(
     suggested = checkpoint(suggest(held_out, model_folder, suggestions))
 
     picks = suggested.groupBy("post_id").agg(F.collect_list("tag").alias("picks"))
-    usual = F.lit(_most_used(held_out, model_folder, suggestions)).cast("array<string>")
+    most_used = _most_used(posts.sparkSession, model_folder, suggestions).collect()
+    usual = F.lit([row.tag for row in most_used]).cast("array<string>")
     tested = held_out.select("post_id", tag_list().alias("actual")).where(F.size("actual") > 0)
     hits = tested.join(picks, "post_id").agg(
         F.count("*").alias("tested_questions"),
@@ -75,19 +78,20 @@ def suggest(questions: DataFrame, model_folder: str, suggestions: int = 3) -> Da
     """
     spark = questions.sparkSession
     weights = spark.read.schema("word STRING, tag STRING, weight DOUBLE").parquet(f"{model_folder}/weights")
-    words = questions.select("post_id", F.explode(F.array_distinct(title_words())).alias("word"))
-    pointed = lookup(words, weights, ["word"], spread_by=["post_id"]).select("post_id", "tag", "weight")
-    usual = F.lit(_most_used(questions, model_folder, suggestions)).cast("array<string>")
-    fillers = questions.select("post_id", F.posexplode(usual).alias("usual_place", "tag"))
+    # Every title also holds the empty word, which points to the most used tags without any weight.
+    fillers = _most_used(spark, model_folder, suggestions).withColumn("word", F.lit(""))
+    words = F.explode(F.array_append(F.array_distinct(title_words()), "")).alias("word")
+    # Divided by question first, the far more numerous candidates never need a shuffle of their own.
+    titles = questions.repartition(shuffle_partitions(spark), "post_id").select("post_id", words)
     candidates = (
-        pointed.unionByName(fillers, allowMissingColumns=True)
+        lookup_measured(titles, stack([weights, fillers]), ["word"], spread_by=["post_id"])
         .groupBy("post_id", "tag")
-        .agg(F.round(F.sum("weight"), 9).alias("weight"), F.min("usual_place").alias("usual_place"))
+        .agg(F.round(F.sum("weight"), 9).alias("weight"), F.max("uses").alias("uses"))
     )
-    order = [F.desc("weight"), F.asc_nulls_last("usual_place"), "tag"]
-    return top_k_per_group(candidates, suggestions, ["post_id"], order).select("post_id", "position", "tag")
+    best = top_k_per_group(candidates, suggestions, ["post_id"], [F.desc("weight"), F.desc("uses"), "tag"])
+    return best.select("post_id", "position", "tag")
 
 
-def _most_used(questions: DataFrame, model_folder: str, count: int) -> list[str]:
-    uses = questions.sparkSession.read.schema("tag STRING, uses BIGINT").parquet(f"{model_folder}/tags")
-    return [row.tag for row in top_k(uses, count, [F.desc("uses")], ["tag"]).collect()]
+def _most_used(spark: SparkSession, model_folder: str, count: int) -> DataFrame:
+    uses = spark.read.schema("tag STRING, uses BIGINT").parquet(f"{model_folder}/tags")
+    return top_k(uses, count, [F.desc("uses")])

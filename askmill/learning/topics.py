@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from askmill.functions.periods import PERIOD_NAMES, span_label
-from askmill.functions.posts import title_words
+from askmill.functions.posts import has_title, title_words
 from askmill.learning.mixture import fit_mixture
 from askmill.operators.ranking import top_k_per_group
 from askmill.operators.reshape import pivot_counts, with_group_share
@@ -45,9 +45,10 @@ def title_topics(
 
 def question_topics(posts: DataFrame, *, topics: int = 12, seed: int = 0) -> DataFrame:
     """The ``topic`` of every question whose title holds ``words`` other than English stop words."""
-    stop_words = F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("english"))), " ")
-    words = F.array_except(title_words(), stop_words).alias("words")
-    titles = questions_of(posts).select("post_id", "creation_date", words).where(F.size("words") > 0)
+    stop_words = StopWordsRemover.loadDefaultStopWords("english")
+    words = F.array_distinct(F.filter(title_words(), lambda word: ~word.isin(stop_words))).alias("words")
+    titled = questions_of(posts).where(has_title())
+    titles = checkpoint(titled.select("post_id", "creation_date", words)).where(F.size("words") > 0)
     return fit_mixture(titles, "words", topics, seed=seed).assign(titles, "words")
 
 

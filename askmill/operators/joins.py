@@ -5,10 +5,12 @@ later step relies on the partitioning. Where the many side cannot be aggregated
 these joins, which work in any plan.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from askmill.session import shuffle_partitions
@@ -34,10 +36,15 @@ class HotKeys:
     lanes: int = 1
 
     @classmethod
-    def of(cls, rows: DataFrame, key: Sequence[str]) -> "HotKeys":
-        """Find the hot keys with one pre-aggregated pass over the key columns. Null is a key."""
+    def of(cls, rows: DataFrame, key: Sequence[str], *, size: int | None = None) -> "HotKeys":
+        """Find the hot keys with one pre-aggregated pass over the key columns. Null is a key.
+
+        The pass is skipped if the rows' ``size`` is known to be too small for any key to be hot.
+        """
         spark = rows.sparkSession
         lane_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(HOT_KEY_ROWS)))
+        if size is not None and size <= lane_rows:
+            return cls()
         counts = rows.groupBy(F.xxhash64(*key).alias("hash")).agg(F.count("*").alias("rows"))
         hot = counts.where(F.col("rows") > lane_rows).orderBy(F.desc("rows")).take(_MOST_HOT_KEYS)
         if not hot:
@@ -90,6 +97,28 @@ def lookup(
     return joined.drop(LANE)
 
 
+def with_group_totals(
+    rows: DataFrame,
+    key: Sequence[str],
+    totals: Mapping[str, Column],
+    *,
+    spread_by: Sequence[str],
+    hot: HotKeys | None = None,
+) -> DataFrame:
+    """Give every row the aggregates ``totals`` of its group, or nulls if its key is null.
+
+    Without hot keys this is a window. With them, it is an aggregation and a ``lookup``, which reads
+    ``rows`` twice, so they should be cheap to read.
+    """
+    hot = hot or HotKeys.of(rows, key)
+    if hot.hashes:
+        table = rows.groupBy(*key).agg(*(total.alias(name) for name, total in totals.items()))
+        joined = lookup(rows, table, key, spread_by=spread_by, how="left", hot=hot)
+        return joined.select(*rows.columns, *totals)
+    group, has_key = Window.partitionBy(*key), reduce(and_, map(F.isnotnull, key))
+    return rows.withColumns({name: F.when(has_key, total.over(group)) for name, total in totals.items()})
+
+
 def lookup_measured(
     rows: DataFrame,
     table: DataFrame,

@@ -439,3 +439,17 @@ SELECT cohort, date_diff('month', cohort, creation_date)::INT AS months_since,
 FROM members JOIN {USER_ACTIONS} USING (user_id)
 WHERE creation_date >= cohort GROUP BY cohort, months_since, cohort_users
 """
+
+THREAD_SIZES = f"""
+WITH members AS (
+    SELECT id AS question_id, id AS post_id FROM {QUESTIONS}
+    UNION ALL SELECT parent_id, id FROM {ANSWERS}
+)
+SELECT id AS question_id,
+       (SELECT count(*) FROM {ANSWERS} WHERE parent_id = question.id) AS answers,
+       (SELECT count(*) FROM members JOIN post_comments USING (post_id)
+        WHERE members.question_id = question.id) AS comment_rows,
+       (SELECT count(*) FROM members JOIN votes USING (post_id)
+        WHERE members.question_id = question.id) AS vote_rows
+FROM {QUESTIONS} AS question
+"""

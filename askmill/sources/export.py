@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from askmill.functions.literals import PARSERS
 from askmill.functions.records import field_text, split_fields
-from askmill.operators.joins import lookup, lookup_measured
+from askmill.operators.joins import lookup_measured, with_group_totals
 from askmill.sources.schemas import EXPORT_SOURCES, USERS_CSV, ExportSource
 from askmill.workspace import checkpoint, written
 
@@ -88,8 +88,7 @@ def load_users_with_copies(records: DataFrame) -> DataFrame:
     A repeated id repeats that user in the author reports, so it is worth finding before they run.
     """
     users = checkpoint(load_rows(records, USERS_CSV.required_only(), keep=RECORD_KEY))
-    copies = users.groupBy("id").agg(F.count("*").alias("id_copies"))
-    return lookup(users, copies, ["id"], spread_by=RECORD_KEY, how="left").drop(*RECORD_KEY)
+    return with_group_totals(users, ["id"], {"id_copies": F.count("*")}, spread_by=RECORD_KEY).drop(*RECORD_KEY)
 
 
 def quarantine_faulty_records(

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from askmill.operators.ranking import top_k
 from askmill.plans import steps
 from askmill.sources.store import Store, StoredTable
-from askmill.streaming.runner import keep_current
+from askmill.streaming.runner import first_deliveries, keep_current
 
 _QUESTION = "post_id BIGINT, title STRING, comments_total_score BIGINT, display_name STRING"
 # Scores can be negative, so a leader can fall and any other question may have to take its place.
@@ -35,7 +35,7 @@ def start(
         # This window sees only the rows that the limit has left.
         store.replace(LEADERS, leaders.withColumn("position", F.row_number().over(Window.orderBy(*order))))
 
-    once = comments.select("id", "post_id", "score").dropna(subset="post_id").dropDuplicates(["id"])
+    once = first_deliveries(comments.where(F.isnotnull("post_id")).select("id", "post_id", "score"))
     totals = once.groupBy("post_id").agg(F.sum("score").alias("comments_total_score"))
     return keep_current(totals, folder, replace_leaders, output_mode="update", every=every)
 

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from askmill.functions.dates import seconds
 from askmill.operators.sessions import END, START, merge_spans, slot_spans
 from askmill.sources.store import Store, StoredTable
-from askmill.streaming.runner import keep_current
+from askmill.streaming.runner import first_deliveries, keep_current
 
 SESSIONS = StoredTable(
     "sessions",
@@ -43,11 +43,8 @@ def start(
         merged = merge_spans(spans.union(touched), "user_id", pause_seconds, list(totals))
         store.upsert(SESSIONS, merged, remove=touched)
 
-    once = (
-        comments.dropna(subset=["user_id", "creation_date"])
-        .select("id", "user_id", "creation_date", "score")
-        .dropDuplicates(["id"])
-    )
+    placed = comments.dropna(subset=["user_id", "creation_date"])
+    once = first_deliveries(placed.select("id", "user_id", "creation_date", "score"))
     return keep_current(once, folder, merge_batch, every=every)
 
 

@@ -13,7 +13,7 @@ from askmill.functions.dates import day_of
 from askmill.operators.reshape import stack
 from askmill.sources.schemas import TEXT, VOTES, schema_of
 from askmill.sources.store import Store, StoredTable
-from askmill.streaming.runner import keep_current
+from askmill.streaming.runner import first_deliveries, keep_current
 from askmill.workspace import single_value
 
 LATE, UNDATED = "late", "undated"
@@ -47,7 +47,7 @@ def start(
         store.append(CLOSED_DAYS, counts.where(is_closed))
         store.replace(OPEN_DAYS, counts.where(~is_closed))
 
-    return keep_current(votes.dropDuplicates(["id"]), folder, count_batch, every=every)
+    return keep_current(first_deliveries(votes), folder, count_batch, every=every)
 
 
 def result(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,16 +1,32 @@
-"""Matching a stream of questions with a stream of comments, to follow each question's first day."""
+"""Matching a stream of posts with a stream of comments, to follow each question's first day.
+
+No row is too late, so Spark's stream-stream join would keep every comment for ever, and those of a
+much discussed post in one task. But a post arrives only once, which settles its comments for good.
+So only comments whose post has not arrived yet are kept waiting.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from askmill.functions.dates import SECONDS_PER_DAY, seconds, seconds_between
-from askmill.plans.steps import dated_questions
-from askmill.streaming.runner import append_files
+from askmill.functions.dates import SECONDS_PER_DAY, seconds_between
+from askmill.functions.posts import is_question
+from askmill.operators.joins import lookup
+from askmill.operators.reshape import stack
+from askmill.sources.store import Store, StoredTable
+from askmill.streaming.runner import first_deliveries, keep_current
+from askmill.workspace import checkpoint
 
-MATCHES = "early_comments"
-MATCHES_SCHEMA = (
-    "comment_id BIGINT, post_id BIGINT, owner_user_id BIGINT, score BIGINT, delay_seconds BIGINT"
+# asked_at is null unless the post is a dated question.
+ARRIVED_POSTS = StoredTable("arrived_posts", "post_id BIGINT, owner_user_id BIGINT, asked_at TIMESTAMP_NTZ")
+WAITING_COMMENTS = StoredTable(
+    "waiting_comments",
+    "comment_id BIGINT, post_id BIGINT, score BIGINT, creation_date TIMESTAMP_NTZ",
+    key=["comment_id"],
+)
+MATCHES = StoredTable(
+    "early_comments",
+    "comment_id BIGINT, post_id BIGINT, owner_user_id BIGINT, score BIGINT, delay_seconds BIGINT",
 )
 
 
@@ -20,37 +36,36 @@ def start(
     folder: str,
     *,
     within_seconds: int = SECONDS_PER_DAY,
-    lanes: int = 8,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Append each comment made within ``within_seconds`` of its question once."""
-    questions = dated_questions(posts).select(
-        "post_id",
-        "owner_user_id",
-        F.col("creation_date").alias("asked_at"),
-        F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))).alias("lane"),
-    )
-    once = (
-        comments.dropna(subset=["post_id", "creation_date"])
-        .select("id", "post_id", "score", "creation_date")
-        .dropDuplicates(["id"])
-        .withColumn("lane", F.pmod(F.xxhash64("id"), F.lit(lanes)).cast("int"))
-    )
-    made, asked = F.col("creation_date"), F.col("asked_at")
-    matches = (
-        once.join(questions, ["post_id", "lane"])
-        .where((made >= asked) & (made < asked + seconds(within_seconds)))
-        .select(
-            F.col("id").alias("comment_id"),
-            "post_id",
-            "owner_user_id",
-            "score",
-            seconds_between(asked, made).alias("delay_seconds"),
+    """Append each comment made within ``within_seconds`` of its question once, whichever comes first."""
+    made, delay = F.col("creation_date"), seconds_between("asked_at", "creation_date")
+
+    def match_batch(batch: DataFrame, store: Store) -> None:
+        store.append(ARRIVED_POSTS, batch.where(F.isnull("comment_id")))
+        waiting = store.read(WAITING_COMMENTS)
+        new = batch.where(F.isnotnull("comment_id")).select(*waiting.columns)
+        unsettled = stack([new, waiting.withColumn("has_waited", F.lit(True))])
+        their_posts = store.read_matching(ARRIVED_POSTS, unsettled.select("post_id").distinct())
+        their_posts = their_posts.withColumn("has_post", F.lit(True))
+        met = checkpoint(lookup(unsettled, their_posts, ["post_id"], spread_by=["comment_id"], how="left"))
+
+        early = met.where((made >= F.col("asked_at")) & (delay < within_seconds))
+        store.append(MATCHES, early.withColumn("delay_seconds", delay))
+        store.upsert(
+            WAITING_COMMENTS,
+            met.where(F.isnull("has_post") & F.isnull("has_waited")),
+            remove=met.where(F.col("has_post") & F.col("has_waited")),
         )
+
+    arrivals = posts.select(
+        F.col("id").alias("post_id"), "owner_user_id", F.when(is_question(), made).alias("asked_at")
     )
-    return append_files(matches, folder, MATCHES, every)
+    placed = comments.select(F.col("id").alias("comment_id"), "post_id", "score", "creation_date")
+    once = first_deliveries(placed.dropna(subset=["post_id", "creation_date"]), ["comment_id"])
+    return keep_current(stack([arrivals, once]), folder, match_batch, every=every)
 
 
 def result(spark: SparkSession, folder: str) -> DataFrame:
     """All matches so far."""
-    return spark.read.schema(MATCHES_SCHEMA).parquet(f"{folder}/{MATCHES}")
+    return Store(spark, folder).read(MATCHES)

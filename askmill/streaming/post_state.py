@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from askmill.sources.store import Store, StoredTable
-from askmill.streaming.runner import keep_current
+from askmill.streaming.runner import first_deliveries, keep_current
 
 POST_STATE = StoredTable(
     "post_state",
@@ -18,10 +18,9 @@ POST_STATE = StoredTable(
 def start(updates: DataFrame, folder: str, *, every: str | None = None) -> StreamingQuery:
     """Fold every version into its post's state once, and upsert the posts that changed."""
     version = ["exported_at", "title", "view_count", "is_deleted"]
+    versions = updates.withColumn("is_deleted", F.isnotnull("deletion_date")).select("id", *version)
     state = (
-        updates.withColumn("is_deleted", F.isnotnull("deletion_date"))
-        .select("id", *version)
-        .dropDuplicates(["id", "exported_at"])
+        first_deliveries(versions, ["id", "exported_at"])
         .groupBy("id")
         .agg(
             F.count("*").alias("versions"),

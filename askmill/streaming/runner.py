@@ -1,9 +1,11 @@
 """Starting streams so that every micro-batch takes effect exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from askmill.session import session_settings, shuffle_partitions
 from askmill.sources.store import Store
@@ -56,18 +58,26 @@ def keep_current(
         finally:
             batch.unpersist()
 
-    return _start(stream, stream.writeStream.outputMode(output_mode).foreachBatch(apply), folder, every)
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply)
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    session = stream.sparkSession
+    unset = {name: value for name, value in STATE_SETTINGS.items() if session.conf.get(name, None) is None}
+    with session_settings(session, unset):
+        return writer.option("checkpointLocation", f"{folder}/_progress").start()
+
 
+def first_deliveries(stream: DataFrame, key: Sequence[str] = ("id",)) -> DataFrame:
+    """The stream without redeliveries: rows that share a ``key`` must be copies, and one passes.
 
-def append_files(stream: DataFrame, folder: str, name: str, every: str | None = None) -> StreamingQuery:
-    """Append the stream's rows to ``folder/name`` with Spark's own exactly-once Parquet sink."""
-    writer = stream.writeStream.format("parquet").option("path", f"{folder}/{name}")
-    return _start(stream, writer, folder, every)
+    Spark's streaming deduplication has no step before its shuffle, so it would send all copies of a
+    row to one task. Each task therefore first removes the copies within its own Arrow batches.
+    """
+    key = list(key)
 
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(key)).append_column("row", pa.array(np.arange(len(batch))))
+            firsts = numbered.group_by(key, use_threads=False).aggregate([("row", "min")])
+            yield batch.take(firsts["row_min"].combine_chunks())
 
-def _start(stream: DataFrame, writer: DataStreamWriter, folder: str, every: str | None) -> StreamingQuery:
-    spark = stream.sparkSession
-    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    unset = {name: value for name, value in STATE_SETTINGS.items() if spark.conf.get(name, None) is None}
-    with session_settings(spark, unset):
-        return writer.option("checkpointLocation", f"{folder}/_progress").start()
+    return stream.mapInArrow(thin, stream.schema).dropDuplicates(key)

@@ -7,14 +7,14 @@ from pyspark.sql.streaming import StreamingQuery
 from askmill.plans.core import leading_badges
 from askmill.plans.steps import badge_counts
 from askmill.sources.store import Store, StoredTable
-from askmill.streaming.runner import keep_current
+from askmill.streaming.runner import first_deliveries, keep_current
 
 REPORT = StoredTable("top_badges", "year STRING, name STRING, awards BIGINT, max_percentage DOUBLE")
 
 
 def start(badges: DataFrame, folder: str, *, every: str | None = None) -> StreamingQuery:
     """Count each award once, however late or often it comes, and replace the stored report."""
-    awards = badges.where(F.isnotnull("date")).select("id", "name", "date").dropDuplicates(["id"])
+    awards = first_deliveries(badges.where(F.isnotnull("date")).select("id", "name", "date"))
 
     def replace_report(counts: DataFrame, store: Store) -> None:
         store.replace(REPORT, leading_badges(counts))

@@ -58,3 +58,12 @@ def as_if_huge(spark):
     }
     with session_settings(spark, settings):
         yield
+
+
+@pytest.fixture(params=["sample", "awkward"])
+def site_folder(request) -> str:
+    """The sample site as it is, and then the awkward site as if it were huge."""
+    if request.param == "sample":
+        return str(request.getfixturevalue("samples") / "sf0.01")
+    request.getfixturevalue("as_if_huge")
+    return request.getfixturevalue("awkward_folder")
