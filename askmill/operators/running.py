@@ -8,10 +8,11 @@ checkpointed because Spark samples their bounds anew for every plan that uses th
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from askmill.functions.columns import or_zero
+from askmill.operators.joins import lookup_measured
 from askmill.operators.reshape import stack
 from askmill.workspace import checkpoint
 
@@ -44,26 +45,27 @@ def running_totals(
     ``sums`` and ``maxima`` map each new column to the column that it accumulates. Nulls add
     nothing. Rows that tie in ``order`` stay in one slice, so end it with a column that varies.
     """
-    measures = [
-        *((name, F.sum(column), _add) for name, column in (sums or {}).items()),
-        *((name, F.max(column), F.greatest) for name, column in (maxima or {}).items()),
-    ]
-    sliced = checkpoint(rows.repartitionByRange(*order).withColumn(_SLICE, F.spark_partition_id()))
+    sums, maxima = sums or {}, maxima or {}
+    columns = {**sums, **maxima}
+
+    def total(name: str, column: str) -> Column:
+        return F.sum(column) if name in sums else F.max(column)
+
+    def with_carry(name: str) -> Column:
+        carried = F.col("_carried")[name]
+        return or_zero(name) + or_zero(carried) if name in sums else F.greatest(name, carried)
 
+    sliced = checkpoint(rows.repartitionByRange(*order).withColumn(_SLICE, F.spark_partition_id()))
+    per_slice = sliced.groupBy(_SLICE).agg(*(total(name, column).alias(name) for name, column in columns.items()))
     # One row per slice: the number of shuffle partitions bounds this window and the broadcast.
     earlier = Window.orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    totals = sliced.groupBy(_SLICE).agg(*(total.alias(name) for name, total, _ in measures))
-    carried = F.struct(
-        *(F.sum(name).over(earlier).alias(name) for name in sums or {}),
-        *(F.max(name).over(earlier).alias(name) for name in maxima or {}),
-    )
-    carries = totals.select(_SLICE, carried.alias("_carried"))
+    carry = F.struct(*(total(name, name).over(earlier).alias(name) for name in columns))
 
     within = Window.partitionBy(_SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        sliced.withColumns({name: total.over(within) for name, total, _ in measures})
-        .join(F.broadcast(carries), _SLICE)
-        .withColumns({name: combine(name, F.col("_carried")[name]) for name, _, combine in measures})
+        sliced.withColumns({name: total(name, column).over(within) for name, column in columns.items()})
+        .join(F.broadcast(per_slice.select(_SLICE, carry.alias("_carried"))), _SLICE)
+        .withColumns({name: with_carry(name) for name in columns})
         .drop(_SLICE, "_carried")
     )
 
@@ -72,16 +74,16 @@ def value_positions(rows: DataFrame, group: str, value: str) -> DataFrame:
     """Where each distinct value stands when its group is sorted, for exact order statistics.
 
     One row per group and value, with ``copies``, the ``last_position`` that a copy takes, counted
-    from 1, and the ``group_size``. Groups must not be null.
+    from 1, and the ``group_size``. Meant for few, large groups, such as years, none of them null.
     """
     counts = rows.groupBy(group, value).agg(F.count("*").alias("copies"))
     placed = running_totals(counts, [group, value], sums={"_through": "copies"})
-    groups = placed.groupBy(group).agg(
-        F.min(F.col("_through") - F.col("copies")).alias("_before"),
-        F.sum("copies").alias("group_size"),
-    )
+    sizes = placed.groupBy(group).agg(F.sum("copies").alias("group_size"))
+    groups = sizes.withColumn("_before", F.sum("group_size").over(Window.orderBy(group)) - F.col("group_size"))
     last_position = (F.col("_through") - F.col("_before")).alias("last_position")
-    return placed.join(groups, group).select(group, value, "copies", last_position, "group_size")
+    return lookup_measured(placed, groups, [group], spread_by=[value]).select(
+        group, value, "copies", last_position, "group_size"
+    )
 
 
 def as_of_join(
@@ -110,7 +112,3 @@ def as_of_join(
     return merged.where("_is_row").select(
         *rows.columns, *(own[name].alias(name) for name in attached)
     )
-
-
-def _add(left, right):
-    return or_zero(left) + or_zero(right)

@@ -10,7 +10,7 @@ from askmill.sources.schemas import EXPORT_SOURCES, header_name
 from askmill.workspace import checkpoint
 
 CSV_FILES = "*.{csv,csv.gz,csv.bz2}"
-WHOLE_FILE_BYTES = 32 * 1024 * 1024
+WHOLE_FILE_BYTES = 16 * 1024 * 1024
 
 _SOURCE_NAMES = "|".join(source.name for source in EXPORT_SOURCES)
 _SOURCE_IN_PATH = rf"\A.*[/=]({_SOURCE_NAMES})(?![A-Za-z])[^/]*+(?:/[^/]*+)?\z"

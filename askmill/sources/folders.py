@@ -17,9 +17,9 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
-        self._hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+        self._hadoop_path = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")
         configuration = spark.sparkContext._jsc.hadoopConfiguration()
-        self._files = self._hadoop.Path(self.path).getFileSystem(configuration)
+        self._files = self._hadoop_path(self.path).getFileSystem(configuration)
 
     def has(self, name: str) -> bool:
         """Whether the folder holds a file or folder of that name."""
@@ -63,4 +63,4 @@ class Folder:
             raise FileExistsError(f"{self.path}/{name}")
 
     def _child(self, name: str):
-        return self._hadoop.Path(f"{self.path}/{name}")
+        return self._hadoop_path(f"{self.path}/{name}")

@@ -39,7 +39,7 @@ class Store:
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = Folder(spark, folder)
-        self._manifest = {"version": -1, "rows": {}, "changes": {}}
+        self._manifest = {"version": -1, "batch": -1, "rows": {}, "changes": {}}
         if newest := self._folder.last_name(_MANIFESTS):
             self._manifest = json.loads(self._folder.read_text(newest))
 
@@ -48,6 +48,11 @@ class Store:
         """The number of the last publication, counted from 0; -1 for a new store."""
         return self._manifest["version"]
 
+    @property
+    def last_batch(self) -> int:
+        """The number of the last micro-batch that a stream has published; -1 if none."""
+        return self._manifest["batch"]
+
     def read(self, table: StoredTable) -> DataFrame:
         """The table's current rows; none if it was never written."""
         schema = _as_struct(table.schema)
@@ -94,10 +99,16 @@ class Store:
         step = F.lit(len(change_sets))
         change_sets.append(self._write(table, stack(changes).withColumn("_step", step)))
         if len(change_sets) >= MOST_CHANGE_SETS:
-            self.replace(table, self.read(table))
+            self.compact(table)
+
+    def compact(self, table: StoredTable) -> None:
+        """Write the table anew as one folder. Upserts do this by themselves, appends never."""
+        self.replace(table, self.read(table))
 
-    def publish(self) -> None:
+    def publish(self, batch_id: int | None = None) -> None:
         """Make all writes so far visible to other readers, at once."""
+        if batch_id is not None:
+            self._manifest["batch"] = batch_id
         self._manifest["version"] += 1
         name = _MANIFESTS.replace("*", f"{self.version:012d}")
         self._folder.add_text(name, json.dumps(self._manifest, indent=1))

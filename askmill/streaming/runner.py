@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from askmill.session import session_settings, shuffle_partitions
+from askmill.session import PARTITIONS_SETTING, session_settings, shuffle_partitions
 from askmill.sources.store import Store
 
 BatchStep = Callable[[DataFrame, Store], None]
@@ -32,8 +32,8 @@ def keep_current(
 ) -> StreamingQuery:
     """Let ``step`` apply each micro-batch to the store in ``folder``, and publish after each.
 
-    Batch n is published as version n of the store. If a run stops after publishing but before Spark
-    has saved its progress, the replayed batch is recognised by its number and skipped.
+    Each publication records its batch's number. If a run stops after publishing but before Spark
+    has saved its progress, the replayed batch is recognised by that number and skipped.
 
     With ``every``, such as ``"1 minute"``, the query keeps running. Without, it stops once it has
     worked through all input that is there.
@@ -47,21 +47,22 @@ def keep_current(
             # Even a skipped batch must be computed, since that is what saves the stream's state.
             batch.count()
             store = Store(spark, folder)
-            if batch_id == store.version:
+            if batch_id == store.last_batch:
                 return
-            if batch_id != store.version + 1:
+            if batch_id != store.last_batch + 1:
                 raise RuntimeError(f"The saved progress in {folder} does not match its tables.")
             # Spark turns adaptive execution off for stateful streams, but the step is batch work.
             with session_settings(spark, {"spark.sql.adaptive.enabled": "true"}):
                 step(batch, store)
-            store.publish()
+            store.publish(batch_id)
         finally:
             batch.unpersist()
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     session = stream.sparkSession
-    unset = {name: value for name, value in STATE_SETTINGS.items() if session.conf.get(name, None) is None}
+    wanted = {**STATE_SETTINGS, PARTITIONS_SETTING: str(shuffle_partitions(session))}
+    unset = {name: value for name, value in wanted.items() if session.conf.get(name, None) is None}
     with session_settings(session, unset):
         return writer.option("checkpointLocation", f"{folder}/_progress").start()
 

@@ -10,7 +10,10 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from askmill.session import is_local, session_settings
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_CACHE_MAY_COALESCE = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -18,7 +21,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not is_local(spark):
             raise RuntimeError(
                 f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach."
             )
@@ -50,7 +53,9 @@ def sized_checkpoint(rows: DataFrame) -> DataFrame:
     A plain checkpoint inherits the size estimate of its plan. Joins multiply such estimates, so
     after a few passes they rule out every broadcast, and soon computing them outlasts the work.
     """
-    rows.persist()
+    # Caching is what measures the rows. The setting lets a small result take few partitions.
+    with session_settings(rows.sparkSession, {_CACHE_MAY_COALESCE: "true"}):
+        rows.persist()
     try:
         return checkpoint(rows)
     finally:

@@ -8,7 +8,7 @@ import pytest
 
 from askmill.session import build_session, session_settings
 from tests.awkward_site import awkward_site
-from tests.support import write_site
+from tests.support import AS_IF_HUGE, write_site
 
 
 @pytest.fixture(scope="session")
@@ -49,14 +49,7 @@ def empty_folder(spark, tmp_path_factory) -> str:
 
 @pytest.fixture
 def as_if_huge(spark):
-    """Make a handful of rows take the paths that are meant for huge, skewed tables."""
-    settings = {
-        "spark.askmill.hotKeyRows": "2",
-        "spark.askmill.broadcastBytes": "-1",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with session_settings(spark, settings):
+    with session_settings(spark, AS_IF_HUGE):
         yield
 
 

@@ -1,9 +1,12 @@
-"""Every job that has an exact answer, compared with its DuckDB text."""
+"""Every job that has an exact answer, compared with its DuckDB text on three sites."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from askmill.registry import JOBS
-from tests.support import assert_matches_sql, duck, expected_sql
+from askmill.session import session_settings
+from tests.support import AS_IF_HUGE, assert_matches_sql, duck, expected_sql
 
 EXPECTED_SQL = expected_sql()
 ORDERED = {
@@ -20,21 +23,25 @@ ORDERED = {
 }
 
 
-def check(spark, name, folder):
-    assert_matches_sql(JOBS[name](spark, str(folder)), EXPECTED_SQL[name], folder, ordered=name in ORDERED)
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+def comparisons(request, spark, samples, awkward_folder, empty_folder):
+    """All comparisons on one site. They run side by side, since a small job leaves most cores idle."""
+    folder = {"sample": str(samples / "sf0.01"), "awkward": awkward_folder, "empty": empty_folder}[request.param]
 
+    def compare(name):
+        assert_matches_sql(JOBS[name](spark, folder), EXPECTED_SQL[name], folder, ordered=name in ORDERED)
 
-@pytest.mark.parametrize("name", EXPECTED_SQL)
-def test_on_the_sample_site(spark, samples, name):
-    check(spark, name, samples / "sf0.01")
+    with session_settings(spark, AS_IF_HUGE if request.param == "awkward" else {}):
+        pool = ThreadPoolExecutor(4)
+        yield {name: pool.submit(compare, name) for name in EXPECTED_SQL}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", EXPECTED_SQL)
-def test_on_awkward_rows_with_hot_keys(spark, awkward_folder, as_if_huge, name):
-    assert duck(awkward_folder).sql(EXPECTED_SQL[name]).fetchall()
-    check(spark, name, awkward_folder)
+def test_the_job_matches_its_sql(comparisons, name):
+    comparisons[name].result()
 
 
-@pytest.mark.parametrize("name", EXPECTED_SQL)
-def test_on_empty_tables(spark, empty_folder, name):
-    check(spark, name, empty_folder)
+def test_the_awkward_site_gives_every_job_something_to_return(awkward_folder):
+    connection = duck(awkward_folder)
+    assert [name for name, sql in EXPECTED_SQL.items() if not connection.sql(sql).fetchall()] == []

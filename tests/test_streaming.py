@@ -70,7 +70,7 @@ def forget_last_batch(target):
 
 
 def stop_before_publishing(monkeypatch, run):
-    def stop(store):
+    def stop(store, batch_id):
         raise RuntimeError("stopped")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
