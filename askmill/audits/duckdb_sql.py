@@ -1,6 +1,6 @@
 """What the audits return, stated in DuckDB SQL. The tests compare each job with its text."""
 
-from askmill.plans.duckdb_sql import QUESTIONS
+from askmill.plans.duckdb_sql import CORE_REPORT_SUMMARIES, QUESTIONS
 
 COMPARE_TABLES = """
 WITH earlier AS (
@@ -94,3 +94,17 @@ FROM (
 )
 GROUP BY ALL
 """
+
+REDELIVERY_IMPACT = f"""
+WITH comments_once AS (SELECT DISTINCT * FROM post_comments),
+badges_once AS (SELECT DISTINCT * FROM badges),
+votes_once AS (SELECT DISTINCT * FROM votes),
+once AS (
+    WITH post_comments AS (FROM comments_once), badges AS (FROM badges_once), votes AS (FROM votes_once)
+    {CORE_REPORT_SUMMARIES}
+)
+SELECT published.*, once.label AS label_once, once.measure AS measure_once,
+       published.label IS DISTINCT FROM once.label AS is_displaced
+FROM ({CORE_REPORT_SUMMARIES}) AS published JOIN once USING (report, position)
+WHERE report NOT IN ('posts_per_year', 'top_users_by_views')
+"""

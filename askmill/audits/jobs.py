@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from askmill.audits import coverage, lateness
+from askmill.audits import coverage, lateness, redeliveries
 from askmill.audits.links import audit_links
 from askmill.audits.profile import profile_columns
 from askmill.operators import compare
@@ -45,3 +45,8 @@ def question_exclusions(spark: SparkSession, folder: str) -> DataFrame:
 def late_vote_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Per month, how many votes arrived more than a week or a month late."""
     return lateness.late_vote_audit(Site(spark, folder).votes)
+
+
+def redelivery_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Which rows of the core reports would change if redelivered copies counted only once."""
+    return redeliveries.redelivery_impact(Site(spark, folder).main_tables())

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Values of vote_type_id.
-UP, DOWN = 2, 3
+UP, DOWN, BOUNTY_START = 2, 3, 8
 # The types that the reports select by default: down, offensive and spam.
 SELECTED_VOTE_TYPES = (3, 4, 12)
 

@@ -105,6 +105,7 @@ def _move_nodes(
     targets = nodes.select(F.col("node").alias("target"), degree.alias("target_degree"))
     weighed = lookup(between, targets, ["target"], spread_by=["source"], hot=hubs)
 
+    volume = {"volume": F.sum(degree)}
     option = [F.col("target").alias("node"), F.col("target_degree").alias("degree"), "label", "volume"]
     ties = [F.sum("weight").alias("ties"), F.bool_or(is_own).alias("is_current")]
     others_volume = F.col("volume") - F.when(F.col("is_current"), degree).otherwise(0)
@@ -114,7 +115,7 @@ def _move_nodes(
     with Adjacency(weighed, hubs) as adjacency:
         for seed in seeds:
             large = HotKeys.of(state, ["label"], size=size)
-            sized = with_group_totals(state, ["label"], {"volume": F.sum(degree)}, spread_by=["node"], hot=large)
+            sized = with_group_totals(state, ["label"], volume, spread_by=["node"], hot=large)
             heard = adjacency.send(sized).where(is_own | (chance("target", seed) < _MOVING_SHARE))
             state = sized_checkpoint(heard.groupBy(*option).agg(*ties).groupBy("node", degree).agg(best))
     return state.select("node", "label")

@@ -43,7 +43,7 @@ def _choose_labels(links: DataFrame, hubs: HotKeys, seed: int) -> DataFrame:
     def place(node: str) -> Column:
         return F.xxhash64(F.lit(seed), node)
 
-    choices = links.groupBy(F.col("source").alias("node")).agg(F.min_by("target", place("target")).alias("first"))
+    choices = links.groupBy("source").agg(F.min_by("target", place("target"))).toDF("node", "first")
     followed = lookup(choices, choices.toDF("first", "second"), ["first"], spread_by=["node"], hot=hubs)
     label = F.when(place("first") < place("second"), F.col("first")).otherwise(F.col("second"))
     return followed.select("node", label.alias("label"))

@@ -1 +1 @@
-"""Models that learn from earlier years and are judged on the later, held-out ones."""
+"""Models that learn from earlier years and are tested on the later, held-out ones."""

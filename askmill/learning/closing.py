@@ -61,7 +61,7 @@ def train(evidence: DataFrame, *, buckets: int = 2**16, penalty: float = 10.0) -
     # One blank example of each outcome, so that a model exists even if training lacks one of them.
     blanks = evidence.sparkSession.range(0, 2, numPartitions=1).withColumn("terms", F.array())
     examples = evidence.select(F.col("was_closed").cast("double").alias("label"), "terms").union(blanks)
-    regression = LogisticRegression(regParam=penalty / examples.count(), standardization=False, tol=1e-4)
+    regression = LogisticRegression(regParam=penalty / examples.count(), standardization=False, tol=1e-3)
     return regression.fit(_hashed(examples, buckets))
 
 

@@ -18,7 +18,7 @@ REPORT_FILE = "report.json"
 
 @dataclass(frozen=True)
 class Outcome:
-    """What a model yields, and the figures by which to judge it. Undefined figures are None."""
+    """What a model yields, and its held-out figures. Undefined figures are None."""
 
     rows: DataFrame
     report: Mapping[str, float | None]

@@ -60,32 +60,43 @@ def fit_mixture(
     words: str,
     topics: int,
     *,
-    passes: int = 20,
+    tolerance: float = 0.005,
+    most_passes: int = 50,
     smoothing: float = 0.3,
     min_texts: int = 3,
     seed: int = 0,
 ) -> Mixture:
     """Fit ``topics`` topics to each row's array of distinct ``words``.
 
+    Fitting ends when a pass moves less than the share ``tolerance`` of all words to another topic.
     A word in fewer than ``min_texts`` texts is no evidence, as it would only confirm its own text.
     """
     hashed = checkpoint(texts.select(_buckets(words).alias("buckets")))
     noise = np.random.default_rng(seed).normal(size=(BUCKETS, topics)).astype("float32")
     model = Mixture(np.arange(BUCKETS), noise)
-    for _ in range(passes):
+    earlier = 0.0
+    for _ in range(most_passes):
         buckets, counts = _expected_counts(hashed, model)
-        is_prior = buckets == _PRIOR
-        is_word = ~is_prior & (counts.sum(axis=1).round() >= min_texts)
-        uses = counts[is_word] + smoothing
-        model = Mixture(
-            np.concatenate([buckets[is_word], buckets[is_prior]]),
-            np.log(np.concatenate([uses / uses.sum(axis=0), counts[is_prior] + 1])).astype("float32"),
-        )
+        model = _most_likely_model(buckets, counts, smoothing, min_texts)
+        if np.abs(counts - earlier).sum() / 2 <= tolerance * counts.sum():
+            break
+        earlier = counts
     return model
 
 
+def _most_likely_model(buckets: np.ndarray, counts: np.ndarray, smoothing: float, min_texts: int) -> Mixture:
+    is_prior = buckets == _PRIOR
+    is_word = ~is_prior & (counts.sum(axis=1).round() >= min_texts)
+    uses = counts[is_word] + smoothing
+    weights = np.concatenate([uses / uses.sum(axis=0), counts[is_prior] + 1])
+    return Mixture(np.concatenate([buckets[is_word], buckets[is_prior]]), np.log(weights).astype("float32"))
+
+
 def _expected_counts(hashed: DataFrame, model: Mixture) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets in use, and how many of each one's texts the model gives to each topic."""
+    """The buckets in use, and how many of each one's texts the model gives to each topic.
+
+    The result has at most one row per bucket, however many texts there are.
+    """
     posterior = model.posterior()
     topics = [f"topic_{number}" for number in range(model.log_weights.shape[1])]
 
@@ -101,7 +112,7 @@ def _expected_counts(hashed: DataFrame, model: Mixture) -> tuple[np.ndarray, np.
 
     schema = ", ".join(["bucket BIGINT", *(f"{topic} DOUBLE" for topic in topics)])
     summed = hashed.mapInArrow(count, schema).groupBy("bucket").sum(*topics).toArrow()
-    buckets, *counts = (column.to_numpy() for column in summed.columns)
+    buckets, *counts = (column.to_numpy() for column in summed.sort_by("bucket").columns)
     return buckets, np.column_stack(counts)
 
 

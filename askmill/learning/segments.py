@@ -1,12 +1,13 @@
 """Grouping users by how much they ask, answer, comment and win badges."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from askmill.functions.posts import is_answer, is_question
 from askmill.learning.common import Outcome, reported
+from askmill.session import side_by_side
 from askmill.workspace import checkpoint
 
 COUNTS = ("questions", "answers", "comment_rows", "badges")
@@ -20,7 +21,7 @@ def user_segments(
     folder: str,
     *,
     segments: int = 5,
-    starts: int = 2,
+    starts: int = 3,
     seed: int = 0,
 ) -> Outcome:
     """Give every user a ``segment`` by k-means on ln(1 + count), and store each centre and size.
@@ -32,11 +33,14 @@ def user_segments(
     distinct = activity.groupBy(*COUNTS).agg(F.count("*").alias("users"))
     points = checkpoint(distinct.sortWithinPartitions(*COUNTS).withColumn("features", _point()))
 
+    def fit(start: int) -> KMeansModel:
+        means = KMeans(k=segments, weightCol="users", predictionCol="segment", maxIter=100, tol=1e-3)
+        return means.setSeed(seed + start).fit(points)
+
     if points.isEmpty():
         segmented, spread = activity.withColumn("segment", F.lit(0)), None
     else:
-        means = KMeans(k=segments, weightCol="users", predictionCol="segment", maxIter=100, tol=1e-3)
-        models = [means.setSeed(seed + start).fit(points) for start in range(starts)]
+        models = side_by_side(users.sparkSession, fit, range(starts))
         model = min(models, key=lambda fitted: fitted.summary.trainingCost)
         segmented = model.transform(activity.withColumn("features", _point())).drop("features")
         spread = model.summary.trainingCost

@@ -8,7 +8,7 @@ checkpointed because Spark samples their bounds anew for every plan that uses th
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from askmill.functions.columns import or_zero
@@ -46,26 +46,25 @@ def running_totals(
     nothing. Rows that tie in ``order`` stay in one slice, so end it with a column that varies.
     """
     sums, maxima = sums or {}, maxima or {}
-    columns = {**sums, **maxima}
-
-    def total(name: str, column: str) -> Column:
-        return F.sum(column) if name in sums else F.max(column)
-
-    def with_carry(name: str) -> Column:
-        carried = F.col("_carried")[name]
-        return or_zero(name) + or_zero(carried) if name in sums else F.greatest(name, carried)
-
+    totals = {name: F.sum(column) for name, column in sums.items()}
+    totals |= {name: F.max(column) for name, column in maxima.items()}
     sliced = checkpoint(rows.repartitionByRange(*order).withColumn(_SLICE, F.spark_partition_id()))
-    per_slice = sliced.groupBy(_SLICE).agg(*(total(name, column).alias(name) for name, column in columns.items()))
+
     # One row per slice: the number of shuffle partitions bounds this window and the broadcast.
+    per_slice = sliced.groupBy(_SLICE).agg(*(total.alias(name) for name, total in totals.items()))
     earlier = Window.orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    carry = F.struct(*(total(name, name).over(earlier).alias(name) for name in columns))
+    carry = F.struct(
+        *(F.sum(name).over(earlier).alias(name) for name in sums),
+        *(F.max(name).over(earlier).alias(name) for name in maxima),
+    )
 
     within = Window.partitionBy(_SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    carried = F.col("_carried")
     return (
-        sliced.withColumns({name: total(name, column).over(within) for name, column in columns.items()})
+        sliced.withColumns({name: total.over(within) for name, total in totals.items()})
         .join(F.broadcast(per_slice.select(_SLICE, carry.alias("_carried"))), _SLICE)
-        .withColumns({name: with_carry(name) for name in columns})
+        .withColumns({name: or_zero(name) + or_zero(carried[name]) for name in sums})
+        .withColumns({name: F.greatest(name, carried[name]) for name in maxima})
         .drop(_SLICE, "_carried")
     )
 
@@ -79,11 +78,10 @@ def value_positions(rows: DataFrame, group: str, value: str) -> DataFrame:
     counts = rows.groupBy(group, value).agg(F.count("*").alias("copies"))
     placed = running_totals(counts, [group, value], sums={"_through": "copies"})
     sizes = placed.groupBy(group).agg(F.sum("copies").alias("group_size"))
-    groups = sizes.withColumn("_before", F.sum("group_size").over(Window.orderBy(group)) - F.col("group_size"))
+    before = F.sum("group_size").over(Window.orderBy(group)) - F.col("group_size")
+    sized = lookup_measured(placed, sizes.withColumn("_before", before), [group], spread_by=[value])
     last_position = (F.col("_through") - F.col("_before")).alias("last_position")
-    return lookup_measured(placed, groups, [group], spread_by=[value]).select(
-        group, value, "copies", last_position, "group_size"
-    )
+    return sized.select(group, value, "copies", last_position, "group_size")
 
 
 def as_of_join(

@@ -3,7 +3,6 @@
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +31,15 @@ class CoreReport:
     def name(self) -> str:
         return self.operations.__name__
 
+    def summary(self, numbered: DataFrame) -> DataFrame:
+        """This report's numbered rows as ``report``, ``position``, ``label`` and ``measure``."""
+        return numbered.select(
+            F.lit(self.name).alias("report"),
+            F.col("position").cast("int"),
+            F.col(self.label).alias("label"),
+            F.col(self.measure).cast("double").alias("measure"),
+        )
+
 
 CORE_REPORTS = (
     CoreReport(
@@ -108,16 +116,9 @@ def check_reports(
             # A report has no more rows than its limit or the calendar has years.
             mismatch = comparison.schema_mismatches or comparison.differences().collect()
             log.error("%s: operations (left) and SQL (right) differ: %s", report.name, mismatch)
-        rows = comparison.left.select(
-            F.lit(report.name).alias("report"),
-            F.col("position").cast("int"),
-            F.col(report.label).alias("label"),
-            F.col(report.measure).cast("double").alias("measure"),
-            F.lit(forms_agree).alias("forms_agree"),
-        )
-        return rows, forms_agree
+        return report.summary(comparison.left).withColumn("forms_agree", F.lit(forms_agree)), forms_agree
 
     # The reports are independent, so one's small last stages overlap with another's scans.
-    rows, verdicts = zip(*side_by_side(spark, [partial(check, report) for report in reports]))
+    rows, verdicts = zip(*side_by_side(spark, check, reports))
     mismatched = [report.name for report, agrees in zip(reports, verdicts) if not agrees]
     return CheckedReports(stack(rows), mismatched)

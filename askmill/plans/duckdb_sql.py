@@ -453,3 +453,73 @@ SELECT id AS question_id,
         WHERE members.question_id = question.id) AS vote_rows
 FROM {QUESTIONS} AS question
 """
+
+TOP_ANSWERERS_PER_TAG = f"""
+SELECT tag,
+       (row_number() OVER (
+           PARTITION BY tag ORDER BY accepted_answers DESC, answers DESC, user_id
+       ))::INT AS position,
+       user_id, display_name, accepted_answers, answers
+FROM (
+    SELECT tag, author.id AS user_id, display_name, count(*) AS answers,
+           count(*) FILTER (answer.id = question.accepted_answer_id) AS accepted_answers
+    FROM (SELECT *, unnest({TAGS}) AS tag FROM {QUESTIONS}) AS question
+    JOIN {ANSWERS} AS answer ON answer.parent_id = question.id
+    JOIN site_users AS author ON author.id = answer.owner_user_id
+    GROUP BY ALL
+)
+QUALIFY position <= 5
+"""
+
+UNANSWERED_BACKLOG = f"""
+WITH ends AS (
+    SELECT parent_id AS id, creation_date AS time FROM {ANSWERS}
+    UNION ALL SELECT id, closed_date FROM {QUESTIONS}
+),
+spans AS (
+    SELECT date_trunc('month', creation_date) AS opened,
+           date_trunc('month', min(greatest(time, creation_date)) FILTER (time IS NOT NULL)) AS ended
+    FROM {QUESTIONS} LEFT JOIN ends USING (id)
+    WHERE creation_date IS NOT NULL GROUP BY id, creation_date
+)
+SELECT month::DATE AS month,
+       (SELECT count(*) FROM spans WHERE opened = series.month) AS asked,
+       (SELECT count(*) FROM spans WHERE ended = series.month) AS settled,
+       (SELECT count(*) FROM spans
+        WHERE opened <= series.month AND (ended IS NULL OR ended > series.month)) AS backlog
+FROM (
+    SELECT unnest(generate_series(min(opened), max(coalesce(ended, opened)), INTERVAL 1 MONTH)) AS month
+    FROM spans
+) AS series
+"""
+
+BOUNTY_OUTCOMES = f"""
+SELECT bounty_amount, count(*) AS bounties, count(*) FILTER (answers > 0) AS answered_bounties,
+       avg(answers) AS answers_per_bounty
+FROM (
+    SELECT bounty.id, bounty_amount, count(DISTINCT answer.id) AS answers
+    FROM votes AS bounty
+    LEFT JOIN {ANSWERS} AS answer ON answer.parent_id = post_id
+        AND answer.creation_date::DATE - bounty.creation_date::DATE BETWEEN 0 AND 6
+    WHERE vote_type_id = 8 AND bounty.creation_date IS NOT NULL
+      AND post_id IN (SELECT id FROM {QUESTIONS})
+    GROUP BY ALL
+)
+GROUP BY bounty_amount
+"""
+
+# The rows of the five core reports in one common form.
+CORE_REPORT_SUMMARIES = " UNION ALL ".join(
+    f"""
+    SELECT '{name}' AS report, (row_number() OVER ())::INT AS position, {label} AS label,
+           {measure}::DOUBLE AS measure
+    FROM ({sql})
+    """
+    for name, label, measure, sql in [
+        ("posts_per_year", "year", "total_number", POSTS_PER_YEAR),
+        ("top_users_by_views", "display_name", "total_views", TOP_USERS_BY_VIEWS),
+        ("top_badge_per_year", "name", "max_percentage", TOP_BADGE_PER_YEAR),
+        ("top_questions_by_comment_score", "title", "comments_total_score", TOP_QUESTIONS_BY_COMMENT_SCORE),
+        ("top_posts_by_period_votes", "title", "during_covid_votes", TOP_POSTS_BY_PERIOD_VOTES),
+    ]
+)

@@ -8,6 +8,7 @@ from askmill.functions.columns import or_zero
 from askmill.operators.joins import lookup
 from askmill.operators.reshape import stack
 from askmill.plans import steps
+from askmill.session import side_by_side
 from askmill.sources.schemas import TABLES
 from askmill.sources.site import Site
 
@@ -43,10 +44,12 @@ def write_extract(site: Site, folder: str, *, share: float = 0.1, seed: int = 0)
         ),
     )
 
-    post_ids = extract.posts.select(F.col("id").alias("post_id"))
-    for name in ("post_comments", "votes"):
+    def write_reactions(name: str) -> None:
+        post_ids = extract.posts.select(F.col("id").alias("post_id"))
         write(name, lookup(site.table(name), post_ids, ["post_id"], spread_by=["id"], how="semi"))
 
+    side_by_side(site.spark, write_reactions, ["post_comments", "votes"])
+
     named_users = stack(
         [
             extract.posts.select(F.col("owner_user_id").alias("id")),

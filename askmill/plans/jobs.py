@@ -117,6 +117,12 @@ def top_questions_per_tag(spark: SparkSession, folder: str) -> DataFrame:
     return tags.top_questions_per_tag(site.posts, site.comments, site.users)
 
 
+def top_answerers_per_tag(spark: SparkSession, folder: str) -> DataFrame:
+    """For every tag, the five users with the most accepted answers."""
+    site = Site(spark, folder)
+    return tags.top_answerers_per_tag(site.posts, site.users)
+
+
 def tag_period_votes(spark: SparkSession, folder: str) -> DataFrame:
     """Each tag's share of selected votes before, during and after 2019 to 2021."""
     site = Site(spark, folder)
@@ -150,6 +156,17 @@ def first_answer_times(spark: SparkSession, folder: str) -> DataFrame:
     return threads.first_answer_times(Site(spark, folder).posts)
 
 
+def unanswered_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    """How many questions were neither answered nor closed at the end of each month."""
+    return threads.unanswered_backlog(Site(spark, folder).posts)
+
+
+def bounty_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """How often a bounty of each amount draws an answer within a week."""
+    site = Site(spark, folder)
+    return threads.bounty_outcomes(site.posts, site.votes)
+
+
 def stacked_period_votes(spark: SparkSession, folder: str) -> DataFrame:
     """The three per-period vote counts stacked into one table, with zeros for absent counts."""
     return votes.stacked_period_votes(Site(spark, folder).votes)

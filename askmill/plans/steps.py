@@ -9,7 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from askmill.functions.dates import day_text
+from askmill.functions.columns import ColumnOrName
+from askmill.functions.dates import day_of, day_text
 from askmill.functions.periods import COVID_PERIODS, PERIOD_NAMES, Periods
 from askmill.functions.posts import QUESTION, is_answer, is_question
 from askmill.functions.votes import SELECTED_VOTE_TYPES, has_vote_type
@@ -74,7 +75,7 @@ def post_headings(posts: DataFrame) -> DataFrame:
     )
 
 
-def each_once(events: DataFrame, *columns) -> DataFrame:
+def each_once(events: DataFrame, *columns: ColumnOrName) -> DataFrame:
     """The ``id`` and the given columns of comments, badges or votes, without redelivered copies."""
     return events.select("id", *columns).distinct()
 
@@ -118,6 +119,12 @@ def post_votes(votes: DataFrame, vote_types: Sequence[int] = SELECTED_VOTE_TYPES
     return votes.where(has_vote_type(vote_types) & F.isnotnull("post_id"))
 
 
+def dated_votes_once(votes: DataFrame, vote_types: Sequence[int], *columns: str) -> DataFrame:
+    """The dated votes of the given types, each once, with ``post_id``, ``day`` and these columns."""
+    dated = post_votes(votes, vote_types).where(F.isnotnull("creation_date"))
+    return each_once(dated, "post_id", day_of("creation_date").alias("day"), *columns)
+
+
 def votes_per_post_and_period(
     votes: DataFrame,
     vote_types: Sequence[int] = SELECTED_VOTE_TYPES,

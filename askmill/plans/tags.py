@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from askmill.functions.periods import COVID_PERIODS, PERIOD_NAMES, Periods
 from askmill.functions.posts import tag_list
 from askmill.functions.votes import SELECTED_VOTE_TYPES, has_vote_type
+from askmill.operators.joins import lookup
 from askmill.operators.ranking import top_k_per_group
 from askmill.operators.reshape import fan_out
 from askmill.plans import steps
@@ -45,6 +46,26 @@ def top_questions_per_tag(
     return best.select("tag", "position", "post_id", "title", "comments_total_score", "display_name")
 
 
+def top_answerers_per_tag(posts: DataFrame, users: DataFrame, *, limit: int = 5) -> DataFrame:
+    """For every tag, the known users with the most accepted answers, then the most answers."""
+    answers = steps.answers_of(posts).select("post_id", "answer_id", "owner_user_id")
+    questions = steps.questions_of(posts).select("post_id", "accepted_answer_id", "tags")
+    records = (
+        lookup(answers, questions, ["post_id"], spread_by=["answer_id"])
+        .withColumn("tag", F.explode(tag_list()))
+        .groupBy("tag", "owner_user_id")
+        .agg(
+            F.count_if(F.col("answer_id") == F.col("accepted_answer_id")).alias("accepted_answers"),
+            F.count("*").alias("answers"),
+        )
+        .join(steps.as_owners(users, "display_name"), "owner_user_id")
+        .withColumnRenamed("owner_user_id", "user_id")
+    )
+    order = [F.desc("accepted_answers"), F.desc("answers"), "user_id"]
+    best = top_k_per_group(records, limit, ["tag"], order)
+    return best.select("tag", "position", "user_id", "display_name", "accepted_answers", "answers")
+
+
 def tag_period_votes(
     posts: DataFrame,
     votes: DataFrame,

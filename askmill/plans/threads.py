@@ -1,13 +1,14 @@
 """Reports about what follows a post: its comments and its answers."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from askmill.functions.columns import or_zero
-from askmill.functions.dates import SECONDS_PER_DAY, seconds_between
-from askmill.functions.votes import DOWN, UP
+from askmill.functions.dates import SECONDS_PER_DAY, day_of, month_of, seconds_between
+from askmill.functions.votes import BOUNTY_START, DOWN, UP
 from askmill.operators.joins import lookup
 from askmill.operators.ranking import best_by, top_k_per_group
+from askmill.operators.reshape import fan_out, fill_months, pivot_counts
 from askmill.operators.running import value_positions
 from askmill.plans import steps
 
@@ -101,6 +102,50 @@ def first_answer_times(posts: DataFrame) -> DataFrame:
     )
 
 
+def unanswered_backlog(posts: DataFrame) -> DataFrame:
+    """Per month, the questions asked and settled, and the ``backlog`` still open at its end.
+
+    A question is settled by its first dated answer or by being closed, but not before it is asked.
+    """
+    first_answers = steps.answers_of(posts).groupBy("post_id").agg(F.min("creation_date").alias("answered"))
+    ended = F.least("answered", "closed_date")
+    settled_at = F.when(ended.isNotNull(), F.greatest(ended, "creation_date"))
+    changes = fan_out(
+        {"month": month_of(time), "change": F.lit(change)}
+        for change, time in [("asked", "creation_date"), ("settled", settled_at)]
+    )
+    events = steps.dated_questions(posts).join(first_answers, "post_id", "left").select(changes).dropna()
+    monthly = pivot_counts(events, ["month"], F.col("change"), {"asked": "asked", "settled": "settled"})
+    # This window holds one row for each month.
+    backlog = F.sum(F.col("asked") - F.col("settled")).over(Window.orderBy("month"))
+    return fill_months(monthly, "month").withColumn("backlog", backlog)
+
+
+def bounty_outcomes(posts: DataFrame, votes: DataFrame, *, days: int = 7) -> DataFrame:
+    """Per amount, how many bounties on questions drew an answer within ``days`` calendar days.
+
+    Bounties and answers are counted per question and day first, and joined on each day of the span.
+    """
+    offers = steps.dated_votes_once(votes, [BOUNTY_START], "bounty_amount")
+    offer = ["post_id", "day", "bounty_amount"]
+    answers = steps.answers_of(posts).groupBy("post_id", day_of("creation_date").alias("answer_day"))
+    return (
+        offers.groupBy(*offer)
+        .agg(F.count("*").alias("bounties"))
+        .join(steps.questions_of(posts), "post_id", "semi")
+        .withColumn("answer_day", F.explode(F.sequence("day", F.date_add("day", days - 1))))
+        .join(answers.agg(F.count("*").alias("answers")), ["post_id", "answer_day"], "left")
+        .groupBy(*offer, "bounties")
+        .agg(or_zero(F.sum("answers")).alias("answers"))
+        .groupBy("bounty_amount")
+        .agg(
+            F.sum("bounties").alias("bounties"),
+            F.sum(F.when(F.col("answers") > 0, F.col("bounties")).otherwise(0)).alias("answered_bounties"),
+            (F.sum(F.col("answers") * F.col("bounties")) / F.sum("bounties")).alias("answers_per_bounty"),
+        )
+    )
+
+
 def _wait_at(numerator: int, denominator: int) -> Column:
     """Aggregate: the first wait whose position reaches the given fraction of the year's waits."""
     reaches = F.col("last_position") * denominator >= F.col("group_size") * numerator

@@ -62,33 +62,35 @@ def vote_type_cube(
     type. A plain cube with a distinct count would shuffle eight copies of the data. Here each post
     takes its own subtotals where the join left it, after which distinct posts simply add up.
     """
-    counts = votes.groupBy(
-        "post_id", periods.label("creation_date").alias("period"), "vote_type_id"
-    ).agg(F.count("*").alias("votes"))
+    spans = [*PERIOD_NAMES, "all_periods"]
+    label, by_period = periods.label("creation_date"), {period: period for period in PERIOD_NAMES}
+    counts = pivot_counts(votes, ["post_id", "vote_type_id"], label, by_period, total="all_periods")
     typed = counts.join(posts.select(F.col("id").alias("post_id"), "post_type_id"), "post_id", "left")
 
-    subtotals = fan_out(
-        {
-            "level": F.lit(4 * over_periods + 2 * over_types),
-            "period": F.when(F.lit(not over_periods), F.col("period")),
-            "vote_type_id": F.when(F.lit(not over_types), F.col("vote_type_id")),
-        }
-        for over_periods in (False, True)
-        for over_types in (False, True)
-    )
-    cell = ["level", "period", "vote_type_id"]
+    cell = ["over_types", "vote_type_id"]
     per_post = (
-        typed.select("post_id", "post_type_id", "votes", subtotals)
+        typed.withColumn("over_types", F.explode(F.lit([0, 1])))
+        .withColumn("vote_type_id", F.when(F.col("over_types") == 0, F.col("vote_type_id")))
         .groupBy("post_id", "post_type_id", *cell)
-        .agg(F.sum("votes").alias("votes"))
+        .agg(*(F.sum(span).alias(span) for span in spans))
+    )
+    totals = per_post.groupingSets([cell, [*cell, "post_type_id"]], *cell, "post_type_id").agg(
+        (2 * F.col("over_types") + F.grouping("post_type_id")).alias("level"),
+        *(F.sum(span).alias(f"{span}_votes") for span in spans),
+        *(F.count(F.when(F.col(span) > 0, F.col("post_id"))).alias(f"{span}_posts") for span in spans),
+    )
+    per_span = fan_out(
+        {
+            "rolled_up": F.col("level") + (0 if span in PERIOD_NAMES else 4),
+            "period": F.lit(by_period.get(span)).cast("string"),
+            "votes": F.col(f"{span}_votes"),
+            "voted_posts": F.col(f"{span}_posts"),
+        }
+        for span in spans
     )
     return (
-        per_post.groupingSets([cell, [*cell, "post_type_id"]], *cell, "post_type_id")
-        .agg(
-            (F.col("level") + F.grouping("post_type_id")).alias("rolled_up"),
-            F.sum("votes").alias("votes"),
-            F.count("post_id").alias("voted_posts"),
-        )
+        totals.select("vote_type_id", "post_type_id", per_span)
+        .where(F.col("votes") > 0)
         .select("rolled_up", "period", "vote_type_id", "post_type_id", "votes", "voted_posts")
     )
 
@@ -121,7 +123,7 @@ def vote_age_histogram(
 def post_score_timeline(votes: DataFrame) -> DataFrame:
     """Each post's up and down votes day by day, with its running score. Copies count once."""
     daily = pivot_counts(
-        _dated_once(votes, (UP, DOWN), "vote_type_id"),
+        steps.dated_votes_once(votes, (UP, DOWN), "vote_type_id"),
         ["post_id", "day"],
         F.col("vote_type_id"),
         {UP: "up_votes", DOWN: "down_votes"},
@@ -135,7 +137,8 @@ def peak_vote_weeks(
     votes: DataFrame, *, vote_types: Sequence[int] = SELECTED_VOTE_TYPES, days: int = 7
 ) -> DataFrame:
     """Each post's densest run of ``days`` days of the given votes, the earliest on a tie."""
-    daily = _dated_once(votes, vote_types).groupBy("post_id", "day").agg(F.count("*").alias("votes"))
+    once = steps.dated_votes_once(votes, vote_types)
+    daily = once.groupBy("post_id", "day").agg(F.count("*").alias("votes"))
     recent = Window.partitionBy("post_id").orderBy(F.unix_date("day")).rangeBetween(1 - days, 0)
     return (
         daily.withColumn("recent_votes", F.sum("votes").over(recent))
@@ -189,9 +192,3 @@ def vote_trend_baseline(
             (F.col("sum_y") / n + slope * (offset - mean_x)).alias("expected_votes"),
         )
     )
-
-
-def _dated_once(votes: DataFrame, vote_types: Sequence[int], *columns: str) -> DataFrame:
-    """The dated votes of the given types, each once, with their ``post_id`` and ``day``."""
-    dated = steps.post_votes(votes, vote_types).where(F.isnotnull("creation_date"))
-    return steps.each_once(dated, "post_id", day_of("creation_date").alias("day"), *columns)

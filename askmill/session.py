@@ -8,6 +8,7 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
@@ -65,8 +66,10 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(PARTITIONS_SETTING))
 
 
-def side_by_side(spark: SparkSession, actions: Sequence[Callable[[], Result]]) -> list[Result]:
-    """Run independent Spark actions at once, in the caller's job group, and return their results."""
-    with ThreadPoolExecutor(len(actions)) as pool:
-        runs = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+def side_by_side(
+    spark: SparkSession, action: Callable[[Item], Result], items: Sequence[Item]
+) -> list[Result]:
+    """Run a Spark action for each of a few items at once, in the caller's job group."""
+    with ThreadPoolExecutor(len(items)) as pool:
+        runs = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [run.result() for run in runs]

@@ -88,7 +88,8 @@ def load_users_with_copies(records: DataFrame) -> DataFrame:
     A repeated id repeats that user in the author reports, so it is worth finding before they run.
     """
     users = checkpoint(load_rows(records, USERS_CSV.required_only(), keep=RECORD_KEY))
-    return with_group_totals(users, ["id"], {"id_copies": F.count("*")}, spread_by=RECORD_KEY).drop(*RECORD_KEY)
+    counted = with_group_totals(users, ["id"], {"id_copies": F.count("*")}, spread_by=RECORD_KEY)
+    return counted.drop(*RECORD_KEY)
 
 
 def quarantine_faulty_records(

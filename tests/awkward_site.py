@@ -43,8 +43,8 @@ TEXTS = [
     "ends in a return\r",
     "two\r\nlines",
     "back\\slash\\",
-    "café",
-    "café",
+    "caf\u00e9",
+    "cafe\u0301",
     "～ wave",
     "🧩 puzzle",
 ]
@@ -115,7 +115,8 @@ def awkward_site(seed: int = 0, size: int = 120) -> dict[str, list[dict]]:
         snapshots += [{**dice.choice(versions), "exported_at": at} for at in EDGES if dice.random() < 0.8]
     latest = {row["id"]: row for row in snapshots}
     users = [
-        {**dice.choice([latest.get(user_id), user(user_id)]), "creation_date": moment()} for user_id in user_ids
+        {**dice.choice([latest.get(user_id), user(user_id)]), "creation_date": moment()}
+        for user_id in user_ids
     ]
     updates = [
         {**post(post_id), "exported_at": at, "deletion_date": pick([None, None, at])}
@@ -139,7 +140,8 @@ def awkward_site(seed: int = 0, size: int = 120) -> dict[str, list[dict]]:
             8 * size,
             lambda: {
                 "post_id": skewed(post_ids),
-                "vote_type_id": pick([1, 2, 2, 3, 3, 4, 12]),
+                "vote_type_id": pick([1, 2, 2, 3, 3, 4, 8, 12]),
+                "bounty_amount": pick([50, 100]),
                 "creation_date": moment(),
             },
         ),
@@ -151,7 +153,12 @@ def awkward_site(seed: int = 0, size: int = 120) -> dict[str, list[dict]]:
 
 def _export_records(dice: random.Random, size: int) -> list[dict]:
     by_type = {"long": NUMBER_TEXTS, "timestamp_ntz": TIME_TEXTS, "boolean": ["True", "FALSE", ""]}
-    extras = {"Ratio": ["1", "2.5", "-.5e-3", ""], "Blank": [""], "Seen": TIME_TEXTS[:5], "Rank": ["7", "8.0"]}
+    extras = {
+        "Ratio": ["1", "2.5", "-.5e-3", ""],
+        "Blank": [""],
+        "Seen": TIME_TEXTS[:5],
+        "Rank": ["7", "8.0"],
+    }
 
     def record(values):
         def field(text):

@@ -97,8 +97,8 @@ def test_top_badge_takes_the_smallest_tied_name_and_counts_null_as_a_name(tables
 
 
 def test_top_questions_keep_the_stored_comment_count(tables):
-    report = core.top_questions_by_comment_score(tables["post_comments"], tables["posts"], tables["site_users"])
-    assert rows_of(report) == [
+    comments, posts, users = tables["post_comments"], tables["posts"], tables["site_users"]
+    assert rows_of(core.top_questions_by_comment_score(comments, posts, users)) == [
         (QUOTED, 2, 100, 5, "Ada", 100, "Quito, EC"),
         ("Second", 7, 50, 5, "Ada", 100, "Quito, EC"),
         ("Third", 1, 150, None, "Bo", 50, None),

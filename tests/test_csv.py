@@ -37,7 +37,8 @@ def split_by_hand(content: str) -> list[str]:
 
 
 def records_of(spark, source, *texts):
-    return table(spark, "export_records", [("file", number, source, text) for number, text in enumerate(texts)])
+    rows = [("file", number, source, text) for number, text in enumerate(texts)]
+    return table(spark, "export_records", rows)
 
 
 @BOTH_READERS
@@ -56,7 +57,7 @@ def test_files_are_cut_into_records_wherever_their_blocks_end(spark, tmp_path, w
 
 @BOTH_READERS
 def test_a_misplaced_quote_spoils_only_its_own_record(spark, tmp_path, whole_file_bytes):
-    content = '﻿Name,Date\r\n5" disk,2020-01-01\r\n"two\r\nlines",2020-01-02\r\n"cut off'
+    content = '\ufeffName,Date\r\n5" disk,2020-01-01\r\n"two\r\nlines",2020-01-02\r\n"cut off'
     (tmp_path / "Badges.csv").write_bytes(content.encode())
     records = read_records(spark, str(tmp_path), whole_file_bytes=whole_file_bytes)
     assert rows_of(load_rows(records, BADGES_CSV.required_only())) == [("two\r\nlines", datetime(2020, 1, 2))]
@@ -93,7 +94,8 @@ def test_only_strict_integers_parse(spark):
     good = {"+12": 12, "-007.0": -7, "9223372036854775807": 2**63 - 1, "-9223372036854775808.0": -(2**63)}
     bad = ["9223372036854775808", "1.00", "1.", "1e3", " 1", "1\n", "0x1", "-", "٣", ""]
     texts = [*good, *bad]
-    records = records_of(spark, "Comments", "PostId,Score", *(f'{n},"{text}"' for n, text in enumerate(texts)))
+    lines = [f'{number},"{text}"' for number, text in enumerate(texts)]
+    records = records_of(spark, "Comments", "PostId,Score", *lines)
     assert_rows(load_rows(records, COMMENTS_CSV.required_only()), enumerate(map(good.get, texts)))
 
 
@@ -142,7 +144,8 @@ def test_an_unknown_table_is_typed_from_all_of_its_files(spark, tmp_path):
         ("Code", "string"),
         ("Note", "string"),
     ]
-    assert_rows(result, [(1, 2.0, datetime(2020, 1, 1), True, "007", None), (2, 25.0, None, False, "NA", None)])
+    expected = [(1, 2.0, datetime(2020, 1, 1), True, "007", None), (2, 25.0, None, False, "NA", None)]
+    assert_rows(result, expected)
 
 
 def test_a_declared_schema_binds_by_name(spark, tmp_path):

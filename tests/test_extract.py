@@ -27,9 +27,10 @@ def test_the_extract_holds_all_that_belongs_to_its_questions(spark, awkward_fold
     extract = write_extract(site, str(tmp_path / "extract"), share=0.3, seed=4)
     drawn, whole = question_ids(extract), {name: rows.collect() for name, rows in site.main_tables().items()}
 
-    posts = [row for row in whole["posts"] if row.id in drawn or (row.post_type_id == 2 and row.parent_id in drawn)]
+    posts = [row for row in whole["posts"] if (row.parent_id if row.post_type_id == 2 else row.id) in drawn]
     post_ids = {row.id for row in posts}
-    comments, votes = ([row for row in whole[name] if row.post_id in post_ids] for name in ("post_comments", "votes"))
+    comments = [row for row in whole["post_comments"] if row.post_id in post_ids]
+    votes = [row for row in whole["votes"] if row.post_id in post_ids]
     named = {row.owner_user_id for row in posts} | {row.user_id for row in comments + votes}
     users = [row for row in whole["site_users"] if row.id in named]
     badges = [row for row in whole["badges"] if row.user_id in {user.id for user in users}]
@@ -40,8 +41,8 @@ def test_the_extract_holds_all_that_belongs_to_its_questions(spark, awkward_fold
 
 def test_the_draw_follows_the_seed_and_not_the_row_order(spark, awkward_folder, tmp_path):
     reversed_folder = write_site(tmp_path / "reversed", {"posts": awkward_site()["posts"][::-1]})
-    first, same, other = (
-        question_ids(write_extract(Site(spark, folder), str(tmp_path / name), share=0.5, seed=seed))
-        for name, folder, seed in [("a", awkward_folder, 1), ("b", reversed_folder, 1), ("c", reversed_folder, 2)]
-    )
-    assert first == same != other
+
+    def draw(folder, seed, name):
+        return question_ids(write_extract(Site(spark, folder), str(tmp_path / name), share=0.5, seed=seed))
+
+    assert draw(awkward_folder, 1, "a") == draw(reversed_folder, 1, "b") != draw(reversed_folder, 2, "c")

@@ -26,7 +26,8 @@ ORDERED = {
 @pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
 def comparisons(request, spark, samples, awkward_folder, empty_folder):
     """All comparisons on one site. They run side by side, since a small job leaves most cores idle."""
-    folder = {"sample": str(samples / "sf0.01"), "awkward": awkward_folder, "empty": empty_folder}[request.param]
+    folders = {"sample": str(samples / "sf0.01"), "awkward": awkward_folder, "empty": empty_folder}
+    folder = folders[request.param]
 
     def compare(name):
         assert_matches_sql(JOBS[name](spark, folder), EXPECTED_SQL[name], folder, ordered=name in ORDERED)

@@ -60,7 +60,8 @@ def test_view_estimates_beat_the_mean(run, select, target, is_learnable):
     assert sorted(row[:2] for row in rows) == sorted(wanted)
     assert all(0 <= estimate < float("inf") for *_, estimate in rows)
 
-    [(mean,)] = select(f"SELECT avg(ln(1 + view_count)) FROM {QUESTIONS} WHERE year < 2022 AND view_count >= 0")
+    training = select(f"SELECT view_count FROM {QUESTIONS} WHERE year < 2022 AND view_count >= 0")
+    mean = np.log1p(training).mean()
     actual, estimated = np.log1p([row[1:] for row in rows if row[1] is not None and row[1] >= 0]).T
     error, error_of_mean = (np.sqrt(np.mean((actual - guess) ** 2)) for guess in (estimated, mean))
     expected = {"held_out_questions": len(actual), "error": error, "error_of_mean": error_of_mean}
@@ -143,7 +144,7 @@ def test_segments_are_tight_and_their_centres_are_stored(spark, run, select, tar
         (tag_recommendations.recommend_tags_to_answerers, "owner_user_id", "-1"),
     ],
 )
-def test_what_is_held_out_influences_no_prediction(spark, awkward_folder, tmp_path, model, column, other_value):
+def test_held_out_values_influence_no_prediction(spark, awkward_folder, tmp_path, model, column, other_value):
     site = Site(spark, awkward_folder)
     users = [site.users] if model is closing.predict_question_closed else []
     changed = F.when(F.year("creation_date") >= 2022, F.expr(other_value)).otherwise(F.col(column))
@@ -156,7 +157,7 @@ def test_what_is_held_out_influences_no_prediction(spark, awkward_folder, tmp_pa
 
 def test_models_cope_with_next_to_no_training_rows(spark, tmp_path):
     question = {"post_type_id": 1, "title": "Same", "view_count": 7, "tags": "<only>"}
-    rows = [{**question, "id": 1, "creation_date": "2020-01-01"}, {**question, "id": 2, "creation_date": "2022-01-01"}]
+    rows = [{**question, "id": n, "creation_date": day} for n, day in [(1, "2020-01-01"), (2, "2022-01-01")]]
     posts, users = table(spark, "posts", rows), table(spark, "site_users", [])
     assert_rows(views.estimate_question_views(posts, str(tmp_path / "a")).rows, [(2, 7, 7.0)])
     assert_rows(tag_suggestions.suggest_question_tags(posts, str(tmp_path / "b")).rows, [(2, 1, "only")])
@@ -168,7 +169,8 @@ def test_models_cope_with_next_to_no_training_rows(spark, tmp_path):
 def test_planted_topics_and_their_shift_are_found(spark):
     # Made-up titles: cooking gives way to sailing.
     cooking, sailing = "flour oven yeast dough crust bake".split(), "mast keel sail rudder hull knot".split()
-    mix = [(2018, cooking, 90), (2018, sailing, 30), (2020, cooking, 60), (2020, sailing, 60), (2023, sailing, 30)]
+    mix = [(2018, cooking, 90), (2018, sailing, 30), (2020, cooking, 60), (2020, sailing, 60)]
+    mix += [(2023, sailing, 30)]
     titles = [
         (f"{year}-06-01", f"How to {' '.join((words * 2)[n % 6 : n % 6 + 4])}?")
         for year, words, count in mix

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from askmill.operators.compare import SchemaMismatch, compare_tables
-from askmill.operators.joins import HotKeys, lookup, lookup_measured
+from askmill.operators.joins import HotKeys, lookup, lookup_measured, with_group_totals
 from askmill.operators.ranking import best_by, group_leaders, top_k, top_k_per_group
 from askmill.operators.reshape import fill_months, pivot_counts, stack
 from askmill.operators.running import as_of_join, number_rows, running_totals, value_positions
@@ -68,7 +68,15 @@ def skewed(spark):
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_lookup_equals_a_plain_join(skewed, as_if_huge, how):
     rows, known = skewed
-    assert_rows(lookup(rows, known, ["key"], spread_by=["id"], how=how), rows_of(rows.join(known, "key", how)))
+    salted = lookup(rows, known, ["key"], spread_by=["id"], how=how)
+    assert_rows(salted, rows_of(rows.join(known, "key", how)))
+
+
+def test_group_totals_are_the_same_with_and_without_hot_keys(skewed, as_if_huge):
+    rows, _ = skewed
+    for hot in (HotKeys(), HotKeys.of(rows, ["key"])):
+        counted = with_group_totals(rows, ["key"], {"size": F.count("*")}, spread_by=["id"], hot=hot)
+        assert_rows(counted, [[(n, 0, 1000), (n, n, 1), (n, None, None)][n % 3] for n in range(3000)])
 
 
 def test_lookup_spreads_hot_and_null_keys_over_all_tasks(skewed, as_if_huge):

@@ -20,7 +20,8 @@ def folder(request, samples):
 
 
 def beside_exact(spark, job, sql, folder):
-    return zip(sorted(rows_of(JOBS[job](spark, folder))), sorted(duck(folder).sql(sql).fetchall()), strict=True)
+    estimated, exact = rows_of(JOBS[job](spark, folder)), duck(folder).sql(sql).fetchall()
+    return zip(sorted(estimated), sorted(exact), strict=True)
 
 
 def test_active_users_are_within_five_percent(spark, folder):

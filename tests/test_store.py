@@ -83,6 +83,7 @@ def test_fresh_folders_lie_under_the_shared_folder_of_the_session(spark):
 
 def test_a_cluster_without_a_shared_folder_gets_no_local_one():
     # A stand-in for a session on a cluster, made up for the test.
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    cluster = SimpleNamespace(conf={}, sparkContext=context)
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
         shared_folder(cluster)

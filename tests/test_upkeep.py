@@ -89,14 +89,16 @@ def test_refreshed_totals_equal_a_full_recount(spark, site, target, stopped):
     for years in [(1900, 2018), (2022, 2023), (2019, 2021), (1900, 2023)]:
         view_totals.apply_post_updates(exported_in(site.post_updates, *years), target)
     assert last_written(spark, target, view_totals.TOTALS).isEmpty()
-    assert_matches_sql(view_totals.view_totals(spark, target), duckdb_sql.REFRESH_USER_VIEW_TOTALS, site.folder)
+    totals = view_totals.view_totals(spark, target)
+    assert_matches_sql(totals, duckdb_sql.REFRESH_USER_VIEW_TOTALS, site.folder)
 
 
 def test_a_refresh_writes_only_the_owners_whose_totals_change(spark, target):
     view_totals.store_view_totals(table(spark, "posts", [(n, 1, None, 10 * n, 5) for n in (1, 2, 3)]), target)
     version = {"post_type_id": 1, "view_count": 5, "exported_at": "2023-05-01"}
     moved, retitled = {"id": 1, "owner_user_id": 40}, {"id": 2, "owner_user_id": 20, "title": "New"}
-    view_totals.apply_post_updates(table(spark, "post_updates", [version | moved, version | retitled]), target)
+    updates = table(spark, "post_updates", [version | moved, version | retitled])
+    view_totals.apply_post_updates(updates, target)
     assert_rows(last_written(spark, target, view_totals.TOTALS).select("owner_user_id"), [(10,), (40,)])
     assert_rows(view_totals.view_totals(spark, target), [(20, 1, 5, 5), (30, 1, 5, 5), (40, 1, 5, None)])
 
