@@ -5,6 +5,7 @@ import inspect
 import logging
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from askmill.operators.compare import compare_tables
@@ -18,7 +19,7 @@ from askmill.sources.site import Site
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command and return the exit status, which is 1 if a check finds a difference."""
+    """Run one command. The exit status is 1 if a check finds a difference, and 2 for wrong input."""
     parser = _parser()
     options = parser.parse_args(arguments)
     if options.command == "list":
@@ -28,7 +29,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("askmill").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(options.master, dict(options.conf))
-    return options.action(spark, options)
+    try:
+        return options.action(spark, options)
+    except (AnalysisException, ValueError) as error:
+        parser.exit(2, f"askmill: {error}\n")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -99,7 +103,10 @@ def _run_job(spark: SparkSession, options: argparse.Namespace) -> int:
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> int:
-    loaded = load_export(read_records(spark, options.files), options.location, options.prefix)
+    records = read_records(spark, options.files)
+    if records.where("source_table != ''").isEmpty():
+        raise ValueError(f"There are no files such as Posts.csv in {options.files}.")
+    loaded = load_export(records, options.location, options.prefix)
     loaded.account().show(truncate=False)
     checked = check_reports(spark, loaded.names)
     _deliver(checked.rows, options)

@@ -41,7 +41,8 @@ def split_records(content: Column) -> Column:
 
 def ends_in_quotes(line: Column, *, starts_in_quotes: bool) -> Column:
     """Whether a physical line ends inside a quoted field, so that its record goes on."""
-    return (F.concat(F.lit('"'), line) if starts_in_quotes else line).rlike(_ENDS_IN_QUOTES)
+    from_outside = F.concat(F.lit('"'), line) if starts_in_quotes else line
+    return F.when(line.contains('"'), from_outside.rlike(_ENDS_IN_QUOTES)).otherwise(starts_in_quotes)
 
 
 def without_line_end(record: Column) -> Column:

@@ -1,10 +1,14 @@
 """Giving stored tables names that SQL text can query."""
 
+import secrets
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from askmill.session import session_settings
+from askmill.sources.folders import Folder
+
 
 class TableExists(ValueError):
     """A table that was about to be created is already there."""
@@ -22,7 +26,8 @@ def name_tables(spark: SparkSession, tables: Mapping[str, tuple[str, StructType]
     named = []
     try:
         for name, (folder, schema) in tables.items():
-            spark.catalog.createTable(name, path=folder, source="parquet", schema=schema)
+            path = Folder(spark, folder).full_path
+            spark.catalog.createTable(name, path=path, source="parquet", schema=schema)
             named.append(name)
     except BaseException:
         # The tables are external, so this withdraws the names and leaves every file in place.
@@ -38,3 +43,30 @@ def save_table(rows: DataFrame, name: str, folder: str) -> DataFrame:
     rows.write.parquet(folder)
     name_tables(spark, {name: (folder, rows.schema)})
     return spark.table(name)
+
+
+def open_partitioned_table(
+    spark: SparkSession, name: str, folder: str, schema: StructType, partition: str
+) -> None:
+    """Create a table divided by one column unless it exists, and register all its stored partitions."""
+    if not spark.catalog.tableExists(name):
+        home = Folder(spark, folder)
+        home.make(".")
+        spark.sql(
+            f"CREATE TABLE IDENTIFIER(:name) ({schema.toDDL()}) USING parquet"
+            f" PARTITIONED BY ({partition}) LOCATION :location",
+            args={"name": name, "location": home.full_path},
+        )
+    spark.catalog.recoverPartitions(name)
+
+
+def append_to_table(rows: DataFrame, name: str) -> None:
+    """Add rows to a table by column name, and nothing else.
+
+    Hadoop stages every write to a folder in the same place, so it would also publish what a killed
+    earlier write had finished there. A number of its own gives this write a separate place.
+    """
+    spark = rows.sparkSession
+    attempt = {"mapreduce.job.application.attempt.id": str(1 + secrets.randbelow(2**30))}
+    with session_settings(spark, attempt):
+        rows.select(*spark.table(name).columns).write.insertInto(name)

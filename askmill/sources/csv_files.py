@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from askmill.functions.records import ends_in_quotes, split_records, without_line_end
+from askmill.functions.records import split_records, without_line_end
+from askmill.sources.csv_lines import records_from_lines
 from askmill.sources.schemas import EXPORT_SOURCES, header_name
-from askmill.workspace import checkpoint
 
 CSV_FILES = "*.{csv,csv.gz,csv.bz2}"
 WHOLE_FILE_BYTES = 16 * 1024 * 1024
@@ -64,7 +64,7 @@ def read_records(
             F.monotonically_increasing_id().alias("line_no"),
             F.col("value").alias("line"),
         )
-        records = records.unionByName(checkpoint(_records_from_lines(lines)))
+        records = records.unionByName(records_from_lines(lines))
 
     return records.select(
         "file_name",
@@ -86,81 +86,3 @@ def write_csv(rows: DataFrame, folder: str, *, records_per_file: int = 100_000)
         timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
         maxRecordsPerFile=records_per_file,
     ).csv(folder)
-
-
-def _records_from_lines(lines: DataFrame) -> DataFrame:
-    """Join physical lines into records, reading each block of a file independently.
-
-    A block cannot know whether it starts inside a quoted field, so it numbers its records under
-    both assumptions. One summary row per block then settles which assumption holds.
-    """
-    block = ["file_name", "block"]
-    in_block = Window.partitionBy(*block).orderBy("line_no")
-    in_file = Window.partitionBy("file_name").orderBy("block")
-
-    line = F.col("line")
-    lines = lines.withColumns(
-        {
-            "open_if_outside": ends_in_quotes(line, starts_in_quotes=False),
-            "open_if_inside": ends_in_quotes(line, starts_in_quotes=True),
-        }
-    )
-    lines = _accumulate_quoting(lines, in_block)
-    ended = {
-        "ended_if_outside": F.count_if(~F.col("open_if_outside")),
-        "ended_if_inside": F.count_if(~F.col("open_if_inside")),
-    }
-
-    blocks = lines.groupBy(*block).agg(
-        F.max_by("open_if_outside", "line_no").alias("open_if_outside"),
-        F.max_by("open_if_inside", "line_no").alias("open_if_inside"),
-        *(count.alias(name) for name, count in ended.items()),
-    )
-    # A file starts outside quotes, which fixes the state in which each of its blocks starts.
-    starts = (
-        _accumulate_quoting(blocks, in_file)
-        .withColumn("starts_inside", F.lag("open_if_outside", default=False).over(in_file))
-        .withColumn("first_record", F.sum(_ended()).over(_through(in_file, 0)) - _ended())
-        .select(*block, "starts_inside", "first_record")
-    )
-
-    in_order = F.sort_array(F.collect_list(F.struct("block", "line_no", "line")))
-    return (
-        lines.withColumns({name: count.over(_through(in_block, -1)) for name, count in ended.items()})
-        .join(starts, block)
-        .groupBy("file_name", "source_table", (F.col("first_record") + _ended()).alias("record_no"))
-        .agg(F.array_join(in_order["line"], "\n").alias("csv_text"))
-    )
-
-
-def _accumulate_quoting(pieces: DataFrame, sequence: WindowSpec) -> DataFrame:
-    """Turn each piece's own effect on the quote state into that of all the pieces through it.
-
-    A piece keeps the state, flips it, or sets it whatever it was. So the state after any piece is
-    the last one that was set, or else the first, flipped once for each flip since.
-    """
-    so_far = _through(sequence, 0)
-    if_outside, if_inside = F.col("open_if_outside"), F.col("open_if_inside")
-    flipped, settled = F.col("_flipped"), F.col("_settled")
-    set_state = F.when(if_outside == if_inside, if_outside != flipped)
-    return (
-        pieces.withColumn("_flipped", F.count_if(if_outside & ~if_inside).over(so_far) % 2 == 1)
-        .withColumn("_settled", F.last(set_state, ignorenulls=True).over(so_far))
-        .withColumns(
-            {
-                "open_if_outside": F.coalesce(settled, F.lit(False)) != flipped,
-                "open_if_inside": F.coalesce(settled, F.lit(True)) != flipped,
-            }
-        )
-        .drop("_flipped", "_settled")
-    )
-
-
-def _ended() -> Column:
-    return F.when(F.col("starts_inside"), F.col("ended_if_inside")).otherwise(
-        F.col("ended_if_outside")
-    )
-
-
-def _through(sequence: WindowSpec, offset: int) -> WindowSpec:
-    return sequence.rowsBetween(Window.unboundedPreceding, offset)

@@ -21,6 +21,11 @@ class Folder:
         configuration = spark.sparkContext._jsc.hadoopConfiguration()
         self._files = self._hadoop_path(self.path).getFileSystem(configuration)
 
+    @property
+    def full_path(self) -> str:
+        """The absolute path with its file system. The catalog would resolve any other differently."""
+        return self._files.makeQualified(self._hadoop_path(self.path)).toString()
+
     def has(self, name: str) -> bool:
         """Whether the folder holds a file or folder of that name."""
         return self._files.exists(self._child(name))

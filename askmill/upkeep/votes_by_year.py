@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from askmill.functions.columns import or_zero
 from askmill.functions.votes import has_vote_type
 from askmill.operators.reshape import stack
-from askmill.sources.folders import Folder
+from askmill.sources.catalog import append_to_table, open_partitioned_table
 
 
 def store_votes(votes: DataFrame, table: str, folder: str) -> None:
@@ -17,16 +17,8 @@ def store_votes(votes: DataFrame, table: str, folder: str) -> None:
     """
     spark = votes.sparkSession
     delivered = votes.withColumn("year", F.year("creation_date"))
-    if not spark.catalog.tableExists(table):
-        location = folder.replace("\\", "\\\\").replace("'", "\\'")
-        spark.sql(
-            f"CREATE TABLE IDENTIFIER(:table) ({delivered.schema.toDDL()}) "
-            f"USING parquet PARTITIONED BY (year) LOCATION '{location}'",
-            args={"table": table},
-        )
-        Folder(spark, folder).make(".")
-    # A stopped run may have written a year that the catalog never learned of.
-    spark.catalog.recoverPartitions(table)
+    # This also finds any year that a stopped run wrote but never told the catalog of.
+    open_partitioned_table(spark, table, folder, delivered.schema, "year")
 
     years = [row.year for row in delivered.select("year").distinct().collect()]
     in_delivery = F.col("year").isin([year for year in years if year is not None])
@@ -35,7 +27,7 @@ def store_votes(votes: DataFrame, table: str, folder: str) -> None:
     held = spark.table(table).where(in_delivery).select("id")
     new = delivered.dropDuplicates(["id"]).join(held, "id", "anti")
     # Rebalancing gathers each year into few files, yet splits a year too large for one task.
-    new.select(*spark.table(table).columns).hint("rebalance", "year").write.insertInto(table)
+    append_to_table(new.hint("rebalance", "year"), table)
 
 
 def summarise_votes(delivered: DataFrame, stored: DataFrame) -> DataFrame:

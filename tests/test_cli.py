@@ -1,5 +1,7 @@
 """The command line."""
 
+import re
+
 import pytest
 
 from askmill.cli import main
@@ -32,6 +34,13 @@ def test_an_export_is_loaded_and_its_tables_serve_a_job(spark, awkward_folder, t
     assert_matches_sql(spark.read.parquet(str(tmp_path / "report")), POSTS_PER_YEAR, awkward_folder)
 
 
+def test_a_folder_without_export_files_or_tables_is_refused(spark, tmp_path, capsys):
+    for arguments in (["load", str(tmp_path)], ["run", "posts_per_year"]):
+        with pytest.raises(SystemExit, match="2"):
+            main([*arguments, str(tmp_path / "tables")])
+    assert re.search("no files.*posts.parquet", capsys.readouterr().err, re.DOTALL)
+
+
 def test_sql_is_printed(spark, awkward_folder, capsys):
     text = "SELECT min(strftime('%Y', CreationDate)) FROM Comments"
     assert main(["sql", text, awkward_folder, "--export-names"]) == 0

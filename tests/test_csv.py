@@ -42,7 +42,8 @@ def records_of(spark, source, *texts):
 
 
 @BOTH_READERS
-def test_files_are_cut_into_records_wherever_their_blocks_end(spark, tmp_path, whole_file_bytes):
+def test_files_are_cut_into_records_wherever_their_blocks_end(spark, tmp_path, monkeypatch, whole_file_bytes):
+    monkeypatch.setattr("askmill.sources.csv_lines.LINES_PER_PART", 3)
     dice = random.Random(3)
     pieces = ['"', '"', '""', ",", ",", "\n", "\n", "\r\n", "a", "é"]
     expected = []
@@ -50,7 +51,7 @@ def test_files_are_cut_into_records_wherever_their_blocks_end(spark, tmp_path, w
         content = "".join(dice.choices(pieces, k=dice.randint(1, 200)))
         (tmp_path / f"{number}.csv").write_bytes(content.encode())
         expected += [(f"file:{tmp_path}/{number}.csv", *pair) for pair in enumerate(split_by_hand(content))]
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "24"}):
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "40"}):
         records = read_records(spark, str(tmp_path), whole_file_bytes=whole_file_bytes)
         assert_rows(records.drop("source_table"), expected)
 

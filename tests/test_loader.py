@@ -1,5 +1,7 @@
 """Loading an export into named tables. The files here are made up for the tests."""
 
+import os
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -59,6 +61,11 @@ def test_loaded_tables_serve_sql_and_jobs_and_rejects_are_quarantined(spark, fil
     )
 
 
+def test_a_relative_location_means_the_same_to_the_catalog(spark, files, prefix, tmp_path):
+    location = os.path.relpath(tmp_path / "it's 100% here")
+    assert load_export(read_records(spark, files), location, prefix).table("posts").count() == 2
+
+
 def test_a_load_changes_nothing_if_a_table_exists(spark, files, prefix, tmp_path):
     save_table(spark.range(3), f"{prefix}votes", str(tmp_path / "earlier"))
     with pytest.raises(TableExists, match=f"{prefix}votes"):

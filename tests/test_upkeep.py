@@ -1,5 +1,7 @@
 """Stored tables end up the same however the input is cut up, repeated or interrupted."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -17,7 +19,8 @@ def site(spark, awkward_folder):
 
 @pytest.fixture
 def target(tmp_path):
-    return str(tmp_path / "target")
+    """A relative path with awkward characters, which files and catalog must read alike."""
+    return os.path.relpath(tmp_path / "it's 100% here")
 
 
 @pytest.fixture
@@ -61,12 +64,13 @@ def test_a_delivery_leaves_the_files_of_other_years_alone(spark, target, tmp_pat
     assert before < after and {path.parent.name for path in after - before} == {"year=2020"}
 
 
-def test_votes_written_by_a_stopped_run_are_not_doubled(spark, target):
+@pytest.mark.parametrize("left_in", ["year=2020", "_temporary/0/task_1_0001_m_000000/year=2020"])
+def test_votes_written_by_a_stopped_run_are_not_doubled(spark, target, left_in):
     name = fresh_name("votes")
     votes = table(spark, "votes", [(1, 9, 2, "2019-05-01"), (2, 9, 2, "2020-05-01"), (3, 9, 2, "2020-06-01")])
     votes_by_year.store_votes(votes.where("id = 1"), name, target)
-    # What a run leaves that stops between moving its files into place and telling the catalog.
-    votes.where("id = 2").write.parquet(f"{target}/year=2020")
+    # What a killed run leaves: files that the catalog never learned of, or a finished task's output.
+    votes.where("id = 2").write.parquet(f"{target}/{left_in}")
     votes_by_year.store_votes(votes, name, target)
     assert_rows(spark.table(name).select("id"), [(1,), (2,), (3,)])
 
