@@ -5,8 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from askmill.functions.columns import or_zero
-from askmill.operators.reshape import fan_out, stack
+from askmill.operators.reshape import stack
 
 # For each table, the columns that refer to its id.
 SITE_LINKS = {
@@ -42,21 +41,18 @@ def _audit_target(tables: Mapping[str, DataFrame], target: str, links: tuple[str
         *(F.count_if(F.col("slot") == slot).alias(f"rows_{slot}") for slot in range(len(links)))
     )
     checked = per_id.join(tables[target].select("id", F.lit(True).alias("found")), "id", "left")
-    summary = checked.agg(
-        *(_summary(F.col(f"rows_{slot}")).alias(f"link_{slot}") for slot in range(len(links)))
-    )
-    per_link = fan_out(
-        {"link": F.lit(link), "counts": F.col(f"link_{slot}")} for slot, link in enumerate(links)
-    )
-    return summary.select(per_link).select("link", "counts.*")
-
-
-def _summary(rows: Column) -> Column:
-    is_orphan = F.isnotnull("id") & F.isnull("found")
-    return F.struct(
-        or_zero(F.sum(rows)).alias("total_rows"),
-        or_zero(F.sum(F.when(F.isnull("id"), rows))).alias("null_rows"),
-        or_zero(F.sum(F.when(F.col("found"), rows))).alias("matched_rows"),
-        or_zero(F.sum(F.when(is_orphan, rows))).alias("orphan_rows"),
-        F.count_if(is_orphan & (rows > 0)).alias("orphan_keys"),
-    )
+    summaries = checked.agg(F.array(*(_summary(link, f"rows_{slot}") for slot, link in enumerate(links))))
+    return summaries.toDF("links").select(F.inline("links"))
+
+
+def _summary(link: str, rows: str) -> Column:
+    """Aggregate: one link's figures, from the column that holds its ``rows`` per id."""
+    is_orphan = "id IS NOT NULL AND found IS NULL"
+    return F.expr(f"""struct(
+        '{link}' AS link,
+        coalesce(sum({rows}), 0) AS total_rows,
+        coalesce(sum({rows}) FILTER (WHERE id IS NULL), 0) AS null_rows,
+        coalesce(sum({rows}) FILTER (WHERE found), 0) AS matched_rows,
+        coalesce(sum({rows}) FILTER (WHERE {is_orphan}), 0) AS orphan_rows,
+        count_if({is_orphan} AND {rows} > 0) AS orphan_keys
+    )""")

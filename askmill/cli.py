@@ -16,6 +16,7 @@ from askmill.session import build_session
 from askmill.sources.csv_files import read_records, write_csv
 from askmill.sources.loader import load_export
 from askmill.sources.site import Site
+from askmill.streaming import exported_posts
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -60,6 +61,11 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("location", help="the folder under which to store the tables")
     load.add_argument("--prefix", default="", help="put before each table's name, such as site.")
 
+    follow = command("follow", _follow, "load posts CSV files as they arrive and count posts per year")
+    follow.add_argument("inbox", help="the folder in which the files appear")
+    follow.add_argument("target", help="where to keep the posts, the report and the progress")
+    follow.add_argument("--every", help='keep running at this interval, such as "1 minute"')
+
     sql = command("sql", _run_sql, "run SQL text over the five main tables")
     sql.add_argument("text")
     sql.add_argument("tables", help="the folder of Parquet tables")
@@ -114,6 +120,12 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> int:
     return 1 if checked.mismatched else 0
 
 
+def _follow(spark: SparkSession, options: argparse.Namespace) -> int:
+    exported_posts.start(spark, options.inbox, options.target, every=options.every).awaitTermination()
+    _deliver(exported_posts.result(spark, options.target).orderBy("year"), options)
+    return 0
+
+
 def _run_sql(spark: SparkSession, options: argparse.Namespace) -> int:
     tables = Site(spark, options.tables).main_tables()
     register_strftime(spark)

@@ -5,7 +5,8 @@ import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from askmill.sources.folders import Folder
 
@@ -29,3 +30,8 @@ def reported(rows: DataFrame, report: Mapping[str, float | None], folder: str) -
     log.info("%s: %s", folder, report)
     Folder(rows.sparkSession, folder).add_text(REPORT_FILE, json.dumps(report, indent=1))
     return Outcome(rows, report)
+
+
+def exact_sum(weight: str) -> Column:
+    """Aggregate: a sum in whole millionths, so that the order of adding cannot decide a tie."""
+    return F.sum((F.col(weight) * 1e6).cast("bigint"))

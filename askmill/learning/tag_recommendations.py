@@ -1,86 +1,102 @@
 """Recommending new tags to answerers, from the tags that go with those they have answered in."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from askmill.functions.columns import or_zero
+from askmill.functions.columns import ColumnOrName
 from askmill.functions.posts import tag_list
-from askmill.learning.common import FIRST_HELD_OUT_YEAR, Outcome, reported
+from askmill.learning.common import FIRST_HELD_OUT_YEAR, Outcome, exact_sum, reported
 from askmill.operators.joins import lookup, lookup_measured, with_group_totals
 from askmill.operators.ranking import top_k_per_group
 from askmill.operators.reshape import fan_out, stack
 from askmill.operators.running import number_rows
 from askmill.plans import steps
-from askmill.workspace import checkpoint, sized_checkpoint, written
+from askmill.session import shuffle_partitions
+from askmill.workspace import checkpoint, written
+
+_PAIR = ["user_id", "tag"]
 
 
 def recommend_tags_to_answerers(
-    posts: DataFrame,
-    folder: str,
-    *,
-    recommendations: int = 5,
-    min_affinity: float = 0.01,
-    held_out_from: int = FIRST_HELD_OUT_YEAR,
+    posts: DataFrame, folder: str, *, recommendations: int = 5, held_out_from: int = FIRST_HELD_OUT_YEAR
 ) -> Outcome:
     """Write the best tags in which each earlier answerer has not answered yet, by ``position``.
 
-    A user's answers vote for the tags that accompany theirs; the most popular tags fill up short
-    lists. Users who later answer in a new tag are tested, and are hits if one was recommended. The
-    report gives the share of hits beside that of recommending by popularity alone.
+    Users who later answer in such a tag are tested, and are hits if one was recommended. The report
+    gives the share of hits beside that of recommending by popularity alone.
     """
-    is_earlier = F.year("creation_date") < held_out_from
-    answers = checkpoint(_tagged_answers(posts).withColumn("is_earlier", is_earlier))
-    answered = sized_checkpoint(
-        answers.select("user_id", F.explode("tags").alias("tag"), "is_earlier")
-        .groupBy("user_id", "tag")
-        .agg(F.count_if("is_earlier").alias("answers"))
-    )
-    known = answered.where(F.col("answers") > 0)
-    by_users = known.groupBy("tag").count().orderBy(F.desc("count"), "tag")
-    popular = number_rows(by_users.select("tag"), "popularity")
+    answers = checkpoint(tagged_answers(posts))
+    is_held_out = F.col("year") >= held_out_from
+    earlier, later = answers.where(~is_held_out), answers.where(is_held_out)
+    known = checkpoint(answers_per_tag(earlier))
+    popular = checkpoint(most_popular_new_tags(known, recommendations))
+    lists = best_new_tags(known, tag_affinities(earlier), popular, recommendations)
+    recommended = written(lists, f"{folder}/recommendations")
 
-    affinities = tag_affinities(answers.where("is_earlier"), min_affinity)
-    votes = lookup(known, affinities, ["tag"], spread_by=["user_id"]).select(
-        "user_id", F.col("other").alias("tag"), (F.col("answers") * F.col("affinity")).alias("votes")
-    )
-    candidates = checkpoint(
-        stack([votes, _popular_candidates(known, popular, recommendations), answered])
-        .groupBy("user_id", "tag")
-        .agg(
-            F.round(F.sum("votes"), 9).alias("votes"),
-            F.min("popularity").alias("popularity"),
-            F.max("answers").alias("answers"),
-        )
-        .where(F.coalesce("votes", "popularity").isNotNull() & ~(or_zero("answers") > 0))
-        .withColumn("is_hit", F.isnotnull("answers"))
+    rivals = {"hit_share": recommended, "hit_share_of_most_popular": popular}
+    return reported(recommended, _hit_shares(rivals, known, answers_per_tag(later)), folder)
+
+
+def tagged_answers(posts: DataFrame) -> DataFrame:
+    """Every dated answer's ``user_id`` and ``year``, with its question's ``post_id`` and ``tags``."""
+    answers = steps.answers_of(posts).select(
+        "post_id", "answer_id", F.col("owner_user_id").alias("user_id"), F.year("creation_date").alias("year")
     )
+    questions = steps.questions_of(posts).select("post_id", tag_list().alias("tags"))
+    return lookup(answers.dropna(), questions, ["post_id"], spread_by=["answer_id"]).drop("answer_id")
 
-    def best(*order) -> DataFrame:
-        return top_k_per_group(candidates, recommendations, ["user_id"], [*order, "tag"])
 
-    by_popularity = F.asc_nulls_last("popularity")
-    chosen = best(F.desc("votes"), by_popularity)
-    recommended = written(chosen.select("user_id", "position", "tag"), f"{folder}/recommendations")
+def answers_per_tag(answers: DataFrame) -> DataFrame:
+    """The number of ``answers`` per ``user_id`` and ``tag``."""
+    per_tag = answers.select("user_id", F.explode("tags").alias("tag"))
+    return per_tag.groupBy("user_id", "tag").agg(F.count("*").alias("answers"))
 
-    new_tags = lookup_measured(answered.where(F.col("answers") == 0), popular, ["tag"], spread_by=["user_id"])
-    report = _hit_shares(chosen, best(by_popularity), new_tags)
-    return reported(recommended, report, folder)
 
+def most_popular_new_tags(known: DataFrame, length: int) -> DataFrame:
+    """For each user, the tags with the most users among those that are not ``known`` to them."""
+    by_users = known.groupBy("tag").count().orderBy(F.desc("count"), "tag")
+    ranked = number_rows(by_users.select("tag"), "rank")
+    # Someone who knows n tags is sure to find enough new ones among the first n + length.
+    ranks = F.explode(F.sequence(F.lit(1), F.col("count") + length)).alias("rank")
+    wanted = known.groupBy("user_id").count().select("user_id", ranks)
+    candidates = lookup_measured(wanted, ranked, ["rank"], spread_by=["user_id"])
+    return _lists(candidates.join(known, _PAIR, "anti"), length, ["rank"])
+
+
+def best_new_tags(known: DataFrame, affinities: DataFrame, fillers: DataFrame, length: int) -> DataFrame:
+    """For each user, the new tags that their answers vote for most, then their list of ``fillers``."""
+    # Every tag also points to itself, without a vote, which marks the candidates that are not new.
+    selves = affinities.select("other", F.col("other").alias("tag")).distinct()
+    # Divided by user first, the far more numerous candidates never need a shuffle of their own.
+    by_user = known.repartition(shuffle_partitions(known.sparkSession), "user_id")
+    candidates = (
+        lookup_measured(by_user, stack([affinities, selves]), ["tag"], spread_by=["user_id"])
+        .withColumn("votes", F.col("answers") * F.col("affinity"))
+        .groupBy("user_id", F.col("other").alias("tag"))
+        .agg(exact_sum("votes").alias("votes"), F.bool_and(F.isnotnull("votes")).alias("is_new"))
+    )
+    voted = _lists(candidates.where("is_new"), length, [F.desc("votes"), "tag"])
+    filled = voted.union(fillers.withColumn("position", F.col("position") + length))
+    return _lists(filled.groupBy(*_PAIR).agg(F.min("position").alias("place")), length, ["place"])
 
-def tag_affinities(tag_lists: DataFrame, min_affinity: float) -> DataFrame:
-    """For each ``tag``, the share of its neighbours in the lists of ``tags`` that each ``other`` is.
+
+def tag_affinities(answers: DataFrame, min_affinity: float = 0.01) -> DataFrame:
+    """For each ``tag``, the share of its neighbours on the answered questions that each ``other`` is.
 
     Only adjacent tags are linked, so a list costs as much as its length, not its square. Shares
     under ``min_affinity`` are chance meetings and are no part of the model.
     """
     tag, other = F.col("tag"), F.col("other")
+    questions = answers.select("post_id", "tags").distinct()
     adjacent = (
-        tag_lists.select("tags", F.posexplode("tags").alias("place", "tag"))
+        questions.select("tags", F.posexplode("tags").alias("place", "tag"))
         .select(tag, F.get("tags", F.col("place") + 1).alias("other"))
         .dropna()
     )
     pairs = adjacent.select(fan_out([{"tag": tag, "other": other}, {"tag": other, "other": tag}]))
-    meetings = sized_checkpoint(pairs.groupBy(tag, other).agg(F.count("*").alias("meetings")))
+    meetings = checkpoint(pairs.groupBy(tag, other).agg(F.count("*").alias("meetings")))
     return (
         with_group_totals(meetings, ["tag"], {"all_meetings": F.sum("meetings")}, spread_by=["other"])
         .select(tag, other, (F.col("meetings") / F.col("all_meetings")).alias("affinity"))
@@ -88,33 +104,18 @@ def tag_affinities(tag_lists: DataFrame, min_affinity: float) -> DataFrame:
     )
 
 
-def _tagged_answers(posts: DataFrame) -> DataFrame:
-    answers = steps.answers_of(posts).select(
-        "post_id", "answer_id", F.col("owner_user_id").alias("user_id"), "creation_date"
-    )
-    questions = steps.questions_of(posts).select("post_id", tag_list().alias("tags"))
-    tagged = lookup(answers.dropna(), questions, ["post_id"], spread_by=["answer_id"])
-    return tagged.select("user_id", "creation_date", "tags")
-
-
-def _popular_candidates(known: DataFrame, popular: DataFrame, wanted: int) -> DataFrame:
-    """For each user, so many of the most popular tags that ``wanted`` are sure to be new to them."""
-    places = F.explode(F.sequence(F.lit(1), F.col("count") + wanted)).alias("popularity")
-    needed = known.groupBy("user_id").count().select("user_id", places)
-    return lookup_measured(needed, popular, ["popularity"], spread_by=["user_id"])
-
-
-def _hit_shares(chosen: DataFrame, most_popular: DataFrame, new_tags: DataFrame) -> dict:
-    marks = [
-        chosen.select("user_id", F.col("is_hit").alias("hit")),
-        most_popular.select("user_id", F.col("is_hit").alias("popular_hit")),
-        new_tags.select("user_id", F.lit(True).alias("has_new_tag")),
-    ]
-    flags = [F.bool_or(name).alias(name) for name in ("hit", "popular_hit", "has_new_tag")]
-    tested = stack(marks).groupBy("user_id").agg(*flags).where(F.col("has_new_tag") & F.isnotnull("hit"))
-    shares = tested.agg(
-        F.count("*").alias("tested_users"),
-        F.avg(F.col("hit").cast("int")).alias("hit_share"),
-        F.avg(F.col("popular_hit").cast("int")).alias("hit_share_of_most_popular"),
+def _lists(candidates: DataFrame, length: int, order: Sequence[ColumnOrName]) -> DataFrame:
+    return top_k_per_group(candidates, length, ["user_id"], order).select("user_id", "position", "tag")
+
+
+def _hit_shares(rivals: Mapping[str, DataFrame], known: DataFrame, later: DataFrame) -> dict:
+    """The number of ``tested_users``, and the share of hits of each rival table of lists."""
+    new = later.join(known, _PAIR, "anti")
+    tested = lookup_measured(new, known.select("tag").distinct(), ["tag"], spread_by=["user_id"])
+    for name, lists in rivals.items():
+        tested = tested.join(lists.select(*_PAIR, F.lit(1).alias(name)), _PAIR, "left").fillna(0, [name])
+    hits = tested.groupBy("user_id").agg(*(F.max(name).alias(name) for name in rivals))
+    shares = hits.join(known.select("user_id").distinct(), "user_id").agg(
+        F.count("*").alias("tested_users"), *(F.avg(name).alias(name) for name in rivals)
     )
     return shares.collect()[0].asDict()

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from askmill.functions.posts import has_title, tag_list, title_words
-from askmill.learning.common import FIRST_HELD_OUT_YEAR, Outcome, reported
+from askmill.learning.common import FIRST_HELD_OUT_YEAR, Outcome, exact_sum, reported
 from askmill.operators.joins import HotKeys, lookup, lookup_measured
 from askmill.operators.ranking import top_k, top_k_per_group
 from askmill.operators.reshape import stack
@@ -86,7 +86,7 @@ def suggest(questions: DataFrame, model_folder: str, suggestions: int = 3) -> Da
     candidates = (
         lookup_measured(titles, stack([weights, fillers]), ["word"], spread_by=["post_id"])
         .groupBy("post_id", "tag")
-        .agg(F.round(F.sum("weight"), 9).alias("weight"), F.max("uses").alias("uses"))
+        .agg(exact_sum("weight").alias("weight"), F.max("uses").alias("uses"))
     )
     best = top_k_per_group(candidates, suggestions, ["post_id"], [F.desc("weight"), F.desc("uses"), "tag"])
     return best.select("post_id", "position", "tag")

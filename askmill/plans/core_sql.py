@@ -1,7 +1,8 @@
 """The five core reports as Spark SQL text.
 
 They are written apart from the table operations in ``core`` and by other means, so that agreement
-between the two forms is evidence for both. Table names are bound as parameters.
+between the two forms is evidence for both. Table names are bound as parameters. Totals are taken
+before joining, and the one join in which a key can be hot has the shape that adaptive execution splits.
 """
 
 from collections.abc import Mapping

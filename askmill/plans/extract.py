@@ -18,7 +18,7 @@ def write_extract(site: Site, folder: str, *, share: float = 0.1, seed: int = 0)
 
     That is its answers, the comments and votes on all these posts, the users whom any of those rows
     names, and their badges. The draw hashes the seed with the question's id, so it is the same in
-    any row order and after any retry. Every job runs on the returned extract as on the whole site.
+    any row order and after any retry. The reports run on the extract as they do on the whole site.
     """
     if not 0 <= share <= 1:
         raise ValueError(f"The share must lie between 0 and 1, not at {share}.")

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from askmill.functions.records import ends_in_quotes
+from askmill.session import session_settings, shuffle_partitions
 from askmill.workspace import checkpoint
 
 # A window holds all the rows of its partition, so the partitions that carry text are kept small.
@@ -35,7 +36,12 @@ def records_from_lines(lines: DataFrame) -> DataFrame:
     record = ["file_name", "source_table", "record_no"]
     is_whole = ~F.col("starts_inside") & ~F.col("open_if_outside")
     placed = _place(parted, ["file_name", "block", "part", "line_no"])
-    numbered = checkpoint(placed.select(*record, "block", "line_no", "line", is_whole.alias("is_whole")))
+    numbered = placed.select(*record, "block", "line_no", "line", is_whole.alias("is_whole"))
+    # Each level scans the files for itself, and all must see the same blocks. Left alone, Spark sizes
+    # blocks by the cores that it has at the moment, which changes as executors come and go.
+    spark = lines.sparkSession
+    with session_settings(spark, {"spark.sql.files.minPartitionNum": str(shuffle_partitions(spark))}):
+        numbered = checkpoint(numbered)
 
     in_order = F.sort_array(F.collect_list(F.struct("block", "line_no", "line")))["line"]
     joined = numbered.where("NOT is_whole").groupBy(*record).agg(F.array_join(in_order, "\n"))

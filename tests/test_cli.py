@@ -1,6 +1,7 @@
 """The command line."""
 
 import re
+from pathlib import Path
 
 import pytest
 
@@ -19,6 +20,11 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert [name for name, _ in lines] == list(JOBS)
 
 
+def test_the_readme_names_every_job():
+    readme = (Path(__file__).parent.parent / "README.md").read_text()
+    assert [name for name in JOBS if f"`{name}`" not in readme] == []
+
+
 @pytest.mark.parametrize("arguments", [["no_such_job", "x"], ["posts_per_year", "x", "--target", "y"]])
 def test_a_wrong_job_or_option_is_refused(arguments):
     with pytest.raises(SystemExit, match="2"):
@@ -41,6 +47,13 @@ def test_a_folder_without_export_files_or_tables_is_refused(spark, tmp_path, cap
     assert re.search("no files.*posts.parquet", capsys.readouterr().err, re.DOTALL)
 
 
+def test_arriving_posts_files_are_counted(spark, awkward_folder, tmp_path):
+    inbox, report = str(tmp_path / "Posts"), str(tmp_path / "report")
+    write_csv(Site(spark, awkward_folder).posts, inbox)
+    assert main(["follow", inbox, str(tmp_path / "target"), "--output", report]) == 0
+    assert_matches_sql(spark.read.parquet(report), POSTS_PER_YEAR, awkward_folder)
+
+
 def test_sql_is_printed(spark, awkward_folder, capsys):
     text = "SELECT min(strftime('%Y', CreationDate)) FROM Comments"
     assert main(["sql", text, awkward_folder, "--export-names"]) == 0

@@ -4,10 +4,12 @@ import re
 
 import pytest
 
+from askmill.plans.adhoc import run_sql
 from askmill.plans.checked import CORE_REPORTS
+from askmill.plans.core_sql import TOP_QUESTIONS_BY_COMMENT_SCORE
 from askmill.registry import JOBS, JOBS_BY_PACKAGE
 from askmill.session import session_settings
-from tests.support import plan_of
+from tests.support import AS_IF_HUGE, plan_of
 
 # These attach one row per range slice or calendar day, whatever the size of the tables.
 BOUNDED_BROADCASTS = {
@@ -72,3 +74,22 @@ def test_filters_and_column_choices_reach_the_files(planned):
 )
 def test_a_limit_per_group_applies_before_the_shuffle(planned, job):
     assert re.search(r"row_number\(\), \d+, Partial", planned(job))
+
+
+def test_adaptive_execution_splits_a_prolific_owner_in_the_sql_form(spark):
+    ids = spark.range(30_000)
+    question = ["1 post_type_id", "md5(string(id)) title", "id comment_count", "id view_count"]
+    tables = {
+        "posts": ids.selectExpr("id", "if(id % 2 = 0, 0, id) owner_user_id", *question),
+        "post_comments": ids.selectExpr("id post_id", "id score"),
+        "site_users": ids.selectExpr("id", "id display_name", "id reputation", "id location"),
+    }
+    settings = {
+        **AS_IF_HUGE,
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    with session_settings(spark, settings):
+        report = run_sql(spark, TOP_QUESTIONS_BY_COMMENT_SCORE, tables, {name: name for name in tables})
+        assert len(report.collect()) == 10
+        assert "skew=true" in plan_of(report)
