@@ -28,7 +28,7 @@ def predict_question_closed(
     held_out, closed = scored.agg(F.count("*"), F.count_if("was_closed")).collect()[0]
     area = None
     if 0 < closed < held_out:
-        evaluator = BinaryClassificationEvaluator(rawPredictionCol="closing_chance")
+        evaluator = BinaryClassificationEvaluator(rawPredictionCol="closing_chance", numBins=0)
         area = evaluator.evaluate(scored.withColumn("label", F.col("was_closed").cast("double")))
     return reported(scored, {"held_out_questions": held_out, "area_under_curve": area}, folder)
 

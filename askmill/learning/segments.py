@@ -32,13 +32,22 @@ def user_segments(
     activity = checkpoint(activity_counts(users, posts, comments, badges))
     distinct = activity.groupBy(*COUNTS).agg(F.count("*").alias("users"))
     points = checkpoint(distinct.sortWithinPartitions(*COUNTS).withColumn("features", _point()))
+    size = points.count()
 
     def fit(start: int) -> KMeansModel:
-        means = KMeans(k=segments, weightCol="users", predictionCol="segment", maxIter=100, tol=1e-3)
-        return means.setSeed(seed + start).fit(points)
+        return KMeans(
+            k=min(segments, size),
+            # Among few points, the usual seeding may find fewer than k centres and then fails.
+            initMode="k-means||" if size > 10 * segments else "random",
+            weightCol="users",
+            predictionCol="segment",
+            maxIter=100,
+            tol=1e-3,
+            seed=seed + start,
+        ).fit(points)
 
-    if points.isEmpty():
-        segmented, spread = activity.withColumn("segment", F.lit(0)), None
+    if size < 2:
+        segmented, spread = activity.withColumn("segment", F.lit(0)), 0.0
     else:
         models = side_by_side(users.sparkSession, fit, range(starts))
         model = min(models, key=lambda fitted: fitted.summary.trainingCost)

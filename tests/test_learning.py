@@ -14,7 +14,7 @@ from askmill.learning.common import REPORT_FILE
 from askmill.plans.duckdb_sql import ANSWERS, QUESTIONS, USER_ACTIVITY_PROFILE
 from askmill.registry import JOBS, JOBS_BY_PACKAGE
 from askmill.sources.site import Site
-from tests.support import assert_rows, duck, rows_of, table
+from tests.support import assert_rows, duck, rows_of, table, write_site
 
 
 @pytest.fixture
@@ -135,6 +135,15 @@ def test_segments_are_tight_and_their_centres_are_stored(spark, run, select, tar
     assert np.allclose(centres, means) and list(sizes) == list(np.bincount(segment))
 
 
+@pytest.mark.parametrize("kinds", [1, 2, 3])
+def test_fewer_kinds_of_user_than_segments_get_one_each(spark, tmp_path, kinds):
+    users = [(user,) for user in range(2 * kinds)]
+    badges = [{"id": 10 * user + n, "user_id": user} for (user,) in users for n in range(user // 2)]
+    folder = write_site(tmp_path / "site", {"site_users": users, "badges": badges})
+    pairs = set(rows_of(JOBS["user_segments"](spark, folder).select("badges", "segment")))
+    assert len(pairs) == len({segment for _, segment in pairs}) == kinds
+
+
 @pytest.mark.parametrize(
     "model, column, other_value",
     [
