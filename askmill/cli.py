@@ -60,6 +60,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("files", help="the folder of CSV files")
     load.add_argument("location", help="the folder under which to store the tables")
     load.add_argument("--prefix", default="", help="put before each table's name, such as site.")
+    load.add_argument("--null-text", action="append", default=[], help="text that means null, such as NA")
 
     follow = command("follow", _follow, "load posts CSV files as they arrive and count posts per year")
     follow.add_argument("inbox", help="the folder in which the files appear")
@@ -112,7 +113,7 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> int:
     records = read_records(spark, options.files)
     if records.where("source_table != ''").isEmpty():
         raise ValueError(f"There are no files such as Posts.csv in {options.files}.")
-    loaded = load_export(records, options.location, options.prefix)
+    loaded = load_export(records, options.location, options.prefix, null_texts=options.null_text)
     loaded.account().show(truncate=False)
     checked = check_reports(spark, loaded.names)
     _deliver(checked.rows, options)

@@ -39,6 +39,11 @@ def split_records(content: Column) -> Column:
     return F.regexp_extract_all(content, F.lit(_RECORD), 1)
 
 
+def first_record(content: Column) -> Column:
+    """The first of ``split_records``, without looking at the others."""
+    return F.regexp_extract(content, _RECORD, 1)
+
+
 def ends_in_quotes(line: Column, *, starts_in_quotes: bool) -> Column:
     """Whether a physical line ends inside a quoted field, so that its record goes on."""
     from_outside = F.concat(F.lit('"'), line) if starts_in_quotes else line

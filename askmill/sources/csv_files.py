@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from askmill.functions.records import split_records, without_line_end
+from askmill.functions.records import first_record, split_records, without_line_end
 from askmill.sources.csv_lines import records_from_lines
-from askmill.sources.schemas import EXPORT_SOURCES, header_name
+from askmill.sources.schemas import EXPORT_SOURCES, LAYOUT_KEY, header_name
 
 CSV_FILES = "*.{csv,csv.gz,csv.bz2}"
 WHOLE_FILE_BYTES = 16 * 1024 * 1024
@@ -32,7 +32,7 @@ def read_records(
     pattern: str = CSV_FILES,
     whole_file_bytes: int = WHOLE_FILE_BYTES,
 ) -> DataFrame:
-    """One row per record of the files under ``paths``, in the form of ``export_records``.
+    """One row per record of the files under ``paths``, as ``export_records`` with a layout key.
 
     Unless ``source`` is given, each file's path tells which source it belongs to.
 
@@ -52,9 +52,14 @@ def read_records(
     is_compressed = path.endswith(".gz") | path.endswith(".bz2")
     is_small = (F.col("_metadata.file_size") <= whole_file_bytes) & ~is_compressed
 
-    contents = files(wholetext=True).where(is_small).select(*origin, "value")
-    cut = F.posexplode(split_records(F.col("value"))).alias("record_no", "csv_text")
-    records = contents.select("file_name", "source_table", cut)
+    content = F.col("value")
+    contents = files(wholetext=True).where(is_small).select(*origin, content)
+    records = contents.withColumn(LAYOUT_KEY, F.md5(first_record(content))).select(
+        "file_name",
+        "source_table",
+        LAYOUT_KEY,
+        F.posexplode(split_records(content)).alias("record_no", "csv_text"),
+    )
 
     large = files(lineSep="\n").where(~is_small)
     if not large.isEmpty():
@@ -64,13 +69,14 @@ def read_records(
             F.monotonically_increasing_id().alias("line_no"),
             F.col("value").alias("line"),
         )
-        records = records.unionByName(records_from_lines(lines))
+        records = records.unionByName(records_from_lines(lines).withColumn(LAYOUT_KEY, F.col("file_name")))
 
     return records.select(
         "file_name",
         F.col("record_no").cast("bigint"),
         "source_table",
         without_line_end(F.col("csv_text")).alias("csv_text"),
+        LAYOUT_KEY,
     )
 
 

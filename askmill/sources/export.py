@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from askmill.functions.literals import PARSERS
 from askmill.functions.records import field_text, split_fields
 from askmill.operators.joins import lookup_measured, with_group_totals
-from askmill.sources.schemas import EXPORT_SOURCES, USERS_CSV, ExportSource
+from askmill.sources.schemas import EXPORT_RECORDS, EXPORT_SOURCES, LAYOUT_KEY, USERS_CSV, ExportSource
 from askmill.workspace import checkpoint, written
 
 # Why a record is faulty, in order of precedence. Only a bad value leaves it loadable.
@@ -33,7 +33,7 @@ def read_headers(records: DataFrame) -> DataFrame:
     """The column ``names`` of every file whose header is well quoted."""
     names = F.transform(split_fields(F.col("csv_text")), lambda field: field_text(field))
     headers = records.where(F.col("record_no") == 0)
-    return headers.select("file_name", "source_table", names.alias("names")).dropna(subset="names")
+    return headers.withColumn("names", names).drop("record_no", "csv_text").dropna(subset="names")
 
 
 def parse_records(records: DataFrame, sources: Sequence[ExportSource]) -> DataFrame:
@@ -46,12 +46,14 @@ def parse_records(records: DataFrame, sources: Sequence[ExportSource]) -> DataFr
     columns = {name: kind for source in sources for name, kind in source.kinds.items()}
     kinds = sorted(set(columns.values()))
     records = records.where(F.col("source_table").isin([source.name for source in sources]))
+    if LAYOUT_KEY not in records.columns:
+        records = records.withColumn(LAYOUT_KEY, F.col("file_name"))
     data = records.where(F.col("record_no") != 0)
     bound = lookup_measured(
         data.withColumn("fields", split_fields(F.col("csv_text"))),
         _layouts(records, sources, columns),
-        ["file_name", "source_table"],
-        spread_by=["record_no"],
+        [LAYOUT_KEY, "source_table"],
+        spread_by=RECORD_KEY,
         how="left",
     )
 
@@ -70,7 +72,7 @@ def parse_records(records: DataFrame, sources: Sequence[ExportSource]) -> DataFr
         .when(F.size("fields") != F.col("field_count"), FIELD_COUNT)
     )
     return parsed.select(
-        *records.columns,
+        *EXPORT_RECORDS.names,
         F.struct(*row).alias("row"),
         F.coalesce(rejection, F.when(_loses_required_value(kinds), BAD_VALUE)).alias("reason"),
         rejection.isNull().alias("is_loadable"),
@@ -101,7 +103,7 @@ def quarantine_faulty_records(
 
 
 def _layouts(records: DataFrame, sources: Sequence[ExportSource], columns: Mapping[str, str]) -> DataFrame:
-    """One row per file whose header holds all required columns, telling how to read its records.
+    """One row per header that holds all required columns, telling how to read the records under it.
 
     ``<type>_places`` lists where the source's columns of that type stand in a record, -1 if nowhere,
     and ``required_places`` does so for the required ones. ``slots`` tells where each of ``columns``
@@ -124,9 +126,11 @@ def _layouts(records: DataFrame, sources: Sequence[ExportSource], columns: Mappi
     ]
     return (
         read_headers(records)
+        .select(LAYOUT_KEY, "source_table", "names")
+        .distinct()
         .withColumn("wanted", declarations[F.col("source_table")])
         .selectExpr(
-            "file_name",
+            LAYOUT_KEY,
             "source_table",
             "size(names) AS field_count",
             "CAST(wanted['slots'] AS ARRAY<INT>) AS slots",

@@ -1,5 +1,6 @@
 """Loading a whole CSV export into five named, typed tables and a quarantine."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,13 +65,17 @@ class LoadedExport:
         return counts.select(F.lit(source.name).alias("source_table"), "loaded_rows", per_column)
 
 
-def load_export(records: DataFrame, location: str, prefix: str = "") -> LoadedExport:
+def load_export(
+    records: DataFrame, location: str, prefix: str = "", *, null_texts: Sequence[str] = ()
+) -> LoadedExport:
     """Store the five sources as the tables ``<prefix>posts``, ``<prefix>site_users`` and so on.
 
     The prefix may name a database, as in ``site.``. If one of the tables exists, the load fails
     before it writes anything. Records are parsed once and routed to their table or the quarantine
     in a single write, into a new folder under ``location``. The names are given last, so a stopped
     load leaves no table behind and can simply be run again.
+
+    Only empty text is null, unless ``null_texts`` names more, such as ``NA``.
     """
     spark = records.sparkSession
     loaded = LoadedExport(spark, f"{location.rstrip('/')}/{fresh_name('load')}", prefix)
@@ -80,11 +85,14 @@ def load_export(records: DataFrame, location: str, prefix: str = "") -> LoadedEx
     target = F.when(is_rejected, QUARANTINE)
     for source in EXPORT_SOURCES:
         target = target.when(F.col("source_table") == source.name, source.table)
-    routed = parse_records(records, EXPORT_SOURCES).select(
+    parsed = parse_records(records, EXPORT_SOURCES)
+    routed = parsed.select(
         "row.*",
         *(F.when(is_rejected, F.col(name)).alias(name) for name in QUARANTINE_COLUMNS),
         target.alias(TABLE_PARTITION),
     )
+    if null_texts:
+        routed = routed.replace(list(null_texts), None, parsed.schema["row"].dataType.names)
     routed.write.partitionBy(TABLE_PARTITION).parquet(loaded.folder)
 
     folder = Folder(spark, loaded.folder)

@@ -91,6 +91,9 @@ USER_SNAPSHOTS = schema_of(
 EXPORT_RECORDS = schema_of(
     {"file_name": TEXT, "record_no": INTEGER, "source_table": TEXT, "csv_text": TEXT}
 )
+# An optional column of export records: files that share its value have the same header. The loader
+# then looks up a few distinct headers instead of one for each of what may be millions of files.
+LAYOUT_KEY = "layout_key"
 
 TABLES = {
     "posts": POSTS,

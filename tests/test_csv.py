@@ -53,7 +53,7 @@ def test_files_are_cut_into_records_wherever_their_blocks_end(spark, tmp_path, m
         expected += [(f"file:{tmp_path}/{number}.csv", *pair) for pair in enumerate(split_by_hand(content))]
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "40"}):
         records = read_records(spark, str(tmp_path), whole_file_bytes=whole_file_bytes)
-        assert_rows(records.drop("source_table"), expected)
+        assert_rows(records.select("file_name", "record_no", "csv_text"), expected)
 
 
 @BOTH_READERS
@@ -64,9 +64,13 @@ def test_a_misplaced_quote_spoils_only_its_own_record(spark, tmp_path, whole_fil
     assert rows_of(load_rows(records, BADGES_CSV.required_only())) == [("two\r\nlines", datetime(2020, 1, 2))]
 
 
-def test_small_files_are_cut_without_a_shuffle(spark, tmp_path):
-    (tmp_path / "Badges.csv").write_text("Name,Date\n")
-    assert "Exchange" not in plan_of(read_records(spark, str(tmp_path)))
+def test_any_number_of_small_files_loads_without_a_shuffle(spark, tmp_path):
+    for number in range(100):
+        (tmp_path / f"Badges-{number}.csv").write_text("Name,Date\nx,\n" if number % 2 else "Date,Name\n,x\n")
+    with session_settings(spark, {"spark.askmill.broadcastBytes": "1000"}):
+        loaded = load_rows(read_records(spark, str(tmp_path)), BADGES_CSV.required_only())
+    assert "hashpartitioning" not in plan_of(loaded)
+    assert rows_of(loaded) == [("x", None)] * 100
 
 
 def test_a_file_belongs_to_the_source_in_its_name_or_its_folder(spark, tmp_path):

@@ -61,6 +61,13 @@ def test_loaded_tables_serve_sql_and_jobs_and_rejects_are_quarantined(spark, fil
     )
 
 
+def test_further_texts_can_mean_null(spark, files, prefix, tmp_path):
+    records = read_records(spark, files)
+    loaded = load_export(records, str(tmp_path / "tables"), prefix, null_texts=["NA", "Posts"])
+    assert_rows(loaded.table("posts").select("title"), [("One, two\nthree",), (None,)])
+    assert_rows(loaded.quarantine().select("source_table"), [("Posts",), ("Votes",)])
+
+
 def test_a_relative_location_means_the_same_to_the_catalog(spark, files, prefix, tmp_path):
     location = os.path.relpath(tmp_path / "it's 100% here")
     assert load_export(read_records(spark, files), location, prefix).table("posts").count() == 2
