@@ -5,9 +5,10 @@ later step relies on the partitioning. Where the many side cannot be aggregated
 these joins, which work in any plan.
 """
 
+import math
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
@@ -22,56 +23,63 @@ LANE = "_lane"
 HOT_KEY_ROWS_SETTING, HOT_KEY_ROWS = "spark.askmill.hotKeyRows", 20_000
 BROADCAST_BYTES_SETTING, BROADCAST_BYTES = "spark.askmill.broadcastBytes", 64 * 1024 * 1024
 
-# Any key outside the most frequent thousand holds under 0.1% of the rows, and joins as usual.
-_MOST_HOT_KEYS = 1_000
-# More lanes than partitions even out the lanes that hash to the same partition.
-_LANES_PER_PARTITION = 4
+# A key is hot from this share of a mean partition. So at most two keys per partition are hot, and all
+# lanes together are a small multiple of the partitions, however large the table is.
+_HOT_PARTITION_SHARE = 0.5
 
 
-@dataclass(frozen=True)
 class HotKeys:
-    """The hashes of a table's most frequent keys, and over how many lanes to spread each."""
+    """A table's most frequent keys, each with as many lanes as its own rows need.
 
-    hashes: tuple[int, ...] = ()
-    lanes: int = 1
+    Without arguments, there are none.
+    """
+
+    def __init__(self, counts: DataFrame | None = None):
+        self._counts = counts
 
     @classmethod
     def of(cls, rows: DataFrame, key: Sequence[str], *, size: int | None = None) -> "HotKeys":
-        """Find the hot keys with one pre-aggregated pass over the key columns. Null is a key.
+        """The hot keys of ``rows``, found by one pre-aggregated pass on first use. Null is a key.
 
-        The pass is skipped if the rows' ``size`` is known to be too small for any key to be hot.
+        There is no pass if no key can have more than ``size`` rows, and that is too few to be hot.
         """
-        spark = rows.sparkSession
-        lane_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(HOT_KEY_ROWS)))
-        if size is not None and size <= lane_rows:
+        if size is not None and size <= _least_hot_rows(rows):
             return cls()
-        counts = rows.groupBy(F.xxhash64(*key).alias("hash")).agg(F.count("*").alias("rows"))
-        hot = counts.where(F.col("rows") > lane_rows).orderBy(F.desc("rows")).take(_MOST_HOT_KEYS)
-        if not hot:
-            return cls()
-        lanes = min(hot[0].rows // lane_rows + 1, _LANES_PER_PARTITION * shuffle_partitions(spark))
-        return cls(tuple(row.hash for row in hot), lanes)
+        return cls(rows.groupBy(F.xxhash64(*key).alias("hash")).agg(F.count("*").alias("rows")))
+
+    @cached_property
+    def lanes(self) -> dict[int, int]:
+        """The number of lanes, a power of two, by the hash of each hot key."""
+        if self._counts is None:
+            return {}
+        rows, partitions = F.col("rows"), shuffle_partitions(self._counts.sparkSession)
+        share = self._counts.agg(F.sum(rows) * _HOT_PARTITION_SHARE / partitions).scalar()
+        loads = self._counts.select("hash", (rows / F.greatest(share, F.lit(_least_hot_rows(self._counts)))).alias("load"))
+        return {key: 2 ** math.ceil(math.log2(2 * load)) for key, load in loads.where(F.col("load") > 1).collect()}
 
     def join_key(self, key: Sequence[str]) -> list[str]:
         """The columns on which the results of ``spread`` and ``copy`` join."""
-        return [*key, LANE] if self.hashes else list(key)
+        return [*key, LANE] if self.lanes else list(key)
 
     def spread(self, rows: DataFrame, key: Sequence[str], by: Sequence[str]) -> DataFrame:
         """Put each row of a hot key in one lane. A hash picks it, so a retried task agrees."""
-        if not self.hashes:
+        if not self.lanes:
             return rows
-        lane = F.pmod(F.xxhash64(*by), F.lit(self.lanes)).cast("int")
-        return rows.withColumn(LANE, F.when(self._is_hot(key), lane).otherwise(0))
+        return rows.withColumn(LANE, F.pmod(F.xxhash64(*by), self._lane_count(key)).cast("int"))
 
     def copy(self, table: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Put a copy of each row of a hot key in every lane."""
-        if not self.hashes:
+        """Put a copy of each row of a hot key in each of that key's lanes."""
+        if not self.lanes:
             return table
-        last_lane = F.when(self._is_hot(key), self.lanes - 1).otherwise(0)
-        return table.withColumn(LANE, F.explode(F.sequence(F.lit(0), last_lane)))
+        return table.withColumn(LANE, F.explode(F.sequence(F.lit(0), self._lane_count(key) - 1)))
 
-    def _is_hot(self, key: Sequence[str]) -> Column:
-        return F.xxhash64(*key).isin(*self.hashes)
+    def _lane_count(self, key: Sequence[str]) -> Column:
+        # One set per power of two: Spark hashes into a set, but would search a literal map in turn.
+        hashes = defaultdict(list)
+        for key_hash, lanes in sorted(self.lanes.items()):
+            hashes[lanes].append(key_hash)
+        own = F.xxhash64(*key)
+        return F.coalesce(*(F.when(own.isin(members), lanes) for lanes, members in hashes.items()), F.lit(1))
 
 
 def lookup(
@@ -87,11 +95,14 @@ def lookup(
 
     The result equals ``rows.join(table, key, how)``. ``spread_by`` names columns that differ among
     the rows of one key. Pass ``hot`` when a cheaper table than ``rows`` shows which keys are hot.
+    They are not looked for if Spark's own estimate lets it broadcast the table.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"A lookup cannot be a {how} join: it would repeat the copied rows.")
     if rows.select(*key).dtypes != table.select(*key).dtypes:
         raise TypeError(f"The key {list(key)} must have the same types on both sides.")
+    if _is_broadcast_anyway(table):
+        return rows.join(F.broadcast(table), list(key), how)
     hot = hot or HotKeys.of(rows, key)
     joined = hot.spread(rows, key, spread_by).join(hot.copy(table, key), hot.join_key(key), how)
     return joined.drop(LANE)
@@ -111,7 +122,7 @@ def with_group_totals(
     ``rows`` twice, so they should be cheap to read.
     """
     hot = hot or HotKeys.of(rows, key)
-    if hot.hashes:
+    if hot.lanes:
         table = rows.groupBy(*key).agg(*(total.alias(name) for name, total in totals.items()))
         joined = lookup(rows, table, key, spread_by=spread_by, how="left", hot=hot)
         return joined.select(*rows.columns, *totals)
@@ -137,3 +148,12 @@ def lookup_measured(
     if size <= int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(BROADCAST_BYTES))):
         return rows.join(F.broadcast(table), list(key), how)
     return lookup(rows, table, key, spread_by=spread_by, how=how)
+
+
+def _least_hot_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(HOT_KEY_ROWS)))
+
+
+def _is_broadcast_anyway(table: DataFrame) -> bool:
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return limit >= 0 and table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
