@@ -22,6 +22,12 @@ def user_components(posts: DataFrame) -> DataFrame:
 
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Each ``node`` with its component's smallest node, ``component_id``, and ``component_size``."""
+    own_labels = nodes.withColumn("label", F.col("node"))
+    return name_groups(follow_labels(own_labels, component_labels(links), HotKeys()), "component")
+
+
+def component_labels(links: DataFrame) -> DataFrame:
+    """Each linked ``node`` with a ``label`` that it shares with exactly the nodes of its component."""
     contractions = []
     links = sized_checkpoint(both_ways(links))
     while size := links.count():
@@ -32,11 +38,10 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
         links = sized_checkpoint(merged.where(F.col("source") != F.col("target")))
 
     # Later contractions are smaller, so composing them from the last keeps most joins cheap.
-    own_labels = nodes.withColumn("label", F.col("node"))
-    members = own_labels.limit(0)
-    for labels, common in [*reversed(contractions), (own_labels, HotKeys())]:
+    members = links.select(F.col("source").alias("node"), F.col("target").alias("label")).limit(0)
+    for labels, common in reversed(contractions):
         members = follow_labels(labels, members, common)
-    return name_groups(members, "component")
+    return members
 
 
 def _choose_labels(links: DataFrame, hubs: HotKeys, seed: int) -> DataFrame:

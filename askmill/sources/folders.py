@@ -57,11 +57,15 @@ class Folder:
             stream.close()
 
     def add_text(self, name: str, text: str) -> None:
-        """Add a small text file that appears whole or not at all, and never replaces another."""
+        """Add a small text file, as ``add_bytes`` does."""
+        self.add_bytes(name, text.encode())
+
+    def add_bytes(self, name: str, content: bytes) -> None:
+        """Add a small file that appears whole or not at all, and never replaces another."""
         draft = self._child(fresh_name(".draft"))
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.has(name) or not self._files.rename(draft, self._child(name)):
