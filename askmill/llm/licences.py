@@ -25,7 +25,7 @@ PHRASES = {
     "attribution sharealike": "cc-by-sa",
     "attribution noncommercial": "cc-by-nc",
     "attribution noderivatives": "cc-by-nd",
-    "cc0": "public-domain",
+    "cc0": "cc0",
     "the public domain": "public-domain",
     "general public license": "gpl",
     "lesser general public license": "lgpl",
@@ -167,6 +167,9 @@ def _scan(text: bytes, automaton: ahocorasick.Automaton) -> tuple:
             tagged_words.update(range(after, after + len(_WORD.findall(expression.encode()))))
             labels |= named
 
+    # Of phrases that end together, as a lesser and a general public license do, the longest speaks.
+    untagged = [notice for notice in reversed(notices) if notice[0] not in tagged_words]
+    speaking = {word + len(phrase.split()): label for word, phrase, label in untagged}
     restrictions = [restriction for _, _, restriction in tags]
-    restrictions += [RESTRICTIONS.get(label, NO_GRANT) for word, _, label in notices if word not in tagged_words]
+    restrictions += [RESTRICTIONS.get(label, NO_GRANT) for label in speaking.values()]
     return len(words), notices, tags, sorted(labels), max(restrictions, default=FREE)
