@@ -73,6 +73,21 @@ def plan_of(result: DataFrame) -> str:
     return text.getvalue()
 
 
+def scanned_rows(collected: DataFrame) -> int:
+    """How many rows the file scans delivered when the result was collected."""
+
+    def below(step) -> int:
+        if step.nodeName() == "AdaptiveSparkPlan":
+            return below(step.executedPlan())
+        if step.nodeName().endswith("QueryStage"):
+            return below(step.plan())
+        if step.nodeName().startswith("Scan parquet"):
+            return step.metrics().apply("numOutputRows").value()
+        return sum(below(step.children().apply(place)) for place in range(step.children().size()))
+
+    return below(collected._jdf.queryExecution().executedPlan())
+
+
 def in_order(rows: Iterable[tuple]) -> list[tuple]:
     """Rows sorted by their exact values first and their floats last, with nulls first."""
 
@@ -96,11 +111,9 @@ def assert_rows(result: DataFrame, expected: Iterable[tuple], *, ordered: bool =
 def duck(folder: Path | str) -> duckdb.DuckDBPyConnection:
     """A DuckDB session with a view of each table in the folder."""
     connection = duckdb.connect()
-    for name in TABLES:
-        path = Path(folder) / f"{name}.parquet"
-        if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.read_parquet(str(files)).create_view(name)
+    for path in Path(folder).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.read_parquet(str(files)).create_view(path.stem)
     return connection
 
 
