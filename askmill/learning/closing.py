@@ -8,13 +8,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from askmill.functions.posts import tag_list, title_words
-from askmill.learning.common import FIRST_HELD_OUT_YEAR, Outcome, reported
+from askmill.learning.common import FIRST_HELD_OUT_YEAR, HASH_WIDTH, Outcome, reported
 from askmill.plans import steps
 from askmill.workspace import checkpoint
 
 
 def predict_question_closed(
-    posts: DataFrame, users: DataFrame, folder: str, *, held_out_from: int = FIRST_HELD_OUT_YEAR
+    posts: DataFrame,
+    users: DataFrame,
+    folder: str,
+    *,
+    held_out_from: int = FIRST_HELD_OUT_YEAR,
+    hash_width: int = HASH_WIDTH,
 ) -> Outcome:
     """Train and store a model, then give each held-out question its ``closing_chance`` with it.
 
@@ -22,7 +27,7 @@ def predict_question_closed(
     """
     questions = checkpoint(question_evidence(posts, users))
     model_folder = f"{folder}/model"
-    train(questions.where(F.col("year") < held_out_from)).save(model_folder)
+    train(questions.where(F.col("year") < held_out_from), buckets=hash_width).save(model_folder)
     scored = score(questions.where(F.col("year") >= held_out_from), model_folder)
 
     held_out, closed = scored.agg(F.count("*"), F.count_if("was_closed")).collect()[0]
@@ -53,7 +58,7 @@ def question_evidence(posts: DataFrame, users: DataFrame) -> DataFrame:
     return questions.select("post_id", "year", was_closed, terms.alias("terms"))
 
 
-def train(evidence: DataFrame, *, buckets: int = 2**16, penalty: float = 10.0) -> LogisticRegressionModel:
+def train(evidence: DataFrame, *, buckets: int = HASH_WIDTH, penalty: float = 10.0) -> LogisticRegressionModel:
     """Fit a logistic regression. Hashing the terms fixes the model's size whatever the vocabulary.
 
     The ``penalty`` on large weights is shared among the questions, so it fades as they grow.

@@ -14,6 +14,8 @@ log = logging.getLogger(__name__)
 
 # Models learn from rows created before this year.
 FIRST_HELD_OUT_YEAR = 2022
+# By default, words are hashed into this many buckets. A larger vocabulary wants more.
+HASH_WIDTH = 2**16
 REPORT_FILE = "report.json"
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from askmill.learning import closing, segments, tag_recommendations, tag_suggestions, topics, views
+from askmill.learning.common import HASH_WIDTH
 from askmill.sources.site import Site
 from askmill.workspace import fresh_folder
 
@@ -13,10 +14,12 @@ def estimate_question_views(spark: SparkSession, folder: str, target: str | None
     return views.estimate_question_views(Site(spark, folder).posts, target).rows
 
 
-def predict_question_closed(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+def predict_question_closed(
+    spark: SparkSession, folder: str, target: str | None = None, *, hash_width: int = HASH_WIDTH
+) -> DataFrame:
     """The chance that each question from 2022 on gets closed, for moderators to sort by."""
     site, target = Site(spark, folder), target or fresh_folder(spark, "closing_model")
-    return closing.predict_question_closed(site.posts, site.users, target).rows
+    return closing.predict_question_closed(site.posts, site.users, target, hash_width=hash_width).rows
 
 
 def suggest_question_tags(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
@@ -37,6 +40,6 @@ def user_segments(spark: SparkSession, folder: str, target: str | None = None) -
     return segments.user_segments(site.users, site.posts, site.comments, site.badges, target).rows
 
 
-def title_topics(spark: SparkSession, folder: str) -> DataFrame:
+def title_topics(spark: SparkSession, folder: str, *, hash_width: int = HASH_WIDTH) -> DataFrame:
     """The topics of question titles, with their shares before, during and after 2019 to 2021."""
-    return topics.title_topics(Site(spark, folder).posts)
+    return topics.title_topics(Site(spark, folder).posts, hash_width=hash_width)

@@ -14,17 +14,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from askmill.learning.common import HASH_WIDTH
 from askmill.workspace import checkpoint
 
-BUCKETS = 2**16
 # Every text also holds this bucket once, so that its row of the model is the topics' prior.
-_PRIOR = BUCKETS
+_PRIOR = 0
 
 
 @dataclass(frozen=True)
 class Mixture:
-    """For the buckets that carry evidence, the log probability under each topic."""
+    """For those of the ``width`` buckets that are in use, the log probability under each topic."""
 
+    width: int
     buckets: np.ndarray
     log_weights: np.ndarray
 
@@ -38,14 +39,14 @@ class Mixture:
                 yield batch.drop_columns("buckets").append_column("topic", pa.array(topic))
 
         schema = StructType(texts.schema.fields[:]).add("topic", "integer")
-        return texts.withColumn("buckets", _buckets(words)).mapInArrow(label, schema)
+        return texts.withColumn("buckets", _buckets(words, self.width)).mapInArrow(label, schema)
 
     def posterior(self) -> Callable[[pa.ListArray], np.ndarray]:
         """A self-contained function from lists of buckets to each list's topic probabilities."""
-        buckets, log_weights = self.buckets, self.log_weights
+        width, buckets, log_weights = self.width, self.buckets, self.log_weights
 
         def probabilities(texts: pa.ListArray) -> np.ndarray:
-            table = np.zeros((BUCKETS + 1, log_weights.shape[1]))
+            table = np.zeros((width + 1, log_weights.shape[1]))
             table[buckets] = log_weights
             starts = texts.offsets.to_numpy()[:-1] - texts.offsets[0].as_py()
             scores = np.add.reduceat(table[texts.flatten().to_numpy()], starts)
@@ -61,35 +62,32 @@ def fit_mixture(
     topics: int,
     *,
     tolerance: float = 0.005,
-    most_passes: int = 50,
     smoothing: float = 0.3,
-    min_texts: int = 3,
+    width: int = HASH_WIDTH,
     seed: int = 0,
 ) -> Mixture:
-    """Fit ``topics`` topics to each row's array of distinct ``words``.
+    """Fit ``topics`` topics to each row's array of distinct ``words``, hashed into ``width`` buckets.
 
     Fitting ends when a pass moves less than the share ``tolerance`` of all words to another topic.
-    A word in fewer than ``min_texts`` texts is no evidence, as it would only confirm its own text.
+    Every word counts; ``smoothing`` keeps a rare one from merely confirming its own text's topic.
     """
-    hashed = checkpoint(texts.select(_buckets(words).alias("buckets")))
-    noise = np.random.default_rng(seed).normal(size=(BUCKETS, topics)).astype("float32")
-    model = Mixture(np.arange(BUCKETS), noise)
+    hashed = checkpoint(texts.select(_buckets(words, width).alias("buckets")))
+    noise = np.random.default_rng(seed).normal(size=(width, topics)).astype("float32")
+    model = Mixture(width, np.arange(width) + 1, noise)
     earlier = 0.0
-    for _ in range(most_passes):
+    while True:
         buckets, counts = _expected_counts(hashed, model)
-        model = _most_likely_model(buckets, counts, smoothing, min_texts)
+        model = Mixture(width, buckets, _most_likely_weights(buckets, counts, smoothing))
         if np.abs(counts - earlier).sum() / 2 <= tolerance * counts.sum():
-            break
+            return model
         earlier = counts
-    return model
 
 
-def _most_likely_model(buckets: np.ndarray, counts: np.ndarray, smoothing: float, min_texts: int) -> Mixture:
-    is_prior = buckets == _PRIOR
-    is_word = ~is_prior & (counts.sum(axis=1).round() >= min_texts)
+def _most_likely_weights(buckets: np.ndarray, counts: np.ndarray, smoothing: float) -> np.ndarray:
+    is_word, weights = buckets != _PRIOR, counts + 1
     uses = counts[is_word] + smoothing
-    weights = np.concatenate([uses / uses.sum(axis=0), counts[is_prior] + 1])
-    return Mixture(np.concatenate([buckets[is_word], buckets[is_prior]]), np.log(weights).astype("float32"))
+    weights[is_word] = uses / uses.sum(axis=0)
+    return np.log(weights).astype("float32")
 
 
 def _expected_counts(hashed: DataFrame, model: Mixture) -> tuple[np.ndarray, np.ndarray]:
@@ -97,16 +95,16 @@ def _expected_counts(hashed: DataFrame, model: Mixture) -> tuple[np.ndarray, np.
 
     The result has at most one row per bucket, however many texts there are.
     """
-    posterior = model.posterior()
+    posterior, width = model.posterior(), model.width
     topics = [f"topic_{number}" for number in range(model.log_weights.shape[1])]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((len(topics), BUCKETS + 1))
+        sums = np.zeros((len(topics), width + 1))
         for batch in batches:
             texts = batch["buckets"]
             flat, lengths = texts.flatten().to_numpy(), texts.value_lengths().to_numpy()
             for total, shares in zip(sums, posterior(texts).T):
-                total += np.bincount(flat, np.repeat(shares, lengths), BUCKETS + 1)
+                total += np.bincount(flat, np.repeat(shares, lengths), width + 1)
         used = np.flatnonzero(sums.any(axis=0))
         yield pa.record_batch([used, *sums[:, used]], names=["bucket", *topics])
 
@@ -116,6 +114,6 @@ def _expected_counts(hashed: DataFrame, model: Mixture) -> tuple[np.ndarray, np.
     return buckets, np.column_stack(counts)
 
 
-def _buckets(words: str) -> Column:
-    hashed = F.transform(words, lambda word: F.pmod(F.hash(word), F.lit(BUCKETS)))
+def _buckets(words: str, width: int) -> Column:
+    hashed = F.transform(words, lambda word: F.pmod(F.hash(word), F.lit(width)) + 1)
     return F.array_append(hashed, _PRIOR)

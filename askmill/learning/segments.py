@@ -12,6 +12,9 @@ from askmill.workspace import checkpoint
 
 COUNTS = ("questions", "answers", "comment_rows", "badges")
 
+# Every pass lowers the spread, so k-means always ends by itself: when no centre moves any more.
+_UNTIL_CONVERGED = 2**31 - 1
+
 
 def user_segments(
     users: DataFrame,
@@ -37,12 +40,12 @@ def user_segments(
     def fit(start: int) -> KMeansModel:
         return KMeans(
             k=min(segments, size),
-            # Among few points, the usual seeding may find fewer than k centres and then fails.
-            initMode="k-means||" if size > 10 * segments else "random",
+            # Drawing from distinct points gives k different centres however few points there are.
+            initMode="random",
             weightCol="users",
             predictionCol="segment",
-            maxIter=100,
-            tol=1e-3,
+            maxIter=_UNTIL_CONVERGED,
+            tol=1e-4,
             seed=seed + start,
         ).fit(points)
 

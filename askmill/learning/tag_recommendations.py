@@ -10,7 +10,7 @@ from askmill.functions.posts import tag_list
 from askmill.learning.common import FIRST_HELD_OUT_YEAR, Outcome, exact_sum, reported
 from askmill.operators.joins import lookup, lookup_measured, with_group_totals
 from askmill.operators.ranking import top_k_per_group
-from askmill.operators.reshape import fan_out, stack
+from askmill.operators.reshape import stack
 from askmill.operators.running import number_rows
 from askmill.plans import steps
 from askmill.session import shuffle_partitions
@@ -82,26 +82,17 @@ def best_new_tags(known: DataFrame, affinities: DataFrame, fillers: DataFrame, l
     return _lists(filled.groupBy(*_PAIR).agg(F.min("position").alias("place")), length, ["place"])
 
 
-def tag_affinities(answers: DataFrame, min_affinity: float = 0.01) -> DataFrame:
-    """For each ``tag``, the share of its neighbours on the answered questions that each ``other`` is.
+def tag_affinities(answers: DataFrame) -> DataFrame:
+    """For each ``tag``, the share of its companions on the answered questions that each ``other`` is.
 
-    Only adjacent tags are linked, so a list costs as much as its length, not its square. Shares
-    under ``min_affinity`` are chance meetings and are no part of the model.
+    All tags of a question are companions, whatever their order. Each distinct set is expanded once.
     """
     tag, other = F.col("tag"), F.col("other")
-    questions = answers.select("post_id", "tags").distinct()
-    adjacent = (
-        questions.select("tags", F.posexplode("tags").alias("place", "tag"))
-        .select(tag, F.get("tags", F.col("place") + 1).alias("other"))
-        .dropna()
-    )
-    pairs = adjacent.select(fan_out([{"tag": tag, "other": other}, {"tag": other, "other": tag}]))
-    meetings = checkpoint(pairs.groupBy(tag, other).agg(F.count("*").alias("meetings")))
-    return (
-        with_group_totals(meetings, ["tag"], {"all_meetings": F.sum("meetings")}, spread_by=["other"])
-        .select(tag, other, (F.col("meetings") / F.col("all_meetings")).alias("affinity"))
-        .where(F.col("affinity") >= min_affinity)
-    )
+    tag_sets = answers.select("post_id", F.sort_array("tags").alias("tags")).distinct().groupBy("tags").count()
+    pairs = tag_sets.withColumn("tag", F.explode("tags")).withColumn("other", F.explode(F.array_remove("tags", tag)))
+    meetings = checkpoint(pairs.groupBy(tag, other).agg(F.sum("count").alias("meetings")))
+    totalled = with_group_totals(meetings, ["tag"], {"all_meetings": F.sum("meetings")}, spread_by=["other"])
+    return totalled.select(tag, other, (F.col("meetings") / F.col("all_meetings")).alias("affinity"))
 
 
 def _lists(candidates: DataFrame, length: int, order: Sequence[ColumnOrName]) -> DataFrame:

@@ -1,12 +1,13 @@
 """Suggesting tags for a question from the words of its title.
 
-The model is a table: for each word, the tags that it makes more likely and by how much. Training is
+The model is a table: for each word, the tags that it met and how far it lifts each one. Training is
 a count and scoring is a join, so neither the vocabulary nor the tags need to fit on one machine.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from askmill.functions.columns import or_zero
 from askmill.functions.posts import has_title, tag_list, title_words
 from askmill.learning.common import FIRST_HELD_OUT_YEAR, Outcome, exact_sum, reported
 from askmill.operators.joins import HotKeys, lookup, lookup_measured
@@ -43,13 +44,10 @@ def suggest_question_tags(
     return reported(suggested, hits.collect()[0].asDict(), folder)
 
 
-def train(
-    questions: DataFrame, model_folder: str, *, smoothing: float = 3.0, min_weight: float = 0.01
-) -> None:
+def train(questions: DataFrame, model_folder: str, *, smoothing: float = 3.0) -> None:
     """Store each tag's uses, and for each word how far it lifts each tag above the tag's own share.
 
-    ``smoothing`` damps words that were seen only a few times. Lifts under ``min_weight`` are noise
-    and are no part of the model, which is why filler words cost nothing when scoring.
+    Every word and tag that met has a weight. ``smoothing`` damps words that were seen only a few times.
     """
     tagged = questions.select(F.array_distinct(title_words()).alias("words"), tag_list().alias("tags"))
     tagged = checkpoint(tagged.where(F.size("tags") > 0))
@@ -67,8 +65,7 @@ def train(
     counts = lookup(by_word, uses, ["tag"], spread_by=["word"], hot=HotKeys.of(together, ["tag"]))
     by_chance = F.col("titles") * (F.col("uses") / max(tagged.count(), 1))
     weight = (F.col("together") - by_chance) / (F.col("titles") + smoothing)
-    weights = counts.select("word", "tag", weight.alias("weight"))
-    weights.where(F.col("weight") >= min_weight).write.parquet(f"{model_folder}/weights")
+    counts.select("word", "tag", weight.alias("weight")).write.parquet(f"{model_folder}/weights")
 
 
 def suggest(questions: DataFrame, model_folder: str, suggestions: int = 3) -> DataFrame:
@@ -86,7 +83,7 @@ def suggest(questions: DataFrame, model_folder: str, suggestions: int = 3) -> Da
     candidates = (
         lookup_measured(titles, stack([weights, fillers]), ["word"], spread_by=["post_id"])
         .groupBy("post_id", "tag")
-        .agg(exact_sum("weight").alias("weight"), F.max("uses").alias("uses"))
+        .agg(or_zero(exact_sum("weight")).alias("weight"), F.max("uses").alias("uses"))
     )
     best = top_k_per_group(candidates, suggestions, ["post_id"], [F.desc("weight"), F.desc("uses"), "tag"])
     return best.select("post_id", "position", "tag")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from askmill.functions.periods import PERIOD_NAMES, span_label
 from askmill.functions.posts import has_title, title_words
+from askmill.learning.common import HASH_WIDTH
 from askmill.learning.mixture import fit_mixture
 from askmill.operators.ranking import top_k_per_group
 from askmill.operators.reshape import pivot_counts, with_group_share
@@ -21,13 +22,15 @@ def title_topics(
     topics: int = 12,
     start: datetime = datetime(2019, 1, 1),
     end: datetime = datetime(2022, 1, 1),
+    hash_width: int = HASH_WIDTH,
     seed: int = 0,
 ) -> DataFrame:
     """One row per topic: its ``top_words``, its ``questions``, and its share in each period.
 
     The periods are before, during and after ``[start, end)``. Each period's shares add up to 1.
+    Titles without a usable word have a row of their own, whose topic and top words are null.
     """
-    assigned = checkpoint(question_topics(posts, topics=topics, seed=seed))
+    assigned = checkpoint(question_topics(posts, topics=topics, hash_width=hash_width, seed=seed))
     counts = pivot_counts(
         assigned,
         ["topic"],
@@ -40,16 +43,18 @@ def title_topics(
         F.try_divide(period, F.sum(period).over(Window.partitionBy())).alias(f"{period}_share")
         for period in PERIOD_NAMES
     ]
-    return counts.join(top_words(assigned), "topic").select("topic", "top_words", "questions", *shares)
+    return counts.join(top_words(assigned), "topic", "left").select("topic", "top_words", "questions", *shares)
 
 
-def question_topics(posts: DataFrame, *, topics: int = 12, seed: int = 0) -> DataFrame:
-    """The ``topic`` of every question whose title holds ``words`` other than English stop words."""
+def question_topics(posts: DataFrame, *, topics: int = 12, hash_width: int = HASH_WIDTH, seed: int = 0) -> DataFrame:
+    """The ``topic`` of every titled question; null if it has no ``words`` but English stop words."""
     stop_words = StopWordsRemover.loadDefaultStopWords("english")
     words = F.array_distinct(F.filter(title_words(), lambda word: ~word.isin(stop_words))).alias("words")
     titled = questions_of(posts).where(has_title())
-    titles = checkpoint(titled.select("post_id", "creation_date", words)).where(F.size("words") > 0)
-    return fit_mixture(titles, "words", topics, seed=seed).assign(titles, "words")
+    titles = checkpoint(titled.select("post_id", "creation_date", words))
+    has_words = F.size("words") > 0
+    model = fit_mixture(titles.where(has_words), "words", topics, width=hash_width, seed=seed)
+    return model.assign(titles, "words").withColumn("topic", F.when(has_words, F.col("topic")))
 
 
 def top_words(assigned: DataFrame, count: int = 8) -> DataFrame:

@@ -119,6 +119,16 @@ def test_recommended_tags_are_new_and_beat_the_most_popular_ones(run, select, ta
     assert hits >= popular_hits + 0.15 or not is_learnable
 
 
+def test_the_order_of_a_questions_tags_changes_no_recommendation(spark, samples, tmp_path):
+    posts = Site(spark, str(samples / "sf0.001")).posts
+    reordered = F.expr("array_join(sort_array(regexp_extract_all(tags, '<[^<>]+>', 0)), '')")
+    first, second = (
+        tag_recommendations.recommend_tags_to_answerers(own, str(tmp_path / name)).rows
+        for name, own in [("first", posts), ("second", posts.withColumn("tags", reordered))]
+    )
+    assert_rows(first, rows_of(second))
+
+
 def test_segments_are_tight_and_their_centres_are_stored(spark, run, select, target):
     rows = sorted(run("user_segments"))
     counts = f"SELECT id, questions, answers, comment_rows, badges FROM ({USER_ACTIVITY_PROFILE})"
@@ -135,13 +145,13 @@ def test_segments_are_tight_and_their_centres_are_stored(spark, run, select, tar
     assert np.allclose(centres, means) and list(sizes) == list(np.bincount(segment))
 
 
-@pytest.mark.parametrize("kinds", [1, 2, 3])
-def test_fewer_kinds_of_user_than_segments_get_one_each(spark, tmp_path, kinds):
+@pytest.mark.parametrize("kinds", [1, 2, 3, 49, 50, 51])
+def test_few_kinds_of_user_fill_as_many_segments_as_they_can(spark, tmp_path, kinds):
     users = [(user,) for user in range(2 * kinds)]
-    badges = [{"id": 10 * user + n, "user_id": user} for (user,) in users for n in range(user // 2)]
+    badges = [{"id": 100 * user + n, "user_id": user} for (user,) in users for n in range(user // 2)]
     folder = write_site(tmp_path / "site", {"site_users": users, "badges": badges})
     pairs = set(rows_of(JOBS["user_segments"](spark, folder).select("badges", "segment")))
-    assert len(pairs) == len({segment for _, segment in pairs}) == kinds
+    assert (len(pairs), len({segment for _, segment in pairs})) == (kinds, min(kinds, 5))
 
 
 @pytest.mark.parametrize(
@@ -187,8 +197,12 @@ def test_planted_topics_and_their_shift_are_found(spark):
     ]
     titles += [("2020-06-01", None), ("2020-06-01", "Why is it so?")]
     posts = table(spark, "posts", [(n, 1, day, None, None, title) for n, (day, title) in enumerate(titles)])
-    found = {frozenset(row[1].split(", ")): row[2:] for row in rows_of(topics.title_topics(posts, topics=2))}
-    assert found == {frozenset(cooking): (150, 0.75, 0.5, 0.0), frozenset(sailing): (120, 0.25, 0.5, 1.0)}
+    rows = rows_of(topics.title_topics(posts, topics=2))
+    assert {words and frozenset(words.split(", ")): tuple(counts) for _, words, *counts in rows} == {
+        frozenset(cooking): (150, 0.75, 60 / 121, 0.0),
+        frozenset(sailing): (120, 0.25, 60 / 121, 1.0),
+        None: (1, 0.0, 1 / 121, 0.0),
+    }
 
 
 def test_questions_with_the_same_tag_mostly_share_a_topic(spark, samples):
