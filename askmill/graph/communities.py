@@ -1,11 +1,12 @@
 """Communities by the Louvain method (Blondel et al., 2008), with nodes moving in parallel.
 
 Nodes move to the neighbouring community that raises modularity most. The communities then become
-the nodes of a smaller graph, until a level gains next to nothing. Unlike label propagation, this
+the nodes of a smaller graph, until no move can raise modularity. Unlike label propagation, this
 does not let a few very active users pull everybody into one community.
 """
 
 import logging
+from collections.abc import Callable
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -31,6 +32,8 @@ log = logging.getLogger(__name__)
 
 # If all nodes moved at once, neighbours would swap communities for ever.
 _MOVING_SHARE = 0.6
+# A node stays unless another community is better by more than rounding, relative to its degree.
+_ROUNDING = 1e-9
 
 
 def user_communities(posts: DataFrame, *, seed: int = 0) -> DataFrame:
@@ -54,34 +57,29 @@ def user_communities(posts: DataFrame, *, seed: int = 0) -> DataFrame:
     )
 
 
-def louvain(links: DataFrame, *, sweeps: int = 6, min_gain: float = 0.01, seed: int = 0) -> DataFrame:
+def louvain(links: DataFrame, *, seed: int = 0) -> DataFrame:
     """Each ``node`` of the checkpointed two-way links with the ``label`` of its community.
 
-    A level makes ``sweeps`` passes of moves. The search ends after the first level that raises
-    modularity by less than ``min_gain``, and a level that lowers it is discarded.
+    A level sweeps for as long as modularity rises. The search ends at a level that cannot raise it,
+    which is when no two communities would be better off as one.
     """
     total_weight = single_value(links, F.sum("weight"))
     nodes = _node_weights(links)
     members = nodes.select("node", F.col("node").alias("label"))
     if not total_weight:
         return members
-    size, quality = _size_and_modularity(nodes, total_weight)
-    users = size
+    users = size = nodes.count()
     for level in count():
         # No node has more links, and no community more members, than there are nodes.
         hubs = HotKeys.of(links, ["source"], size=size)
-        seeds = [hash((seed, level, sweep)) for sweep in range(sweeps)]
-        labels = _move_nodes(nodes, links, hubs, size, total_weight, seeds)
+        labels = _move_nodes(nodes, links, hubs, size, total_weight, hash((seed, level)))
+        if labels is None:
+            return members
+        members = sized_checkpoint(follow_labels(members, labels, HotKeys.of(members, ["label"], size=users)))
         links = sized_checkpoint(merge_by_label(links, labels, hubs))
         nodes = _node_weights(links)
-        size, reached = _size_and_modularity(nodes, total_weight)
-        log.info("Level %d has %d communities and modularity %.3f", level, size, reached)
-        if reached > quality:
-            common = HotKeys.of(members, ["label"], size=users)
-            members = sized_checkpoint(follow_labels(members, labels, common))
-        if reached < quality + min_gain:
-            return members
-        quality = reached
+        size = nodes.count()
+        log.info("Level %d leaves %d communities", level, size)
 
 
 def _node_weights(links: DataFrame) -> DataFrame:
@@ -90,32 +88,59 @@ def _node_weights(links: DataFrame) -> DataFrame:
     return checkpoint(per_node.agg(F.sum("weight").alias("degree"), inside.alias("inside")))
 
 
-def _size_and_modularity(nodes: DataFrame, total_weight: int) -> tuple[int, float]:
-    """The number of nodes, and the modularity of leaving each in a community of its own."""
-    term = F.col("inside") / total_weight - (F.col("degree") / total_weight) ** 2
-    return tuple(nodes.agg(F.count("*"), F.sum(term)).collect()[0])
-
-
 def _move_nodes(
-    nodes: DataFrame, links: DataFrame, hubs: HotKeys, size: int, total_weight: int, seeds: list[int]
-) -> DataFrame:
-    """Start each node alone, make one sweep of moves per seed, and return the nodes' labels."""
+    nodes: DataFrame, links: DataFrame, hubs: HotKeys, size: int, total_weight: int, seed: int
+) -> DataFrame | None:
+    """Start each node alone, and return the labels that moving reaches; None if no move gains."""
     is_own, degree = F.col("source") == F.col("target"), F.col("degree")
     between = links.where(~is_own).unionByName(self_links(nodes))
     targets = nodes.select(F.col("node").alias("target"), degree.alias("target_degree"))
     weighed = lookup(between, targets, ["target"], spread_by=["source"], hot=hubs)
 
-    volume = {"volume": F.sum(degree)}
     option = [F.col("target").alias("node"), F.col("target_degree").alias("degree"), "label", "volume"]
     ties = [F.sum("weight").alias("ties"), F.bool_or(is_own).alias("is_current")]
-    others_volume = F.col("volume") - F.when(F.col("is_current"), degree).otherwise(0)
-    best = best_by("label", F.col("ties") - degree * (others_volume / total_weight)).alias("label")
+    merit = F.col("ties") - degree * (F.col("volume") / total_weight)
+    # The volume of a node's own community includes the node, which must not count against staying.
+    for_staying = F.when(F.col("is_current"), degree * (degree / total_weight + _ROUNDING)).otherwise(0)
+    findings = [
+        F.max_by("label", "is_current").alias("label"),
+        F.max_by(merit, "is_current").alias("merit"),
+        best_by("label", merit + for_staying).alias("wish"),
+    ]
 
-    state = nodes.select("node", degree, F.col("node").alias("label"))
     with Adjacency(weighed, hubs) as adjacency:
-        for seed in seeds:
+
+        def assess(state: DataFrame) -> DataFrame:
             large = HotKeys.of(state, ["label"], size=size)
-            sized = with_group_totals(state, ["label"], volume, spread_by=["node"], hot=large)
-            heard = adjacency.send(sized).where(is_own | (chance("target", seed) < _MOVING_SHARE))
-            state = sized_checkpoint(heard.groupBy(*option).agg(*ties).groupBy("node", degree).agg(best))
-    return state.select("node", "label")
+            sized = with_group_totals(state, ["label"], {"volume": F.sum(degree)}, spread_by=["node"], hot=large)
+            options = adjacency.send(sized).groupBy(*option).agg(*ties)
+            return sized_checkpoint(options.groupBy("node", degree).agg(*findings))
+
+        return _climb(nodes.select("node", degree, F.col("node").alias("label")), assess, seed)
+
+
+def _climb(state: DataFrame, assess: Callable[[DataFrame], DataFrame], seed: int) -> DataFrame | None:
+    """Grant some of the nodes' wishes, sweep after sweep, while modularity rises.
+
+    ``assess`` gives each node its ``wish`` and its ``merit``, which add up to modularity but for
+    constants. While nothing has been gained, a failed sweep is repeated with fewer nodes, down to
+    a single one, whose move is sure to gain.
+    """
+    best, best_merit, share, has_gained, moved = None, None, _MOVING_SHARE, False, 0
+    wishes = F.col("wish") != F.col("label")
+    for sweep in count():
+        assessed = assess(state)
+        merit = single_value(assessed, F.sum(F.col("merit").cast("decimal(28, 12)")))
+        if best is None or merit > best_merit:
+            best, best_merit, has_gained = assessed, merit, best is not None
+        elif has_gained or moved <= 1:
+            break
+        else:
+            share /= 2
+        draw = chance("node", hash((seed, sweep)))
+        luckiest, moved = best.where(wishes).agg(F.min(draw), F.count_if(draw <= share)).first()
+        if luckiest is None:
+            break
+        label = F.when(draw <= max(share, luckiest), F.col("wish")).otherwise(F.col("label"))
+        state = best.select("node", "degree", label.alias("label"))
+    return best.select("node", "label") if has_gained else None

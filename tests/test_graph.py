@@ -127,6 +127,12 @@ def test_most_answers_stay_within_a_community(spark, samples):
     assert inside / answers > 2 / 3
     assert inside / answers - sum((volume / volumes.total()) ** 2 for volume in volumes.values()) > 0.6
 
+    # The search ran to its end: no two communities would be better off as one.
+    between = Counter()
+    for source, target, weight in links:
+        between[frozenset((community[source], community[target]))] += weight
+    assert all(2 * answers * between[frozenset((a, b))] <= volumes[a] * volumes[b] for a, b in combinations(sizes, 2))
+
 
 @pytest.mark.parametrize("job", JOBS_BY_PACKAGE["graph"])
 def test_an_empty_site_has_an_empty_network(spark, empty_folder, job):
