@@ -39,10 +39,9 @@ class Folder:
         matches = self._files.globStatus(self._child(pattern)) or []
         return sorted(match.getPath().getName() for match in matches)
 
-    def last_name(self, pattern: str) -> str | None:
-        """The last of ``names(pattern)``, without fetching the others from the JVM."""
-        matches = self._files.globStatus(self._child(pattern))
-        return matches[len(matches) - 1].getPath().getName() if matches else None
+    def size(self, name: str) -> int:
+        """The bytes in a file or subfolder."""
+        return self._files.getContentSummary(self._child(name)).getLength()
 
     def make(self, name: str) -> None:
         """Make sure that a subfolder exists."""

@@ -3,34 +3,46 @@
 Plain Parquet can neither replace a table safely while reading it nor change single rows. So every
 write goes to a new folder, and a small manifest, added last, lists the folders that make up each
 table. Nothing is overwritten or removed. A store has one writer at a time.
+
+Rows are stored in the order of their key, so Parquet's statistics let a lookup skip what it does not
+need. Small folders are merged with one another before they are merged with large ones. So the cost
+of a change follows its own size rather than the table's.
 """
 
 import json
+from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from askmill.operators.ranges import covering_ranges
 from askmill.operators.ranking import top_k_per_group
 from askmill.operators.reshape import stack
 from askmill.sources.folders import Folder
 from askmill.workspace import fresh_name
 
-# After this many upserts a table is written anew, which keeps reading it cheap.
+# When appends or upserts have left this many folders, they are merged, which keeps reading cheap.
 MOST_CHANGE_SETS = 16
 
-_MANIFESTS = "_manifest_*.json"
-
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table's name, its schema and, if it takes upserts, its key, which is never null."""
+    """A table's name, its schema and, if it takes upserts, its key, which is never null.
+
+    Rows are stored in the order of the key, or in a table without one, of ``sorted_by``.
+    """
 
     name: str
     schema: StructType | str
     key: Sequence[str] = ()
+    sorted_by: Sequence[str] = ()
+
+    @property
+    def order(self) -> Sequence[str]:
+        return self.key or self.sorted_by
 
 
 class Store:
@@ -40,8 +52,8 @@ class Store:
         self._spark = spark
         self._folder = Folder(spark, folder)
         self._manifest = {"version": -1, "batch": -1, "rows": {}, "changes": {}}
-        if newest := self._folder.last_name(_MANIFESTS):
-            self._manifest = json.loads(self._folder.read_text(newest))
+        if (newest := _newest_version(self._folder)) >= 0:
+            self._manifest = json.loads(self._folder.read_text(_manifest_name(newest)))
 
     @property
     def version(self) -> int:
@@ -53,22 +65,23 @@ class Store:
         """The number of the last micro-batch that a stream has published; -1 if none."""
         return self._manifest["batch"]
 
+    def has(self, table: StoredTable) -> bool:
+        """Whether the table was ever written."""
+        return bool(self._parts("rows", table))
+
     def read(self, table: StoredTable) -> DataFrame:
         """The table's current rows; none if it was never written."""
-        schema = _as_struct(table.schema)
-        rows = self._scan(self._parts("rows", table), schema)
-        if not self._parts("changes", table):
-            return rows
-        key = list(table.key)
-        marked = StructType(schema.fields[:]).add("_step", "integer").add("_removed", "boolean")
-        changes = self._scan(self._parts("changes", table), marked)
-        current = top_k_per_group(changes, 1, key, [F.desc("_step"), "_removed"])
-        untouched = rows.join(changes.select(*key), key, "anti").select(*schema.names)
-        return untouched.union(current.where(~F.col("_removed")).select(*schema.names))
+        return self._current(table, F.lit(True))
 
     def read_matching(self, table: StoredTable, keys: DataFrame) -> DataFrame:
-        """The current rows that agree with a row of ``keys`` in all of its columns."""
-        return self.read(table).join(keys, keys.columns, "semi")
+        """The current rows that agree with a row of ``keys`` in all of its columns.
+
+        ``keys`` must hold the table's first sort column, an integer, and should be cheap to compute.
+        Only the ranges of that column in which they lie are read.
+        """
+        if not self.has(table):
+            return self.read(table)
+        return self._current(table, covering_ranges(keys, table.order[0])).join(keys, keys.columns, "semi")
 
     def replace(self, table: StoredTable, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. They may be derived from the table itself."""
@@ -80,29 +93,37 @@ class Store:
         """Add rows to a table that has no key."""
         if table.key:
             raise ValueError(f"{table.name} has a key, so its rows are upserted, not appended.")
-        self._parts("rows", table).append(self._write(table, _conformed(table, rows)))
+        parts = self._parts("rows", table)
+        parts.append(self._write(table, _conformed(table, rows)))
+        if len(parts) >= MOST_CHANGE_SETS:
+            recent = self._worth_merging(parts)
+            parts[recent] = [self._write(table, self._scan(parts[recent], _as_struct(table.schema)))]
 
     def upsert(self, table: StoredTable, rows: DataFrame, remove: DataFrame | None = None) -> None:
-        """Take out the keys of ``remove``, then insert or replace ``rows``, one for each key.
-
-        Only these rows are written, so the cost follows the size of the change, not of the table.
-        """
+        """Take out the keys of ``remove``, then insert or replace ``rows``, one for each key."""
         if not table.key:
             raise ValueError(f"{table.name} has no key to upsert by.")
-        if not self._parts("rows", table):
+        if not self.has(table):
             self.replace(table, rows)
             return
-        change_sets = self._parts("changes", table)
         changes = [_conformed(table, rows).withColumn("_removed", F.lit(False))]
         if remove is not None:
             changes.append(remove.select(*table.key).withColumn("_removed", F.lit(True)))
-        step = F.lit(len(change_sets))
-        change_sets.append(self._write(table, stack(changes).withColumn("_step", step)))
-        if len(change_sets) >= MOST_CHANGE_SETS:
+        self._add_changes(table, stack(changes))
+
+        change_sets = self._parts("changes", table)
+        if len(change_sets) < MOST_CHANGE_SETS:
+            return
+        if sum(map(self._folder.size, change_sets)) >= sum(map(self._folder.size, self._parts("rows", table))):
             self.compact(table)
+        else:
+            recent = self._worth_merging(change_sets)
+            merged = _last_changes(table, self._scan(change_sets[recent], _change_schema(table)))
+            del change_sets[recent]
+            self._add_changes(table, merged)
 
     def compact(self, table: StoredTable) -> None:
-        """Write the table anew as one folder. Upserts do this by themselves, appends never."""
+        """Write the whole table anew as one folder."""
         self.replace(table, self.read(table))
 
     def publish(self, batch_id: int | None = None) -> None:
@@ -110,8 +131,7 @@ class Store:
         if batch_id is not None:
             self._manifest["batch"] = batch_id
         self._manifest["version"] += 1
-        name = _MANIFESTS.replace("*", f"{self.version:012d}")
-        self._folder.add_text(name, json.dumps(self._manifest, indent=1))
+        self._folder.add_text(_manifest_name(self.version), json.dumps(self._manifest, indent=1))
 
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions and stopped runs, which a retention policy may expire."""
@@ -125,9 +145,28 @@ class Store:
     def _parts(self, kind: str, table: StoredTable) -> list[str]:
         return self._manifest[kind].setdefault(table.name, [])
 
+    def _current(self, table: StoredTable, has_wanted_key: Column) -> DataFrame:
+        schema = _as_struct(table.schema)
+        rows = self._scan(self._parts("rows", table), schema).where(has_wanted_key)
+        if not self._parts("changes", table):
+            return rows
+        changes = self._scan(self._parts("changes", table), _change_schema(table)).where(has_wanted_key)
+        untouched = rows.join(changes.select(*table.key), list(table.key), "anti").select(*schema.names)
+        return untouched.union(_last_changes(table, changes).where(~F.col("_removed")).select(*schema.names))
+
+    def _add_changes(self, table: StoredTable, changes: DataFrame) -> None:
+        change_sets = self._parts("changes", table)
+        change_sets.append(self._write(table, changes.withColumn("_step", F.lit(len(change_sets)))))
+
+    def _worth_merging(self, parts: Sequence[str]) -> slice:
+        """The newest parts, back to the oldest that is no larger than all after it; two at least."""
+        sizes = [self._folder.size(part) for part in parts]
+        outgrown = (place for place, size in enumerate(sizes[:-1]) if size <= sum(sizes[place + 1 :]))
+        return slice(next(outgrown, len(parts) - 2), None)
+
     def _write(self, table: StoredTable, rows: DataFrame) -> str:
         part = f"{table.name}/{fresh_name(f'v{self.version + 1}')}"
-        rows.write.parquet(f"{self._folder.path}/{part}")
+        (rows.orderBy(*table.order) if table.order else rows).write.parquet(f"{self._folder.path}/{part}")
         return part
 
     def _scan(self, parts: Sequence[str], schema: StructType) -> DataFrame:
@@ -138,6 +177,26 @@ class Store:
         return self._spark.read.schema(schema).parquet(*paths)
 
 
+def _manifest_name(version: int) -> str:
+    return f"_manifest_{version:012d}.json"
+
+
+def _newest_version(folder: Folder) -> int:
+    """Versions have no gaps, so a doubling and a halving search find the last without a listing."""
+    beyond = 1
+    while folder.has(_manifest_name(beyond)):
+        beyond *= 2
+    return bisect_left(range(beyond), True, key=lambda version: not folder.has(_manifest_name(version))) - 1
+
+
+def _change_schema(table: StoredTable) -> StructType:
+    return StructType(_as_struct(table.schema).fields[:]).add("_step", "integer").add("_removed", "boolean")
+
+
+def _last_changes(table: StoredTable, changes: DataFrame) -> DataFrame:
+    return top_k_per_group(changes, 1, table.key, [F.desc("_step"), "_removed"]).drop("position")
+
+
 def _as_struct(schema: StructType | str) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
 

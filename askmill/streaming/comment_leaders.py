@@ -8,11 +8,13 @@ from askmill.operators.ranking import top_k
 from askmill.plans import steps
 from askmill.sources.store import Store, StoredTable
 from askmill.streaming.runner import first_deliveries, keep_current
+from askmill.workspace import checkpoint
 
 _QUESTION = "post_id BIGINT, title STRING, comments_total_score BIGINT, display_name STRING"
 # Scores can be negative, so a leader can fall and any other question may have to take its place.
 SCORED_QUESTIONS = StoredTable("scored_questions", _QUESTION, key=["post_id"])
 LEADERS = StoredTable("leaders", f"position INT, {_QUESTION}")
+HEADINGS = StoredTable("headings", "post_id BIGINT, title STRING, display_name STRING", sorted_by=["post_id"])
 
 
 def start(
@@ -24,14 +26,27 @@ def start(
     limit: int = 10,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Count each comment once and replace the stored list. ``posts`` and ``users`` are fixed."""
-    questions, prolific = steps.questions_of(posts), steps.prolific_askers(posts)
+    """Count each comment once and replace the stored list. ``posts`` and ``users`` are fixed.
+
+    The first batch stores each question's title and author. After that a batch reads only the ranges
+    of questions that it touches, unless it lowers a leader's score.
+    """
     order = [F.desc("comments_total_score"), "post_id"]
 
     def replace_leaders(changed: DataFrame, store: Store) -> None:
-        scored = changed.join(questions, "post_id")
-        store.upsert(SCORED_QUESTIONS, steps.with_owners(scored, users, "display_name", hot=prolific))
-        leaders = top_k(store.read(SCORED_QUESTIONS), limit, order)
+        if not store.has(HEADINGS):
+            questions, prolific = steps.questions_of(posts), steps.prolific_askers(posts)
+            store.replace(HEADINGS, steps.with_owners(questions, users, "display_name", hot=prolific))
+        scored = checkpoint(changed.join(store.read_matching(HEADINGS, changed.select("post_id")), "post_id"))
+        store.upsert(SCORED_QUESTIONS, scored)
+
+        earlier = store.read(LEADERS).drop("position")
+        rescored = scored.join(earlier.select("post_id", F.col("comments_total_score").alias("before")), "post_id")
+        if rescored.where(F.col("comments_total_score") < F.col("before")).isEmpty():
+            contenders = scored.unionByName(earlier.join(rescored, "post_id", "anti"))
+        else:
+            contenders = store.read(SCORED_QUESTIONS)
+        leaders = top_k(contenders, limit, order)
         # This window sees only the rows that the limit has left.
         store.replace(LEADERS, leaders.withColumn("position", F.row_number().over(Window.orderBy(*order))))
 

@@ -12,6 +12,7 @@ from askmill.functions.dates import seconds
 from askmill.operators.sessions import END, START, merge_spans, slot_spans
 from askmill.sources.store import Store, StoredTable
 from askmill.streaming.runner import first_deliveries, keep_current
+from askmill.workspace import checkpoint
 
 SESSIONS = StoredTable(
     "sessions",
@@ -34,8 +35,8 @@ def start(
             (F.min("creation_date") - pause).alias("earliest"),
             (F.max("creation_date") + pause).alias("latest"),
         )
-        touched = (
-            store.read(SESSIONS)
+        touched = checkpoint(
+            store.read_matching(SESSIONS, reach.select("user_id"))
             .join(reach, "user_id")
             .where((F.col(END) >= F.col("earliest")) & (F.col(START) <= F.col("latest")))
             .select(*spans.columns)

@@ -2,7 +2,8 @@
 
 No row is too late, so Spark's stream-stream join would keep every comment for ever, and those of a
 much discussed post in one task. But a post arrives only once, which settles its comments for good.
-So only comments whose post has not arrived yet are kept waiting.
+So only comments whose post has not arrived yet are kept waiting, and they are not read again
+until a batch brings a post with an id near theirs.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,11 +19,13 @@ from askmill.streaming.runner import first_deliveries, keep_current
 from askmill.workspace import checkpoint
 
 # asked_at is null unless the post is a dated question.
-ARRIVED_POSTS = StoredTable("arrived_posts", "post_id BIGINT, owner_user_id BIGINT, asked_at TIMESTAMP_NTZ")
+ARRIVED_POSTS = StoredTable(
+    "arrived_posts", "post_id BIGINT, owner_user_id BIGINT, asked_at TIMESTAMP_NTZ", sorted_by=["post_id"]
+)
 WAITING_COMMENTS = StoredTable(
     "waiting_comments",
     "comment_id BIGINT, post_id BIGINT, score BIGINT, creation_date TIMESTAMP_NTZ",
-    key=["comment_id"],
+    key=["post_id", "comment_id"],
 )
 MATCHES = StoredTable(
     "early_comments",
@@ -42,10 +45,11 @@ def start(
     made, delay = F.col("creation_date"), seconds_between("asked_at", "creation_date")
 
     def match_batch(batch: DataFrame, store: Store) -> None:
-        store.append(ARRIVED_POSTS, batch.where(F.isnull("comment_id")))
-        waiting = store.read(WAITING_COMMENTS)
+        new_posts = batch.where(F.isnull("comment_id"))
+        store.append(ARRIVED_POSTS, new_posts)
+        waiting = store.read_matching(WAITING_COMMENTS, new_posts.select("post_id"))
         new = batch.where(F.isnotnull("comment_id")).select(*waiting.columns)
-        unsettled = stack([new, waiting.withColumn("has_waited", F.lit(True))])
+        unsettled = checkpoint(stack([new, waiting.withColumn("has_waited", F.lit(True))]))
         their_posts = store.read_matching(ARRIVED_POSTS, unsettled.select("post_id").distinct())
         their_posts = their_posts.withColumn("has_post", F.lit(True))
         met = checkpoint(lookup(unsettled, their_posts, ["post_id"], spread_by=["comment_id"], how="left"))

@@ -18,6 +18,7 @@ POST_VOTES = StoredTable(
     " after_covid_votes BIGINT, votes BIGINT",
     key=["post_id"],
 )
+TITLES = StoredTable("titles", "post_id BIGINT, title STRING", sorted_by=["post_id"])
 
 
 def start(
@@ -32,11 +33,14 @@ def start(
     """Count every delivered row, as the batch report does, and upsert the posts that changed.
 
     ``posts`` is a fixed table. Titles are attached after counting, so the state holds only numbers.
+    The first batch stores them in order of post, and each batch reads only the ranges that it touches.
     """
     titles = post_headings(posts.where(has_title()))
 
     def upsert_changed(changed: DataFrame, store: Store) -> None:
-        store.upsert(POST_VOTES, changed.join(titles, "post_id"))
+        if not store.has(TITLES):
+            store.replace(TITLES, titles)
+        store.upsert(POST_VOTES, changed.join(store.read_matching(TITLES, changed.select("post_id")), "post_id"))
 
     counts = period_vote_counts(votes, vote_types, periods)
     return keep_current(counts, folder, upsert_changed, output_mode="update", every=every)

@@ -4,9 +4,11 @@ from types import SimpleNamespace
 
 import pytest
 
+from askmill.session import session_settings
+from askmill.sources.folders import Folder
 from askmill.sources.store import MOST_CHANGE_SETS, Store, StoredTable
 from askmill.workspace import SHARED_FOLDER_SETTING, fresh_folder, shared_folder
-from tests.support import assert_rows, table
+from tests.support import assert_rows, scanned_rows, table
 
 SCHEMA = "id BIGINT, value STRING"
 KEYED, LOG = StoredTable("keyed", SCHEMA, key=["id"]), StoredTable("log", SCHEMA)
@@ -59,6 +61,43 @@ def test_many_upserts_are_folded_into_one_folder(opened, rows):
     assert len(opened().unused_folders()) == MOST_CHANGE_SETS + 1
 
 
+@pytest.mark.parametrize("kind", [KEYED, LOG], ids=["upserts", "appends"])
+def test_small_changes_are_merged_without_rewriting_a_large_table(spark, opened, rows, monkeypatch, kind):
+    monkeypatch.setattr("askmill.sources.store.MOST_CHANGE_SETS", 3)
+    store = opened()
+    store.replace(kind, spark.range(10, 50_000).selectExpr("id", "'large' AS value"))
+    large_files = set(store.read(kind).inputFiles())
+    for number in range(5):
+        if kind.key:
+            store.upsert(kind, rows((number, "small")), remove=rows((10 + number, None)))
+        else:
+            store.append(kind, rows((number, "small")))
+    files = set(store.read(kind).inputFiles())
+    assert large_files < files and len({path.rpartition("/")[0] for path in files}) <= 3
+    assert_rows(store.read(kind).where("id < 10"), [(number, "small") for number in range(5)])
+    assert store.read(kind).count() == (49_990 if kind.key else 49_995)
+
+
+def test_a_small_batch_reads_a_small_part_of_a_large_table(spark, opened, rows):
+    store = opened()
+    with session_settings(spark, {"parquet.page.row.count.limit": "1000"}):
+        store.replace(KEYED, spark.range(400_000).selectExpr("id * 7919 % 400000 AS id", "'old' AS value"))
+    store.upsert(KEYED, rows((5, "new"), (6, "other")), remove=rows((200_000, None)))
+    found = store.read_matching(KEYED, rows((5,), (200_000,), (399_999,), (None,)).select("id"))
+    assert_rows(found, [(5, "new"), (399_999, "old")])
+    assert 0 < scanned_rows(found) < 4_000
+
+
+def test_opening_a_store_probes_only_a_few_of_its_manifests(opened, monkeypatch):
+    store, has, probed = opened(), Folder.has, []
+    for version in range(70):
+        store.publish()
+        assert opened().version == version
+    monkeypatch.delattr(Folder, "names")
+    monkeypatch.setattr(Folder, "has", lambda folder, name: probed.append(name) or has(folder, name))
+    assert opened().version == 69 and len(probed) <= 16
+
+
 def test_the_slower_of_two_writers_fails_instead_of_overwriting(opened, rows):
     first, second = opened(), opened()
     first.replace(KEYED, rows((1, "first")))
