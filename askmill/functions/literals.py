@@ -40,3 +40,23 @@ PARSERS = {
     "boolean": parse_boolean,
     "timestamp_ntz": parse_timestamp,
 }
+
+# Further types, each with the one through which it is read.
+_READ_AS = {
+    **dict.fromkeys(["tinyint", "smallint", "int"], "bigint"),
+    **dict.fromkeys(["date", "timestamp"], "timestamp_ntz"),
+    "float": "double",
+}
+
+
+def parse_as(text: Column, kind: str) -> Column:
+    """Text as the named Spark type, such as ``int`` or ``decimal(9,2)``; null if it is out of range."""
+    if kind == "string":
+        return text
+    if kind in PARSERS:
+        return PARSERS[kind](text)
+    if kind in _READ_AS:
+        return PARSERS[_READ_AS[kind]](text).try_cast(kind)
+    if kind.startswith("decimal"):
+        return F.when(text.rlike(_DECIMAL), text.try_cast(kind))
+    raise ValueError(f"Exported text cannot be read as {kind}.")

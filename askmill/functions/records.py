@@ -16,8 +16,12 @@ _FIELD_CONTENT = rf'\G"?+((?<="){_INSIDE_QUOTES}|[^",]*+)"?+,'
 
 # Finding where records end is lenient: only a quote at the start of a field opens it, so a
 # misplaced quote spoils its own record and not the rest of the file.
-_ANY_FIELD = rf'(?:"{_INSIDE_QUOTES}"?+)?+[^,\n]*+'
-_RECORD = rf"\G(?:\A\uFEFF)?+(?!\z)({_ANY_FIELD}(?:,{_ANY_FIELD})*+)(?:\n|\z)"
+_ANY_FIELD = rf'(?:"{_INSIDE_QUOTES}"|(?!"))[^,\n]*+'
+_CLOSED_RECORD = rf"(?!\z)({_ANY_FIELD}(?:,{_ANY_FIELD})*+)(?:\n|\z)"
+_ORDER_MARK = r"(?:\A\x{FEFF})?+"
+_RECORD = rf"\G{_ORDER_MARK}{_CLOSED_RECORD}"
+_UNCLOSED_TAIL = rf"(?s)\A{_ORDER_MARK}(?:{_CLOSED_RECORD})*+(.*+)"
+_LINE = r"\G(?!\z)([^\n]*+)\n?"
 _ENDS_IN_QUOTES = rf'\A(?:{_ANY_FIELD},)*+"{_INSIDE_QUOTES}\z'
 
 
@@ -35,10 +39,16 @@ def field_text(field: Column) -> Column:
 
 
 def split_records(content: Column) -> Column:
-    """The records of a whole file, skipping a byte order mark."""
+    """The records of a whole file, from after a byte order mark up to a quote that never closes."""
     return F.regexp_extract_all(content, F.lit(_RECORD), 1)
 
 
+def unclosed_lines(content: Column) -> Column:
+    """The physical lines of a whole file that follow its ``split_records``."""
+    tail = F.when(content.contains('"'), F.regexp_extract(content, _UNCLOSED_TAIL, 2)).otherwise("")
+    return F.regexp_extract_all(tail, F.lit(_LINE), 1)
+
+
 def first_record(content: Column) -> Column:
     """The first of ``split_records``, without looking at the others."""
     return F.regexp_extract(content, _RECORD, 1)
@@ -52,5 +62,4 @@ def ends_in_quotes(line: Column, *, starts_in_quotes: bool) -> Column:
 
 def without_line_end(record: Column) -> Column:
     """A record without what is left of its line ending."""
-    unfinished = record.endswith("\r") | record.endswith("\n")
-    return F.when(unfinished, F.regexp_replace(record, r"\r?\n?\z", "")).otherwise(record)
+    return F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)

@@ -144,12 +144,17 @@ def lookup_measured(
     shuffled at all; beyond it, this is an ordinary ``lookup``.
     """
     table = checkpoint(table)
-    size = single_value(table, F.sum(F.octet_length(F.to_json(F.struct("*"))))) or 0
-    if size <= int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(BROADCAST_BYTES))):
+    if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(key), how)
     return lookup(rows, table, key, spread_by=spread_by, how=how)
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Measure a table, which should be cheap to read, against the broadcast limit."""
+    size = single_value(table, F.sum(F.octet_length(F.to_json(F.struct("*"))))) or 0
+    return size <= int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(BROADCAST_BYTES)))
+
+
 def _least_hot_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(HOT_KEY_ROWS)))
 

@@ -40,10 +40,13 @@ def run_sql(
     tables: Mapping[str, DataFrame],
     parameters: Mapping[str, Any] | None = None,
 ) -> DataFrame:
-    """Make each table a view of its name and run ``text``, binding any ``:name`` parameters."""
-    for name, table in tables.items():
-        table.createOrReplaceTempView(name)
-    return spark.sql(text, args=dict(parameters or {}))
+    """Run the query ``text`` over the tables by their names, binding any ``:name`` parameters.
+
+    The names hold within this query only, so they hide no stored table or view from anything else.
+    """
+    query = text.rstrip("; \t\r\n").replace("{", "{{").replace("}", "}}")
+    named = ", ".join(f"`{name}` AS (TABLE {{{name}}})" for name in tables)
+    return spark.sql(f"WITH {named} ({query}\n)" if tables else text, args=dict(parameters or {}), **tables)
 
 
 def with_export_names(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -58,13 +61,14 @@ def with_export_names(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
 def register_strftime(spark: SparkSession) -> None:
     """Add ``strftime(format, time)`` for SQL that was written for other databases.
 
-    It knows ``%Y``, ``%m``, ``%d``, ``%H``, ``%M`` and ``%S``. As a SQL function it is inlined into
-    the plan, so it costs no more than the built-in functions that it is made of.
+    It knows ``%Y``, ``%m``, ``%d``, ``%H``, ``%M`` and ``%S``, and fails on any other code. As a SQL
+    function it is inlined into the plan, so it costs no more than the built-in functions in it.
     """
     body = "pattern"
     for code, (start, length) in _STRFTIME_CODES.items():
         body = f"replace({body}, '{code}', substring(CAST(moment AS STRING), {start}, {length}))"
+    unknown = f"contains(regexp_replace(pattern, '{'|'.join(_STRFTIME_CODES)}', ''), '%')"
     spark.sql(
         "CREATE OR REPLACE TEMPORARY FUNCTION strftime(pattern STRING, moment TIMESTAMP_NTZ) "
-        f"RETURNS STRING RETURN {body}"
+        f"RETURNS STRING RETURN if({unknown}, raise_error('Unknown strftime code in ' || pattern), {body})"
     )

@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +11,8 @@ from askmill.operators.compare import compare_tables
 from askmill.operators.reshape import stack
 from askmill.plans import core, core_sql
 from askmill.session import side_by_side
-from askmill.sources.csv_files import CSV_FILES, read_records
+from askmill.sources.csv_files import read_records
+from askmill.sources.export_files import CSV_FILES, ExportGaps, find_gaps
 from askmill.sources.loader import load_export
 
 log = logging.getLogger(__name__)
@@ -85,19 +86,23 @@ class CheckedReports:
     """The reports' rows, and the names of the reports whose forms disagree, even if they are empty.
 
     A row has its ``report``, ``position``, ``label`` and ``measure``, and ``forms_agree``: whether
-    both forms of that whole report have equal columns, types, rows and order.
+    both forms of that whole report have equal columns, types, rows and order. After a run from files,
+    ``gaps`` tells which sources had none and which files were left out.
     """
 
     rows: DataFrame
     mismatched: list[str]
+    gaps: ExportGaps | None = None
 
 
 def export_to_checked_reports(
-    spark: SparkSession, csv_folder: str, location: str, prefix: str = "", pattern: str = CSV_FILES
+    spark: SparkSession, csv_folder: str, location: str, prefix: str = "", endings: Sequence[str] = CSV_FILES
 ) -> CheckedReports:
     """Load a folder of CSV files into named tables under ``location`` and check the reports."""
-    loaded = load_export(read_records(spark, csv_folder, pattern=pattern), location, prefix)
-    return check_reports(spark, loaded.names)
+    if gaps := find_gaps(spark, csv_folder, endings):
+        log.error("%s is not a complete export. %s", csv_folder, gaps)
+    loaded = load_export(read_records(spark, csv_folder, endings=endings), location, prefix)
+    return replace(check_reports(spark, loaded.names), gaps=gaps)
 
 
 def check_reports(

@@ -5,78 +5,68 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from askmill.functions.records import first_record, split_records, without_line_end
+from askmill.functions.records import first_record, split_records, unclosed_lines, without_line_end
 from askmill.sources.csv_lines import records_from_lines
-from askmill.sources.schemas import EXPORT_SOURCES, LAYOUT_KEY, header_name
+from askmill.sources.export_files import CSV_FILES, has_ending, source_of
+from askmill.sources.schemas import IS_HEADER, IS_LOOSE, LAYOUT_KEY, header_name
 
-CSV_FILES = "*.{csv,csv.gz,csv.bz2}"
 WHOLE_FILE_BYTES = 16 * 1024 * 1024
 
-_SOURCE_NAMES = "|".join(source.name for source in EXPORT_SOURCES)
-_SOURCE_IN_PATH = rf"\A.*[/=]({_SOURCE_NAMES})(?![A-Za-z])[^/]*+(?:/[^/]*+)?\z"
-
-
-def source_of(path: Column) -> Column:
-    """The source that starts a file's name, or else its folder's name; empty if there is none.
-
-    So ``Posts.csv``, ``Posts-00007.csv`` and ``Posts/part-7.csv`` all hold posts.
-    """
-    return F.regexp_extract(path, _SOURCE_IN_PATH, 1)
-
 
 def read_records(
     spark: SparkSession,
     paths: str | Sequence[str],
     *,
     source: str | None = None,
-    pattern: str = CSV_FILES,
+    endings: Sequence[str] = CSV_FILES,
     whole_file_bytes: int = WHOLE_FILE_BYTES,
 ) -> DataFrame:
-    """One row per record of the files under ``paths``, as ``export_records`` with a layout key.
+    """One row per record of the files under ``paths``, as ``export_records`` with its optional columns.
 
-    Unless ``source`` is given, each file's path tells which source it belongs to.
+    Unless ``source`` is given, each file's path tells which source it belongs to; ``find_gaps`` names
+    the files that this leaves out. Invalid UTF-8 is replaced. From a quote that never closes to the
+    end of its file, each line is a record of its own, and the loader rejects them all.
 
-    Files up to ``whole_file_bytes`` are cut in place, with no shuffle. Larger and compressed files
-    are read line by line, so that a single huge file is still shared among many tasks.
+    Files up to ``whole_file_bytes`` are cut in one pass. Larger and compressed ones take two, in which
+    even a single huge file is shared among many tasks. The records are the same either way.
     """
 
     def files(**options) -> DataFrame:
         locations = [paths] if isinstance(paths, str) else list(paths)
-        return spark.read.text(
-            locations, pathGlobFilter=pattern, recursiveFileLookup=True, **options
-        )
-
-    path = F.col("_metadata.file_path")
-    source_table = F.lit(source) if source else source_of(path)
-    origin = [path.alias("file_name"), source_table.alias("source_table")]
-    is_compressed = path.endswith(".gz") | path.endswith(".bz2")
-    is_small = (F.col("_metadata.file_size") <= whole_file_bytes) & ~is_compressed
-
-    content = F.col("value")
-    contents = files(wholetext=True).where(is_small).select(*origin, content)
-    records = contents.withColumn(LAYOUT_KEY, F.md5(first_record(content))).select(
-        "file_name",
-        "source_table",
-        LAYOUT_KEY,
-        F.posexplode(split_records(content)).alias("record_no", "csv_text"),
+        return spark.read.text(locations, recursiveFileLookup=True, **options).where(has_ending(path, endings))
+
+    def source_table(file_name: Column) -> Column:
+        return F.lit(source) if source else source_of(file_name)
+
+    path, content = F.col("_metadata.file_path"), F.make_valid_utf8("value")
+    is_small = (F.col("_metadata.file_size") <= whole_file_bytes) & ~has_ending(path, [".gz", ".bz2"])
+
+    contents = files(wholetext=True).where(is_small)
+    cut = contents.select(
+        path.alias("file_name"),
+        source_table(path).alias("source_table"),
+        F.md5(first_record(content)).alias(LAYOUT_KEY),
+        split_records(content).alias("closed"),
+        unclosed_lines(content).alias("unclosed"),
     )
+    texts = cut.select(*cut.columns[:3], F.size("closed").alias("n_closed"), F.concat("closed", "unclosed").alias("texts"))
+    records = texts.select(*texts.columns[:4], F.posexplode("texts").alias("record_no", "csv_text"))
+    number = F.col("record_no")
+    records = records.withColumns({IS_LOOSE: number > F.col("n_closed"), IS_HEADER: number == 0}).drop("n_closed")
 
     large = files(lineSep="\n").where(~is_small)
     if not large.isEmpty():
-        lines = large.select(
-            *origin,
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("line_no"),
-            F.col("value").alias("line"),
-        )
-        records = records.unionByName(records_from_lines(lines).withColumn(LAYOUT_KEY, F.col("file_name")))
+        lines = large.select(path.alias("file_name"), F.col("_metadata.file_block_start").alias("block"), content.alias("line"))
+        records = records.unionByName(records_from_lines(lines, source_table).withColumn(LAYOUT_KEY, F.col("file_name")))
 
     return records.select(
         "file_name",
-        F.col("record_no").cast("bigint"),
+        number.cast("bigint"),
         "source_table",
         without_line_end(F.col("csv_text")).alias("csv_text"),
         LAYOUT_KEY,
+        IS_LOOSE,
+        IS_HEADER,
     )
 
 

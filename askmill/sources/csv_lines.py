@@ -1,106 +1,77 @@
-"""Joining the physical lines of large CSV files into records, in parallel.
+"""Joining the physical lines of large CSV files into records, in parallel and without moving them.
 
-A run of lines cannot know whether it starts inside a quoted field. So it is summed up under both
-assumptions: whether it then ends inside quotes (``open_if_...``), and how many records end in it
-(``ends_if_...``). Summaries combine from lines into parts, from parts into blocks and from blocks
-into files. A file starts outside quotes, which settles the assumptions all the way down again.
+A block cannot know whether it starts inside a quoted field. So a first pass sums it up under both
+assumptions, and only these summaries are combined per file. A second pass then cuts each block's
+records in place. Only headers and the records that cross the edge of a block are put together
+elsewhere, from the few lines that the first pass kept.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from askmill.functions.records import ends_in_quotes
-from askmill.session import session_settings, shuffle_partitions
+from askmill.operators.joins import fits_broadcast, lookup_measured
+from askmill.shipping import ship_library
+from askmill.sources.csv_blocks import BLOCK, PLAN, RECORDS, SUMMARY, cut_in_place, plan_file, summarise
+from askmill.sources.schemas import IS_HEADER
 from askmill.workspace import checkpoint
 
-# A window holds all the rows of its partition, so the partitions that carry text are kept small.
-LINES_PER_PART = 2_048
+# How many lines the first pass may keep at each edge of a block. If a record needs more of them, or
+# covers a whole block, its lines are fetched in one more pass.
+MARGIN_LINES = 2_000
 
-_STARTS = {"outside": False, "inside": True}
 
+def records_from_lines(lines: DataFrame, source_of: Callable[[Column], Column]) -> DataFrame:
+    """The numbered records of a text scan's ``line`` column, per ``file_name`` and ``block`` offset.
 
-def records_from_lines(lines: DataFrame) -> DataFrame:
-    """The ``csv_text`` and ``record_no`` of every record, per ``file_name`` and ``source_table``.
-
-    Each ``line`` comes with the offset of its file's ``block``, and a ``line_no`` that rises by one
-    within the block.
+    The lines after a quote that never closes stay single, and are marked by ``is_loose``.
     """
-    for start, is_inside in _STARTS.items():
-        is_open = ends_in_quotes(F.col("line"), starts_in_quotes=is_inside)
-        lines = lines.withColumn(f"open_if_{start}", is_open)
-        lines = lines.withColumn(f"ends_if_{start}", (~F.col(f"open_if_{start}")).cast("int"))
-    parted = lines.withColumn("part", F.floor(F.col("line_no") / LINES_PER_PART))
-
-    record = ["file_name", "source_table", "record_no"]
-    is_whole = ~F.col("starts_inside") & ~F.col("open_if_outside")
-    placed = _place(parted, ["file_name", "block", "part", "line_no"])
-    numbered = placed.select(*record, "block", "line_no", "line", is_whole.alias("is_whole"))
-    # Each level scans the files for itself, and all must see the same blocks. Left alone, Spark sizes
-    # blocks by the cores that it has at the moment, which changes as executors come and go.
-    spark = lines.sparkSession
-    with session_settings(spark, {"spark.sql.files.minPartitionNum": str(shuffle_partitions(spark))}):
-        numbered = checkpoint(numbered)
-
-    in_order = F.sort_array(F.collect_list(F.struct("block", "line_no", "line")))["line"]
-    joined = numbered.where("NOT is_whole").groupBy(*record).agg(F.array_join(in_order, "\n"))
-    return numbered.where("is_whole").select(*record, F.col("line").alias("csv_text")).union(joined)
-
-
-def _place(runs: DataFrame, path: Sequence[str]) -> DataFrame:
-    """Add whether each run ``starts_inside`` quotes, and the ``record_no`` at which it starts.
-
-    ``path`` names the columns that identify a run, from the file down.
-    """
-    *parent, own = path
-    if not parent:
-        return runs.withColumns({"starts_inside": F.lit(False), "record_no": F.lit(0)})
-
-    in_parent = Window.partitionBy(*parent).orderBy(own)
-    so_far = in_parent.rowsBetween(Window.unboundedPreceding, 0)
-    traced = _trace_quoting(runs, so_far)
-    before, ends, earlier, summary = {}, {}, {}, []
-    for start, is_inside in _STARTS.items():
-        before[f"before_if_{start}"] = F.lag(f"after_if_{start}", default=is_inside).over(in_parent)
-        ends[f"ended_if_{start}"] = _as_started("ends", F.col(f"before_if_{start}"))
-        ended = F.col(f"ended_if_{start}")
-        earlier[f"earlier_if_{start}"] = F.sum(ended).over(so_far) - ended
-        summary.append(F.max_by(f"after_if_{start}", own).alias(f"open_if_{start}"))
-        summary.append(F.sum(ended).alias(f"ends_if_{start}"))
-    traced = traced.withColumns(before).withColumns(ends)
-
-    parents = _place(traced.groupBy(*parent).agg(*summary), parent)
-    parent_inside = F.col("starts_inside")
-    return (
-        traced.withColumns(earlier)
-        .join(parents.select(*parent, "starts_inside", "record_no"), parent)
-        .select(
-            *runs.columns,
-            _as_started("before", parent_inside).alias("starts_inside"),
-            (F.col("record_no") + _as_started("earlier", parent_inside)).alias("record_no"),
-        )
+    ship_library(lines.sparkSession)
+    line = F.col("line")
+    lines = _with_fixed_blocks(lines).select(
+        *BLOCK,
+        F.monotonically_increasing_id().alias("mark"),
+        line,
+        ends_in_quotes(line, starts_in_quotes=False).alias("opens"),
+        ends_in_quotes(line, starts_in_quotes=True).alias("stays_open"),
     )
-
-
-def _trace_quoting(runs: DataFrame, so_far: WindowSpec) -> DataFrame:
-    """Add the quote state after each run, ``after_if_...`` its parent starts outside or inside.
-
-    A run keeps the state, flips it, or sets it whatever it was. So the state after any run is the
-    last one that was set, or else the parent's first, flipped once for each flip since.
-    """
-    if_outside, if_inside, flipped = F.col("open_if_outside"), F.col("open_if_inside"), F.col("flipped")
-    set_state = F.when(if_outside == if_inside, if_outside != flipped)
-    after = {
-        f"after_if_{start}": F.coalesce("last_set", F.lit(is_inside)) != flipped
-        for start, is_inside in _STARTS.items()
-    }
-    return (
-        runs.withColumn("flipped", F.count_if(if_outside & ~if_inside).over(so_far) % 2 == 1)
-        .withColumn("last_set", F.last(set_state, ignorenulls=True).over(so_far))
-        .withColumns(after)
+    summaries = checkpoint(lines.mapInArrow(partial(summarise, margin_lines=MARGIN_LINES), from_arrow_schema(SUMMARY)))
+    plans = summaries.drop("margin").groupBy("file_name").applyInArrow(plan_file, from_arrow_schema(PLAN))
+    plans = checkpoint(plans.withColumn("source_table", source_of(F.col("file_name"))))
+
+    if fits_broadcast(plans):
+        planned = lines.join(F.broadcast(plans), BLOCK)
+    else:
+        planned = lines.repartition(*BLOCK).join(plans, BLOCK).sortWithinPartitions(*BLOCK, "mark")
+    in_place = planned.mapInArrow(cut_in_place, from_arrow_schema(RECORDS)).withColumn(IS_HEADER, F.lit(False))
+    on_edges = _edge_records(lines, summaries, plans).withColumn(IS_HEADER, F.col("record_no") == 0)
+    return in_place.unionByName(on_edges)
+
+
+def _with_fixed_blocks(lines: DataFrame) -> DataFrame:
+    """The scan, planned once. Spark sizes blocks by its cores, which change as executors come and go."""
+    spark, scan = lines.sparkSession, lines._jdf
+    return DataFrame(spark._jsparkSession.createDataFrame(scan.rdd(), scan.schema()), spark)
+
+
+def _edge_records(lines: DataFrame, summaries: DataFrame, plans: DataFrame) -> DataFrame:
+    line_no = F.col("line_no")
+    in_head, in_tail = line_no < F.col("head_end"), (line_no >= F.col("tail_start")) & (line_no < F.col("tail_end"))
+    edges = checkpoint(summaries.select(*BLOCK, F.inline("margin")).join(plans, BLOCK).where(in_head | in_tail))
+    counted = plans.join(edges.groupBy(*BLOCK).count(), BLOCK, "left")
+    lacking = counted.where("head_end + tail_end - tail_start > coalesce(count, 0)").select(*plans.columns)
+    if not lacking.isEmpty():
+        place = F.row_number().over(Window.partitionBy(*BLOCK).orderBy("mark")) - 1
+        own_lines = lookup_measured(lines, lacking, BLOCK, spread_by=["mark"])
+        fetched = own_lines.withColumn("line_no", place).where(in_head | in_tail)
+        edges = checkpoint(edges.join(lacking, BLOCK, "anti").unionByName(fetched.select(*edges.columns)))
+
+    record_no = F.when(in_head, F.col("head_no")).otherwise(F.col("tail_no")).alias("record_no")
+    in_order = F.sort_array(F.collect_list(F.struct("block", "line_no", "line")))["line"]
+    return edges.groupBy("file_name", "source_table", record_no).agg(
+        F.array_join(in_order, "\n").alias("csv_text"), F.lit(False).alias("is_loose")
     )
-
-
-def _as_started(figure: str, starts_inside: Column) -> Column:
-    return F.when(starts_inside, F.col(f"{figure}_if_inside")).otherwise(F.col(f"{figure}_if_outside"))

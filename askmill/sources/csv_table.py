@@ -1,33 +1,61 @@
 """Reading any CSV files with headers as one typed table."""
 
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from askmill.sources.csv_files import CSV_FILES, read_records
-from askmill.sources.export import load_rows, read_headers
+from askmill.sources.csv_files import read_records
+from askmill.sources.export import QUARANTINE_COLUMNS, parse_records, read_headers
+from askmill.sources.export_files import ANY_FILES, CSV_FILES, has_ending, list_files
+from askmill.sources.folders import Folder
 from askmill.sources.inference import infer_column_types
 from askmill.sources.schemas import ExportSource, schema_of
+from askmill.workspace import written
+
+log = logging.getLogger(__name__)
 
 _SOURCE = "table"
 
 
 def read_csv_table(
-    spark: SparkSession, path: str, schema: StructType | str | None = None, pattern: str = CSV_FILES
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str | None = None,
+    endings: Sequence[str] = CSV_FILES,
+    *,
+    quarantine: str | None = None,
 ) -> DataFrame:
-    """The well-formed records of a file or a folder of files, with columns bound by header name.
+    """The records of a file or a folder of files, with columns bound by header name.
 
     With a ``schema``, its columns are read, and those that a file lacks are null there. Without,
     every column is read as the narrowest type that fits all of its values.
+
+    Nothing is lost silently. A single file is read whatever its name, and a folder that holds a file
+    with none of the ``endings`` is refused. Malformed records go to the new folder ``quarantine``,
+    each with its file and reason. Without one, the first of them fails the job that reads the table.
     """
-    records = read_records(spark, path, source=_SOURCE, pattern=pattern)
+    if not Folder(spark, path).has_file("."):
+        for other in list_files(spark, path).where(~has_ending(F.col("path"), endings)).take(1):
+            raise ValueError(f"{other.path} does not end in {' or '.join(endings)}.")
+    records = read_records(spark, path, source=_SOURCE, endings=ANY_FILES)
     if schema is None:
         schema = _inferred_schema(records)
     elif isinstance(schema, str):
         schema = StructType.fromDDL(schema)
     if not schema.fields:
         raise ValueError(f"There are no columns to read in {path}.")
-    return load_rows(records, ExportSource(_SOURCE, _SOURCE, schema, required=(), header_of=str))
+
+    parsed = parse_records(records, [ExportSource(_SOURCE, _SOURCE, schema, required=(), header_of=str)])
+    is_loadable = F.col("is_loadable")
+    if quarantine is None:
+        fault = F.format_string("Record %d of %s is malformed: %s", "record_no", "file_name", "reason")
+        return parsed.where(F.when(is_loadable, True).otherwise(F.raise_error(fault))).select("row.*")
+    if rejected := written(parsed.where(~is_loadable).select(*QUARANTINE_COLUMNS), quarantine).count():
+        log.warning("%d malformed records of %s are in %s", rejected, path, quarantine)
+    return parsed.where(is_loadable).select("row.*")
 
 
 def _inferred_schema(records: DataFrame) -> StructType:

@@ -80,6 +80,39 @@ SELECT source_table, column_name,
 FROM (SELECT source_table, unnest(required) AS column_name FROM sources) AS wanted
 """
 
+LOAD_EXPORT_ALL_COLUMNS = f"""
+WITH {_JUDGED},
+stored AS (
+    SELECT source_table, column_name, CASE
+        WHEN NOT list_contains(required, column_name) THEN 'string'
+        WHEN column_name IN ('Title', 'DisplayName', 'Location', 'Name') THEN 'string'
+        WHEN column_name IN ('CreationDate', 'Date') THEN 'timestamp_ntz'
+        ELSE 'bigint'
+    END AS stored_type
+    FROM (
+        SELECT source_table, required, unnest(required) AS column_name FROM sources
+        UNION
+        SELECT source_table, required, unnest(names)
+        FROM headers JOIN sources USING (source_table) WHERE list_has_all(names, required)
+    )
+    WHERE column_name <> ''
+),
+cells AS (
+    SELECT source_table, column_name, stored_type, record_no,
+           nullif(fields[list_position(names, column_name)], '') AS text,
+           CASE stored_type
+               WHEN 'bigint' THEN ({integer("text")})::VARCHAR
+               WHEN 'timestamp_ntz' THEN ({timestamp("text")})::VARCHAR
+               ELSE text
+           END AS value
+    FROM stored LEFT JOIN loaded USING (source_table)
+)
+SELECT source_table, column_name, stored_type, count(record_no) AS stored_rows, count(value) AS filled_rows,
+       count(DISTINCT value) AS distinct_values,
+       CASE WHEN stored_type = 'string' THEN coalesce(sum(length(value)), 0)::BIGINT END AS characters
+FROM cells GROUP BY source_table, column_name, stored_type
+"""
+
 LOAD_POSTS_CSV = f"""
 WITH {_JUDGED}
 SELECT {integer(field("Id"))} AS id,
@@ -169,3 +202,13 @@ SELECT id, post_type_id, creation_date, owner_user_id, view_count, nullif(title,
        comment_count
 FROM posts
 """
+
+# Lets a query that follows read the export's rows under the names of the five main tables.
+EXPORTED_TABLES = f"""
+WITH posts AS ({LOAD_POSTS_CSV}),
+site_users AS ({LOAD_USERS_CSV}),
+activity AS ({LOAD_ACTIVITY_CSV}),
+post_comments AS (SELECT post_id, score FROM activity WHERE source_table = 'Comments'),
+badges AS (SELECT name, date FROM activity WHERE source_table = 'Badges'),
+votes AS (SELECT post_id, vote_type_id, creation_date FROM activity WHERE source_table = 'Votes')
+"""

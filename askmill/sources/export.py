@@ -6,17 +6,27 @@ them. Columns bind by their exact header name, so the files of one source may di
 
 import json
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from askmill.functions.literals import PARSERS
+from askmill.functions.literals import parse_as
 from askmill.functions.records import field_text, split_fields
 from askmill.operators.joins import lookup_measured, with_group_totals
-from askmill.sources.schemas import EXPORT_RECORDS, EXPORT_SOURCES, LAYOUT_KEY, USERS_CSV, ExportSource
+from askmill.sources.schemas import (
+    EXPORT_RECORDS,
+    EXPORT_SOURCES,
+    IS_HEADER,
+    IS_LOOSE,
+    LAYOUT_KEY,
+    USERS_CSV,
+    ExportSource,
+)
 from askmill.workspace import checkpoint, written
 
 # Why a record is faulty, in order of precedence. Only a bad value leaves it loadable.
+AFTER_OPEN_QUOTE = "after_open_quote"
 MISSING_COLUMN = "missing_column"
 BAD_QUOTING = "bad_quoting"
 FIELD_COUNT = "field_count"
@@ -29,10 +39,15 @@ QUARANTINE_SCHEMA = (
 )
 
 
+def is_loose(records: DataFrame) -> Column:
+    """Whether a record is merely a line after a quote that never closes."""
+    return F.col(IS_LOOSE) if IS_LOOSE in records.columns else F.lit(False)
+
+
 def read_headers(records: DataFrame) -> DataFrame:
     """The column ``names`` of every file whose header is well quoted."""
     names = F.transform(split_fields(F.col("csv_text")), lambda field: field_text(field))
-    headers = records.where(F.col("record_no") == 0)
+    headers = records.where(IS_HEADER if IS_HEADER in records.columns else "record_no = 0")
     return headers.withColumn("names", names).drop("record_no", "csv_text").dropna(subset="names")
 
 
@@ -60,14 +75,15 @@ def parse_records(records: DataFrame, sources: Sequence[ExportSource]) -> DataFr
     # Columns of one type are parsed in a loop. Spelled out one by one, they would make a generated
     # method too large for the JVM to compile, which is several times slower.
     parsed = bound.selectExpr(
-        "*", *(f"transform({kind}_places, place -> get(fields, place)) AS {kind}_fields" for kind in kinds)
+        "*", *(f"transform(`{kind}_places`, place -> get(fields, place)) AS `{kind}_fields`" for kind in kinds)
     ).withColumns({f"{kind}_values": _parse_fields(kind) for kind in kinds})
     row = [
-        F.expr(f"get({kind}_values, get(slots, {number}))").alias(name)
+        F.expr(f"get(`{kind}_values`, get(slots, {number}))").alias(name)
         for number, (name, kind) in enumerate(columns.items())
     ]
     rejection = (
-        F.when(F.isnull("field_count"), MISSING_COLUMN)
+        F.when(is_loose(records), AFTER_OPEN_QUOTE)
+        .when(F.isnull("field_count"), MISSING_COLUMN)
         .when(F.isnull("fields"), BAD_QUOTING)
         .when(F.size("fields") != F.col("field_count"), FIELD_COUNT)
     )
@@ -121,7 +137,7 @@ def _layouts(records: DataFrame, sources: Sequence[ExportSource], columns: Mappi
         "MAP<STRING, MAP<STRING, ARRAY<STRING>>>",
     )
     places = [
-        f"transform(wanted['{group}'], header -> int(array_position(names, header)) - 1) AS {group}_places"
+        f"transform(wanted['{group}'], header -> int(array_position(names, header)) - 1) AS `{group}_places`"
         for group in ["required", *kinds]
     ]
     return (
@@ -141,17 +157,15 @@ def _layouts(records: DataFrame, sources: Sequence[ExportSource], columns: Mappi
 
 
 def _parse_fields(kind: str) -> Column:
-    if kind != "string" and kind not in PARSERS:
-        raise ValueError(f"Exported text cannot be read as {kind}.")
-    parse = PARSERS.get(kind, field_text)
+    parse = field_text if kind == "string" else partial(parse_as, kind=kind)
     return F.transform(f"{kind}_fields", lambda field: F.when(field != "", parse(field)))
 
 
 def _loses_required_value(kinds: Sequence[str]) -> Column:
     lost = [
-        f"""size(filter({kind}_values, (value, slot) -> value IS NULL
-            AND {kind}_fields[slot] != '' AND array_contains(required_places, {kind}_places[slot]))) > 0"""
+        f"""size(filter(`{kind}_values`, (value, slot) -> value IS NULL
+            AND `{kind}_fields`[slot] != '' AND array_contains(required_places, `{kind}_places`[slot]))) > 0"""
         for kind in kinds
-        if kind in PARSERS
+        if kind != "string"
     ]
     return F.expr(" OR ".join(lost) or "false")

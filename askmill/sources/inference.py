@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from askmill.functions.columns import or_zero
 from askmill.functions.literals import PARSERS
 from askmill.functions.records import split_fields
-from askmill.sources.export import read_headers
+from askmill.sources.export import is_loose, read_headers
 
 _PLACE = ["file_name", "source_table", "field_count", "place"]
 _EMPTY = "empty"
@@ -22,7 +22,7 @@ def infer_column_types(records: DataFrame) -> DataFrame:
     records are neither joined nor shuffled, however large one file is.
     """
     tallies = (
-        records.where(F.col("record_no") != 0)
+        records.where((F.col("record_no") != 0) & ~is_loose(records))
         .select("file_name", "source_table", split_fields(F.col("csv_text")).alias("fields"))
         .withColumn("field_count", F.size("fields"))
         .select(*_PLACE[:-1], F.posexplode_outer("fields").alias("place", "field"))

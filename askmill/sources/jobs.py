@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from askmill.sources import export
 from askmill.sources.csv_files import read_records, write_csv
+from askmill.sources.extra_columns import column_figures, with_extra_columns
 from askmill.sources.inference import infer_column_types
 from askmill.sources.loader import load_export
-from askmill.sources.schemas import BADGES_CSV, COMMENTS_CSV, POSTS_CSV, VOTES_CSV
+from askmill.sources.schemas import BADGES_CSV, COMMENTS_CSV, EXPORT_SOURCES, POSTS_CSV, VOTES_CSV
 from askmill.sources.site import Site
 from askmill.workspace import fresh_folder, fresh_name
 
@@ -18,6 +19,14 @@ def load_export_tables(spark: SparkSession, folder: str, target: str | None = No
     return load_export(records, target, f"{fresh_name('site')}_").account()
 
 
+def load_export_all_columns(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Store every column of the CSV files, all but the required ones as text, and count their values."""
+    target = target or fresh_folder(spark, "export")
+    records = Site(spark, folder).export_records
+    sources = with_extra_columns(records, [source.required_only() for source in EXPORT_SOURCES])
+    return column_figures(load_export(records, target, f"{fresh_name('site')}_", sources=sources))
+
+
 def load_posts_csv(spark: SparkSession, folder: str) -> DataFrame:
     """The exported posts as typed rows, whatever each file's column order, quoting and style."""
     return export.load_rows(Site(spark, folder).export_records, POSTS_CSV.required_only())

@@ -1,4 +1,4 @@
-"""Loading a whole CSV export into five named, typed tables and a quarantine."""
+"""Loading a whole export into five named, typed tables and a quarantine."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from askmill.functions.columns import or_zero
 from askmill.operators.reshape import fan_out, stack
+from askmill.session import side_by_side
 from askmill.sources.catalog import name_tables, require_unused
 from askmill.sources.export import QUARANTINE_COLUMNS, QUARANTINE_SCHEMA, parse_records
 from askmill.sources.folders import Folder
@@ -25,11 +26,12 @@ class LoadedExport:
     spark: SparkSession
     folder: str
     prefix: str
+    sources: Sequence[ExportSource] = EXPORT_SOURCES
 
     @property
     def names(self) -> dict[str, str]:
-        """The catalog name of each of the five tables."""
-        return {source.table: self.prefix + source.table for source in EXPORT_SOURCES}
+        """The catalog name of each of the five tables, with its database so that no view can hide it."""
+        return {source.table: self.prefix + source.table for source in self.sources}
 
     def table(self, table: str) -> DataFrame:
         """One of the five tables, read through its catalog name."""
@@ -39,11 +41,16 @@ class LoadedExport:
         """The rejected records, each with its file and the reason."""
         return self.spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{self.folder}/{_part(QUARANTINE)}")
 
+    def rejections(self) -> DataFrame:
+        """Per source and reason: the rejected ``records``, and the physical ``lines`` that they cover."""
+        lines = F.sum(F.regexp_count("csv_text", F.lit("\n")) + 1).alias("lines")
+        return self.quarantine().groupBy("source_table", "reason").agg(F.count("*").alias("records"), lines)
+
     def account(self) -> DataFrame:
         """Per source and required column: the rows loaded, rejected, and holding a value."""
         rejected = self.quarantine().groupBy("source_table").agg(F.count("*").alias("rejected"))
         return (
-            stack(self._filled_rows(source) for source in EXPORT_SOURCES)
+            stack(self._filled_rows(source) for source in self.sources)
             .join(rejected, "source_table", "left")
             .select(
                 "source_table",
@@ -66,34 +73,56 @@ class LoadedExport:
 
 
 def load_export(
-    records: DataFrame, location: str, prefix: str = "", *, null_texts: Sequence[str] = ()
+    records: DataFrame,
+    location: str,
+    prefix: str = "",
+    *,
+    sources: Sequence[ExportSource] = EXPORT_SOURCES,
+    null_texts: Sequence[str] = (),
 ) -> LoadedExport:
     """Store the five sources as the tables ``<prefix>posts``, ``<prefix>site_users`` and so on.
 
-    The prefix may name a database, as in ``site.``. If one of the tables exists, the load fails
-    before it writes anything. Records are parsed once and routed to their table or the quarantine
-    in a single write, into a new folder under ``location``. The names are given last, so a stopped
-    load leaves no table behind and can simply be run again.
+    The prefix may name a database, as in ``site.``. Records are parsed in one pass, or in one for each
+    source if two sources give a column different types. See ``store_tables`` for stops and reruns.
 
     Only empty text is null, unless ``null_texts`` names more, such as ``NA``.
     """
-    spark = records.sparkSession
-    loaded = LoadedExport(spark, f"{location.rstrip('/')}/{fresh_name('load')}", prefix)
+    columns = {column for source in sources for column in source.kinds.items()}
+    groups = [sources] if len(columns) == len(dict(columns)) else [[source] for source in sources]
+    parsed = side_by_side(records.sparkSession, lambda group: parse_records(records, group), groups)
+    return store_tables(parsed, location, prefix, sources, null_texts)
+
+
+def store_tables(
+    parsed: Sequence[DataFrame],
+    location: str,
+    prefix: str,
+    sources: Sequence[ExportSource] = EXPORT_SOURCES,
+    null_texts: Sequence[str] = (),
+) -> LoadedExport:
+    """Route parsed records to their table or the quarantine, in a new folder under ``location``.
+
+    If one of the tables exists, this fails before it writes anything. The names are given last, so a
+    stopped load leaves no table behind and can simply be run again.
+    """
+    spark = parsed[0].sparkSession
+    qualified = prefix if "." in prefix else f"{spark.catalog.currentDatabase()}.{prefix}"
+    loaded = LoadedExport(spark, f"{location.rstrip('/')}/{fresh_name('load')}", qualified, sources)
     require_unused(spark, loaded.names.values())
 
     is_rejected = ~F.col("is_loadable")
     target = F.when(is_rejected, QUARANTINE)
-    for source in EXPORT_SOURCES:
+    for source in sources:
         target = target.when(F.col("source_table") == source.name, source.table)
-    parsed = parse_records(records, EXPORT_SOURCES)
-    routed = parsed.select(
-        "row.*",
-        *(F.when(is_rejected, F.col(name)).alias(name) for name in QUARANTINE_COLUMNS),
-        target.alias(TABLE_PARTITION),
-    )
-    if null_texts:
-        routed = routed.replace(list(null_texts), None, parsed.schema["row"].dataType.names)
-    routed.write.partitionBy(TABLE_PARTITION).parquet(loaded.folder)
+    for records in parsed:
+        routed = records.select(
+            "row.*",
+            *(F.when(is_rejected, F.col(name)).alias(name) for name in QUARANTINE_COLUMNS),
+            target.alias(TABLE_PARTITION),
+        )
+        if null_texts:
+            routed = routed.replace(list(null_texts), None, records.schema["row"].dataType.names)
+        routed.write.mode("append").partitionBy(TABLE_PARTITION).parquet(loaded.folder)
 
     folder = Folder(spark, loaded.folder)
     for table in [*loaded.names, QUARANTINE]:
@@ -102,7 +131,7 @@ def load_export(
         spark,
         {
             loaded.names[source.table]: (f"{loaded.folder}/{_part(source.table)}", source.schema)
-            for source in EXPORT_SOURCES
+            for source in sources
         },
     )
     return loaded

@@ -94,6 +94,10 @@ EXPORT_RECORDS = schema_of(
 # An optional column of export records: files that share its value have the same header. The loader
 # then looks up a few distinct headers instead of one for each of what may be millions of files.
 LAYOUT_KEY = "layout_key"
+# Another optional one: true for a single line after a quote that never closes, which cannot be trusted.
+IS_LOOSE = "is_loose"
+# And a third: true for record 0. Where it is constant, a reader of headers skips that part of the plan.
+IS_HEADER = "is_header"
 
 TABLES = {
     "posts": POSTS,

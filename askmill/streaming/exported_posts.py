@@ -1,12 +1,16 @@
 """Loading posts CSV files as they arrive, and keeping the posts-per-year report current."""
 
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from askmill.plans.core import posts_per_year
-from askmill.sources.csv_files import CSV_FILES, read_records, source_of
+from askmill.sources.csv_files import read_records
 from askmill.sources.export import QUARANTINE_SCHEMA, parse_records
+from askmill.sources.export_files import ANY_FILES, CSV_FILES, has_ending, source_of
 from askmill.sources.folders import literal_path
 from askmill.sources.schemas import POSTS, POSTS_CSV
 from askmill.sources.site import ANY_FILE_AGE
@@ -14,6 +18,9 @@ from askmill.sources.store import Store, StoredTable
 from askmill.streaming.runner import keep_current
 from askmill.workspace import checkpoint
 
+log = logging.getLogger(__name__)
+
+SEEN_FILES = StoredTable("files", "path STRING, is_loaded BOOLEAN")
 LOADED_POSTS = StoredTable("posts", POSTS)
 QUARANTINE = StoredTable("quarantine", QUARANTINE_SCHEMA)
 REPORT = StoredTable("posts_per_year", "year STRING, total_number BIGINT")
@@ -26,25 +33,21 @@ def start(
     inbox: str,
     folder: str,
     *,
-    pattern: str = CSV_FILES,
+    endings: Sequence[str] = CSV_FILES,
     files_per_batch: int = 10_000,
     every: str | None = None,
 ) -> StreamingQuery:
     """Load each posts file that appears in ``inbox`` once. Files must appear whole.
 
     The stream only discovers the files. The batch loader reads them, so a file of any size is
-    shared among tasks and is judged by the same rules as in a full load.
+    shared among tasks and is judged by the same rules as in a full load. Files that are not posts
+    files are logged, and ``SEEN_FILES`` accounts for all.
     """
     reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
-    files = reader.load(
-        inbox,
-        pathGlobFilter=pattern,
-        recursiveFileLookup=True,
-        maxFilesPerTrigger=files_per_batch,
-        maxFileAge=ANY_FILE_AGE,
-    )
-    paths = files.select("path").where(source_of(F.col("path")) == POSTS_CSV.name)
-    return keep_current(paths, folder, _load_files, every=every)
+    files = reader.load(inbox, recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
+    path = F.col("path")
+    holds_posts = has_ending(path, endings) & (source_of(path) == POSTS_CSV.name)
+    return keep_current(files.select(path, holds_posts.alias("is_loaded")), folder, _load_files, every=every)
 
 
 def result(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,10 +56,14 @@ def result(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _load_files(files: DataFrame, store: Store) -> None:
-    paths = [literal_path(row.path) for row in files.collect()]
+    store.append(SEEN_FILES, files)
+    seen = files.collect()
+    if skipped := [row.path for row in seen if not row.is_loaded]:
+        log.warning("%d new files are not posts files and were left out, such as %s", len(skipped), skipped[0])
+    paths = [literal_path(row.path) for row in seen if row.is_loaded]
     if not paths:
         return
-    records = read_records(files.sparkSession, paths, source=POSTS_CSV.name, pattern="*")
+    records = read_records(files.sparkSession, paths, source=POSTS_CSV.name, endings=ANY_FILES)
     is_loadable = F.col("is_loadable")
     parsed = parse_records(records, [POSTS_CSV])
     parsed = checkpoint(parsed.withColumn("csv_text", F.when(~is_loadable, F.col("csv_text"))))

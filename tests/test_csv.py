@@ -4,17 +4,21 @@ import csv
 import gzip
 import io
 import random
-from datetime import datetime
+import re
+from datetime import date, datetime
+from decimal import Decimal
 
 import pytest
+from pyspark.errors import PySparkException
 
 from askmill.session import session_settings
 from askmill.sources.csv_files import read_records, write_csv
 from askmill.sources.csv_table import read_csv_table
 from askmill.sources.export import load_rows, quarantine_faulty_records
 from askmill.sources.schemas import BADGES_CSV, COMMENTS_CSV
+from askmill.workspace import checkpoint
 from tests.awkward_site import TEXTS
-from tests.support import assert_rows, plan_of, rows_of, table
+from tests.support import AS_IF_HUGE, assert_rows, plan_of, rows_of, table
 
 BOTH_READERS = pytest.mark.parametrize("whole_file_bytes", [2**20, 0], ids=["whole", "by line"])
 
@@ -33,7 +37,8 @@ def split_by_hand(content: str) -> list[str]:
             state = "quoted"
         else:
             state = "field start" if sign == "," else "plain"
-    return [text.removesuffix("\n").removesuffix("\r") for text in records + [record] * bool(record)]
+    last_lines = record.removesuffix("\n").split("\n") if state == "quoted" else [record] * bool(record)
+    return [text.removesuffix("\r") for text in records + last_lines]
 
 
 def records_of(spark, source, *texts):
@@ -43,7 +48,7 @@ def records_of(spark, source, *texts):
 
 @BOTH_READERS
 def test_files_are_cut_into_records_wherever_their_blocks_end(spark, tmp_path, monkeypatch, whole_file_bytes):
-    monkeypatch.setattr("askmill.sources.csv_lines.LINES_PER_PART", 3)
+    monkeypatch.setattr("askmill.sources.csv_lines.MARGIN_LINES", 3)
     dice = random.Random(3)
     pieces = ['"', '"', '""', ",", ",", "\n", "\n", "\r\n", "a", "é"]
     expected = []
@@ -51,7 +56,8 @@ def test_files_are_cut_into_records_wherever_their_blocks_end(spark, tmp_path, m
         content = "".join(dice.choices(pieces, k=dice.randint(1, 200)))
         (tmp_path / f"{number}.csv").write_bytes(content.encode())
         expected += [(f"file:{tmp_path}/{number}.csv", *pair) for pair in enumerate(split_by_hand(content))]
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "40"}):
+    tiny = {"spark.sql.files.maxPartitionBytes": "40", "spark.sql.execution.arrow.maxRecordsPerBatch": "3"}
+    with session_settings(spark, tiny):
         records = read_records(spark, str(tmp_path), whole_file_bytes=whole_file_bytes)
         assert_rows(records.select("file_name", "record_no", "csv_text"), expected)
 
@@ -64,6 +70,50 @@ def test_a_misplaced_quote_spoils_only_its_own_record(spark, tmp_path, whole_fil
     assert rows_of(load_rows(records, BADGES_CSV.required_only())) == [("two\r\nlines", datetime(2020, 1, 2))]
 
 
+@pytest.mark.parametrize("settings", [{}, AS_IF_HUGE], ids=["few blocks", "as if huge"])
+def test_both_readers_give_the_same_records_of_damaged_files(spark, tmp_path, settings):
+    contents = [b"A\n\xff\xe2\x82\n\xed\xa0\x80", b'\xef\xbb\xbf"A\nB\r\n\n', b'A\n"x\n', b"\xef\xbb\xbf", b"\n\r"]
+    for number, content in enumerate(contents):
+        (tmp_path / f"{number}.csv").write_bytes(content)
+    with session_settings(spark, settings):
+        whole, by_line = (read_records(spark, str(tmp_path), whole_file_bytes=size).drop("layout_key") for size in (99, 0))
+        assert_rows(by_line, rows_of(whole))
+
+
+@BOTH_READERS
+def test_the_lines_after_an_unclosed_quote_are_quarantined_one_by_one(spark, tmp_path, whole_file_bytes):
+    lines = ["PostId,Score", "1,1", '2,"2', *(f"{number},0" for number in range(3, 20_000))]
+    (tmp_path / "Comments.csv").write_text("\n".join(lines))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "50000"}):
+        records = read_records(spark, str(tmp_path / "Comments.csv"), whole_file_bytes=whole_file_bytes)
+    assert rows_of(load_rows(records, COMMENTS_CSV.required_only())) == [(1, 1)]
+    assert_rows(
+        quarantine_faulty_records(records, str(tmp_path / "quarantine")).select("record_no", "reason", "csv_text"),
+        [(2, "bad_quoting", lines[2]), *((number, "after_open_quote", lines[number]) for number in range(3, 20_000))],
+    )
+
+
+def test_a_large_file_is_scanned_twice_and_only_its_edges_are_shuffled(spark, tmp_path, monkeypatch):
+    plans, stored_rows = [], []
+
+    def watched(rows):
+        plans.append(plan_of(rows))
+        stored_rows.append((stored := checkpoint(rows)).count())
+        return stored
+
+    for module in ("sources.csv_lines", "operators.joins"):
+        monkeypatch.setattr(f"askmill.{module}.checkpoint", watched)
+    (tmp_path / "Badges.csv").write_text("Name,Date\n" + '"three\nlines\nlong",\n' * 10_000)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "50001"}):
+        loaded = load_rows(read_records(spark, str(tmp_path), whole_file_bytes=0), BADGES_CSV.required_only())
+    last_plan = plan_of(loaded)
+    text_scan = r"\) Scan ExistingRDD.*\nOutput \[3\]: \[file_name#\d+, block#\d+L, line#"
+    assert [len(re.findall(text_scan, plan)) for plan in [*plans, last_plan]] == [1, 0, 0, 0, 1]
+    assert re.findall(r"hashpartitioning\((\w+)#\d+, (\w+)#", last_plan) == [("file_name", "source_table")]
+    assert max(stored_rows) < 20
+    assert rows_of(loaded) == [("three\nlines\nlong", None)] * 10_000
+
+
 def test_any_number_of_small_files_loads_without_a_shuffle(spark, tmp_path):
     for number in range(100):
         (tmp_path / f"Badges-{number}.csv").write_text("Name,Date\nx,\n" if number % 2 else "Date,Name\n,x\n")
@@ -158,3 +208,20 @@ def test_a_declared_schema_binds_by_name(spark, tmp_path):
     assert rows_of(read_csv_table(spark, str(tmp_path), "A STRING, B BIGINT, C DOUBLE")) == [("x", 1, None)]
     with pytest.raises(ValueError, match="binary"):
         read_csv_table(spark, str(tmp_path), "A BINARY")
+
+
+def test_a_named_file_is_read_whatever_its_ending_and_in_any_common_type(spark, tmp_path):
+    (tmp_path / "b.txt").write_text("N,Day,Price\n7,2020-02-29,12345678901234567.89\n2147483648,2021-02-29,x\n")
+    result = read_csv_table(spark, str(tmp_path / "b.txt"), "N INT, Day DATE, Price DECIMAL(19, 2)")
+    assert_rows(result, [(7, date(2020, 2, 29), Decimal("12345678901234567.89")), (None, None, None)])
+    with pytest.raises(ValueError, match="b.txt does not end in .csv"):
+        read_csv_table(spark, str(tmp_path))
+
+
+def test_malformed_records_fail_a_read_unless_it_has_a_quarantine(spark, tmp_path):
+    path, quarantine = tmp_path / "a.csv", str(tmp_path / "quarantine")
+    path.write_text("A\n1\n2,3\n")
+    with pytest.raises(PySparkException, match="Record 2 of .*a.csv is malformed: field_count"):
+        read_csv_table(spark, str(path), "A INT").collect()
+    assert rows_of(read_csv_table(spark, str(path), "A INT", quarantine=quarantine)) == [(1,)]
+    assert rows_of(spark.read.parquet(quarantine).select("reason", "csv_text")) == [("field_count", "2,3")]

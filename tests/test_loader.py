@@ -1,16 +1,20 @@
 """Loading an export into named tables. The files here are made up for the tests."""
 
 import os
+from datetime import datetime
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from askmill.plans.checked import export_to_checked_reports
+from askmill.plans.checked import check_reports, export_to_checked_reports
 from askmill.registry import JOBS
 from askmill.sources.catalog import TableExists, save_table
 from askmill.sources.csv_files import read_records
+from askmill.sources.export_files import find_gaps
+from askmill.sources.extra_columns import with_extra_columns
 from askmill.sources.loader import load_export
+from askmill.sources.xml_dump import load_dump
 from askmill.workspace import fresh_name
 from tests.support import assert_rows, rows_of
 
@@ -109,7 +113,7 @@ def test_a_load_that_stops_while_naming_withdraws_its_names(spark, files, prefix
 
 def test_the_whole_run_from_files_to_verdicts(spark, files, prefix, tmp_path):
     checked = export_to_checked_reports(spark, files, str(tmp_path / "tables"), prefix)
-    assert checked.mismatched == []
+    assert checked.mismatched == [] and checked.gaps.absent_sources == ["Badges"]
     assert rows_of(checked.rows) == [
         ("posts_per_year", 1, None, 1.0, True),
         ("posts_per_year", 2, "2020", 1.0, True),
@@ -117,3 +121,64 @@ def test_the_whole_run_from_files_to_verdicts(spark, files, prefix, tmp_path):
         ("top_questions_by_comment_score", 1, "One, two\nthree", 4.0, True),
         ("top_posts_by_period_votes", 1, "NA", 1.0, True),
     ]
+
+
+def test_neither_sql_over_other_tables_nor_a_view_hides_loaded_tables(spark, files, awkward_folder, tmp_path):
+    database = fresh_name("site")
+    spark.sql(f"CREATE DATABASE {database}")
+    spark.catalog.setCurrentDatabase(database)
+    try:
+        loaded = load_export(read_records(spark, files), str(tmp_path / "tables"))
+        earlier = rows_of(check_reports(spark, loaded.names).rows)
+        JOBS["sql_query"](spark, awkward_folder).collect()
+        assert spark.table("posts").count() == 2
+        spark.range(1).createTempView("votes")
+        assert rows_of(check_reports(spark, loaded.names).rows) == earlier
+    finally:
+        spark.catalog.dropTempView("votes")
+        spark.catalog.setCurrentDatabase("default")
+
+
+def test_every_file_is_loaded_or_reported(spark, tmp_path):
+    posts = ["Posts.csv", "posts-2.csv", "Posts-3.CSV", "site.com-Posts.csv"]
+    others = ["PostLinks.csv", "Posts-and-Votes.csv", "Votes.txt"]
+    for name in posts + others:
+        (tmp_path / name).write_text(name)
+    assert_rows(read_records(spark, str(tmp_path)).where("source_table != ''").select("csv_text"), zip(posts))
+    gaps = find_gaps(spark, str(tmp_path))
+    assert gaps.absent_sources == ["Users", "Comments", "Badges", "Votes"]
+    assert (gaps.unrecognised_files, gaps.examples) == (3, [f"file:{tmp_path}/{name}" for name in others])
+
+
+def test_undeclared_columns_are_kept_as_text_under_distinct_names(spark, prefix, tmp_path):
+    (tmp_path / "Comments-1.csv").write_text("PostId,Score,Body,BODY,,Body,a.b `c`,Reason\n1,2.0,12.0,NA,x,y, z,r\n")
+    (tmp_path / "Comments-2.csv").write_text("PostId,Score,HeaderOnly\n")
+    (tmp_path / "Comments-3.csv").write_text('PostId,Unusable\n1,"two\nlines"\n')
+    records = read_records(spark, str(tmp_path))
+    loaded = load_export(records, str(tmp_path / "tables"), prefix, sources=with_extra_columns(records))
+    [row] = spark.sql(f"SELECT * EXCEPT (id, creation_date, user_id, text) FROM {prefix}post_comments").collect()
+    extra = {"body": "NA", "body_2": "12.0", "header_only": None, "reason_2": "r", "a_b_c": " z"}
+    assert row.asDict() == {"post_id": 1, "score": 2, **extra}
+    assert rows_of(loaded.rejections()) == [("Comments", "missing_column", 1, 2)]
+
+
+def test_an_xml_dump_binds_by_name_and_quarantines_unreadable_rows(spark, prefix, tmp_path):
+    good = [
+        '  <row Name=" a &amp;amp; &#xA;&#128578; " Id="9007199254740993" Date="2021-03-14T02:30:00.000001" />',
+        "\t<row Id='2' TagBased='True' Name='' Unknown='>'/>",
+    ]
+    bad = {
+        '<row Id="x" />': "bad_value",
+        '<row Id="4" Name="&nope;" />': "bad_markup",
+        '<row Id="5" /><row Id="6" />': "bad_markup",
+        '<row Id="7" Na': "bad_markup",
+    }
+    lines = ['\ufeff<?xml version="1.0" encoding="utf-8"?>', "<badges>", *good, *bad, "", "</badges>"]
+    (tmp_path / "Badges.xml").write_bytes("\r\n".join(lines).encode())
+    loaded = load_dump(spark, str(tmp_path), str(tmp_path / "tables"), prefix)
+    assert_rows(
+        spark.sql(f"SELECT id, name, date, tag_based FROM {prefix}badges"),
+        [(2**53 + 1, " a &amp; \n🙂 ", datetime(2021, 3, 14, 2, 30, 0, 1), None), (2, "", None, True)],
+    )
+    assert_rows(loaded.quarantine().select("csv_text", "reason"), bad.items())
+    assert loaded.table("posts").isEmpty()

@@ -90,9 +90,26 @@ def test_lookup_spreads_hot_and_null_keys_over_all_tasks(skewed, as_if_huge):
     assert largest_share(lookup(rows, known, ["key"], spread_by=["id"], how="left")) < 1 / 4
 
 
+def test_one_huge_key_among_thousands_of_warm_ones_bounds_both_tasks_and_copies(spark, as_if_huge, monkeypatch):
+    rows = spark.range(90_000).selectExpr("id", "if(id % 3 = 0, 0, id div 30) AS key")
+    known = spark.range(3_000).toDF("key")
+    monkeypatch.setattr("askmill.operators.joins.shuffle_partitions", lambda spark: 4_000)
+    hot = HotKeys.of(rows, ["key"])
+    assert len(hot.lanes) == 3_000
+    lane_rows = hot.spread(rows, ["key"], ["id"]).groupBy(*hot.join_key(["key"])).count()
+    assert lane_rows.agg(F.max("count")).first()[0] <= 2 * 90_000 / 4_000
+    assert hot.copy(known, ["key"]).count() <= 3_000 + 8 * 4_000
+
+
+def test_hot_keys_are_not_looked_for_before_a_broadcast(skewed):
+    rows, known = skewed
+    unreadable = rows.where(F.raise_error("read too early").isNull())
+    assert "BroadcastHashJoin" in plan_of(lookup(unreadable, known, ["key"], spread_by=["id"]))
+
+
 def test_lookup_is_a_plain_join_when_no_key_is_hot(skewed):
     rows, known = skewed
-    assert HotKeys.of(rows, ["key"]) == HotKeys()
+    assert HotKeys.of(rows, ["key"]).lanes == {}
     assert "Generate" not in plan_of(lookup(rows, known, ["key"], spread_by=["id"]))
 
 

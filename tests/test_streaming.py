@@ -91,7 +91,7 @@ def test_shuffled_batches_and_stops_do_not_change_the_result(
     for part in range(3):
         for name in STREAMED_TABLES[job]:
             deliver(name, rows[name][part::3])
-        if part == 1 and job != "stream_early_comments":
+        if part == 1:
             stop_before_publishing(monkeypatch, lambda: catch_up(job))
         if part == 2:
             forget_last_batch(target)
@@ -136,6 +136,15 @@ def test_a_late_comment_joins_two_sessions(deliver, catch_up):
     assert rows_of(catch_up("stream_comment_sessions")) == [session]
 
 
+def test_comments_of_the_first_day_match_whichever_side_comes_first(deliver, catch_up):
+    times = ["2019-12-31 23:59:59.9", "2020-01-01", "2020-01-01 23:59:59.9", "2020-01-02"]
+    for arriving, commented in [(1, 2), (2, 1)]:
+        deliver("posts", [(arriving, 1, "2020-01-01", 7)])
+        deliver("post_comments", [(10 * commented + n, commented, 0, time) for n, time in enumerate(times)])
+        result = catch_up("stream_early_comments")
+    assert_rows(result, [(11, 1, 7, 0, 0), (12, 1, 7, 0, 86_399), (21, 2, 7, 0, 0), (22, 2, 7, 0, 86_399)])
+
+
 def test_a_falling_leader_gives_way_to_a_question_that_did_not_change(spark, deliver, inbox, target):
     posts = table(spark, "posts", [(1, 1, None, 7, 0, "Falls"), (2, 1, None, 7, 0, "Stays")])
     users = table(spark, "site_users", [(7, "Ada")])
@@ -184,4 +193,5 @@ def test_each_posts_file_is_loaded_once_across_stops(spark, inbox, target, monke
     store = Store(spark, str(target))
     assert_rows(exported_posts.result(spark, str(target)), [("2020", 2), (None, 1)])
     assert_rows(store.read(exported_posts.LOADED_POSTS).select("id"), [(1,), (1,), (3,)])
+    assert rows_of(store.read(exported_posts.SEEN_FILES).where("NOT is_loaded")) == [(f"file:{inbox}/Users.csv", False)]
     assert_rows(store.read(exported_posts.QUARANTINE).select("reason"), [("field_count",), ("bad_quoting",)])
