@@ -11,11 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from askmill.operators.compare import compare_tables
 from askmill.plans.adhoc import register_strftime, run_sql, with_export_names
 from askmill.plans.checked import check_reports
+from askmill.plans.sql_check import REPORTS, check_sql
 from askmill.registry import JOBS, JOBS_BY_PACKAGE
 from askmill.session import build_session
 from askmill.sources.csv_files import read_records, write_csv
+from askmill.sources.export_files import CSV_FILES, XML_FILES, find_gaps
+from askmill.sources.extra_columns import with_extra_columns
 from askmill.sources.loader import load_export
+from askmill.sources.schemas import EXPORT_SOURCES
 from askmill.sources.site import Site
+from askmill.sources.xml_dump import load_dump
 from askmill.streaming import exported_posts
 
 
@@ -27,6 +32,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return _list_jobs()
     if options.command == "run" and options.target and not _stores(options.job):
         parser.error(f"{options.job} stores nothing, so it takes no --target")
+    if options.command == "load" and options.xml and (options.null_text or options.all_columns):
+        parser.error("--null-text and --all-columns apply to CSV files only")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("askmill").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(options.master, dict(options.conf))
@@ -56,11 +63,14 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("tables", help="the folder of Parquet tables")
     run.add_argument("--target", help="where the job keeps its table, model or progress")
 
-    load = command("load", _load, "load a folder of CSV files and check the five core reports")
-    load.add_argument("files", help="the folder of CSV files")
+    load = command("load", _load, "load a folder of CSV or XML files and check the five core reports")
+    load.add_argument("files", help="the folder of exported files")
     load.add_argument("location", help="the folder under which to store the tables")
     load.add_argument("--prefix", default="", help="put before each table's name, such as site.")
     load.add_argument("--null-text", action="append", default=[], help="text that means null, such as NA")
+    load.add_argument("--all-columns", action="store_true", help="keep undeclared CSV columns as text")
+    load.add_argument("--xml", action="store_true", help="the files are an XML dump")
+    load.add_argument("--partial", action="store_true", help="load despite absent sources or unknown files")
 
     follow = command("follow", _follow, "load posts CSV files as they arrive and count posts per year")
     follow.add_argument("inbox", help="the folder in which the files appear")
@@ -72,6 +82,11 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("tables", help="the folder of Parquet tables")
     sql.add_argument("--export-names", action="store_true", help="use names such as Users.DisplayName")
 
+    check = command("check", _check_sql, "check SQL text against a report, row order included")
+    check.add_argument("report", choices=REPORTS)
+    check.add_argument("text")
+    check.add_argument("tables", help="the folder of Parquet tables")
+
     compare = command("compare", _compare, "list the differences between two Parquet tables")
     compare.add_argument("left")
     compare.add_argument("right")
@@ -110,11 +125,18 @@ def _run_job(spark: SparkSession, options: argparse.Namespace) -> int:
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> int:
-    records = read_records(spark, options.files)
-    if records.where("source_table != ''").isEmpty():
-        raise ValueError(f"There are no files such as Posts.csv in {options.files}.")
-    loaded = load_export(records, options.location, options.prefix, null_texts=options.null_text)
+    if gaps := find_gaps(spark, options.files, XML_FILES if options.xml else CSV_FILES):
+        if not options.partial:
+            raise ValueError(f"{options.files} is not a complete export; --partial loads it anyway. {gaps}")
+        print(gaps)
+    if options.xml:
+        loaded = load_dump(spark, options.files, options.location, options.prefix)
+    else:
+        records = read_records(spark, options.files)
+        sources = with_extra_columns(records) if options.all_columns else EXPORT_SOURCES
+        loaded = load_export(records, options.location, options.prefix, sources=sources, null_texts=options.null_text)
     loaded.account().show(truncate=False)
+    loaded.rejections().show(truncate=False)
     checked = check_reports(spark, loaded.names)
     _deliver(checked.rows, options)
     print(f"The tables are in {loaded.folder}")
@@ -135,6 +157,13 @@ def _run_sql(spark: SparkSession, options: argparse.Namespace) -> int:
     return 0
 
 
+def _check_sql(spark: SparkSession, options: argparse.Namespace) -> int:
+    register_strftime(spark)
+    outcome = check_sql(options.text, options.report, Site(spark, options.tables).main_tables())
+    _deliver(outcome, options)
+    return 0 if outcome.first().verdict == "equal" else 1
+
+
 def _compare(spark: SparkSession, options: argparse.Namespace) -> int:
     comparison = compare_tables(spark.read.parquet(options.left), spark.read.parquet(options.right))
     if comparison.is_equal():

@@ -62,3 +62,27 @@ def compare_tables(left: DataFrame, right: DataFrame, *, ordered: bool = False)
     if ordered:
         left, right = number_rows(left), number_rows(right)
     return Comparison(left, right)
+
+
+def verdict(left: DataFrame, right: DataFrame) -> DataFrame:
+    """One row that sums up an ordered comparison, beside ``left_rows`` and ``right_rows``.
+
+    ``verdict`` is the first that applies: the ``columns`` differ in names, order or types; the ``rows``
+    differ as multisets; only their ``order`` differs; or the tables are ``equal``. Unless the columns
+    differ, ``differing_positions`` counts the places at which the rows differ or only one table has a
+    row, and ``first_difference`` is the first of them, counted from 1.
+    """
+    places = first = None
+    if Comparison(left, right).schema_mismatches:
+        word = "columns"
+    else:
+        values = [f"value_{number}" for number in range(len(left.columns))]
+        ordered = compare_tables(left.toDF(*values), right.toDF(*values), ordered=True)
+        places, first = ordered.differences().agg(F.count_distinct("position"), F.min("position")).first()
+        left, right = ordered.left.select(*values), ordered.right.select(*values)
+        word = "equal" if not places else "order" if Comparison(left, right).is_equal() else "rows"
+    figures = {"left_rows": left.count(), "right_rows": right.count(), "verdict": word}
+    figures |= {"differing_positions": places, "first_difference": first}
+    return left.sparkSession.range(0, 1, numPartitions=1).select(
+        *(F.lit(value).cast("string" if name == "verdict" else "bigint").alias(name) for name, value in figures.items())
+    )

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from askmill.functions.columns import ColumnOrName, as_column
 
+# The default of spark.sql.optimizer.windowGroupLimitThreshold.
+EARLY_LIMIT_ROWS = 1_000
+
 
 def top_k(
     rows: DataFrame, k: int, order: Sequence[ColumnOrName], columns: Sequence[str] | None = None
@@ -25,7 +28,7 @@ def top_k_per_group(
     """The first ``k`` rows of each group by ``order``, numbered from 1 in ``position``.
 
     Spark applies the limit in each task before the shuffle, so even a huge group sends only ``k``
-    rows per task. That holds up to ``spark.sql.optimizer.windowGroupLimitThreshold``, 1,000.
+    rows per task. That holds up to ``EARLY_LIMIT_ROWS``.
     """
     position = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
     return rows.withColumn("position", position).where(F.col("position") <= k)

@@ -14,7 +14,7 @@ from askmill.functions.dates import year_text
 from askmill.functions.periods import COVID_PERIODS, Periods
 from askmill.functions.posts import QUESTION, has_title
 from askmill.functions.votes import SELECTED_VOTE_TYPES
-from askmill.operators.ranking import best_by, top_k, top_k_per_group
+from askmill.operators.ranking import EARLY_LIMIT_ROWS, best_by, top_k, top_k_per_group
 from askmill.plans import steps
 
 
@@ -63,16 +63,26 @@ def top_questions_by_comment_score(
 
     ``comment_count`` is the post's stored counter, not a recount.
     """
+    return best_commented_questions(comments, posts, users, question_type, limit).drop("post_id")
+
+
+def best_commented_questions(
+    comments: DataFrame, posts: DataFrame, users: DataFrame, question_type: int = QUESTION, limit: int = 10
+) -> DataFrame:
+    """The rows of ``top_questions_by_comment_score``, each after its ``post_id``."""
     order = [F.desc("comments_total_score"), "post_id"]
     about_question = ["title", "comment_count", "view_count", "comments_total_score"]
     about_author = ["display_name", "reputation", "location"]
 
     questions = steps.questions_of(posts, question_type).where(F.isnotnull("owner_user_id"))
     scored = questions.join(steps.comment_totals(comments), "post_id")
-    # Only an owner's own best questions can make the list, so no owner is hot in the last join.
-    contenders = top_k_per_group(scored, limit, ["owner_user_id"], order + about_question)
-    with_authors = contenders.join(steps.as_owners(users, *about_author), "owner_user_id")
-    return top_k(with_authors, limit, order, about_question + about_author)
+    if limit <= EARLY_LIMIT_ROWS:
+        # Only an owner's own best questions can make the list, so no owner is hot in the last join.
+        contenders = top_k_per_group(scored, limit, ["owner_user_id"], order + about_question)
+        with_authors = contenders.join(steps.as_owners(users, *about_author), "owner_user_id")
+    else:
+        with_authors = steps.with_owners(scored, users, *about_author, hot=steps.prolific_askers(posts))
+    return top_k(with_authors, limit, order, ["post_id", *about_question, *about_author])
 
 
 def top_posts_by_period_votes(

@@ -4,6 +4,7 @@ These texts take the plainest route, with no regard for scale, to check the jobs
 """
 
 from askmill.functions.duckdb_sql import SELECTED, TAGS, period
+from askmill.sources.duckdb_sql import EXPORTED_TABLES
 
 QUESTIONS = "(SELECT *, year(creation_date)::INT AS year FROM posts WHERE post_type_id = 1)"
 ANSWERS = "(SELECT * FROM posts WHERE post_type_id = 2)"
@@ -67,8 +68,8 @@ QUALIFY row_number() OVER (PARTITION BY year ORDER BY awards DESC, name NULLS FI
 ORDER BY year
 """
 
-TOP_QUESTIONS_BY_COMMENT_SCORE = f"""
-SELECT title, comment_count, view_count, comments_total_score, display_name, reputation, location
+BEST_COMMENTED_QUESTIONS = f"""
+SELECT post_id, title, comment_count, view_count, comments_total_score, display_name, reputation, location
 FROM {QUESTIONS} AS question
 JOIN {COMMENT_TOTALS} ON post_id = question.id
 JOIN site_users AS author ON author.id = owner_user_id
@@ -78,6 +79,8 @@ ORDER BY comments_total_score DESC NULLS LAST, post_id,
 LIMIT 10
 """
 
+TOP_QUESTIONS_BY_COMMENT_SCORE = f"SELECT * EXCLUDE (post_id) FROM ({BEST_COMMENTED_QUESTIONS})"
+
 SQL_POST_PERIOD_VOTES = f"""
 SELECT title, creation_date::DATE::VARCHAR AS date, counts.*
 FROM {PERIOD_VOTE_COUNTS} AS counts JOIN posts ON id = post_id
@@ -523,3 +526,77 @@ CORE_REPORT_SUMMARIES = " UNION ALL ".join(
         ("top_posts_by_period_votes", "title", "during_covid_votes", TOP_POSTS_BY_PERIOD_VOTES),
     ]
 )
+
+
+def numbered(sql: str) -> str:
+    """A subquery of an ordered result: each ``position`` from 1, and its whole row as ``entry``."""
+    return f"(SELECT row_number() OVER () AS position, entry FROM ({sql}) AS entry)"
+
+
+def _verdict(name: str, report: str, restated: str) -> str:
+    return f"""(
+    WITH report AS {numbered(report)}, restated AS {numbered(restated)},
+    apart AS (
+        SELECT position FROM report FULL JOIN restated USING (position)
+        WHERE report.entry IS DISTINCT FROM restated.entry
+    )
+    SELECT '{name}' AS check_name, (SELECT count(*) FROM report) AS report_rows,
+           (SELECT count(*) FROM restated) AS sql_rows,
+           CASE WHEN count(*) = 0 THEN 'equal'
+                WHEN (SELECT list(entry ORDER BY entry) FROM report)
+                     IS NOT DISTINCT FROM (SELECT list(entry ORDER BY entry) FROM restated) THEN 'order'
+                ELSE 'rows' END AS verdict,
+           count(*) AS differing_positions, min(position) AS first_difference
+    FROM apart
+    )"""
+
+
+def _over(table: str, changed: str, sql: str) -> str:
+    return f"WITH changed AS ({changed}) FROM (WITH {table} AS (FROM changed) FROM ({sql}))"
+
+
+_DATED = "FROM posts WHERE creation_date IS NOT NULL"
+_ALL_AS_QUESTIONS = "SELECT * REPLACE (1 AS post_type_id) FROM posts"
+_DURING = "FROM votes WHERE year(creation_date) BETWEEN 2019 AND 2021"
+CHECK_SQL_AGAINST_REPORT = " UNION ALL ".join(
+    [
+        _verdict("unchanged", TOP_QUESTIONS_BY_COMMENT_SCORE, TOP_QUESTIONS_BY_COMMENT_SCORE),
+        _verdict("dated_only", POSTS_PER_YEAR, _over("posts", _DATED, POSTS_PER_YEAR)),
+        _verdict("all_posts", TOP_USERS_BY_VIEWS, _over("posts", _ALL_AS_QUESTIONS, TOP_USERS_BY_VIEWS)),
+        f"SELECT 'integer_year', count(*), count(*), 'columns', NULL, NULL FROM ({TOP_BADGE_PER_YEAR})",
+        _verdict("during_only", TOP_POSTS_BY_PERIOD_VOTES, _over("votes", _DURING, TOP_POSTS_BY_PERIOD_VOTES)),
+        _verdict("by_id", USER_VIEW_RANKING, f"FROM ({USER_VIEW_RANKING}) ORDER BY id"),
+    ]
+)
+
+_REPORT_CELLS = " UNION ALL ".join(
+    f"""
+    SELECT '{name}' AS report, position, unnest({headers.split()}) AS column_name, unnest(cells) AS cell
+    FROM (SELECT (row_number() OVER ())::INT AS position, [*COLUMNS(*)] AS cells
+          FROM (SELECT COLUMNS(*)::VARCHAR FROM ({sql})))
+    """
+    for name, sql, headers in [
+        ("posts_per_year", POSTS_PER_YEAR, "Year TotalNumber"),
+        ("top_users_by_views", TOP_USERS_BY_VIEWS, "Id DisplayName TotalViews"),
+        ("top_badge_per_year", TOP_BADGE_PER_YEAR, "Year Name MaxPercentage"),
+        (
+            "top_questions_by_comment_score",
+            TOP_QUESTIONS_BY_COMMENT_SCORE,
+            "Title CommentCount ViewCount CommentsTotalScore DisplayName Reputation Location",
+        ),
+        (
+            "top_posts_by_period_votes",
+            TOP_POSTS_BY_PERIOD_VOTES,
+            "Title Date PostId BeforeCOVIDVotes DuringCOVIDVotes AfterCOVIDVotes Votes",
+        ),
+    ]
+)
+REPORTS_FROM_RAW_TABLES = f"""
+{EXPORTED_TABLES}
+SELECT report, position, column_name,
+       CASE WHEN column_name IN ('Year', 'Date', 'DisplayName', 'Name', 'Title', 'Location') THEN cell END
+           AS text_value,
+       CASE WHEN text_value IS NULL AND column_name <> 'MaxPercentage' THEN cell::BIGINT END AS integer_value,
+       CASE WHEN column_name = 'MaxPercentage' THEN cell::DOUBLE END AS fraction_value
+FROM ({_REPORT_CELLS})
+"""

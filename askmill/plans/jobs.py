@@ -5,7 +5,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from askmill.functions.votes import DOWN, UP
-from askmill.plans import activity, adhoc, authors, badges, core, extract, tags, threads, votes
+from askmill.plans import activity, adhoc, authors, badges, core, extract, raw, sql_check, tags, threads, votes
+from askmill.sources.schemas import EXPORT_SOURCES
 from askmill.sources.site import Site
 from askmill.workspace import fresh_folder
 
@@ -230,3 +231,14 @@ def sample_site_extract(spark: SparkSession, folder: str, target: str | None = N
     target = target or fresh_folder(spark, "extract")
     drawn = extract.write_extract(Site(spark, folder), target)
     return extract.thread_sizes(drawn.posts, drawn.comments, drawn.votes)
+
+
+def check_sql_against_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Check six SQL texts against the reports that they restate, and say where they first differ."""
+    return sql_check.check_texts(Site(spark, folder).main_tables())
+
+
+def reports_from_raw_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Every cell of the five core reports, from tables with the export's names and dates as text."""
+    records = Site(spark, folder).export_records
+    return raw.report_cells({source.name: raw.raw_table(records, source) for source in EXPORT_SOURCES})

@@ -47,6 +47,23 @@ def test_a_folder_without_export_files_or_tables_is_refused(spark, tmp_path, cap
     assert re.search("no files.*posts.parquet", capsys.readouterr().err, re.DOTALL)
 
 
+def test_an_incomplete_export_is_refused_before_anything_is_written(spark, tmp_path, capsys):
+    for name in ("Posts.csv", "Tags.csv"):
+        (tmp_path / name).write_text("Id\n")
+    with pytest.raises(SystemExit, match="2"):
+        main(["load", str(tmp_path), str(tmp_path / "tables")])
+    assert re.search("no files of Users, Comments, Badges, Votes.*Tags.csv", capsys.readouterr().err)
+    assert not (tmp_path / "tables").exists()
+
+
+def test_a_check_of_sql_sets_the_exit_status(spark, awkward_folder, capsys):
+    text = "SELECT strftime('%Y', creation_date) AS year, id FROM posts"
+    text = f"SELECT year, count(*) AS total_number FROM ({text}) GROUP BY year ORDER BY year"
+    assert main(["check", "posts_per_year", text, awkward_folder]) == 0
+    assert main(["check", "posts_per_year", f"{text} DESC", awkward_folder]) == 1
+    assert "order" in capsys.readouterr().out
+
+
 def test_arriving_posts_files_are_counted(spark, awkward_folder, tmp_path):
     inbox, report = str(tmp_path / "Posts"), str(tmp_path / "report")
     write_csv(Site(spark, awkward_folder).posts, inbox)
