@@ -1,6 +1,12 @@
 """What the audits return, stated in DuckDB SQL. The tests compare each job with its text."""
 
-from askmill.plans.duckdb_sql import CORE_REPORT_SUMMARIES, QUESTIONS
+from askmill.plans.duckdb_sql import (
+    BEST_COMMENTED_QUESTIONS,
+    QUESTIONS,
+    TOP_BADGE_PER_YEAR,
+    TOP_POSTS_BY_PERIOD_VOTES,
+    numbered,
+)
 
 COMPARE_TABLES = """
 WITH earlier AS (
@@ -95,16 +101,29 @@ FROM (
 GROUP BY ALL
 """
 
+_EVENT_REPORT_ROWS = " UNION ALL ".join(
+    f"""
+    SELECT '{name}' AS report, position::INT AS position, entry.{label} AS label,
+           entry.{measure}::DOUBLE AS measure, entry.{identity}::VARCHAR AS identity, to_json(entry) AS whole
+    FROM {numbered(sql)}
+    """
+    for name, identity, label, measure, sql in [
+        ("top_badge_per_year", "name", "name", "max_percentage", TOP_BADGE_PER_YEAR),
+        ("top_questions_by_comment_score", "post_id", "title", "comments_total_score", BEST_COMMENTED_QUESTIONS),
+        ("top_posts_by_period_votes", "post_id", "title", "during_covid_votes", TOP_POSTS_BY_PERIOD_VOTES),
+    ]
+)
+
 REDELIVERY_IMPACT = f"""
 WITH comments_once AS (SELECT DISTINCT * FROM post_comments),
 badges_once AS (SELECT DISTINCT * FROM badges),
 votes_once AS (SELECT DISTINCT * FROM votes),
 once AS (
     WITH post_comments AS (FROM comments_once), badges AS (FROM badges_once), votes AS (FROM votes_once)
-    {CORE_REPORT_SUMMARIES}
+    {_EVENT_REPORT_ROWS}
 )
-SELECT published.*, once.label AS label_once, once.measure AS measure_once,
-       published.label IS DISTINCT FROM once.label AS is_displaced
-FROM ({CORE_REPORT_SUMMARIES}) AS published JOIN once USING (report, position)
-WHERE report NOT IN ('posts_per_year', 'top_users_by_views')
+SELECT published.* EXCLUDE (identity, whole), once.label AS label_once, once.measure AS measure_once,
+       published.identity IS DISTINCT FROM once.identity AS is_displaced,
+       published.whole <> once.whole AS is_changed
+FROM ({_EVENT_REPORT_ROWS}) AS published JOIN once USING (report, position)
 """

@@ -2,32 +2,51 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from askmill.operators.reshape import stack
 from askmill.operators.running import number_rows
+from askmill.plans import core
 from askmill.plans.checked import CORE_REPORTS, CoreReport
 from askmill.session import side_by_side
 
-REDELIVERED_TABLES = frozenset({"post_comments", "badges", "votes"})
+REDELIVERED_TABLES = ("post_comments", "badges", "votes")
+
+# For each report that counts events: its rows, and the column that tells what a row is about.
+_IDENTIFIED_ROWS = {
+    core.top_badge_per_year: (core.top_badge_per_year, "name"),
+    core.top_questions_by_comment_score: (core.best_commented_questions, "post_id"),
+    core.top_posts_by_period_votes: (core.top_posts_by_period_votes, "post_id"),
+}
 
 
 def redelivery_impact(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Each row of the core reports that count events, beside the row that counting ids once gives.
 
-    ``is_displaced`` marks the positions at which another badge or title would stand.
+    ``is_displaced`` marks the positions at which another badge or post would stand, even one with the
+    same title. ``is_changed`` marks those and all at which any column of the report would differ.
     """
     without_copies = {**tables, **{name: tables[name].dropDuplicates(["id"]) for name in REDELIVERED_TABLES}}
 
     def both_ways(report: CoreReport) -> DataFrame:
+        rows_of, identity = _IDENTIFIED_ROWS[report.operations]
         published, once = (
-            report.summary(number_rows(report.operations(*(source[name] for name in report.tables))))
-            for source in (tables, without_copies)
+            number_rows(rows_of(*(source[name] for name in report.tables)).select(F.struct("*").alias(side)))
+            for side, source in [("published", tables), ("once", without_copies)]
+        )
+        return published.join(once, "position").select(
+            F.lit(report.name).alias("report"),
+            F.col("position").cast("int"),
+            *_summary(report, F.col("published"), ""),
+            *_summary(report, F.col("once"), "_once"),
+            (~F.equal_null(f"published.{identity}", f"once.{identity}")).alias("is_displaced"),
+            (F.col("published") != F.col("once")).alias("is_changed"),
         )
-        renamed = once.withColumnsRenamed({"label": "label_once", "measure": "measure_once"})
-        return published.join(renamed, ["report", "position"])
 
-    affected = [report for report in CORE_REPORTS if not REDELIVERED_TABLES.isdisjoint(report.tables)]
-    rows = stack(side_by_side(tables["posts"].sparkSession, both_ways, affected))
-    return rows.withColumn("is_displaced", ~F.equal_null("label", "label_once"))
+    affected = [report for report in CORE_REPORTS if report.operations in _IDENTIFIED_ROWS]
+    return stack(side_by_side(tables["posts"].sparkSession, both_ways, affected))
+
+
+def _summary(report: CoreReport, row: Column, suffix: str) -> list[Column]:
+    return [row[report.label].alias(f"label{suffix}"), row[report.measure].cast("double").alias(f"measure{suffix}")]

@@ -40,12 +40,7 @@ def argmax_by_key(spark: SparkSession, folder: str) -> DataFrame:
 def group_with_attribute(spark: SparkSession, folder: str) -> DataFrame:
     """Carry a column that the key determines through a grouping: authors' names beside their views."""
     site = Site(spark, folder)
-    questions, prolific = steps.questions_of(site.posts), steps.prolific_askers(site.posts)
-    return (
-        steps.with_owners(questions, site.users, "display_name", hot=prolific)
-        .groupBy(F.col("owner_user_id").alias("id"), "display_name")
-        .agg(F.count("*").alias("questions"), F.sum("view_count").alias("total_views"))
-    )
+    return site.users.select("id", "display_name").join(steps.author_totals(site.posts), "id")
 
 
 def share_of_group(spark: SparkSession, folder: str) -> DataFrame:

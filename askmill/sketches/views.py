@@ -8,12 +8,14 @@ from askmill.plans.steps import dated_questions
 QUANTILES = {"p50_views": 0.5, "p90_views": 0.9, "p99_views": 0.99}
 
 
-def view_quantiles(posts: DataFrame, *, rank_error: float = 0.0002) -> DataFrame:
+def view_quantiles(posts: DataFrame, *, sketch_size: int = 16_384) -> DataFrame:
     """Per year, the median and the tail of question views, with the exact count and maximum.
 
-    Each estimate is a value that occurs, at most the share ``rank_error`` of rows from its place.
+    The KLL sketch holds whole 64-bit values, so each estimate is a value that occurs. With 99%
+    confidence it lies within about ``3 / sketch_size`` of the rows from its place.
     """
-    estimates = F.percentile_approx("view_count", list(QUANTILES.values()), round(1 / rank_error))
+    sketch = F.kll_sketch_agg_bigint("view_count", sketch_size)
+    estimates = F.kll_sketch_get_quantile_bigint(sketch, F.lit(list(QUANTILES.values())))
     return (
         dated_questions(posts)
         .where(F.isnotnull("view_count"))
