@@ -22,7 +22,8 @@ _FURNITURE_NAMES = set(
     "contentinfo cookie cookies footer masthead menu nav navbar navigation newsletter notice pagination "
     "popup promo related replies share sidebar social sponsor sponsored subscribe widget".split()
 )
-_ARTICLE_NAME = re.compile(r"(article|entry|main|post|story)[-_]?(body|content|text)|article|main")
+_ARTICLE_NAME = re.compile(r"(article|entry|post|story)[-_]?(body|content|text)|article")
+_MAIN_NAME = re.compile(r"main[-_]?(body|content|text)?")
 _STATE_NAME = re.compile(r"(category|has|is|no|tag|with)[-_]")
 
 _MARKUP = re.compile(
@@ -41,17 +42,22 @@ class Zone(Enum):
     """Where a block stands according to the elements around it."""
 
     PAGE = auto()
+    MAIN = auto()
     ARTICLE = auto()
     FURNITURE = auto()
 
 
 class Block(NamedTuple):
-    """A block's text, the share of it that lies in links, its innermost block element and its zone."""
+    """A block's text, the share of it that lies in links, its innermost block element and its zone.
+
+    ``shared_depth`` counts the elements that enclose both it and the block before it.
+    """
 
     text: str
     link_density: float
     element: str
     zone: Zone
+    shared_depth: int
 
     @property
     def is_heading(self) -> bool:
@@ -90,6 +96,7 @@ class _Page:
         self._parts: list[str] = []
         self._linked = 0
         self._after_break = False
+        self._shared_depth = 0
 
     def add_text(self, raw: str) -> None:
         if raw and self._elements[-1].zone is not Zone.FURNITURE:
@@ -115,7 +122,7 @@ class _Page:
         outer = self._elements[-1]
         zone = _zone(name, attributes, outer.zone)
         if name in _BLOCKS and zone is Zone.FURNITURE and outer.zone is Zone.PAGE:
-            self.blocks.append(Block("", 0.0, name, zone))
+            self._add_block("", 0.0, name, zone)
         self._elements.append(_Element(name, name if name in _BLOCKS else outer.block, zone))
         self._open[name] += 1
 
@@ -125,18 +132,23 @@ class _Page:
         still_open = self._open[name] - 1
         while self._open[name] > still_open >= 0:
             self._open[self._elements.pop().name] -= 1
+        self._shared_depth = min(self._shared_depth, len(self._elements))
 
     def end_block(self) -> None:
         if self._parts:
             if text := " ".join("".join(self._parts).split()):
                 inner = self._elements[-1]
-                self.blocks.append(Block(text, self._linked / len(text), inner.block, inner.zone))
+                self._add_block(text, self._linked / len(text), inner.block, inner.zone)
             self._parts, self._linked, self._after_break = [], 0, False
 
+    def _add_block(self, text: str, link_density: float, element: str, zone: Zone) -> None:
+        self.blocks.append(Block(text, link_density, element, zone, self._shared_depth))
+        self._shared_depth = len(self._elements)
+
 
 def _zone(name: str, attributes: str, outer: Zone) -> Zone:
     if name == "main":
-        return Zone.ARTICLE
+        return Zone.MAIN
     if outer is Zone.FURNITURE or name in _FURNITURE or (name == "header" and outer is Zone.PAGE):
         return Zone.FURNITURE
     if attributes and name not in ("html", "body"):
@@ -149,4 +161,6 @@ def _zone(name: str, attributes: str, outer: Zone) -> Zone:
             return Zone.FURNITURE
         if any(map(_ARTICLE_NAME.fullmatch, labels)):
             return Zone.ARTICLE
+        if outer is Zone.PAGE and name != "article" and any(map(_MAIN_NAME.fullmatch, labels)):
+            return Zone.MAIN
     return Zone.ARTICLE if name == "article" else outer

@@ -2,10 +2,11 @@
 
 The first pass judges each block alone, by its length, link density and stop-word density. The second
 lets the blocks that stayed ambiguous inherit from their nearest decided neighbours. Markup serves as
-evidence in both: menus and the like are decided at once, and the edges of a marked article count as
+evidence in both: menus and the like are decided at once, and the edges of the article count as
 good neighbours, so that its short or unusual paragraphs survive.
 """
 
+import math
 import string
 from collections.abc import Iterable
 from dataclasses import dataclass
@@ -93,9 +94,9 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 
 
 def main_blocks(blocks: list[Block], rules: BlockRules) -> list[Block]:
-    """The blocks that both passes keep. An article with the title, or most of that text, stands alone."""
+    """The blocks that both passes keep. An article stands alone if it is marked and titled, or the bulk."""
     judged: list[tuple[Block | None, Verdict]] = []
-    for in_article, run in groupby(blocks, lambda block: block.zone is Zone.ARTICLE):
+    for in_article, run in groupby(_with_article(blocks, rules), lambda block: block.zone is Zone.ARTICLE):
         edge = [(None, Verdict.GOOD)] if in_article else []
         judged += [*edge, *((block, rules.judge(block)) for block in run), *edge]
 
@@ -107,8 +108,35 @@ def main_blocks(blocks: list[Block], rules: BlockRules) -> list[Block]:
 
     kept = [block for (block, _), verdict in zip(judged, verdicts) if block and verdict is Verdict.GOOD]
     article = [block for block in kept if block.zone is Zone.ARTICLE]
-    has_title = any(block.element == "h1" for block in article)
-    return article if has_title or 2 * _length(article) >= _length(kept) else kept
+    return article if _has_title_in(blocks, Zone.ARTICLE, Zone.MAIN) or 2 * _length(article) >= _length(kept) else kept
+
+
+def _has_title_in(blocks: list[Block], *zones: Zone) -> bool:
+    return any(block.element == "h1" and block.zone in zones for block in blocks)
+
+
+def _with_article(blocks: list[Block], rules: BlockRules) -> list[Block]:
+    """Where no article holds the title, the page's main part stands for it, or else the title's section."""
+    if _has_title_in(blocks, Zone.ARTICLE):
+        return blocks
+    section = () if any(block.zone in (Zone.MAIN, Zone.ARTICLE) for block in blocks) else _title_section(blocks, rules)
+    return [
+        block._replace(zone=Zone.ARTICLE) if block.zone is Zone.MAIN or (place in section and block.text) else block
+        for place, block in enumerate(blocks)
+    ]
+
+
+def _title_section(blocks: list[Block], rules: BlockRules) -> range:
+    """From the last title to the end of the element around it and its first paragraph, if more follows."""
+    title = max((place for place, block in enumerate(blocks) if block.element == "h1"), default=len(blocks))
+    depth, has_paragraph = math.inf, False
+    for place, block in enumerate(blocks[title + 1 :], title + 1):
+        if not has_paragraph:
+            depth = min(depth, block.shared_depth)
+            has_paragraph = block.element == "p" or rules.judge(block) in (Verdict.GOOD, Verdict.LIKELY)
+        elif block.shared_depth < depth:
+            return range(title, place)
+    return range(0)
 
 
 def _nearest_is_good(verdicts: Iterable[Verdict]) -> list[bool]:

@@ -53,6 +53,21 @@ def test_furniture_goes_even_where_it_reads_like_prose():
     assert main_text(page) == ["Title", "Short.", FIRST, "One", "Two", KEYWORDS.strip()]
 
 
+@pytest.mark.parametrize(
+    "layout",
+    ["<main><article>{}</article>{}</main>", "<div role=main>{}</div>{}", "<div><div class=x1>{}</div>{}</div>"],
+    ids=["article in main", "main alone", "unmarked"],
+)
+def test_the_section_of_the_title_keeps_its_odd_paragraphs_and_leaves_other_prose(layout):
+    article = paragraphs("<h1>Title</h1>", "Short.", FIRST, KEYWORDS, "End.")
+    page = LINKS + layout.format(article, f"<div><p>{MEDIUM}</p></div>")
+    assert main_text(page) == ["Title", "Short.", FIRST, KEYWORDS.strip(), "End."]
+
+
+def test_an_unmarked_lead_does_not_displace_the_body():
+    assert main_text(f"<div><h1>Title</h1><p>Lead.</div><div><p>{FIRST}</div>") == ["Title", "Lead.", FIRST]
+
+
 @pytest.mark.parametrize(
     "markup, kept",
     [
