@@ -82,7 +82,7 @@ class PivotIndex:
         annuli = written(cut.withColumn("shard", F.spark_partition_id()), fresh_folder(spark, "annuli"))
 
         ranges = [F.min("inner").alias("inner"), F.max("outer").alias("outer"), F.max("energy").alias("energy")]
-        outline = annuli.groupBy("shard", "pivot").agg(*ranges).toArrow().sort_by([("shard", "ascending"), ("pivot", "ascending")])
+        outline = annuli.groupBy("shard", "pivot").agg(*ranges).toArrow()
         return cls(annuli, spark.sparkContext.broadcast((Annuli.of(centres, outline), outline["shard"].to_numpy())))
 
     def top_k(self, queries: DataFrame, k: int) -> DataFrame:

@@ -82,7 +82,10 @@ def spanning_links(prints: DataFrame, radius: int = RADIUS, tile_rows: int = TIL
     crowded = placed.groupBy("bucket").agg(parts_needed).where(F.col("parts") > 1)
     parts = F.coalesce("parts", F.lit(1))
     paired = lookup_measured(placed, crowded, ["bucket"], spread_by=["fingerprint"], how="left").select(
-        own, "bucket", F.pmod(F.xxhash64(own), parts).alias("part"), F.explode(F.sequence(F.lit(0), parts - 1)).alias("other")
+        own,
+        "bucket",
+        F.pmod(F.xxhash64(own), parts).alias("part"),
+        F.explode(F.sequence(F.lit(0), parts - 1)).alias("other"),
     )
     tiles = paired.groupBy("bucket", F.least("part", "other"), F.greatest("part", "other"))
     members = tiles.agg(F.collect_list(own).alias("members")).where(F.size("members") > 1).select("members")
@@ -117,7 +120,8 @@ def _leaders(prints: DataFrame, radius: int, tile_rows: int) -> DataFrame:
     members = sized_checkpoint(labels.join(firsts, "fingerprint"))
     leaders = members.groupBy("label").agg(F.min("first").alias("leader"))
     linked = lookup(members, leaders, ["label"], spread_by=["fingerprint"]).select("fingerprint", "leader")
-    return firsts.join(linked, "fingerprint", "left").select("fingerprint", F.coalesce("leader", "first").alias("leader"))
+    leader = F.coalesce("leader", "first").alias("leader")
+    return firsts.join(linked, "fingerprint", "left").select("fingerprint", leader)
 
 
 def _band_masks(count: int, radius: int, tile_rows: int) -> list[int]:

@@ -32,7 +32,8 @@ def test_the_excess_is_reshared_until_no_source_is_above(spark, as_if_huge):
     dice = random.Random(8)
     names = [None, "", "Z", "a", "￿", "🙂", *(f"src{number}" for number in range(40))]
     sizes = {name: int(10 ** dice.uniform(0, 5)) for name in names} | {"a": 0, "src1": 70, "src12": 70}
-    expected = [(name, sizes[name], target, target / (sizes[name] or 1)) for name, target in plain_targets(sizes).items()]
+    targets = plain_targets(sizes)
+    expected = [(name, size, targets[name], targets[name] / (size or 1)) for name, size in sizes.items()]
     assert_rows(jobs.mixing_rates(table(spark, SIZES, sizes.items())), expected)
 
 

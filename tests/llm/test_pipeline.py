@@ -38,14 +38,16 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, sample_folder, tmp_
         sizes[doc["source"]] += len(words_of(doc["text"]))
     targets = plain_targets(sizes)
     assert all(abs(copies[doc["doc_id"]] - targets[doc["source"]] / sizes[doc["source"]]) < 1 for doc in distinct)
-    assert_rows(encoded.select("doc_id", "token_ids"), [(doc["doc_id"], packed(ids_of(WORDS, doc["text"]))) for doc in mixed])
+    expected_ids = [(doc["doc_id"], packed(ids_of(WORDS, doc["text"]))) for doc in mixed]
+    assert_rows(encoded.select("doc_id", "token_ids"), expected_ids)
 
 
 @pytest.mark.parametrize("corpus, kept", [("odd_docs", [len(ODD_ROWS), 8]), ("no_docs", [0, 0])])
 def test_odd_and_empty_corpora_pass_through_with_their_columns(spark, request, tmp_path, corpus, kept):
     docs = request.getfixturevalue(corpus)
     docs.write.parquet(f"{tmp_path}/documents.parquet")
-    table(spark, "doc_id BIGINT, quality INT", [(5, 1), (None, 0), (4, None)]).write.parquet(f"{tmp_path}/labels.parquet")
+    labels = table(spark, "doc_id BIGINT, quality INT", [(5, 1), (None, 0), (4, None)])
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
     corpus_pipeline.run(spark, str(tmp_path), str(tmp_path))
     good, distinct, mixed, encoded = stage_tables(tmp_path)
     assert good.column_names == distinct.column_names == mixed.column_names == docs.columns

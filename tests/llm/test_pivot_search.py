@@ -1,6 +1,7 @@
 """The pivot index against scoring all pairs."""
 
 import math
+from operator import mul
 
 import numpy as np
 import pytest
@@ -15,7 +16,7 @@ VECTORS = "vec_id BIGINT, vector ARRAY<BIGINT>"
 
 def plain_top_k(rows, queries, k):
     for query_id, query in queries:
-        products = [(sum(a * b for a, b in zip(query, vector)), vec_id) for vec_id, vector in rows if vec_id != query_id]
+        products = [(sum(map(mul, query, vector)), vec_id) for vec_id, vector in rows if vec_id != query_id]
         best = sorted((-max(min(score, annuli.HIGHEST), annuli.LOWEST), vec_id) for score, vec_id in products)[:k]
         yield from ((query_id, rank, vec_id, -score) for rank, (score, vec_id) in enumerate(best, 1))
 
@@ -28,13 +29,14 @@ def test_clusters_of_unequal_lengths_and_a_crowd_of_copies_are_searched_exactly(
     rows = list(zip(dice.permutation(1500).tolist(), vectors.tolist()))
     index = PivotIndex.build(table(spark, VECTORS, rows), pivots=16, sample_rows=200, shard_bytes=6_000)
     assert_rows(index.top_k(table(spark, VECTORS, rows[::20]), 7), plain_top_k(rows, rows[::20], 7))
-    shard_sizes = [size for _, size in rows_of(index.annuli.selectExpr("shard", "size(ids) n").groupBy("shard").sum("n"))]
+    shard_sizes = dict(rows_of(index.annuli.selectExpr("shard", "size(ids) n").groupBy("shard").sum("n"))).values()
     assert sum(shard_sizes) == len(rows) and max(shard_sizes) < len(rows) / 5
 
 
 def test_annuli_beyond_the_bound_are_never_opened():
     pivots = np.array([[100.0, 0.0], [-100.0, 0.0]])
-    rings = annuli.Annuli(pivots, np.array([1, 0, 0]), np.array([0, 0, 90.0]), np.array([9, 9, 99.0]), np.full(3, 10_100.0))
+    inner, outer = np.array([[0, 0, 90.0], [9, 9, 99.0]])
+    rings = annuli.Annuli(pivots, np.array([1, 0, 0]), inner, outer, np.full(3, 10_100.0))
     near = np.array([4, 3, 5]), np.array([[100, 1], [100, 1], [99, 5]])
     hits = annuli.search(rings, [None, near, None], np.array([9]), np.array([[100, 0]]), np.array([annuli.LOWEST]), 2)
     assert hits.tolist() == [[9, 3, 10_000], [9, 4, 10_000]]
@@ -42,7 +44,8 @@ def test_annuli_beyond_the_bound_are_never_opened():
 
 @pytest.mark.parametrize("large", [2**29 + 1, 2**62], ids=["beyond doubles", "beyond 64 bits"])
 def test_odd_rows_are_searched(spark, large):
-    usable = [(1, [3, 4]), (2, [3]), (3, []), (4, [0, 0]), (5, [-1, 2, 7]), (5, [-1, 2, 7]), (6, [large, 1]), (7, [-large, 1])]
+    usable = [(1, [3, 4]), (2, [3]), (3, []), (4, [0, 0]), (5, [-1, 2, 7]), (5, [-1, 2, 7])]
+    usable += [(6, [large, 1]), (7, [-large, 1])]
     rows = with_clashing_columns(table(spark, VECTORS, [*usable, (8, None), (9, [1, None]), (None, [9, 9])]))
     assert_rows(PivotIndex.build(rows).top_k(rows, 10), plain_top_k(usable, dict(usable).items(), 10))
 

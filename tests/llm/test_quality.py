@@ -16,10 +16,14 @@ from tests.support import assert_rows, plan_of, rows_of, table
 LABELS = "doc_id BIGINT, quality INT"
 
 
+def junk(seed):
+    return prose(seed, 50).upper().replace(" ", "!! ")
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     # Made-up examples: every third is shouted junk, and a few are copies with the opposite label.
-    texts = [prose(n, 50) if n % 3 else prose(n, 50).upper().replace(" ", "!! ") for n in range(60)]
+    texts = [prose(n, 50) if n % 3 else junk(n) for n in range(60)]
     labels = [(n, int((n % 3 > 0) == (n < 60))) for n in range(66)]
     docs = documents(spark, enumerate(texts + texts[:6]))
     return fit_quality_model(docs, table(spark, LABELS, labels), dimensions=12, neighbours=5)
@@ -43,7 +47,7 @@ def test_odd_rows_get_the_weighted_vote_of_their_nearest_examples(odd_docs, no_d
 
 
 def test_junk_goes_and_prose_stays_with_all_its_columns(spark, model):
-    docs = with_clashing_columns(documents(spark, [(None, prose(99, 50)), (2, prose(98, 50).upper().replace(" ", "!! "))]))
+    docs = with_clashing_columns(documents(spark, [(None, prose(99, 50)), (2, junk(98))]))
     assert rows_of(keep_good_documents(docs, model)) == rows_of(docs)[:1]
 
 
@@ -54,7 +58,8 @@ def test_examples_that_tie_with_the_last_neighbour_all_vote(spark):
 
 
 def test_odd_labels_count_once_or_not_at_all_and_the_sample_is_bounded(spark, odd_docs):
-    labels = with_clashing_columns(table(spark, LABELS, [(1, 0), (4, None), (5, 1), (5, 0), (6, 7), (10, 1), (77, 1), (None, 1)]))
+    rows = [(1, 0), (4, None), (5, 1), (5, 0), (6, 7), (10, 1), (77, 1), (None, 1)]
+    labels = with_clashing_columns(table(spark, LABELS, rows))
     assert fit_quality_model(odd_docs, labels).labels.tolist() == [0, 0.5, 1]
     assert len(fit_quality_model(odd_docs, labels, most_examples=2).labels) == 2
 
@@ -69,9 +74,11 @@ def test_the_job_is_accurate_on_labels_that_it_never_saw(spark, sample_folder, t
     rows = jobs.quality_scores(spark, sample_folder).collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 3 == 1) for row in rows)
     for label in (0, 1):
-        assert np.mean([row.predicted == label for row in rows if row.held_out and truth.get(row.doc_id) == label]) > 0.9
+        unseen = [row for row in rows if row.held_out and truth.get(row.doc_id) == label]
+        assert np.mean([row.predicted == label for row in unseen]) > 0.9
 
     flipped = F.when(is_held_out(3), 1 - F.col("quality")).otherwise(F.col("quality"))
-    jobs.read_table(spark, sample_folder, "labels").withColumn("quality", flipped).write.parquet(f"{tmp_path}/labels.parquet")
-    jobs.read_table(spark, sample_folder, "documents").select("doc_id", "text").write.parquet(f"{tmp_path}/documents.parquet")
+    docs, labels = (jobs.read_table(spark, sample_folder, name) for name in ("documents", "labels"))
+    labels.withColumn("quality", flipped).write.parquet(f"{tmp_path}/labels.parquet")
+    docs.select("doc_id", "text").write.parquet(f"{tmp_path}/documents.parquet")
     assert_rows(jobs.quality_scores(spark, str(tmp_path)), map(tuple, rows))

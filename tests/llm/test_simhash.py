@@ -53,8 +53,8 @@ def test_bit_slices_find_exactly_the_close_pairs_of_each_bucket(radius):
     prints, sizes = drifting(radius, 3, 99), [1, 63, 64, 2, 129, 41]
     bucket = np.repeat(range(len(sizes)), sizes)
     found = [pair for ends in close_pairs(np.array(prints, np.uint64), np.array(sizes), radius) for pair in zip(*ends)]
-    pairs = combinations(range(len(prints)), 2)
-    assert sorted(found) == [(a, b) for a, b in pairs if bucket[a] == bucket[b] and (prints[a] ^ prints[b]).bit_count() <= radius]
+    pairs = [(a, b) for a, b in combinations(range(len(prints)), 2) if bucket[a] == bucket[b]]
+    assert sorted(found) == [(a, b) for a, b in pairs if (prints[a] ^ prints[b]).bit_count() <= radius]
 
 
 @pytest.mark.parametrize("tile_rows", [16, 4096], ids=["crowded buckets", "whole buckets"])
