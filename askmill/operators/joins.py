@@ -54,7 +54,8 @@ class HotKeys:
             return {}
         rows, partitions = F.col("rows"), shuffle_partitions(self._counts.sparkSession)
         share = self._counts.agg(F.sum(rows) * _HOT_PARTITION_SHARE / partitions).scalar()
-        loads = self._counts.select("hash", (rows / F.greatest(share, F.lit(_least_hot_rows(self._counts)))).alias("load"))
+        threshold = F.greatest(share, F.lit(_least_hot_rows(self._counts)))
+        loads = self._counts.select("hash", (rows / threshold).alias("load"))
         return {key: 2 ** math.ceil(math.log2(2 * load)) for key, load in loads.where(F.col("load") > 1).collect()}
 
     def join_key(self, key: Sequence[str]) -> list[str]:

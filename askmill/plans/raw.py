@@ -7,7 +7,7 @@ be read counts as missing, further columns are ignored, and options are those of
 from collections.abc import Mapping
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from askmill.functions.literals import parse_as
@@ -88,15 +88,17 @@ def report_cells(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     def cells(report) -> DataFrame:
         rows = report(*(tables[name] for name in inputs[report]))
-        each_column = fan_out(
-            {"column_name": F.lit(name)}
-            | {value: (F.col(name) if own == kind else F.lit(None).cast(kind)) for value, kind in _VALUE_COLUMNS.items()}
-            for name, own in rows.dtypes
-        )
-        return number_rows(rows).select(F.lit(report.__name__).alias("report"), F.col("position").cast("int"), each_column)
+        each_column = fan_out(_cell(name, kind) for name, kind in rows.dtypes)
+        position = F.col("position").cast("int")
+        return number_rows(rows).select(F.lit(report.__name__).alias("report"), position, each_column)
 
     return stack(side_by_side(tables["Posts"].sparkSession, cells, list(inputs)))
 
 
+def _cell(name: str, own_kind: str) -> dict[str, Column]:
+    values = {value: F.col(name) if kind == own_kind else F.lit(None) for value, kind in _VALUE_COLUMNS.items()}
+    return {"column_name": F.lit(name), **{value: values[value].cast(kind) for value, kind in _VALUE_COLUMNS.items()}}
+
+
 def _headed(report: DataFrame) -> DataFrame:
     return report.toDF(*(header_name(name.replace("covid", "COVID")) for name in report.columns))

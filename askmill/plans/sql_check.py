@@ -44,6 +44,8 @@ JOIN authors AS a ON a.total_views <=> s.total_views AND a.stretch = s.stretch
 ORDER BY id
 """
 
+_IS_DURING = "year(creation_date) BETWEEN 2019 AND 2021"
+
 # A faithful text and five typical slips, each with the report that it is meant to restate.
 EXAMPLES = {
     "unchanged": ("top_questions_by_comment_score", core_sql.TOP_QUESTIONS_BY_COMMENT_SCORE),
@@ -58,7 +60,7 @@ EXAMPLES = {
     ),
     "during_only": (
         "top_posts_by_period_votes",
-        core_sql.TOP_POSTS_BY_PERIOD_VOTES.replace("GROUP BY", "AND year(creation_date) IN (2019, 2020, 2021) GROUP BY"),
+        core_sql.TOP_POSTS_BY_PERIOD_VOTES.replace("GROUP BY", f"AND {_IS_DURING} GROUP BY"),
     ),
     "by_id": ("user_view_ranking", _RANKING_BY_ID),
 }

@@ -105,11 +105,13 @@ def cut_in_place(batches: Batches) -> Batches:
             if plan is None:
                 [plan] = run[:1].to_pylist()
                 record_no = plan["head_no"] + (plan["head_end"] > 0)
-            head_end, tail_start, tail_end = (max(plan[cut] - read, 0) for cut in ("head_end", "tail_start", "tail_end"))
+            cuts = plan["head_end"], plan["tail_start"], plan["tail_end"]
+            head_end, tail_start, tail_end = (max(cut - read, 0) for cut in cuts)
 
             whole = pa.concat_batches([*unfinished, run.select(["line", "opens", "stays_open"])[head_end:tail_start]])
             bounds = np.append(0, 1 + np.flatnonzero(~_open_after(whole, False)))
-            yield _records(plan, record_no, pc.binary_join(pa.ListArray.from_arrays(bounds, whole["line"]), "\n"), False)
+            joined = pc.binary_join(pa.ListArray.from_arrays(bounds, whole["line"]), "\n")
+            yield _records(plan, record_no, joined, False)
             yield _records(plan, plan["loose_no"] + max(read - plan["tail_end"], 0), run["line"][tail_end:], True)
             unfinished, record_no, read = [whole[bounds[-1] :]], record_no + len(bounds) - 1, read + len(run)
 
@@ -139,5 +141,6 @@ def _open_after(run: pa.RecordBatch, starts_open: bool) -> np.ndarray:
 
 
 def _records(plan: dict, first_no: int, texts: pa.Array, is_loose: bool) -> pa.RecordBatch:
-    file_name, source, loose = (pa.repeat(value, len(texts)) for value in (plan["file_name"], plan["source_table"], is_loose))
+    constants = plan["file_name"], plan["source_table"], is_loose
+    file_name, source, loose = (pa.repeat(value, len(texts)) for value in constants)
     return pa.record_batch([file_name, source, first_no + np.arange(len(texts)), texts, loose], RECORDS)

@@ -49,15 +49,17 @@ def read_records(
         split_records(content).alias("closed"),
         unclosed_lines(content).alias("unclosed"),
     )
-    texts = cut.select(*cut.columns[:3], F.size("closed").alias("n_closed"), F.concat("closed", "unclosed").alias("texts"))
-    records = texts.select(*texts.columns[:4], F.posexplode("texts").alias("record_no", "csv_text"))
+    records = cut.withColumns({"n_closed": F.size("closed"), "texts": F.concat("closed", "unclosed")}).select(
+        "file_name", "source_table", LAYOUT_KEY, "n_closed", F.posexplode("texts").alias("record_no", "csv_text")
+    )
     number = F.col("record_no")
     records = records.withColumns({IS_LOOSE: number > F.col("n_closed"), IS_HEADER: number == 0}).drop("n_closed")
 
     large = files(lineSep="\n").where(~is_small)
     if not large.isEmpty():
-        lines = large.select(path.alias("file_name"), F.col("_metadata.file_block_start").alias("block"), content.alias("line"))
-        records = records.unionByName(records_from_lines(lines, source_table).withColumn(LAYOUT_KEY, F.col("file_name")))
+        lines = large.select(path, "_metadata.file_block_start", content).toDF("file_name", "block", "line")
+        joined = records_from_lines(lines, source_table)
+        records = records.unionByName(joined.withColumn(LAYOUT_KEY, F.col("file_name")))
 
     return records.select(
         "file_name",

@@ -62,7 +62,8 @@ class ExportGaps:
 def find_gaps(spark: SparkSession, folder: str, endings: Sequence[str] = CSV_FILES) -> ExportGaps:
     """What a load of the folder's files with these endings would lack or leave out."""
     path = F.col("path")
-    files = list_files(spark, folder).withColumn("source", F.when(has_ending(path, endings), source_of(path)).otherwise(""))
+    placed = F.when(has_ending(path, endings), source_of(path)).otherwise("")
+    files = list_files(spark, folder).withColumn("source", placed)
     counts = dict(files.groupBy("source").count().collect())
     examples = files.where(F.col("source") == "").orderBy(path).take(_NAMED_FILES) if "" in counts else []
     absent = [source.name for source in EXPORT_SOURCES if source.name not in counts]

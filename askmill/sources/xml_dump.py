@@ -50,11 +50,11 @@ def _parse_rows(lines: DataFrame, source: ExportSource) -> DataFrame:
         "texts", F.when(line.rlike(_ONE_ROW), F.from_xml(F.trim(line), as_text, _OPTIONS))
     )
     texts = {name: F.col("texts")[attribute] for name, attribute in attributes.items()}
-    typed = read.withColumn("row", F.struct(*(parse_as(texts[name], kind).alias(name) for name, kind in source.kinds.items())))
+    row = F.struct(*(parse_as(texts[name], kind).alias(name) for name, kind in source.kinds.items()))
 
     loses_value = reduce(or_, ((text != "") & F.col("row")[name].isNull() for name, text in texts.items()))
     reason = F.when(F.isnull("texts") | F.col("texts")[_UNPARSED].isNotNull(), BAD_MARKUP).when(loses_value, BAD_VALUE)
-    return typed.select(
+    return read.withColumn("row", row).select(
         "file_name",
         F.lit(None).cast("bigint").alias("record_no"),
         F.lit(source.name).alias("source_table"),

@@ -84,7 +84,8 @@ def test_a_bounty_draws_answers_on_its_own_day_and_the_next_six(run):
     times = ["2020-01-09 23:59:59", "2020-01-10", "2020-01-16 23:59:59", "2020-01-17"]
     posts = [question(1, None), question(2, None), *(answer(10 + n, 1, time) for n, time in enumerate(times))]
     offer = (1, 1, 8, "2020-01-10", 7, 50)
-    votes = [offer, offer, (2, 2, 8, "2020-01-10", 7, 50), (3, 10, 8, "2020-01-10", 7, 100), (4, 1, 9, "2020-01-10", 7, 50)]
+    votes = [offer, offer, (2, 2, 8, "2020-01-10", 7, 50)]
+    votes += [(3, 10, 8, "2020-01-10", 7, 100), (4, 1, 9, "2020-01-10", 7, 50)]
     assert_rows(run("bounty_outcomes", posts=posts, votes=votes), [(50, 2, 1, 1.0)])
 
 

@@ -76,8 +76,8 @@ def test_both_readers_give_the_same_records_of_damaged_files(spark, tmp_path, se
     for number, content in enumerate(contents):
         (tmp_path / f"{number}.csv").write_bytes(content)
     with session_settings(spark, settings):
-        whole, by_line = (read_records(spark, str(tmp_path), whole_file_bytes=size).drop("layout_key") for size in (99, 0))
-        assert_rows(by_line, rows_of(whole))
+        whole, by_line = (read_records(spark, str(tmp_path), whole_file_bytes=size) for size in (99, 0))
+        assert_rows(by_line.drop("layout_key"), rows_of(whole.drop("layout_key")))
 
 
 @BOTH_READERS

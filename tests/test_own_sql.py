@@ -40,7 +40,8 @@ def test_strftime_refuses_codes_that_it_does_not_know(spark):
 
 
 def test_reports_take_and_give_the_names_of_the_export(spark):
-    posts = table(spark, "Body STRING, Title STRING, CreationDate STRING, Id INT", [("x", "A", "2018-02-03T04:05:06.7", 1)])
+    post = ("x", "A", "2018-02-03T04:05:06.7", 1)
+    posts = table(spark, "Body STRING, Title STRING, CreationDate STRING, Id INT", [post])
     days = ["2020-01-01", "2022-12-31 23:59:59", "31/12/2019"]
     votes = table(spark, "PostId STRING, VoteTypeId DOUBLE, CreationDate STRING", [("1.0", 3.0, day) for day in days])
     report = raw.top_posts_by_period_votes(posts, votes)
