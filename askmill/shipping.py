@@ -1,6 +1,7 @@
 """Making the library importable in the Python workers of a session's executors."""
 
 import io
+import threading
 import zipfile
 from pathlib import Path
 
@@ -11,6 +12,7 @@ from askmill.workspace import fresh_folder
 
 _ARCHIVE = "askmill-modules.zip"
 _PACKAGE = Path(__file__).parent
+_ONE_AT_A_TIME = threading.Lock()
 
 
 def ship_library(spark: SparkSession) -> None:
@@ -19,12 +21,16 @@ def ship_library(spark: SparkSession) -> None:
     A library that was itself loaded from an archive, as with ``--py-files``, is already there.
     """
     context = spark.sparkContext
-    if not _PACKAGE.is_dir() or any(path.endswith(_ARCHIVE) for path in context.listFiles):
-        return
+    with _ONE_AT_A_TIME:
+        if _PACKAGE.is_dir() and not any(path.endswith(_ARCHIVE) for path in context.listFiles):
+            folder = Folder(spark, fresh_folder(spark, "library"))
+            folder.add_bytes(_ARCHIVE, _archive())
+            context.addPyFile(f"{folder.full_path}/{_ARCHIVE}")
+
+
+def _archive() -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
         for module in _PACKAGE.rglob("*.py"):
             archive.write(module, module.relative_to(_PACKAGE.parent))
-    folder = Folder(spark, fresh_folder(spark, "library"))
-    folder.add_bytes(_ARCHIVE, content.getvalue())
-    context.addPyFile(f"{folder.full_path}/{_ARCHIVE}")
+    return content.getvalue()

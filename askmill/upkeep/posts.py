@@ -36,7 +36,7 @@ def current_posts(spark: SparkSession, folder: str) -> DataFrame:
 def newer_versions(updates: DataFrame, store: Store, table: StoredTable) -> DataFrame:
     """Each id's latest update if it is newer than the table's row, which is attached as ``stored``."""
     latest = latest_per_key(updates, ["id"], "exported_at")
-    stored = store.read_matching(table, latest.select("id")).select("id", F.struct("*").alias("stored"))
+    stored = store.read_matching(table, updates.select("id").distinct()).select("id", F.struct("*").alias("stored"))
     held_since = F.col("stored.exported_at")
     return latest.join(stored, "id", "left").where(
         held_since.isNull() | (F.col("exported_at") > held_since)
