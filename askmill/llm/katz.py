@@ -32,6 +32,7 @@ LARGEST_DISCOUNTED = 5
 SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
 _SUMMARY = "summary.json"
+_TOKENS_AT_ONCE = 65_536
 _WHILE_WRITING = {
     # Sorted keys shrink by a third under this version's delta encoding.
     "parquet.writer.version": "v2",
@@ -173,22 +174,26 @@ class _Evidence:
     context_answers: pa.Table
 
     def counts(self, order: int) -> np.ndarray:
-        return answered_values(self.count_answers, order, 1)[0][self.block.grams(order).index]
+        """The count of each of the block's distinct n-grams."""
+        return answered_values(self.count_answers, order, 1)[0]
 
-    def probabilities(self, order: int) -> np.ndarray | float:
+    def probabilities(self, order: int) -> np.ndarray:
         """Each token's probability after the ``order - 1`` tokens before it."""
-        if order == 0:
-            return 1.0
-        shorter = self.probabilities(order - 1)
+        grams, kept = self.block.grams(order), self.counts(order)
+        kept *= self.summary.kept_share(order, kept)
         if order == 1:
             total = self.summary.tokens + (not self.summary.freed)
-            backoff = (self.summary.freed or 1.0) / total
-        else:
-            weights = answered_values(self.context_answers, order, 2)
-            # An unseen context leaves the shorter one's probabilities as they are.
-            total, backoff = np.where(weights[0] > 0, weights, 1.0).take(self.block.contexts(order).index, axis=1)
-        counts = self.counts(order)
-        return np.where(counts > 0, self.summary.kept_share(order, counts) * counts / total, backoff * shorter)
+            return (np.where(kept > 0, kept, self.summary.freed or 1.0) / total)[grams.index]
+
+        contexts, weights = self.block.contexts(order), answered_values(self.context_answers, order, 2)
+        # An unseen context leaves the shorter one's probabilities as they are.
+        total, backoff = np.where(weights[0] > 0, weights, 1.0)
+        found = self.probabilities(order - 1)
+        for start in range(0, len(found), _TOKENS_AT_ONCE):
+            part = slice(start, start + _TOKENS_AT_ONCE)
+            seen, context = kept[grams.index[part]], contexts.index[part]
+            found[part] = np.where(seen > 0, seen / total[context], backoff[context] * found[part])
+        return found
 
 
 def _stored_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -247,7 +252,9 @@ def _backoff_weights(corpus: _Corpus, model: KatzModel, counts: DataFrame, order
     def masses(evidence: _Evidence) -> pa.Table:
         # An n-gram that occurs c times adds 1/c of its amount at each occurrence, so it counts once.
         block, times = evidence.block, np.maximum(evidence.counts(order), 1)
-        freed, covered = 1 - evidence.summary.kept_share(order, times), evidence.probabilities(order - 1) / times
+        gram = block.grams(order).index
+        freed = (1 - evidence.summary.kept_share(order, times))[gram]
+        covered = evidence.probabilities(order - 1) / times[gram]
         sums = block.contexts(order).totals(block.is_training, freed, covered)
         return pa.table(to_parcels(order, block.number, shards, *sums))
 
@@ -265,16 +272,16 @@ def _scores(corpus: _Corpus, model: KatzModel, counts: DataFrame) -> DataFrame:
 def _score_block(evidence: _Evidence) -> pa.Table:
     block, summary = evidence.block, evidence.summary
     score = block.per_document(np.log10(evidence.probabilities(summary.order)))
-    counts = evidence.counts(1)
+    counts, word = evidence.counts(1), block.grams(1).index
     smoothed = (counts + 0.5) / (summary.tokens + 0.5 * (summary.words + 1))
     return pa.table(
         {
             "doc_id": block.doc_ids,
             "held_out": block.held_out,
             "n_tokens": block.lengths,
-            "n_known": block.per_document((counts > 0).astype(np.int64)),
+            "n_known": block.per_document((counts > 0)[word]),
             "train_tokens": np.full(len(block.lengths), summary.tokens, np.int64),
-            "base_score": block.per_document(np.log10(smoothed)),
+            "base_score": block.per_document(np.log10(smoothed)[word]),
             "score": score,
         }
     )

@@ -20,23 +20,23 @@ from askmill.llm.texts import Batches, map_batches
 PARCELS = "order int, shard int, block long, payload binary"
 
 _ARROW_PARCELS = pa.schema({"order": pa.int32(), "shard": pa.int32(), "block": pa.int64(), "payload": pa.binary()})
-_TABLE_ROWS_AT_ONCE = 1_000_000
+_TABLE_ROWS_AT_ONCE = 250_000
 
 
 def pack(*columns: np.ndarray) -> bytes:
-    """Columns of 64-bit values, regrouped by the place of each byte so that they compress well."""
-    planes = [np.ascontiguousarray(column).view(np.uint8).reshape(-1, 8).T for column in columns]
-    return zstandard.compress(b"".join(plane.tobytes() for column in planes for plane in column), 1)
+    """Columns of numbers, regrouped by the place of each byte so that they compress well."""
+    planes = [np.ascontiguousarray(column).view(np.uint8).reshape(-1, column.itemsize).T for column in columns]
+    return zstandard.compress(b"".join(plane.copy().data for column in planes for plane in column), 1)
 
 
-def unpack(payload: bytes, width: int) -> np.ndarray:
-    """The ``width`` packed columns, as rows of unsigned integers."""
-    planes = np.frombuffer(zstandard.decompress(payload), np.uint8)
-    length = len(planes) // (8 * width)
-    values = np.empty((width, length, 8), np.uint8)
-    for place, plane in enumerate(planes.reshape(width, 8, length).swapaxes(0, 1)):
+def unpack(payload: bytes, width: int, kind: type = np.uint64) -> np.ndarray:
+    """The ``width`` packed columns, as rows of that kind of number."""
+    planes, size = np.frombuffer(zstandard.decompress(payload), np.uint8), np.dtype(kind).itemsize
+    length = len(planes) // (size * width)
+    values = np.empty((width, length, size), np.uint8)
+    for place, plane in enumerate(planes.reshape(width, size, length).swapaxes(0, 1)):
         values[:, :, place] = plane
-    return values.view(np.uint64).reshape(width, length)
+    return values.view(kind).reshape(width, length)
 
 
 def pack_entries(keys: np.ndarray, *values: np.ndarray) -> bytes:

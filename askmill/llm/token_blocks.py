@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from askmill.llm.parcels import pack, pack_entries, unpack, unpack_entries
 from askmill.llm.texts import Batches, map_batches, slices, text_bytes
+from askmill.session import session_settings
 from askmill.workspace import fresh_folder, written
 
 BLOCK_TOKENS = 2_000_000
@@ -21,6 +22,12 @@ _END = b"\n"
 _START_KEY = np.uint64(0)
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _BLOCKS = "doc_ids array<long>, held_out array<boolean>, lengths array<long>, vocabulary binary, tokens binary"
+# Small batches of text go in, and what comes out is compressed already.
+_WHILE_STORING = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    "spark.sql.parquet.compression.codec": "uncompressed",
+    "parquet.enable.dictionary": "false",
+}
 
 
 def store_blocks(docs: DataFrame, held_out: Column, block_tokens: int = BLOCK_TOKENS) -> DataFrame:
@@ -45,7 +52,8 @@ def store_blocks(docs: DataFrame, held_out: Column, block_tokens: int = BLOCK_TO
 
     rows = docs.select(F.col("doc_id").cast("long"), held_out.eqNullSafe(True).alias("held_out"), text_bytes().alias("text"))
     blocks = map_batches(rows, gather, _BLOCKS).withColumn("block", F.monotonically_increasing_id())
-    return written(blocks, fresh_folder(docs.sparkSession, "token_blocks"))
+    with session_settings(docs.sparkSession, _WHILE_STORING):
+        return written(blocks, fresh_folder(docs.sparkSession, "token_blocks"))
 
 
 @dataclass(frozen=True)
@@ -55,13 +63,22 @@ class Keys:
     distinct: np.ndarray
     index: np.ndarray
 
+    @classmethod
+    def of(cls, keys: np.ndarray) -> "Keys":
+        """What ``np.unique`` finds, in a third of its memory. Sorts ``keys`` in place."""
+        ascending = np.argsort(keys)
+        keys.sort()
+        is_new = np.append(True, keys[1:] != keys[:-1])
+        index = np.empty(len(keys), np.int32)
+        index[ascending] = np.cumsum(is_new, dtype=np.int32)
+        index -= 1
+        return cls(keys[is_new], index)
+
     def totals(self, chosen: np.ndarray, *values: np.ndarray) -> list[np.ndarray]:
         """The keys of the chosen tokens, their counts, and their sums of each of the tokens' values."""
-        index = self.index[chosen]
-        counts = np.bincount(index)
+        counts, *sums = (np.bincount(self.index, column * chosen) for column in (1.0, *values))
         present = np.flatnonzero(counts)
-        sums = [np.bincount(index, column[chosen])[present] for column in values]
-        return [self.distinct[present], counts[present].astype(np.float64), *sums]
+        return [column[present] for column in (self.distinct, counts, *sums)]
 
 
 class Block:
@@ -73,7 +90,7 @@ class Block:
         self.lengths = row["lengths"][0].values.to_numpy()
         self.starts = np.cumsum(self.lengths) - self.lengths
         vocabulary, _ = unpack_entries(row["vocabulary"][0].as_py())
-        self._grams = {1: Keys(vocabulary, unpack(row["tokens"][0].as_py(), 1)[0].view(np.int64))}
+        self._grams = {1: Keys(vocabulary, unpack(row["tokens"][0].as_py(), 1, np.int32)[0])}
 
     @classmethod
     def each(cls, batches: Batches) -> Iterator["Block"]:
@@ -90,8 +107,7 @@ class Block:
         if order not in self._grams:
             contexts, words = self.contexts(order), self._grams[1]
             stirred = (contexts.distinct ^ (contexts.distinct >> np.uint64(32))) * _ODD_MULTIPLIER
-            keys = stirred[contexts.index] + words.distinct[words.index]
-            self._grams[order] = Keys(*np.unique(keys, return_inverse=True))
+            self._grams[order] = Keys.of(stirred[contexts.index] + words.distinct[words.index])
         return self._grams[order]
 
     def contexts(self, order: int) -> Keys:
@@ -103,18 +119,18 @@ class Block:
 
     def per_document(self, values: np.ndarray) -> np.ndarray:
         """The sum of the tokens' values in each document."""
-        return np.add.reduceat(values, self.starts)
+        return np.add.reduceat(values, self.starts, dtype=np.result_type(values, np.int64))
 
 
 def _block_row(documents: list[tuple[int | None, bool, np.ndarray]]) -> pa.RecordBatch:
     doc_ids, held_out, hashes = zip(*documents)
-    vocabulary, tokens = np.unique(np.concatenate(hashes), return_inverse=True)
+    words = Keys.of(np.concatenate(hashes))
     return pa.record_batch(
         {
             "doc_ids": pa.array([doc_ids], pa.list_(pa.int64())),
             "held_out": pa.array([held_out], pa.list_(pa.bool_())),
             "lengths": pa.array([list(map(len, hashes))], pa.list_(pa.int64())),
-            "vocabulary": [pack_entries(vocabulary)],
-            "tokens": [pack(tokens)],
+            "vocabulary": [pack_entries(words.distinct)],
+            "tokens": [pack(words.index)],
         }
     )
