@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from askmill.llm.parcels import PARCELS, answered_values, look_up, sum_by_key, to_parcels
+from askmill.llm.parcels import MOST_FAN_OUT, PARCELS, Route, answered_values, look_up, sum_by_key
 from askmill.llm.texts import Batches, map_batches
 from askmill.llm.token_blocks import BLOCK_TOKENS, Block, Keys, store_blocks
 from askmill.session import session_settings, shuffle_partitions
@@ -29,7 +29,9 @@ from askmill.workspace import fresh_folder, single_value, written
 
 # Counts above this are reliable and keep their full value.
 LARGEST_DISCOUNTED = 5
-SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+SCORES = (
+    "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+)
 
 _SUMMARY = "summary.json"
 _TOKENS_AT_ONCE = 65_536
@@ -137,31 +139,31 @@ def good_turing_discounts(grams_by_count: Mapping[int, int]) -> list[float]:
 
 @dataclass(frozen=True)
 class _Corpus:
-    """Stored blocks of tokens, and into how many shards of about a block's size their keys are dealt."""
+    """Stored blocks of tokens, and the route of their keys to shards of about a block's size."""
 
     blocks: DataFrame
-    shards: int
+    route: Route
 
     @classmethod
     def of(cls, docs: DataFrame, held_out: Column, block_tokens: int, model_tokens: int = 0) -> "_Corpus":
         blocks = store_blocks(docs, held_out, block_tokens)
         tokens = single_value(blocks.select(F.explode("lengths").alias("length")), F.sum("length")) or 0
         shards = math.ceil(max(tokens, model_tokens) / block_tokens)
-        return cls(blocks, max(shards, shuffle_partitions(docs.sparkSession)))
+        return cls(blocks, Route.to(max(shards, min(shuffle_partitions(docs.sparkSession), MOST_FAN_OUT))))
 
     def ask(
         self, table: DataFrame, names: list[str], keys: Callable[[Block, int], Keys], orders: Iterable[int]
     ) -> DataFrame:
         """The table's answers to each block's distinct keys of these orders."""
-        shards, orders = self.shards, list(orders)
+        route, orders = self.route, list(orders)
 
         def requests(batches: Batches) -> Batches:
             for block in Block.each(batches):
                 for order in orders:
-                    yield to_parcels(order, block.number, shards, keys(block, order).distinct)
+                    yield route.parcels(order, block.number, keys(block, order).distinct)
 
         asked = map_batches(self.blocks, requests, PARCELS)
-        return look_up(asked, table.where(F.col("order").isin(orders)), names, shards)
+        return look_up(asked, table.where(F.col("order").isin(orders)), names, route)
 
 
 @dataclass(frozen=True)
@@ -201,14 +203,14 @@ def _stored_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _gram_counts(corpus: _Corpus, longest: int) -> DataFrame:
-    shards = corpus.shards
+    route = corpus.route
 
     def count(batches: Batches) -> Batches:
         for block in Block.each(batches):
             for order in range(1, longest + 1):
-                yield to_parcels(order, block.number, shards, *block.grams(order).totals(block.is_training))
+                yield route.parcels(order, block.number, *block.grams(order).totals(block.is_training))
 
-    counted = sum_by_key(map_batches(corpus.blocks, count, PARCELS), ["count"])
+    counted = sum_by_key(map_batches(corpus.blocks, count, PARCELS), ["count"], route)
     return counted.withColumn("count", F.col("count").cast("long"))
 
 
@@ -247,7 +249,7 @@ def _with_evidence(
 
 def _backoff_weights(corpus: _Corpus, model: KatzModel, counts: DataFrame, order: int) -> DataFrame:
     """Each context's mass for unseen words, over the mass that those words have one order below."""
-    shards = corpus.shards
+    route = corpus.route
 
     def masses(evidence: _Evidence) -> pa.Table:
         # An n-gram that occurs c times adds 1/c of its amount at each occurrence, so it counts once.
@@ -256,9 +258,10 @@ def _backoff_weights(corpus: _Corpus, model: KatzModel, counts: DataFrame, order
         freed = (1 - evidence.summary.kept_share(order, times))[gram]
         covered = evidence.probabilities(order - 1) / times[gram]
         sums = block.contexts(order).totals(block.is_training, freed, covered)
-        return pa.table(to_parcels(order, block.number, shards, *sums))
+        return pa.table(route.parcels(order, block.number, *sums))
 
-    sums = sum_by_key(_with_evidence(corpus, model, counts, order - 1, masses, PARCELS), ["count", "freed", "covered"])
+    parcels = _with_evidence(corpus, model, counts, order - 1, masses, PARCELS)
+    sums = sum_by_key(parcels, ["count", "freed", "covered"], route)
     extra = (F.col("freed") == 0).cast("int")
     total = F.col("count").cast("long") + extra
     uncovered = F.greatest(1 - F.col("covered"), F.lit(math.ulp(1.0)))

@@ -4,20 +4,28 @@ A corpus has about as many distinct n-grams as words, and a Spark row for each w
 larger than the text. So a block of documents sends each of its distinct keys once, and all that go to
 one shard of the key space travel in one compressed row. Keys are hashes of whole n-grams: shards are
 even, and the most frequent word adds one entry per block.
+
+With very many shards, parcels would shrink to single keys. So no task sends to more than about a
+thousand. Beyond that, relays each merge the parcels of some blocks for a wide range of keys, and
+split that range further.
 """
 
+import math
 from collections.abc import Sequence
+from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from askmill.llm.texts import Batches, map_batches
 
 PARCELS = "order int, shard int, block long, payload binary"
+MOST_FAN_OUT = 1_024
 
 _ARROW_PARCELS = pa.schema({"order": pa.int32(), "shard": pa.int32(), "block": pa.int64(), "payload": pa.binary()})
 _TABLE_ROWS_AT_ONCE = 250_000
@@ -50,55 +58,73 @@ def unpack_entries(payload: bytes, n_values: int = 0) -> tuple[np.ndarray, np.nd
     return np.cumsum(columns[0]), columns[1:].view(np.float64)
 
 
-def to_parcels(order: int, block: int, shards: int, keys: np.ndarray, *values: np.ndarray) -> pa.RecordBatch:
-    """Ascending keys and their values as one row for each shard that gets any."""
-    cuts = np.searchsorted(keys, np.arange(1, shards, dtype=np.uint64) * np.uint64((2**64 - 1) // shards)).tolist()
-    parts = {shard: slice(*ends) for shard, ends in enumerate(zip([0, *cuts], [*cuts, len(keys)])) if ends[0] < ends[1]}
-    payloads = [pack_entries(keys[part], *(column[part] for column in values)) for part in parts.values()]
-    return pa.record_batch([[order] * len(parts), list(parts), [block] * len(parts), payloads], schema=_ARROW_PARCELS)
+@dataclass(frozen=True)
+class Route:
+    """The ``hops`` left to the shards, each ``fan_out`` ways, and the ``width`` of the next one's ranges."""
+
+    hops: int
+    fan_out: int
+    width: int
+
+    @classmethod
+    def to(cls, shards: int) -> "Route":
+        """The shortest route to at least so many shards."""
+        hops = max(math.ceil(math.log(shards, MOST_FAN_OUT)), 1)
+        fan_out = math.ceil(shards ** (1 / hops))
+        return cls(hops, fan_out, (2**63 // fan_out**hops + 1) * fan_out ** (hops - 1))
+
+    @property
+    def onward(self) -> "Route":
+        """The route from a relay."""
+        return Route(self.hops - 1, self.fan_out, self.width // self.fan_out)
+
+    @property
+    def relay(self) -> Column:
+        """Which of a range's relays gets a parcel."""
+        return F.pmod(F.xxhash64("block"), F.lit(self.fan_out ** (self.hops - 1)))
 
+    def parcels(self, order: int, block: int, keys: np.ndarray, *values: np.ndarray) -> pa.RecordBatch:
+        """Ascending keys and their values as one row for each range of the next hop that gets any."""
+        shards = (keys >> 1) // self.width
+        cuts = [0, *(np.flatnonzero(shards[1:] != shards[:-1]) + 1), len(keys)]
+        parts = {int(shards[start]): slice(start, end) for start, end in pairwise(cuts) if start < end}
+        payloads = [pack_entries(keys[part], *(column[part] for column in values)) for part in parts.values()]
+        return pa.record_batch([[order] * len(parts), list(parts), [block] * len(parts), payloads], _ARROW_PARCELS)
 
-def sum_by_key(parcels: DataFrame, names: Sequence[str]) -> DataFrame:
+
+def sum_by_key(parcels: DataFrame, names: Sequence[str], route: Route) -> DataFrame:
     """One plain row per ``order`` and ``key``, with the sums of the parcels' values under ``names``."""
+    if route.hops > 1:
+        return sum_by_key(_relayed(parcels, len(names), route), names, route.onward)
 
     def add_up(shard: pa.Table) -> pa.Table:
-        keys, values = _merged(shard, len(names))
-        starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-        sums = dict(zip(names, np.add.reduceat(values, starts, axis=1)))
-        return pa.table({"order": pa.repeat(shard["order"][0], len(starts)), "key": keys[starts].view(np.int64), **sums})
+        keys, sums = _summed(shard, len(names))
+        columns = [pa.repeat(shard["order"][0], len(keys)), keys.view(np.int64), *sums]
+        return pa.table(columns, ["order", "key", *names])
 
     schema = ", ".join(["order int, key long", *(f"{name} double" for name in names)])
     return parcels.groupBy("order", "shard").applyInArrow(add_up, schema)
 
 
-def look_up(requests: DataFrame, table: DataFrame, names: Sequence[str], shards: int) -> DataFrame:
+def look_up(requests: DataFrame, table: DataFrame, names: Sequence[str], route: Route) -> DataFrame:
     """Answer each parcel of keys with the table's columns ``names``, and with zeros for absent keys."""
 
-    def answer(asked: pa.Table, stored: pa.Table) -> pa.Table:
-        keys, values = _merged(stored, len(names))
-        # One more entry, of zeros, stands for the absent keys.
-        padded_keys, values = np.append(keys, np.uint64(0)), np.pad(values, [(0, 0), (0, 1)])
-        answers = []
-        for payload in asked["payload"]:
-            wanted, _ = unpack_entries(payload.as_py())
-            places = np.searchsorted(keys, wanted)
-            answers.append(pack(*values[:, np.where(padded_keys[places] == wanted, places, len(keys))]))
-        return asked.drop_columns("payload").append_column("payload", pa.array(answers, pa.binary()))
-
-    def pack_table(batches: Batches) -> Batches:
-        gathered, size = [], 0
-        for batch in batches:
-            gathered.append(batch)
-            size += batch.num_rows
-            if size >= _TABLE_ROWS_AT_ONCE:
-                yield from _table_parcels(pa.concat_batches(gathered), shards)
-                gathered, size = [], 0
-        if gathered:
-            yield from _table_parcels(pa.concat_batches(gathered), shards)
+    def from_shard(asked: pa.Table, stored: pa.Table) -> pa.Table:
+        return _answers(asked, *_summed(stored, len(names)))
+
+    def from_relay(asked: pa.Table, answered: pa.Table) -> pa.Table:
+        keys, _ = _summed(asked, 0)
+        return _answers(asked, keys, answered_values(answered, asked["order"][0].as_py(), len(names)))
 
-    rows = table.select("order", "key", *(F.col(name).cast("double") for name in names))
-    entries = map_batches(rows, pack_table, PARCELS)
-    return requests.groupBy("order", "shard").cogroup(entries.groupBy("order", "shard")).applyInArrow(answer, PARCELS)
+    if route.hops == 1:
+        entries = _table_parcels(table, names, route).groupBy("order", "shard")
+        return requests.groupBy("order", "shard").cogroup(entries).applyInArrow(from_shard, PARCELS)
+
+    further = look_up(_relayed(requests, 0, route), table, names, route.onward)
+    waiting = requests.withColumns({"range": F.col("shard").cast("long"), "relay": route.relay})
+    returned = further.withColumns({"range": F.floor(F.col("shard") / route.fan_out), "relay": F.col("block")})
+    relay = ["order", "range", "relay"]
+    return waiting.groupBy(*relay).cogroup(returned.groupBy(*relay)).applyInArrow(from_relay, PARCELS)
 
 
 def answered_values(answers: pa.Table, order: int, n_values: int) -> np.ndarray:
@@ -107,20 +133,58 @@ def answered_values(answers: pa.Table, order: int, n_values: int) -> np.ndarray:
     return np.hstack([unpack(payload.as_py(), n_values) for payload in payloads]).view(np.float64)
 
 
-def _merged(parcels: pa.Table, n_values: int) -> tuple[np.ndarray, np.ndarray]:
-    """The entries of all the parcels, sorted by key."""
+def _relayed(parcels: DataFrame, n_values: int, route: Route) -> DataFrame:
+    """The parcels of the next hop, in which each relay stands as one block."""
+
+    def pass_on(group: pa.Table) -> pa.Table:
+        keys, sums = _summed(group, n_values)
+        return pa.table(route.onward.parcels(group["order"][0].as_py(), group["relay"][0].as_py(), keys, *sums))
+
+    return parcels.withColumn("relay", route.relay).groupBy("order", "shard", "relay").applyInArrow(pass_on, PARCELS)
+
+
+def _summed(parcels: pa.Table, n_values: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys of all the parcels, ascending, and the sums of their values."""
     if not parcels.num_rows:
         return np.empty(0, np.uint64), np.empty((n_values, 0))
     keys, values = zip(*(unpack_entries(payload.as_py(), n_values) for payload in parcels.sort_by("block")["payload"]))
     keys, values = np.concatenate(keys), np.hstack(values)
     ascending = np.argsort(keys)
-    return keys[ascending], values.take(ascending, axis=1)
-
+    keys = keys[ascending]
+    starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    return keys[starts], np.add.reduceat(values.take(ascending, axis=1), starts, axis=1)
+
+
+def _answers(asked: pa.Table, keys: np.ndarray, values: np.ndarray) -> pa.Table:
+    # One more entry, of zeros, stands for the absent keys.
+    padded_keys, values = np.append(keys, np.uint64(0)), np.pad(values, [(0, 0), (0, 1)])
+    payloads = []
+    for request in asked["payload"]:
+        wanted, _ = unpack_entries(request.as_py())
+        places = np.searchsorted(keys, wanted)
+        payloads.append(pack(*values[:, np.where(padded_keys[places] == wanted, places, len(keys))]))
+    return pa.table([asked["order"], asked["shard"], asked["block"], payloads], _ARROW_PARCELS)
+
+
+def _table_parcels(table: DataFrame, names: Sequence[str], route: Route) -> DataFrame:
+    """A table of ``sum_by_key`` packed again. Its files hold runs of near keys, so it needs no relay."""
+
+    def pack_rows(gathered: list[pa.RecordBatch]) -> Batches:
+        orders, keys, *values = (column.to_numpy() for column in pa.concat_batches(gathered).columns)
+        keys = keys.view(np.uint64)
+        for order in np.flatnonzero(np.bincount(orders)).tolist():
+            own = np.flatnonzero(orders == order)
+            own = own[np.argsort(keys[own], kind="stable")]
+            yield route.parcels(order, 0, keys[own], *(column[own] for column in values))
+
+    def gather(batches: Batches) -> Batches:
+        gathered = []
+        for batch in batches:
+            gathered.append(batch)
+            if sum(map(len, gathered)) >= _TABLE_ROWS_AT_ONCE:
+                yield from pack_rows(gathered)
+                gathered = []
+        if gathered:
+            yield from pack_rows(gathered)
 
-def _table_parcels(rows: pa.RecordBatch, shards: int) -> Batches:
-    orders, keys, *values = (column.to_numpy() for column in rows.columns)
-    keys = keys.view(np.uint64)
-    for order in np.flatnonzero(np.bincount(orders)).tolist():
-        own = np.flatnonzero(orders == order)
-        own = own[np.argsort(keys[own], kind="stable")]
-        yield to_parcels(order, 0, shards, keys[own], *(column[own] for column in values))
+    return map_batches(table.select("order", "key", *(F.col(name).cast("double") for name in names)), gather, PARCELS)

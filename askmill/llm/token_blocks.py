@@ -50,8 +50,9 @@ def store_blocks(docs: DataFrame, held_out: Column, block_tokens: int = BLOCK_TO
         if documents:
             yield _block_row(documents)
 
-    rows = docs.select(F.col("doc_id").cast("long"), held_out.eqNullSafe(True).alias("held_out"), text_bytes().alias("text"))
-    blocks = map_batches(rows, gather, _BLOCKS).withColumn("block", F.monotonically_increasing_id())
+    rows = docs.select(F.col("doc_id").cast("long"), held_out.eqNullSafe(True), text_bytes())
+    blocks = map_batches(rows.toDF("doc_id", "held_out", "text"), gather, _BLOCKS)
+    blocks = blocks.withColumn("block", F.monotonically_increasing_id())
     with session_settings(docs.sparkSession, _WHILE_STORING):
         return written(blocks, fresh_folder(docs.sparkSession, "token_blocks"))
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from askmill.llm import jobs
 from askmill.llm.katz import KatzModel, fit_and_score, good_turing_discounts
-from askmill.llm.parcels import to_parcels, unpack_entries
+from askmill.llm.parcels import Route, unpack_entries
 from tests.llm.corpus import ODD_ROWS, documents, prose, words_of
 from tests.support import assert_rows, rows_of
 
@@ -26,10 +26,10 @@ class PlainKatz:
             for context, word in self.events(text):
                 for cut in range(len(context) + 1):
                     self.after[context[cut:]][word] += 1
-        self.discounts = [
-            good_turing_discounts(Counter(n for key, seen in self.after.items() if len(key) == size for n in seen.values()))
-            for size in range(order)
-        ]
+        grams_by_count = [Counter() for _ in range(order)]
+        for context, seen in self.after.items():
+            grams_by_count[len(context)].update(seen.values())
+        self.discounts = list(map(good_turing_discounts, grams_by_count))
         self.spread = cache(self.spread)
 
     def events(self, text):
@@ -41,7 +41,8 @@ class PlainKatz:
         kept = {word: count * discounts[min(count, len(discounts) - 1)] for word, count in seen.items()}
         total = seen.total() + (kept == dict(seen))
         below = math.fsum(self.probability(context[1:], word) for word in seen) if context else 0
-        return {word: count / total for word, count in kept.items()}, (1 - math.fsum(kept.values()) / total) / (1 - below)
+        backoff = (1 - math.fsum(kept.values()) / total) / (1 - below)
+        return {word: count / total for word, count in kept.items()}, backoff
 
     def probability(self, context, word):
         seen, backoff = self.spread(context)
@@ -67,10 +68,12 @@ def test_discounts_take_exactly_the_mass_of_the_singletons():
     assert set(good_turing_discounts({}) + good_turing_discounts({1: 9}) + good_turing_discounts({1: 1, 2: 5})) == {1}
 
 
-@pytest.mark.parametrize("order", [1, 2, 3])
-def test_odd_rows_score_as_defined_however_they_are_blocked(odd_docs, tmp_path, order):
+@pytest.mark.parametrize("order, fan_out", [(1, 99), (2, 4), (3, 99)], ids=["words", "relayed pairs", "triples"])
+def test_odd_rows_score_as_defined_however_they_are_routed(odd_docs, tmp_path, monkeypatch, order, fan_out):
+    monkeypatch.setattr("askmill.llm.parcels.MOST_FAN_OUT", fan_out)
     held_out = {4, 6, 10, 2**63 - 1}
-    scored = fit_and_score(odd_docs, str(tmp_path), held_out=F.col("doc_id").isin(*held_out), order=order, block_tokens=900)
+    is_held_out = F.col("doc_id").isin(*held_out)
+    scored = fit_and_score(odd_docs, str(tmp_path), held_out=is_held_out, order=order, block_tokens=900)
     plain = PlainKatz([text for doc_id, text, _ in ODD_ROWS if doc_id not in held_out], order)
     assert_rows(scored, [(doc_id, doc_id in held_out, *plain.scores(text)) for doc_id, text, _ in ODD_ROWS])
     assert {path.name for path in tmp_path.glob("counts/order=*")} == {f"order={n + 1}" for n in range(order)}
@@ -99,7 +102,7 @@ def test_no_training_rows_give_zero_scores_and_no_rows_give_none(spark, no_docs,
 
 def test_parcels_keep_every_key_up_to_the_ends_of_the_key_space():
     keys = np.array([0, 1, 2**62, 2**63, 2**64 - 1], np.uint64)
-    parcels = to_parcels(2, 7, 3, keys, np.arange(5) / 3)
+    parcels = Route.to(3).parcels(2, 7, keys, np.arange(5) / 3)
     found, values = zip(*(unpack_entries(payload, 1) for payload in parcels["payload"].to_pylist()))
     assert parcels["shard"].to_pylist() == [0, 1, 2]
     assert np.array_equal(np.concatenate(found), keys) and np.array_equal(np.hstack(values)[0], np.arange(5) / 3)
