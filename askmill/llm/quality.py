@@ -34,6 +34,8 @@ _KIND_OF_BYTE = bytes(
 # On this grid the products of unit vectors are exact, so equal texts tie however they are batched.
 _GRID = 2.0**24
 _BLOCK_DOCUMENTS = 128
+# An axis with less than this share of the first one's energy is only rounding.
+_ROUNDING = 1e-6
 
 
 @dataclass(frozen=True)
@@ -48,7 +50,7 @@ class QualityModel:
 
     def embed(self, texts: Sequence[bytes]) -> np.ndarray:
         """The unit latent vector of each text."""
-        return _latent(_weighted(np.array([term_counts(text) for text in texts]), self.rarity), self.axes)
+        return _latent(_weigh_in_place(np.array([term_counts(text) for text in texts]), self.rarity), self.axes)
 
     def vote(self, texts: Sequence[bytes]) -> np.ndarray:
         """Each text's mean label among its nearest examples, weighted by cosine similarity."""
@@ -73,20 +75,12 @@ def fit_quality_model(
     labels without a document are ignored. An id counts once: with the mean of its labels, and with
     one of its texts, the same on every run.
     """
-    known = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.avg("quality").alias("label"))
-    present = known.join(docs.select("doc_id").distinct(), "doc_id", "semi")
-    chosen = top_k(present, most_examples, [F.xxhash64("doc_id")])
-    examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    counted = describe_texts(
-        examples, text_bytes(), lambda text: (term_counts(text).tobytes(),), "terms binary", ["doc_id", "label"]
-    )
-    rows = sorted(counted.groupBy("doc_id", "label").agg(F.min("terms").alias("terms")).collect())
-
-    counts = np.frombuffer(b"".join(row.terms for row in rows), np.float32).reshape(-1, sum(_VIEW_WIDTHS))
-    rarity = 1 + np.log((1 + len(rows)) / (1 + np.count_nonzero(counts, axis=0)))
-    weighted = _weighted(counts, rarity)
+    counts, known = _examples(docs, labels, most_examples)
+    rarity = 1 + np.log((1 + len(counts)) / (1 + np.count_nonzero(counts, axis=0)))
+    weighted = _weigh_in_place(counts, rarity)
     axes = _main_axes(weighted, dimensions)
-    return QualityModel(rarity, axes, _latent(weighted, axes), np.array([row.label for row in rows]), neighbours)
+    blocks = np.array_split(weighted, len(weighted) // _BLOCK_DOCUMENTS + 1)
+    return QualityModel(rarity, axes, np.concatenate([_latent(block, axes) for block in blocks]), known, neighbours)
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -118,6 +112,20 @@ def term_counts(text: bytes) -> np.ndarray:
     return np.concatenate(views, dtype=np.float32, casting="unsafe")
 
 
+def _examples(docs: DataFrame, labels: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """The term counts and the labels of at most so many labelled documents, in order of id."""
+    known = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.avg("quality").alias("label"))
+    present = known.join(docs.select("doc_id").distinct(), "doc_id", "semi")
+    chosen = top_k(present, most, [F.xxhash64("doc_id")])
+    examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    counted = describe_texts(
+        examples, text_bytes(), lambda text: (zlib.compress(term_counts(text), 1),), "terms binary", ["doc_id", "label"]
+    )
+    rows = sorted(counted.groupBy("doc_id", "label").agg(F.min("terms").alias("terms")).collect())
+    counts = (np.frombuffer(zlib.decompress(row.terms), np.float32) for row in rows)
+    return np.fromiter(counts, (np.float32, sum(_VIEW_WIDTHS)), len(rows)), np.array([row.label for row in rows])
+
+
 def _score(spark: SparkSession, model: QualityModel) -> Column:
     ship_library(spark)
     shared = spark.sparkContext.broadcast(model)
@@ -133,9 +141,10 @@ def _score(spark: SparkSession, model: QualityModel) -> Column:
     return vote(text_bytes())
 
 
-def _weighted(counts: np.ndarray, rarity: np.ndarray) -> np.ndarray:
+def _weigh_in_place(counts: np.ndarray, rarity: np.ndarray) -> np.ndarray:
     """Damped counts times rarity, with each view scaled to its weight."""
-    weighted = np.sqrt(counts) * rarity
+    weighted = np.sqrt(counts, out=counts)
+    weighted *= rarity
     for view, weight in zip(np.split(weighted, np.cumsum(_VIEW_WIDTHS[:-1]), axis=1), _VIEW_WEIGHTS):
         view *= weight / _lengths(view)
     return weighted
@@ -144,8 +153,8 @@ def _weighted(counts: np.ndarray, rarity: np.ndarray) -> np.ndarray:
 def _main_axes(weighted: np.ndarray, dimensions: int) -> np.ndarray:
     """The leading right singular vectors, found from the smaller of the two Gram matrices."""
     is_wide = weighted.shape[0] < weighted.shape[1]
-    energies, axes = np.linalg.eigh(weighted @ weighted.T if is_wide else weighted.T @ weighted)
-    leading = np.flatnonzero(energies > 1e-9)[-dimensions:]
+    energies, axes = np.linalg.eigh((weighted @ weighted.T if is_wide else weighted.T @ weighted).astype(np.float64))
+    leading = np.flatnonzero(energies > _ROUNDING * energies.max(initial=0))[-dimensions:]
     return weighted.T @ axes[:, leading] / np.sqrt(energies[leading]) if is_wide else axes[:, leading]
 
 
