@@ -20,7 +20,7 @@ from askmill.operators.ranking import top_k
 from askmill.shipping import ship_library
 
 # The terms of a text fall into four views, here with their widths and their weights in a cosine:
-# its words, its triples of character kinds, how often its word triples recur, and its length.
+# its words, its triples of character kinds, how soon its word pairs recur, and its length.
 _WORDS, _SHAPES, _REPEATS, _LENGTHS = _VIEW_WIDTHS = 1024, 512, 8, 16
 _VIEW_WEIGHTS = 0.7, 1.0, 0.7, 0.3
 
@@ -47,40 +47,49 @@ class QualityModel:
     vectors: np.ndarray
     labels: np.ndarray
     neighbours: int
+    sharpness: float
 
     def embed(self, texts: Sequence[bytes]) -> np.ndarray:
         """The unit latent vector of each text."""
         return _latent(_weigh_in_place(np.array([term_counts(text) for text in texts]), self.rarity), self.axes)
 
     def vote(self, texts: Sequence[bytes]) -> np.ndarray:
-        """Each text's mean label among its nearest examples, weighted by cosine similarity."""
+        """Each text's mean label among its nearest examples, weighted by cosine to the power ``sharpness``."""
         if not len(self.labels):
             return np.full(len(texts), 0.5)
         cosines = self.embed(texts) @ self.vectors.T
         last = max(len(self.labels) - self.neighbours, 0)
         voted, voters = np.nonzero(cosines >= np.partition(cosines, last, axis=1)[:, [last]])
-        weights = np.maximum(cosines[voted, voters], 0.0)
+        weights = np.maximum(cosines[voted, voters], 0.0) ** self.sharpness
         total = np.bincount(voted, weights)
         in_favour = np.bincount(voted, weights * self.labels[voters])
         return np.divide(in_favour, total, out=np.full(len(texts), self.labels.mean()), where=total > 0)
 
 
 def fit_quality_model(
-    docs: DataFrame, labels: DataFrame, *, most_examples: int = 8_000, dimensions: int = 48, neighbours: int = 15
+    docs: DataFrame,
+    labels: DataFrame,
+    *,
+    most_examples: int = 8_000,
+    dimensions: int = 48,
+    neighbours: int = 15,
+    sharpness: float = 8.0,
 ) -> QualityModel:
     """Learn from the documents whose ``doc_id`` has a ``quality`` of 0 or 1 in ``labels``.
 
     At most ``most_examples`` of them are used, picked by a hash of the id. That bounds the fit and
     the broadcast, which is ``most_examples`` times ``dimensions`` numbers. Other labels, null ids and
     labels without a document are ignored. An id counts once: with the mean of its labels, and with
-    one of its texts, the same on every run.
+    one of its texts, the same on every run. A ``sharpness`` above 1 lets a few close examples of a
+    rare kind of junk outvote many distant good ones.
     """
     counts, known = _examples(docs, labels, most_examples)
     rarity = 1 + np.log((1 + len(counts)) / (1 + np.count_nonzero(counts, axis=0)))
     weighted = _weigh_in_place(counts, rarity)
     axes = _main_axes(weighted, dimensions)
     blocks = np.array_split(weighted, len(weighted) // _BLOCK_DOCUMENTS + 1)
-    return QualityModel(rarity, axes, np.concatenate([_latent(block, axes) for block in blocks]), known, neighbours)
+    vectors = np.concatenate([_latent(block, axes) for block in blocks])
+    return QualityModel(rarity, axes, vectors, known, neighbours, sharpness)
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -102,11 +111,15 @@ def term_counts(text: bytes) -> np.ndarray:
     """How often each term of the four views occurs in a text."""
     words = np.fromiter(map(zlib.crc32, text.lower().split()), np.int64)
     kinds = np.frombuffer(text.translate(_KIND_OF_BYTE), np.uint8).astype(np.int16)
-    _, times = np.unique((words[:-2] << 30) ^ (words[1:-1] << 15) ^ words[2:], return_counts=True)
+    pairs = (words[:-1] << 31) ^ words[1:]
+    places = np.argsort(pairs, kind="stable")
+    # Class 0 holds the pairs that are new, and the others ever longer gaps since the last occurrence.
+    gaps = np.append(0, np.diff(places) * (np.diff(pairs[places]) == 0))
+    gap_classes = np.minimum((np.frexp(gaps)[1] + 1) // 2, _REPEATS - 1)
     views = [
         np.bincount(words % _WORDS, minlength=_WORDS),
         np.bincount((kinds[:-2] << 6) | (kinds[1:-1] << 3) | kinds[2:], minlength=_SHAPES),
-        np.bincount(np.minimum(np.log2(times).astype(int), _REPEATS - 1), times, minlength=_REPEATS),
+        np.bincount(gap_classes, minlength=_REPEATS),
         np.arange(_LENGTHS) == min(len(words).bit_length(), _LENGTHS - 1),
     ]
     return np.concatenate(views, dtype=np.float32, casting="unsafe")

@@ -33,10 +33,11 @@ def plain_vote(model, text):
     [own] = model.embed([(text or "").encode()])
     cosines = [float(own @ vector) for vector in model.vectors]
     least = sorted(cosines, reverse=True)[model.neighbours - 1]
-    votes = [(cosine, label) for cosine, label in zip(cosines, model.labels) if cosine >= least and cosine > 0]
+    near = [(cosine, label) for cosine, label in zip(cosines, model.labels) if cosine >= least]
+    votes = [(cosine**model.sharpness, label) for cosine, label in near if cosine > 0]
     if not votes:
         return float(model.labels.mean())
-    return float(sum(cosine * label for cosine, label in votes) / sum(cosine for cosine, _ in votes))
+    return float(sum(weight * label for weight, label in votes) / sum(weight for weight, _ in votes))
 
 
 def test_odd_rows_get_the_weighted_vote_of_their_nearest_examples(odd_docs, no_docs, model):
