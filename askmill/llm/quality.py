@@ -15,9 +15,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from askmill.functions.chance import chance
 from askmill.llm.texts import describe_texts, text_bytes
 from askmill.operators.ranking import top_k
 from askmill.shipping import ship_library
+from askmill.workspace import checkpoint
 
 # The terms of a text fall into four views, here with their widths and their weights in a cosine:
 # its words, its triples of character kinds, how soon its word pairs recur, and its length.
@@ -128,8 +130,9 @@ def term_counts(text: bytes) -> np.ndarray:
 def _examples(docs: DataFrame, labels: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
     """The term counts and the labels of at most so many labelled documents, in order of id."""
     known = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.avg("quality").alias("label"))
-    present = known.join(docs.select("doc_id").distinct(), "doc_id", "semi")
-    chosen = top_k(present, most, [F.xxhash64("doc_id")])
+    present, draw = checkpoint(known.join(docs.select("doc_id").distinct(), "doc_id", "semi")), chance("doc_id", 0)
+    # Thinning first keeps the tasks from each sending a full sample of their own.
+    chosen = top_k(present.where(draw * present.count() < 2 * most + 100), most, [draw])
     examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     counted = describe_texts(
         examples, text_bytes(), lambda text: (zlib.compress(term_counts(text), 1),), "terms binary", ["doc_id", "label"]
