@@ -63,7 +63,9 @@ class PivotIndex:
         """
         spark, rows = vectors.sparkSession, _usable(vectors)
         count, width = rows.agg(F.count("*"), F.greatest(F.max(F.size("vector")), F.lit(1))).first()
-        sample = top_k(rows, sample_rows, [F.xxhash64("vec_id")]).toArrow()
+        # Thinning first keeps the tasks from each sending a full sample of their own.
+        thinned = rows.sample(min((2 * sample_rows + 100) / max(count, 1), 1.0), seed=0)
+        sample = top_k(thinned, sample_rows, [F.xxhash64("vec_id")]).toArrow()
         centres = _place_pivots(as_matrix(sample["vector"], width), pivots)
 
         def add_keys(batches: Batches) -> Batches:
