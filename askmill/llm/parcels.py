@@ -31,6 +31,24 @@ _ARROW_PARCELS = pa.schema({"order": pa.int32(), "shard": pa.int32(), "block": p
 _TABLE_ROWS_AT_ONCE = 250_000
 
 
+def sort_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes in ascending order, and where each stood, several times faster than ``np.argsort``.
+
+    Each key's place rides in its lowest bits through a plain sort. That can misplace only keys whose
+    other bits are equal, and a second sort of what is then nearly in order mends those.
+    """
+    low_bits = np.uint64(2 ** len(keys).bit_length() - 1)
+    ascending = keys & ~low_bits
+    ascending |= np.arange(len(keys), dtype=np.uint32)
+    ascending.sort()
+    places = (ascending & low_bits).view(np.int64)
+    keys.take(places, out=ascending, mode="clip")
+    if (ascending[1:] < ascending[:-1]).any():
+        places = places[np.argsort(ascending, kind="stable")]
+        ascending.sort(kind="stable")
+    return ascending, places
+
+
 def pack(*columns: np.ndarray) -> bytes:
     """Columns of numbers, regrouped by the place of each byte so that they compress well."""
     planes = [np.ascontiguousarray(column).view(np.uint8).reshape(-1, column.itemsize).T for column in columns]
@@ -148,11 +166,9 @@ def _summed(parcels: pa.Table, n_values: int) -> tuple[np.ndarray, np.ndarray]:
     if not parcels.num_rows:
         return np.empty(0, np.uint64), np.empty((n_values, 0))
     keys, values = zip(*(unpack_entries(payload.as_py(), n_values) for payload in parcels.sort_by("block")["payload"]))
-    keys, values = np.concatenate(keys), np.hstack(values)
-    ascending = np.argsort(keys)
-    keys = keys[ascending]
+    keys, places = sort_keys(np.concatenate(keys))
     starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-    return keys[starts], np.add.reduceat(values.take(ascending, axis=1), starts, axis=1)
+    return keys[starts], np.add.reduceat(np.hstack(values).take(places, axis=1), starts, axis=1)
 
 
 def _answers(asked: pa.Table, keys: np.ndarray, values: np.ndarray) -> pa.Table:

@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from askmill.llm.parcels import pack, pack_entries, unpack, unpack_entries
+from askmill.llm.parcels import pack, pack_entries, sort_keys, unpack, unpack_entries
 from askmill.llm.texts import Batches, map_batches, slices, text_bytes
 from askmill.session import session_settings
 from askmill.workspace import fresh_folder, written
@@ -66,12 +66,11 @@ class Keys:
 
     @classmethod
     def of(cls, keys: np.ndarray) -> "Keys":
-        """What ``np.unique`` finds, in a third of its memory. Sorts ``keys`` in place."""
-        ascending = np.argsort(keys)
-        keys.sort()
+        """What ``np.unique`` finds, in a fraction of its time and memory."""
+        keys, places = sort_keys(keys)
         is_new = np.append(True, keys[1:] != keys[:-1])
         index = np.empty(len(keys), np.int32)
-        index[ascending] = np.cumsum(is_new, dtype=np.int32)
+        index[places] = np.cumsum(is_new, dtype=np.int32)
         index -= 1
         return cls(keys[is_new], index)
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from askmill.llm import jobs
 from askmill.llm.katz import KatzModel, fit_and_score, good_turing_discounts
-from askmill.llm.parcels import Route, unpack_entries
+from askmill.llm.parcels import Route, sort_keys, unpack_entries
 from tests.llm.corpus import ODD_ROWS, documents, prose, words_of
 from tests.support import assert_rows, rows_of
 
@@ -108,6 +108,12 @@ def test_parcels_keep_every_key_up_to_the_ends_of_the_key_space():
     assert np.array_equal(np.concatenate(found), keys) and np.array_equal(np.hstack(values)[0], np.arange(5) / 3)
 
 
+def test_keys_that_differ_only_in_their_lowest_bits_are_sorted_too():
+    keys = np.array([2**63 + 1, 3, 2**63, 0, 3, 2], np.uint64)
+    ascending, places = sort_keys(keys)
+    assert ascending.tolist() == sorted(keys.tolist()) and places.tolist() == [3, 5, 1, 4, 2, 0]
+
+
 def test_the_job_holds_out_a_fifth_and_beats_the_base_on_it(spark, samples):
     docs = pq.read_table(samples / "sf0.001/documents.parquet").to_pylist()
     rows = [(doc["doc_id"], zlib.crc32(str(doc["doc_id"]).encode()) % 5 == 1, doc["text"]) for doc in docs]
