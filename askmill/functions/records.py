@@ -57,7 +57,9 @@ def first_record(content: Column) -> Column:
 def ends_in_quotes(line: Column, *, starts_in_quotes: bool) -> Column:
     """Whether a physical line ends inside a quoted field, so that its record goes on."""
     from_outside = F.concat(F.lit('"'), line) if starts_in_quotes else line
-    return F.when(line.contains('"'), from_outside.rlike(_ENDS_IN_QUOTES)).otherwise(starts_in_quotes)
+    # Quotes in pairs change nothing, wherever they stand.
+    has_lone_quote = F.replace(line, F.lit('""')).contains('"')
+    return F.when(has_lone_quote, from_outside.rlike(_ENDS_IN_QUOTES)).otherwise(starts_in_quotes)
 
 
 def without_line_end(record: Column) -> Column:

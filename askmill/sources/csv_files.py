@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from askmill.functions.records import first_record, split_records, unclosed_lines, without_line_end
 from askmill.sources.csv_lines import records_from_lines
-from askmill.sources.export_files import CSV_FILES, has_ending, source_of
+from askmill.sources.export_files import CSV_FILES, has_ending, list_files, source_of
+from askmill.sources.folders import literal_path
 from askmill.sources.schemas import IS_HEADER, IS_LOOSE, LAYOUT_KEY, header_name
 
 WHOLE_FILE_BYTES = 16 * 1024 * 1024
@@ -31,17 +32,14 @@ def read_records(
     even a single huge file is shared among many tasks. The records are the same either way.
     """
 
-    def files(**options) -> DataFrame:
-        locations = [paths] if isinstance(paths, str) else list(paths)
-        return spark.read.text(locations, recursiveFileLookup=True, **options).where(has_ending(path, endings))
-
     def source_table(file_name: Column) -> Column:
         return F.lit(source) if source else source_of(file_name)
 
     path, content = F.col("_metadata.file_path"), F.make_valid_utf8("value")
+    locations, is_wanted = [paths] if isinstance(paths, str) else list(paths), has_ending(path, endings)
     is_small = (F.col("_metadata.file_size") <= whole_file_bytes) & ~has_ending(path, [".gz", ".bz2"])
 
-    contents = files(wholetext=True).where(is_small)
+    contents = spark.read.text(locations, wholetext=True, recursiveFileLookup=True).where(is_wanted & is_small)
     cut = contents.select(
         path.alias("file_name"),
         source_table(path).alias("source_table"),
@@ -55,8 +53,9 @@ def read_records(
     number = F.col("record_no")
     records = records.withColumns({IS_LOOSE: number > F.col("n_closed"), IS_HEADER: number == 0}).drop("n_closed")
 
-    large = files(lineSep="\n").where(~is_small)
-    if not large.isEmpty():
+    # A filter on paths would be tested again for every line. These names are a part of Spark's own listing.
+    if large_files := list_files(spark, locations).where(is_wanted & ~is_small).collect():
+        large = spark.read.text([literal_path(file.path) for file in large_files], lineSep="\n")
         lines = large.select(path, "_metadata.file_block_start", content).toDF("file_name", "block", "line")
         joined = records_from_lines(lines, source_table)
         records = records.unionByName(joined.withColumn(LAYOUT_KEY, F.col("file_name")))

@@ -55,7 +55,8 @@ def records_from_lines(lines: DataFrame, source_of: Callable[[Column], Column])
 def _with_fixed_blocks(lines: DataFrame) -> DataFrame:
     """The scan, planned once. Spark sizes blocks by its cores, which change as executors come and go."""
     spark, scan = lines.sparkSession, lines._jdf
-    return DataFrame(spark._jsparkSession.createDataFrame(scan.rdd(), scan.schema()), spark)
+    planned = scan.queryExecution().toRdd()
+    return DataFrame(spark._jsparkSession.internalCreateDataFrame(planned, scan.schema(), False), spark)
 
 
 def _edge_records(lines: DataFrame, summaries: DataFrame, plans: DataFrame) -> DataFrame:

@@ -37,9 +37,9 @@ def source_of(path: Column) -> Column:
     return F.regexp_replace(F.when(named_in(-1) != "", named_in(-1)).otherwise(named_in(-2)), ".*,.*", "")
 
 
-def list_files(spark: SparkSession, path: str) -> DataFrame:
+def list_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """The ``path`` of every file that is neither empty nor hidden by a leading ``_`` or ``.``."""
-    return spark.read.format("binaryFile").load(path, recursiveFileLookup=True).select("path")
+    return spark.read.format("binaryFile").load(paths, recursiveFileLookup=True).select("path")
 
 
 @dataclass(frozen=True)
