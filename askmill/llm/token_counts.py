@@ -16,7 +16,7 @@ from askmill.workspace import checkpoint
 
 CACHE_SCHEMA = "digest binary, n_tokens long"
 # Up to this many missing digests of 32 bytes are broadcast, so that only their texts are shuffled.
-FEW_MISSES = 1_000_000
+FEW_MISSES = 100_000
 
 
 def count_tokens(
