@@ -47,10 +47,10 @@ def read_records(
         split_records(content).alias("closed"),
         unclosed_lines(content).alias("unclosed"),
     )
-    records = cut.withColumns({"n_closed": F.size("closed"), "texts": F.concat("closed", "unclosed")}).select(
-        "file_name", "source_table", LAYOUT_KEY, "n_closed", F.posexplode("texts").alias("record_no", "csv_text")
-    )
-    number = F.col("record_no")
+    # From a plain explode Spark infers a filter for empty lists, which would cut every file twice more.
+    numbered, number = F.posexplode_outer("texts").alias("record_no", "csv_text"), F.col("record_no")
+    records = cut.withColumns({"n_closed": F.size("closed"), "texts": F.concat("closed", "unclosed")})
+    records = records.select("file_name", "source_table", LAYOUT_KEY, "n_closed", numbered).where(number.isNotNull())
     records = records.withColumns({IS_LOOSE: number > F.col("n_closed"), IS_HEADER: number == 0}).drop("n_closed")
 
     # A filter on paths would be tested again for every line. These names are a part of Spark's own listing.

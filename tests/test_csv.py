@@ -123,6 +123,14 @@ def test_any_number_of_small_files_loads_without_a_shuffle(spark, tmp_path):
     assert rows_of(loaded) == [("x", None)] * 100
 
 
+def test_a_small_file_is_cut_once_and_an_empty_one_has_no_records(spark, tmp_path):
+    for name, content in {"Badges.csv": "Name\nx\n", "Posts.csv": "", "Votes.csv": "\ufeff"}.items():
+        (tmp_path / name).write_text(content, encoding="utf-8")
+    records = read_records(spark, str(tmp_path)).select("source_table", "record_no", "csv_text")
+    assert not re.search(r"Condition : .*regexp_extract_all", plan_of(records))
+    assert_rows(records, [("Badges", 0, "Name"), ("Badges", 1, "x")])
+
+
 def test_a_file_belongs_to_the_source_in_its_name_or_its_folder(spark, tmp_path):
     root = tmp_path / "Users" / "export"
     (root / "Votes").mkdir(parents=True)
