@@ -1,17 +1,16 @@
 """Distances from a set of starting nodes, by breadth-first search."""
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from askmill.graph.links import Adjacency, answer_links, both_ways
+from askmill.operators.joins import HotKeys, lookup
 from askmill.operators.reshape import stack
 from askmill.plans.core import top_users_by_views
 from askmill.workspace import checkpoint, sized_checkpoint
 
-# Finished levels are gathered into one checkpoint this often, so that the plan stays small.
-_LEVELS_PER_CHECKPOINT = 32
+# After so many hops, the finished levels become one checkpoint and their nodes' links are dropped.
+_HOPS_PER_LEG = 10
 
 
 def hops_from_top_authors(posts: DataFrame, users: DataFrame, *, authors: int = 10) -> DataFrame:
@@ -24,23 +23,27 @@ def nearest_start(links: DataFrame, starts: DataFrame) -> DataFrame:
     """Each reachable ``node`` with its ``hops`` to the ``nearest`` start, the smallest on a tie.
 
     Links count in both directions. A neighbour of one level is therefore new unless it lies in that
-    level or the one before, and the search never has to consult all that it has visited.
+    level or the one before, and the search never has to consult all that it has visited. The links
+    of settled nodes are dropped on the way, so a long chain does not pay for the crowd it hangs from.
     """
-    frontier = sized_checkpoint(
-        starts.select("node", F.lit(0).alias("hops"), F.col("node").alias("nearest"))
-    )
-    levels, recent = [frontier], frontier
-    with Adjacency(checkpoint(both_ways(links).drop("weight"))) as adjacency:
-        for hops in count(1):
-            reached = adjacency.send(frontier).groupBy(F.col("target").alias("node"))
-            level = sized_checkpoint(
-                reached.agg(F.lit(hops).alias("hops"), F.min("nearest").alias("nearest")).join(
-                    recent, "node", "anti"
-                )
-            )
-            if level.isEmpty():
-                return stack(levels)
-            frontier, recent = level, frontier.union(level)
-            levels.append(level)
-            if len(levels) > _LEVELS_PER_CHECKPOINT:
-                levels = [checkpoint(stack(levels).hint("rebalance"))]
+    frontier = recent = sized_checkpoint(starts.select("node", F.lit(0).alias("hops"), F.col("node").alias("nearest")))
+    open_links, settled = checkpoint(both_ways(links).drop("weight")), []
+    hubs = HotKeys.of(open_links, ["source"])
+    while True:
+        levels = []
+        with Adjacency(open_links, hubs) as adjacency:
+            while len(levels) < _HOPS_PER_LEG:
+                levels.append(frontier)
+                frontier = _next_level(adjacency.send(frontier), recent)
+                if frontier.isEmpty():
+                    return stack([*settled, *levels])
+                recent = levels[-1].union(frontier)
+        settled.append(sized_checkpoint(stack(levels).hint("rebalance")))
+        spent = settled[-1].select(F.col("node").alias("source"))
+        open_links = sized_checkpoint(lookup(open_links, spent, ["source"], spread_by=["target"], how="anti", hot=hubs))
+
+
+def _next_level(sent: DataFrame, recent: DataFrame) -> DataFrame:
+    reached = sent.groupBy(F.col("target").alias("node"))
+    best = reached.agg((F.min("hops") + 1).alias("hops"), F.min("nearest").alias("nearest"))
+    return sized_checkpoint(best.join(recent, "node", "anti"))

@@ -11,7 +11,7 @@ from askmill.graph.authority import pagerank
 from askmill.graph.communities import louvain
 from askmill.graph.components import connected_components
 from askmill.graph.distances import nearest_start
-from askmill.graph.links import both_ways
+from askmill.graph.links import Adjacency, both_ways
 from askmill.plans.duckdb_sql import TOP_USERS_BY_VIEWS
 from askmill.registry import JOBS, JOBS_BY_PACKAGE
 from askmill.workspace import checkpoint
@@ -101,6 +101,20 @@ def test_the_middle_of_a_long_chain_goes_to_the_smaller_start(spark):
     assert_rows(reached, [*expected, (99, 0, 99)])
 
 
+def test_a_chain_is_followed_without_the_links_of_the_crowd_it_hangs_from(spark, as_if_huge, monkeypatch):
+    searched = []
+
+    def counted(links, hubs):
+        searched.append(links.count())
+        return Adjacency(links, hubs)
+
+    monkeypatch.setattr("askmill.graph.distances.Adjacency", counted)
+    crowd, chain = [(0, node, 1) for node in range(100, 600)], [(a, b, 1) for a, b in pairwise(range(13))]
+    reached = nearest_start(table(spark, LINKS, crowd + chain), table(spark, "node BIGINT", [(0,)]))
+    assert_rows(reached, [*((node, node, 0) for node in range(13)), *((node, 1, 0) for _, node, _ in crowd)])
+    assert searched == [1024, 5]
+
+
 def test_planted_communities_are_found_although_a_hub_links_them_all(spark, as_if_huge):
     dice = random.Random(2)
     groups = [range(first, first + 12) for first in (100, 200, 300, 400)]
