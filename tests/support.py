@@ -4,7 +4,7 @@ import importlib
 import importlib.util
 import io
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from contextlib import redirect_stdout
 from datetime import datetime
 from pathlib import Path
@@ -12,6 +12,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -88,6 +89,15 @@ def scanned_rows(collected: DataFrame) -> int:
     return below(collected._jdf.queryExecution().executedPlan())
 
 
+def lose_executor_state(spark: SparkSession) -> None:
+    """Make a local session forget what a lost executor takes with it: shuffle output and cached blocks."""
+    context = spark.sparkContext._jsc
+    env = context.sc().env()
+    env.mapOutputTracker().removeOutputsOnExecutor(env.executorId())
+    for cached in context.getPersistentRDDs().keySet():
+        env.blockManager().master().removeRdd(cached, True)
+
+
 def in_order(rows: Iterable[tuple]) -> list[tuple]:
     """Rows sorted by their exact values first and their floats last, with nulls first."""
 
@@ -108,6 +118,29 @@ def assert_rows(result: DataFrame, expected: Iterable[tuple], *, ordered: bool =
     assert len(actual) == len(expected)
 
 
+def assert_survives_losses(spark: SparkSession, job: Callable[[SparkSession, str], DataFrame], folder: str) -> None:
+    """The job gives its usual rows when executor state is lost after every step that computes something."""
+
+    def then_lose(step: Callable) -> Callable:
+        def disturbed(*args, **options):
+            result = step(*args, **options)
+            lose_executor_state(spark)
+            return result
+
+        return disturbed
+
+    calm = job(spark, folder)
+    expected = rows_of(calm)
+    with pytest.MonkeyPatch.context() as patch:
+        for owner, name in [(type(calm), "checkpoint"), (type(calm), "count"), (type(calm.write), "parquet")]:
+            patch.setattr(owner, name, then_lose(getattr(owner, name)))
+        result = job(spark, folder)
+    assert expected
+    assert_rows(result, expected)
+    lose_executor_state(spark)
+    assert_rows(result, expected)
+
+
 def duck(folder: Path | str) -> duckdb.DuckDBPyConnection:
     """A DuckDB session with a view of each table in the folder."""
     connection = duckdb.connect()
