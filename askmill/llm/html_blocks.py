@@ -14,6 +14,7 @@ _BLOCKS = _HEADINGS | set(
 )
 _EMPTY = set("area base br col embed hr img input link meta source track wbr".split())
 _FURNITURE = set("aside audio button canvas dialog footer form label menu nav select svg template video".split())
+_MAY_FRAME = {"article", "div", "form", "section", "table", "td", "tr"}
 _ENDED_BY_THE_NEXT = {"a", "dd", "dt", "li", "td", "th", "tr"}
 
 # Words in a class, id or role that mark the furniture of a page, and its article.
@@ -68,14 +69,24 @@ class _Element(NamedTuple):
     name: str
     block: str
     zone: Zone
+    number: int
+    characters_before: int
 
 
 def page_blocks(html: str) -> list[Block]:
     """The blocks in page order, in time linear in the page however broken its markup is.
 
-    Block elements and double line breaks end a block. Furniture leaves a block without text.
+    Block elements and double line breaks end a block. Furniture leaves a block without text. Some
+    sites wrap everything in a form, or in an element named after its sidebar. So a container that
+    holds a title and most of the page's text is a mere frame, and the page is read again knowing that.
     """
-    page, read = _Page(), 0
+    page = _read(html, set())
+    frames = {number for number, characters in page.titled_furniture if 2 * characters > page.characters}
+    return _read(html, frames).blocks if frames and not page.has_titled_article else page.blocks
+
+
+def _read(html: str, frames: set[int]) -> "_Page":
+    page, read = _Page(frames), 0
     for markup in _MARKUP.finditer(html):
         page.add_text(html[read : markup.start()])
         read = markup.end()
@@ -84,14 +95,20 @@ def page_blocks(html: str) -> list[Block]:
         elif markup["name"]:
             page.open(markup["name"].lower(), markup["rest"].lower())
     page.add_text(html[read:])
-    page.end_block()
-    return page.blocks
+    page.end()
+    return page
 
 
 class _Page:
-    def __init__(self):
+    def __init__(self, frames: set[int]):
         self.blocks: list[Block] = []
-        self._elements = [_Element("", "", Zone.PAGE)]
+        self.characters = 0
+        # The number and the characters of each container that looks like furniture but holds a title.
+        self.titled_furniture: list[tuple[int, int]] = []
+        self.has_titled_article = False
+        self._frames = frames
+        self._opened = self._last_title = 0
+        self._elements = [_Element("", "", Zone.PAGE, 0, 0)]
         self._open = Counter()
         self._parts: list[str] = []
         self._linked = 0
@@ -99,6 +116,7 @@ class _Page:
         self._shared_depth = 0
 
     def add_text(self, raw: str) -> None:
+        self.characters += len(raw.strip())
         if raw and self._elements[-1].zone is not Zone.FURNITURE:
             text = unescape(_LONG_NUMBER.sub(r"&#\1", raw))
             self._parts.append(text)
@@ -120,10 +138,18 @@ class _Page:
         if name in _EMPTY or is_anchor or (name == "svg" and attributes.endswith("/")):
             return
         outer = self._elements[-1]
-        zone = _zone(name, attributes, outer.zone)
+        self._opened += 1
+        if self._opened in self._frames:
+            zone = _zone("div" if name == "form" else name, "", outer.zone)
+        else:
+            zone = _zone(name, attributes, outer.zone)
+        if name == "h1":
+            self._last_title = self._opened
+            self.has_titled_article |= zone in (Zone.MAIN, Zone.ARTICLE)
         if name in _BLOCKS and zone is Zone.FURNITURE and outer.zone is Zone.PAGE:
             self._add_block("", 0.0, name, zone)
-        self._elements.append(_Element(name, name if name in _BLOCKS else outer.block, zone))
+        block = name if name in _BLOCKS else outer.block
+        self._elements.append(_Element(name, block, zone, self._opened, self.characters))
         self._open[name] += 1
 
     def close(self, name: str) -> None:
@@ -131,7 +157,7 @@ class _Page:
             self.end_block()
         still_open = self._open[name] - 1
         while self._open[name] > still_open >= 0:
-            self._open[self._elements.pop().name] -= 1
+            self._leave()
         self._shared_depth = min(self._shared_depth, len(self._elements))
 
     def end_block(self) -> None:
@@ -141,6 +167,17 @@ class _Page:
                 self._add_block(text, self._linked / len(text), inner.block, inner.zone)
             self._parts, self._linked, self._after_break = [], 0, False
 
+    def end(self) -> None:
+        self.end_block()
+        while len(self._elements) > 1:
+            self._leave()
+
+    def _leave(self) -> None:
+        left = self._elements.pop()
+        self._open[left.name] -= 1
+        if left.number < self._last_title and left.zone is Zone.FURNITURE and left.name in _MAY_FRAME:
+            self.titled_furniture.append((left.number, self.characters - left.characters_before))
+
     def _add_block(self, text: str, link_density: float, element: str, zone: Zone) -> None:
         self.blocks.append(Block(text, link_density, element, zone, self._shared_depth))
         self._shared_depth = len(self._elements)

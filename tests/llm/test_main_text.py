@@ -64,6 +64,26 @@ def test_the_section_of_the_title_keeps_its_odd_paragraphs_and_leaves_other_pros
     assert main_text(page) == ["Title", "Short.", FIRST, KEYWORDS.strip(), "End."]
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<form id=page><article>{}</article>{}</form>",
+        "<form><div class=content-sidebar-wrap><article>{}</article>{}",
+        "<article class='post comments-open'>{}</article>{}",
+    ],
+    ids=["form", "two unclosed frames", "article named after its comments"],
+)
+def test_a_frame_around_the_page_is_no_furniture(layout):
+    article = paragraphs("<h1>Title</h1>", FIRST, f"<form><p>{MEDIUM}</p></form>", SECOND)
+    page = LINKS + layout.format(article, f"<div class=sidebar><h1>More</h1><p>{OTHER}</p></div>")
+    assert main_text(page) == ["Title", FIRST, SECOND]
+
+
+def test_long_titled_comments_beside_an_article_are_no_frame():
+    comments = f"<section class=comments><h1>Comments</h1><article>{paragraphs(SECOND, OTHER)}</article></section>"
+    assert main_text(f"<article><h1>Title</h1><p>{MEDIUM}</article>{comments}") == ["Title", MEDIUM]
+
+
 def test_an_unmarked_lead_does_not_displace_the_body():
     assert main_text(f"<div><h1>Title</h1><p>Lead.</div><div><p>{FIRST}</div>") == ["Title", "Lead.", FIRST]
 
@@ -91,7 +111,7 @@ def test_any_soup_gives_trimmed_blocks(parts):
     assert all(text and text == " ".join(text.split()) for text in main_text("".join(parts)))
 
 
-@pytest.mark.parametrize("piece", ["<div>", "<a href='", "<script ", "<!--", "<b></p>", "<"])
+@pytest.mark.parametrize("piece", ["<div>", "<a href='", "<script ", "<!--", "<b></p>", "<", "<form><h1>x"])
 def test_hostile_markup_takes_linear_time(piece):
     start = time.process_time()
     main_text(piece * 100_000)
