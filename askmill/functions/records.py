@@ -17,10 +17,9 @@ _FIELD_CONTENT = rf'\G"?+((?<="){_INSIDE_QUOTES}|[^",]*+)"?+,'
 # Finding where records end is lenient: only a quote at the start of a field opens it, so a
 # misplaced quote spoils its own record and not the rest of the file.
 _ANY_FIELD = rf'(?:"{_INSIDE_QUOTES}"|(?!"))[^,\n]*+'
-_CLOSED_RECORD = rf"(?!\z)({_ANY_FIELD}(?:,{_ANY_FIELD})*+)(?:\n|\z)"
+_CLOSED_RECORD = rf"{_ANY_FIELD}(?:,{_ANY_FIELD})*+(?=\n|\z)"
 _ORDER_MARK = r"(?:\A\x{FEFF})?+"
-_RECORD = rf"\G{_ORDER_MARK}{_CLOSED_RECORD}"
-_UNCLOSED_TAIL = rf"(?s)\A{_ORDER_MARK}(?:{_CLOSED_RECORD})*+(.*+)"
+_RECORD = rf"\G{_ORDER_MARK}(?!\z)({_CLOSED_RECORD}|(?s:.*+))\n?"
 _LINE = r"\G(?!\z)([^\n]*+)\n?"
 _ENDS_IN_QUOTES = rf'\A(?:{_ANY_FIELD},)*+"{_INSIDE_QUOTES}\z'
 
@@ -39,14 +38,14 @@ def field_text(field: Column) -> Column:
 
 
 def split_records(content: Column) -> Column:
-    """The records of a whole file, from after a byte order mark up to a quote that never closes."""
+    """The records of a whole file, after any byte order mark. A quote that never closes takes the rest."""
     return F.regexp_extract_all(content, F.lit(_RECORD), 1)
 
 
-def unclosed_lines(content: Column) -> Column:
-    """The physical lines of a whole file that follow its ``split_records``."""
-    tail = F.when(content.contains('"'), F.regexp_extract(content, _UNCLOSED_TAIL, 2)).otherwise("")
-    return F.regexp_extract_all(tail, F.lit(_LINE), 1)
+def split_if_unclosed(record: Column) -> Column:
+    """The physical lines of a record whose quote never closes, or else just the record."""
+    lines = F.regexp_extract_all(record, F.lit(_LINE), 1)
+    return F.when(record.rlike(_ENDS_IN_QUOTES), lines).otherwise(F.array(record))
 
 
 def first_record(content: Column) -> Column:

@@ -1,11 +1,11 @@
 """Folders of CSV files: cutting them into numbered records, and writing tables as such files."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from askmill.functions.records import first_record, split_records, unclosed_lines, without_line_end
+from askmill.functions.records import first_record, split_if_unclosed, split_records, without_line_end
 from askmill.sources.csv_lines import records_from_lines
 from askmill.sources.export_files import CSV_FILES, has_ending, list_files, source_of
 from askmill.sources.folders import literal_path
@@ -13,6 +13,8 @@ from askmill.sources.schemas import IS_HEADER, IS_LOOSE, LAYOUT_KEY, header_name
 
 WHOLE_FILE_BYTES = 16 * 1024 * 1024
 
+_NO_RECORDS = ["", "\N{BYTE ORDER MARK}"]
+
 
 def read_records(
     spark: SparkSession,
@@ -40,18 +42,8 @@ def read_records(
     is_small = (F.col("_metadata.file_size") <= whole_file_bytes) & ~has_ending(path, [".gz", ".bz2"])
 
     contents = spark.read.text(locations, wholetext=True, recursiveFileLookup=True).where(is_wanted & is_small)
-    cut = contents.select(
-        path.alias("file_name"),
-        source_table(path).alias("source_table"),
-        F.md5(first_record(content)).alias(LAYOUT_KEY),
-        split_records(content).alias("closed"),
-        unclosed_lines(content).alias("unclosed"),
-    )
-    # From a plain explode Spark infers a filter for empty lists, which would cut every file twice more.
-    numbered, number = F.posexplode_outer("texts").alias("record_no", "csv_text"), F.col("record_no")
-    records = cut.withColumns({"n_closed": F.size("closed"), "texts": F.concat("closed", "unclosed")})
-    records = records.select("file_name", "source_table", LAYOUT_KEY, "n_closed", numbered).where(number.isNotNull())
-    records = records.withColumns({IS_LOOSE: number > F.col("n_closed"), IS_HEADER: number == 0}).drop("n_closed")
+    files = contents.where(~F.col("value").isin(_NO_RECORDS)).select(path, content).toDF("file_name", "content")
+    records = _records_from_contents(files, source_table)
 
     # A filter on paths would be tested again for every line. These names are a part of Spark's own listing.
     if large_files := list_files(spark, locations).where(is_wanted & ~is_small).collect():
@@ -62,7 +54,7 @@ def read_records(
 
     return records.select(
         "file_name",
-        number.cast("bigint"),
+        F.col("record_no").cast("bigint"),
         "source_table",
         without_line_end(F.col("csv_text")).alias("csv_text"),
         LAYOUT_KEY,
@@ -83,3 +75,22 @@ def write_csv(rows: DataFrame, folder: str, *, records_per_file: int = 100_000)
         timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
         maxRecordsPerFile=records_per_file,
     ).csv(folder)
+
+
+def _records_from_contents(files: DataFrame, source_table: Callable[[Column], Column]) -> DataFrame:
+    """The numbered records of each ``file_name`` and its whole ``content``.
+
+    Headers form a branch of their own, so that Spark cuts no file when only they are asked for.
+    """
+    content, pieces, number = F.col("content"), F.col("pieces"), F.col("record_no")
+    headed = files.withColumns({"source_table": source_table(F.col("file_name")), "first": first_record(content)})
+    headed, own = headed.withColumn(LAYOUT_KEY, F.md5("first")), ["file_name", "source_table", LAYOUT_KEY]
+    headers = headed.select(*own, F.lit(0).alias("record_no"), split_if_unclosed(F.col("first"))[0].alias("csv_text"))
+
+    last_no = F.size(pieces) - 1
+    texts = F.concat(F.slice(pieces, 1, last_no), split_if_unclosed(pieces[last_no]))
+    cut = headed.select(*own, split_records(content).alias("pieces")).withColumn("last_no", last_no)
+    # Were the texts a named column, Spark would infer a filter for empty lists and cut each file twice more.
+    data = cut.select(*own, "last_no", F.posexplode(texts).alias("record_no", "csv_text")).where(number > 0)
+    data = data.withColumns({IS_LOOSE: number > F.col("last_no"), IS_HEADER: F.lit(False)}).drop("last_no")
+    return headers.withColumns({IS_LOOSE: F.lit(False), IS_HEADER: F.lit(True)}).unionByName(data)

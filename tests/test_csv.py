@@ -52,8 +52,9 @@ def test_files_are_cut_into_records_wherever_their_blocks_end(spark, tmp_path, m
     dice = random.Random(3)
     pieces = ['"', '"', '""', ",", ",", "\n", "\n", "\r\n", "a", "é"]
     expected = []
-    for number in range(12):
-        content = "".join(dice.choices(pieces, k=dice.randint(1, 200)))
+    contents = ["".join(dice.choices(pieces, k=dice.randint(1, 200))) for _ in range(12)]
+    odd_starts = ["only", "\n", "\nx", '"', '"open\n\nx\n', '"two\nlines"\nx', 'a\n"', 'a\n"b""\n']
+    for number, content in enumerate(contents + odd_starts):
         (tmp_path / f"{number}.csv").write_bytes(content.encode())
         expected += [(f"file:{tmp_path}/{number}.csv", *pair) for pair in enumerate(split_by_hand(content))]
     tiny = {"spark.sql.files.maxPartitionBytes": "40", "spark.sql.execution.arrow.maxRecordsPerBatch": "3"}
@@ -126,9 +127,12 @@ def test_any_number_of_small_files_loads_without_a_shuffle(spark, tmp_path):
 def test_a_small_file_is_cut_once_and_an_empty_one_has_no_records(spark, tmp_path):
     for name, content in {"Badges.csv": "Name\nx\n", "Posts.csv": "", "Votes.csv": "\ufeff"}.items():
         (tmp_path / name).write_text(content, encoding="utf-8")
-    records = read_records(spark, str(tmp_path)).select("source_table", "record_no", "csv_text")
-    assert not re.search(r"Condition : .*regexp_extract_all", plan_of(records))
-    assert_rows(records, [("Badges", 0, "Name"), ("Badges", 1, "x")])
+    records = read_records(spark, str(tmp_path))
+    branches = records.where("is_header"), records.where("record_no != 0")
+    cut = r"regexp_extract_all\((?:content#|invoke\(value#)"
+    assert [len(re.findall(cut, plan_of(branch))) for branch in branches] == [0, 1]
+    assert [plan_of(branch).count(") Scan text") for branch in branches] == [1, 1]
+    assert_rows(records.select("source_table", "record_no", "csv_text"), [("Badges", 0, "Name"), ("Badges", 1, "x")])
 
 
 def test_a_file_belongs_to_the_source_in_its_name_or_its_folder(spark, tmp_path):
