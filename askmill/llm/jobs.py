@@ -95,8 +95,10 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the mix takes from every document, beside its source's size and target."""
     docs = read_table(spark, folder, "documents")
-    sized = checkpoint(docs.select("doc_id", "source", mixing.word_count().alias("size")))
-    drawn = mixing.draw_copies(sized, mixing_rates(mixing.source_sizes(sized, "size")))
+    sized = checkpoint(
+        docs.select("doc_id", "source", mixing.word_count().alias("size"), mixing.draw_key().alias("draw_key"))
+    )
+    drawn = mixing.draw_copies(sized, mixing_rates(mixing.source_sizes(sized, "size")), by="draw_key")
     taken = (F.col("document.size") * F.col("copies")).alias("taken")
     return drawn.select("document.doc_id", "document.size", "source_size", "target", taken, "source", "copies")
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from askmill.functions.chance import chance
-from askmill.functions.columns import ColumnOrName, or_zero
+from askmill.functions.columns import ColumnOrName, as_column, or_zero
 from askmill.llm.texts import WORD
 from askmill.operators.joins import lookup_measured
 from askmill.operators.running import number_rows, running_totals
@@ -25,6 +25,11 @@ def word_count(text: ColumnOrName = "text") -> Column:
     return or_zero(F.regexp_count(text, F.lit(WORD))).cast("long")
 
 
+def draw_key() -> Column:
+    """What decides a document's draw: its id, or without one a hash of its text."""
+    return F.coalesce("doc_id", F.xxhash64("text"))
+
+
 def source_sizes(docs: DataFrame, size: ColumnOrName | None = None) -> DataFrame:
     """Each ``source``, null being one, with its ``source_size``: its words, or its sum of ``size``."""
     total = F.sum(word_count() if size is None else size)
@@ -59,28 +64,30 @@ def repetition_rates(weighted: DataFrame, *, share: float = 1.0, most_repeats: i
     return sources.select("source", size, target.alias("target"), or_zero(F.try_divide(target, size)).alias("rate"))
 
 
-def draw_copies(docs: DataFrame, rates: DataFrame, *, seed: int = 0) -> DataFrame:
+def draw_copies(docs: DataFrame, rates: DataFrame, *, by: ColumnOrName | None = None, seed: int = 0) -> DataFrame:
     """Every row as a struct ``document``, its source's columns from ``rates``, and its ``copies``.
 
     A document gets the whole part of its rate, and one more copy with a probability equal to the
-    fraction. A hash of ``doc_id`` and the seed decides, so reruns and retried tasks agree, and rows
-    with equal ids, null too, share a draw. A source that ``rates`` lacks gets no copies.
+    fraction. A hash of the seed and ``by``, by default the ``draw_key``, decides. So reruns and retried
+    tasks agree, rows with equal ids share a draw, and rows without an id share one only with equal
+    texts. A source that ``rates`` lacks gets no copies.
     """
     # Wrapped in a struct, a null source equals itself.
     key = F.struct("source").alias("key")
-    rows = docs.select(key, "doc_id", F.struct("*").alias("document"))
-    rated = lookup_measured(rows, rates.select(key, "*"), ["key"], spread_by=["doc_id"], how="left")
+    lot = draw_key() if by is None else as_column(by)
+    rows = docs.select(key, lot.alias("lot"), F.struct("*").alias("document"))
+    rated = lookup_measured(rows, rates.select(key, "*"), ["key"], spread_by=["lot"], how="left")
     rate = or_zero("rate")
-    copies = F.floor(rate) + (chance("doc_id", seed) < rate - F.floor(rate)).cast("int")
+    copies = F.floor(rate) + (chance("lot", seed) < rate - F.floor(rate)).cast("int")
     return rated.select("document", *rates.columns, copies.cast("int").alias("copies"))
 
 
-def mix_documents(docs: DataFrame, rates: DataFrame, *, seed: int = 0) -> DataFrame:
+def mix_documents(docs: DataFrame, rates: DataFrame, *, by: ColumnOrName | None = None, seed: int = 0) -> DataFrame:
     """The rows of ``docs`` with all their columns, each as often as ``draw_copies`` decides.
 
     Null and empty texts weigh nothing but are repeated at their source's rate like any other.
     """
-    drawn = draw_copies(docs, rates, seed=seed)
+    drawn = draw_copies(docs, rates, by=by, seed=seed)
     return drawn.select("document", F.explode(F.array_repeat(F.lit(0), "copies"))).select("document.*")
 
 

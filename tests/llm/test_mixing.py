@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from askmill.llm import duckdb_sql, jobs, mixing
-from tests.llm.corpus import ODD_ROWS, words_of
+from tests.llm.corpus import ODD_ROWS, documents, words_of
 from tests.support import assert_matches_sql, assert_rows, plan_of, rows_of, table
 
 SIZES = "source STRING, source_size BIGINT"
@@ -46,17 +46,24 @@ def test_named_weights_leave_other_sources_out_and_never_exceed_the_repeats(spar
 def test_copies_follow_the_rate_whatever_the_partitioning(spark, request):
     rates = table(spark, "source STRING, rate DOUBLE", [("0", 0.25), ("1", 2.6), ("2", 3.0)])
     docs = spark.range(16_000).select(F.col("id").alias("doc_id"), (F.col("id") % 4).cast("string").alias("source"))
+    docs = docs.withColumn("text", F.lit("one"))
     mixed = mixing.mix_documents(docs, rates)
     assert not re.search("Python|Arrow|Pandas|hashpartitioning", plan_of(mixed))
     copies = Counter(rows_of(mixed))
     for source, rate in [*rows_of(rates), ("3", 0)]:
-        own = [copies[doc_id, source] for doc_id in range(int(source), 16_000, 4)]
+        own = [copies[doc_id, source, "one"] for doc_id in range(int(source), 16_000, 4)]
         assert set(own) == {math.floor(rate), math.ceil(rate)} and sum(own) / len(own) == pytest.approx(rate, abs=0.03)
     assert Counter(rows_of(mixing.mix_documents(docs, rates, seed=1))) != copies
     request.getfixturevalue("as_if_huge")
     assert Counter(rows_of(mixing.mix_documents(docs.repartition(5), rates))) == copies
 
 
+def test_documents_without_ids_are_drawn_one_by_one(spark):
+    docs = documents(spark, [(None, f"text {number}", "web") for number in range(4_000)])
+    rates = table(spark, "source STRING, rate DOUBLE", [("web", 0.5)])
+    assert mixing.mix_documents(docs, rates).count() == pytest.approx(2_000, abs=120)
+
+
 def test_odd_rows_are_sized_and_repeated_with_all_their_columns(odd_docs):
     sizes, expected = mixing.source_sizes(odd_docs), Counter()
     for _, text, source in ODD_ROWS:
