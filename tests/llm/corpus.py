@@ -15,7 +15,7 @@ DOCUMENTS = "doc_id BIGINT, text STRING, source STRING"
 CLASHING = (
     "score label terms digest n_tokens n_bytes held_out block rank distance pivot shard floor token_ids "
     "fingerprint identity leader position size key document copies rate weight col labels _lane _text a.b "
-    "count one_stays lot draw_key"
+    "count lot draw_key"
 ).split()
 
 _SYLLABLES = "an ble ed er ing ly nd on or re st the ti é ñ".split()

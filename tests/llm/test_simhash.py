@@ -74,7 +74,10 @@ def test_odd_rows_are_grouped(odd_docs, request, settings):
     assert_rows(near_duplicate_groups(odd_docs), expected)
 
 
-def test_one_row_of_each_group_stays_with_all_its_columns(odd_docs):
+@pytest.mark.parametrize("settings", [[], ["as_if_huge"]], ids=["small", "as if huge"])
+def test_one_row_of_each_group_stays_with_all_its_columns(odd_docs, request, settings):
+    for name in settings:
+        request.getfixturevalue(name)
     rows, kept = rows_of(odd_docs), drop_near_duplicates(odd_docs)
     assert kept.dtypes == odd_docs.dtypes
     assert_rows(kept, [rows[place] for place in (0, 3, 4, 7, 8, 9, 10, 11)])
