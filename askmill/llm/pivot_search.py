@@ -4,6 +4,8 @@ Every vector is keyed by its nearest pivot and its distance from it. In that ord
 into thin annuli and into shards of even size, so a crowd of copies spans many shards. A query first
 searches the shard where it would be stored. Its k-th best score there is a floor, and it then goes
 only to those other shards whose ceiling reaches the floor. Queries are shuffled, never broadcast.
+Vectors travel and are stored in the narrowest integers that hold them, which makes both the shards
+fewer and each copy of a query smaller.
 
 How much is skipped depends on the data: much for clustered vectors, and next to nothing for vectors
 spread evenly over many dimensions, where this becomes a blocked scan. Results are exact either way.
@@ -19,7 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from askmill.functions.columns import ColumnOrName
+from askmill.functions.columns import ColumnOrName, or_zero
 from askmill.llm.annuli import LOWEST, Annuli, as_matrix, distances, energies, search
 from askmill.llm.texts import Batches, map_batches
 from askmill.operators.joins import HotKeys
@@ -34,6 +36,7 @@ _QUERIES_AT_ONCE = 1_024
 _ROUTES_AT_ONCE = 100_000
 _ANNULI = "pivot long, inner double, outer double, energy double, ids array<long>, vectors binary"
 _HITS = "query_id long, vec_id long, score long"
+_INTEGERS_BY_BYTES = {1: "tinyint", 2: "smallint", 4: "int", 8: "bigint"}
 
 
 def quantised(embedding: ColumnOrName, scale: float) -> Column:
@@ -62,7 +65,8 @@ class PivotIndex:
         with zeros, repeated rows are separate candidates, and further columns are ignored.
         """
         spark, rows = vectors.sparkSession, _usable(vectors)
-        count, width = rows.agg(F.count("*"), F.greatest(F.max(F.size("vector")), F.lit(1))).first()
+        count, width, component_bytes = _measure(rows)
+        rows = _narrowed(rows, component_bytes)
         # Thinning first keeps the tasks from each sending a full sample of their own.
         thinned = rows.sample(min((2 * sample_rows + 100) / max(count, 1), 1.0), seed=0)
         sample = top_k(thinned, sample_rows, [F.xxhash64("vec_id")]).toArrow()
@@ -75,12 +79,12 @@ class PivotIndex:
                 yield keyed.append_column("distance", pa.array(apart.min(axis=1)))
 
         key = ["pivot", "distance", "vec_id", "copy"]
-        keyed = map_batches(rows, add_keys, "vec_id long, vector array<long>, pivot long, distance double")
+        keyed = map_batches(rows, add_keys, f"{rows.schema.toDDL()}, pivot long, distance double")
         # Numbering the rows lets even a crowd of repeated ones span several shards.
         keyed = checkpoint(keyed.withColumn("copy", F.monotonically_increasing_id()))
-        shards = max(math.ceil(count * width * 8 / shard_bytes), spark.sparkContext.defaultParallelism)
+        shards = max(math.ceil(count * width * component_bytes / shard_bytes), spark.sparkContext.defaultParallelism)
         ordered = keyed.repartitionByRange(shards, *key).sortWithinPartitions(*key)
-        cut = map_batches(ordered, lambda batches: (_cut_annuli(batch, width) for batch in batches), _ANNULI)
+        cut = map_batches(ordered, lambda parts: (_cut_annuli(part, width, component_bytes) for part in parts), _ANNULI)
         annuli = written(cut.withColumn("shard", F.spark_partition_id()), fresh_folder(spark, "annuli"))
 
         ranges = [F.min("inner").alias("inner"), F.max("outer").alias("outer"), F.max("energy").alias("energy")]
@@ -94,8 +98,10 @@ class PivotIndex:
         id. Of queries that share an id, the one with the smallest vector counts. Scores are exact,
         but stop at the limits of a 64-bit integer. An empty index or no queries give no rows.
         """
-        once = _usable(queries).groupBy(F.col("vec_id").alias("query_id")).agg(F.min("vector").alias("vector"))
-        homed = checkpoint(self._route(once.withColumn("floor", F.lit(LOWEST)), _home_shards))
+        by_id = _usable(queries).groupBy(F.col("vec_id").alias("query_id"))
+        once = checkpoint(by_id.agg(F.min("vector").alias("vector")).withColumn("floor", F.lit(LOWEST)))
+        *_, component_bytes = _measure(once)
+        homed = checkpoint(self._route(_narrowed(once, component_bytes), _home_shards))
         at_home = checkpoint(self._probe(homed, k))
         floors = at_home.groupBy("query_id").agg(F.when(F.count("*") == k, F.min("score")).alias("kth"))
         raised = homed.join(floors, "query_id", "left").withColumn("floor", F.coalesce("kth", "floor"))
@@ -117,7 +123,8 @@ class PivotIndex:
                     copies = part.select(["query_id", "vector", "floor"]).take(rows)
                     yield copies.append_column("shard", pa.array(targets, pa.int32()))
 
-        return map_batches(queries, send, "query_id long, vector array<long>, floor long, shard int")
+        vector_type = dict(queries.dtypes)["vector"]
+        return map_batches(queries, send, f"query_id long, vector {vector_type}, floor long, shard int")
 
     def _probe(self, routed: DataFrame, k: int) -> DataFrame:
         """Each query's ``k`` best hits that reach its floor, in each shard that it was routed to."""
@@ -138,6 +145,18 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return rows.where(F.isnotnull("vec_id") & F.forall("vector", lambda x: x.isNotNull()))
 
 
+def _measure(rows: DataFrame) -> tuple[int, int, int]:
+    """How many vectors there are, their greatest length, and the bytes that each component needs."""
+    extremes = F.min(F.array_min("vector")), F.max(F.array_max("vector"))
+    count, width, least, most = rows.agg(F.count("*"), F.max(F.size("vector")), *map(or_zero, extremes)).first()
+    bits = max(most, ~least).bit_length() + 1
+    return count, width or 1, min(size for size in _INTEGERS_BY_BYTES if 8 * size >= bits)
+
+
+def _narrowed(rows: DataFrame, component_bytes: int) -> DataFrame:
+    return rows.withColumn("vector", F.col("vector").cast(f"array<{_INTEGERS_BY_BYTES[component_bytes]}>"))
+
+
 def _place_pivots(sample: np.ndarray, count: int) -> np.ndarray:
     """Move the first distinct vectors towards the centres of clusters. Any pivots give exact results."""
     firsts = np.sort(np.unique(sample, axis=0, return_index=True)[1])
@@ -148,9 +167,9 @@ def _place_pivots(sample: np.ndarray, count: int) -> np.ndarray:
     return pivots
 
 
-def _cut_annuli(ordered: pa.RecordBatch, width: int) -> pa.RecordBatch:
+def _cut_annuli(ordered: pa.RecordBatch, width: int, component_bytes: int) -> pa.RecordBatch:
     ids, pivot, distance = (ordered[name].to_numpy() for name in ("vec_id", "pivot", "distance"))
-    vectors = as_matrix(ordered["vector"], width)
+    vectors = as_matrix(ordered["vector"], width).astype(f"<i{component_bytes}")
     starts = np.flatnonzero((np.arange(len(pivot)) - np.searchsorted(pivot, pivot)) % _ANNULUS_ROWS == 0)
     return pa.record_batch(
         {
@@ -164,6 +183,10 @@ def _cut_annuli(ordered: pa.RecordBatch, width: int) -> pa.RecordBatch:
     )
 
 
+def _stored_vectors(stored: pa.Buffer, count: int, width: int) -> np.ndarray:
+    return np.frombuffer(stored, f"<i{stored.size // (count * width)}").reshape(count, width)
+
+
 def _home_shards(ranges: Annuli, shards: np.ndarray, queries: pa.RecordBatch) -> tuple:
     to_pivot, gap = ranges.reach(as_matrix(queries["vector"], ranges.pivots.shape[1]))
     return np.arange(queries.num_rows), shards[np.argmin(to_pivot + gap, axis=1)]
@@ -179,7 +202,7 @@ def _other_shards(ranges: Annuli, shards: np.ndarray, queries: pa.RecordBatch) -
 def _search_shard(queries: pa.Table, annuli: pa.Table, pivots: np.ndarray, k: int) -> pa.Table:
     width, hits = pivots.shape[1], [np.empty((0, 3), np.int64)]
     members = [
-        (ids.values.to_numpy(), np.frombuffer(vectors.as_buffer(), np.int64).reshape(-1, width))
+        (ids.values.to_numpy(), _stored_vectors(vectors.as_buffer(), len(ids), width))
         for ids, vectors in zip(annuli["ids"], annuli["vectors"])
     ]
     for start in range(0, queries.num_rows, _QUERIES_AT_ONCE):

@@ -50,6 +50,14 @@ def test_odd_rows_are_searched(spark, large):
     assert_rows(PivotIndex.build(rows).top_k(rows, 10), plain_top_k(usable, dict(usable).items(), 10))
 
 
+@pytest.mark.parametrize("least, most, size", [(-128, 127, 1), (-128, 128, 2), (-(2**15) - 1, 0, 4)])
+def test_vectors_are_stored_narrow_and_still_answer_wider_queries(spark, least, most, size):
+    rows, queries = [(1, [least, most]), (2, [most, most]), (3, [least, least])], [(7, [2**40, -3]), (8, [least, 1])]
+    index = PivotIndex.build(table(spark, VECTORS, rows))
+    assert_rows(index.annuli.selectExpr("sum(length(vectors))"), [(6 * size,)])
+    assert_rows(index.top_k(table(spark, VECTORS, queries), 2), plain_top_k(rows, queries, 2))
+
+
 def test_an_empty_index_or_no_queries_give_no_rows(spark):
     some, none = table(spark, VECTORS, [(1, [1])]), table(spark, VECTORS, [])
     assert PivotIndex.build(none).top_k(some, 3).isEmpty()
