@@ -1,11 +1,31 @@
 """Randomness that a retried task repeats exactly."""
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from askmill.functions.columns import ColumnOrName
 
+_XXH64_PRIMES = (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5)
+_XXH64_SEED = 42
+
 
 def chance(key: ColumnOrName, seed: int) -> Column:
     """A number in [0, 1) that is fixed by the key and the seed, and evenly spread over keys."""
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed).cast("bigint"), key), 11) / 2**53
+
+
+def chances(keys: np.ndarray, seed: int) -> np.ndarray:
+    """The ``chance`` of each of an array's 64-bit integers, for use inside a task."""
+    start = _xxhash64(np.array([seed], np.int64), np.array([_XXH64_SEED], np.uint64))
+    return (_xxhash64(keys, start) >> 11) / 2**53
+
+
+def _xxhash64(values: np.ndarray, seed: np.ndarray) -> np.ndarray:
+    first, second, third, fourth, fifth = _XXH64_PRIMES
+    mixed = values.view(np.uint64) * second
+    mixed = (seed + fifth + 8) ^ ((mixed << 31 | mixed >> 33) * first)
+    mixed = (mixed << 27 | mixed >> 37) * first + fourth
+    mixed = (mixed ^ mixed >> 33) * second
+    mixed = (mixed ^ mixed >> 29) * third
+    return mixed ^ mixed >> 32

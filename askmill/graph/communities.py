@@ -6,34 +6,22 @@ does not let a few very active users pull everybody into one community.
 """
 
 import logging
-from collections.abc import Callable
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from askmill.functions.chance import chance
 from askmill.functions.columns import or_zero
-from askmill.graph.links import (
-    Adjacency,
-    answer_links,
-    both_ways,
-    follow_labels,
-    merge_by_label,
-    name_groups,
-    self_links,
-    with_end_labels,
-)
-from askmill.operators.joins import HotKeys, lookup, with_group_totals
-from askmill.operators.ranking import best_by
+from askmill.graph.blocks import Blocks
+from askmill.graph.links import answer_links, both_ways, follow_labels, merge_by_label, name_groups, with_end_labels
+from askmill.graph.sweeps import Assessment, Draw, Sweeps
+from askmill.operators.joins import HotKeys, lookup
 from askmill.workspace import checkpoint, single_value, sized_checkpoint
 
 log = logging.getLogger(__name__)
 
 # If all nodes moved at once, neighbours would swap communities for ever.
 _MOVING_SHARE = 0.6
-# A node stays unless another community is better by more than rounding, relative to its degree.
-_ROUNDING = 1e-9
 
 
 def user_communities(posts: DataFrame, *, seed: int = 0) -> DataFrame:
@@ -61,7 +49,7 @@ def louvain(links: DataFrame, *, seed: int = 0) -> DataFrame:
     """Each ``node`` of the checkpointed two-way links with the ``label`` of its community.
 
     A level sweeps for as long as modularity rises. The search ends at a level that cannot raise it,
-    which is when no two communities would be better off as one.
+    which is when no two communities would be better off as one. Nodes and weights are integers.
     """
     total_weight = single_value(links, F.sum("weight"))
     nodes = _node_weights(links)
@@ -72,7 +60,7 @@ def louvain(links: DataFrame, *, seed: int = 0) -> DataFrame:
     for level in count():
         # No node has more links, and no community more members, than there are nodes.
         hubs = HotKeys.of(links, ["source"], size=size)
-        labels = _move_nodes(nodes, links, hubs, size, total_weight, hash((seed, level)))
+        labels = _move_nodes(nodes, links, hubs, total_weight, hash((seed, level)))
         if labels is None:
             return members
         members = sized_checkpoint(follow_labels(members, labels, HotKeys.of(members, ["label"], size=users)))
@@ -88,59 +76,34 @@ def _node_weights(links: DataFrame) -> DataFrame:
     return checkpoint(per_node.agg(F.sum("weight").alias("degree"), inside.alias("inside")))
 
 
-def _move_nodes(
-    nodes: DataFrame, links: DataFrame, hubs: HotKeys, size: int, total_weight: int, seed: int
-) -> DataFrame | None:
+def _move_nodes(nodes: DataFrame, links: DataFrame, hubs: HotKeys, total_weight: int, seed: int) -> DataFrame | None:
     """Start each node alone, and return the labels that moving reaches; None if no move gains."""
-    is_own, degree = F.col("source") == F.col("target"), F.col("degree")
-    between = links.where(~is_own).unionByName(self_links(nodes))
-    targets = nodes.select(F.col("node").alias("target"), degree.alias("target_degree"))
+    between = links.where(F.col("source") != F.col("target"))
+    targets = nodes.select(F.col("node").alias("target"), F.col("degree").alias("target_degree"))
     weighed = lookup(between, targets, ["target"], spread_by=["source"], hot=hubs)
+    with Sweeps(nodes, weighed, Blocks.of(links), total_weight) as sweeps:
+        best = _climb(sweeps, seed)
+        log.info("Modularity stopped rising after %d sweeps", sweeps.count)
+        return sweeps.labels(best) if best else None
 
-    option = [F.col("target").alias("node"), F.col("target_degree").alias("degree"), "label", "volume"]
-    ties = [F.sum("weight").alias("ties"), F.bool_or(is_own).alias("is_current")]
-    merit = F.col("ties") - degree * (F.col("volume") / total_weight)
-    # The volume of a node's own community includes the node, which must not count against staying.
-    for_staying = F.when(F.col("is_current"), degree * (degree / total_weight + _ROUNDING)).otherwise(0)
-    findings = [
-        F.max_by("label", "is_current").alias("label"),
-        F.max_by(merit, "is_current").alias("merit"),
-        best_by("label", merit + for_staying).alias("wish"),
-    ]
 
-    with Adjacency(weighed, hubs) as adjacency:
-
-        def assess(state: DataFrame) -> DataFrame:
-            large = HotKeys.of(state, ["label"], size=size)
-            sized = with_group_totals(state, ["label"], {"volume": F.sum(degree)}, spread_by=["node"], hot=large)
-            options = adjacency.send(sized).groupBy(*option).agg(*ties)
-            return sized_checkpoint(options.groupBy("node", degree).agg(*findings))
-
-        return _climb(nodes.select("node", degree, F.col("node").alias("label")), assess, seed)
-
-
-def _climb(state: DataFrame, assess: Callable[[DataFrame], DataFrame], seed: int) -> DataFrame | None:
+def _climb(sweeps: Sweeps, seed: int) -> Assessment | None:
     """Grant some of the nodes' wishes, sweep after sweep, while modularity rises.
 
-    ``assess`` gives each node its ``wish`` and its ``merit``, which add up to modularity but for
-    constants. While nothing has been gained, a failed sweep is repeated with fewer nodes, down to
-    a single one, whose move is sure to gain.
+    While nothing has been gained, a failed sweep is repeated with fewer nodes, down to a single one,
+    whose move is sure to gain.
     """
-    best, best_merit, share, has_gained, moved = None, None, _MOVING_SHARE, False, 0
-    wishes = F.col("wish") != F.col("label")
-    for sweep in count():
-        assessed = assess(state)
-        merit = single_value(assessed, F.sum(F.col("merit").cast("decimal(28, 12)")))
-        if best is None or merit > best_merit:
-            best, best_merit, has_gained = assessed, merit, best is not None
-        elif has_gained or moved <= 1:
+    draw, has_gained = Draw(hash((seed, 0)), _MOVING_SHARE), False
+    best = sweeps.start(draw)
+    while best.luckiest is not None:
+        granted = Draw(draw.seed, max(draw.share, best.luckiest))
+        draw = Draw(hash((seed, sweeps.count)), draw.share)
+        assessed = sweeps.move(best, granted, draw)
+        if assessed.merit > best.merit:
+            best, has_gained = assessed, True
+        elif has_gained or best.movers <= 1:
             break
         else:
-            share /= 2
-        draw = chance("node", hash((seed, sweep)))
-        luckiest, moved = best.where(wishes).agg(F.min(draw), F.count_if(draw <= share)).first()
-        if luckiest is None:
-            break
-        label = F.when(draw <= max(share, luckiest), F.col("wish")).otherwise(F.col("label"))
-        state = best.select("node", "degree", label.alias("label"))
-    return best.select("node", "label") if has_gained else None
+            draw = Draw(draw.seed, draw.share / 2)
+            best = sweeps.draw_again(best, draw)
+    return best if has_gained else None

@@ -7,15 +7,18 @@ from itertools import combinations, pairwise
 import numpy as np
 import pytest
 
+from askmill.functions.chance import chance, chances
 from askmill.graph.authority import pagerank
+from askmill.graph.blocks import Blocks
 from askmill.graph.communities import louvain
 from askmill.graph.components import connected_components
 from askmill.graph.distances import nearest_start
 from askmill.graph.links import Adjacency, both_ways
+from askmill.graph.sweeps import Sweeps
 from askmill.plans.duckdb_sql import TOP_USERS_BY_VIEWS
 from askmill.registry import JOBS, JOBS_BY_PACKAGE
 from askmill.workspace import checkpoint
-from tests.support import assert_rows, duck, rows_of, table
+from tests.support import assert_rows, duck, lose_executor_state, rows_of, table
 
 LINKS = "source BIGINT, target BIGINT, weight BIGINT"
 ANSWER_LINKS = """
@@ -125,6 +128,52 @@ def test_planted_communities_are_found_although_a_hub_links_them_all(spark, as_i
     assert [len(own) for own in found] == [1, 1, 1, 1] and len(set.union(*found)) == 4
 
 
+def ring_with_a_hub(spark):
+    ring = [(node, node % 60 + 1, 1 + node % 3) for node in range(1, 61)]
+    return checkpoint(both_ways(table(spark, LINKS, [*ring, *((-(2**63), node, 2) for node in range(30, 180))])))
+
+
+def test_a_sweep_takes_few_spark_jobs(spark):
+    dice, context = random.Random(5), spark.sparkContext
+    pairs = [(a, b, 1) for a, b in combinations(range(150), 2) if dice.random() < 0.04]
+    links = checkpoint(both_ways(table(spark, LINKS, pairs)))
+    context.setLocalProperty("spark.jobGroup.id", "sweeps")
+    try:
+        louvain(links)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(context.statusTracker().getJobIdsForGroup("sweeps")) < 160
+
+
+def test_communities_do_not_depend_on_blocks_or_on_losing_executors(spark, monkeypatch):
+    links = ring_with_a_hub(spark)
+    expected, move = rows_of(louvain(links)), Sweeps.move
+
+    def disturbed(sweeps, *arguments):
+        if sweeps.count in (2, 3):
+            lose_executor_state(spark)
+        return move(sweeps, *arguments)
+
+    monkeypatch.setattr("askmill.graph.blocks.SMALL_BLOCK_ROWS", 90)
+    monkeypatch.setattr("askmill.graph.sweeps._SWEEPS_PER_CHECKPOINT", 3)
+    monkeypatch.setattr(Sweeps, "move", disturbed)
+    assert_rows(louvain(links), expected)
+
+
+def test_the_rows_of_a_hub_are_spread_over_the_blocks_that_get_its_copies():
+    blocks = Blocks(count=16, rows=1000)
+    lanes = blocks.lanes([(7, 8000)])
+    spread = dict(blocks.spread({"source": np.full(8000, 7), "target": np.arange(8000)}, "source", "target", lanes))
+    assert spread.keys() == dict(blocks.copy({"node": np.array([7])}, "node", lanes)).keys()
+    assert len(spread) == 8 and all(800 < len(rows["target"]) < 1200 for rows in spread.values())
+
+
+def test_chances_inside_a_task_equal_those_of_a_column(spark):
+    keys, seed = [-(2**63), -1, 0, 5, 2**63 - 1], -(2**40)
+    drawn = table(spark, "node BIGINT", zip(keys)).select("node", chance("node", seed))
+    assert dict(rows_of(drawn)) == dict(zip(keys, chances(np.array(keys), seed)))
+
+
 def test_most_answers_stay_within_a_community(spark, samples):
     folder = str(samples / "sf0.01")
     links, rows = duck(folder).sql(ANSWER_LINKS).fetchall(), JOBS["user_communities"](spark, folder).collect()
