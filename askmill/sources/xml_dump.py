@@ -12,18 +12,24 @@ from pyspark.sql import functions as F
 
 from askmill.functions.literals import parse_as
 from askmill.operators.reshape import stack
+from askmill.session import session_settings
 from askmill.sources.export import BAD_VALUE
-from askmill.sources.export_files import XML_FILES, has_ending, source_of
+from askmill.sources.export_files import XML_FILES, has_ending, list_files, source_of
+from askmill.sources.folders import literal_path
 from askmill.sources.loader import LoadedExport, store_tables
-from askmill.sources.schemas import EXPORT_SOURCES, TEXT, ExportSource, schema_of
+from askmill.sources.schemas import EXPORT_SOURCES, ExportSource
+from askmill.sources.xml_rows import with_attributes
 
 BAD_MARKUP = "bad_markup"
 
 # A line that holds nothing but the declaration or tags of the root element.
 _FRAME = r"\A\s*+(?:<\?xml[^>]*+>\s*+)?(?:</?+(?!row\b)[\w.:-]++[^<>]*+>\s*+){0,2}\z"
-_ONE_ROW = r"\A\s*+<row\b[^<]*/>\s*+\z"
-_UNPARSED = "unparsed"
-_OPTIONS = {"attributePrefix": "_", "ignoreSurroundingSpaces": "false", "columnNameOfCorruptRecord": _UNPARSED}
+_LOAD_SETTINGS = {
+    # A task writes one table and the quarantine. With room for more open files than that, Spark sorts no row.
+    "spark.sql.maxConcurrentOutputFileWriters": "3",
+    # The JVM never compiles a longer method, and all steps of parsing fused into one would be longer.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
 
 
 def load_dump(
@@ -35,30 +41,37 @@ def load_dump(
     that is not one well-formed row, or that holds an unreadable number, date or flag, goes to the
     quarantine with its file and the reason, but without a line number.
     """
-    lines = spark.read.text(folder, recursiveFileLookup=True).select(
+    # A filter on paths would be tested again for every line. These names are a part of Spark's own listing.
+    path = F.col("_metadata.file_path")
+    files = list_files(spark, folder).where(has_ending(path, endings)).select("path", source_of(path)).collect()
+    parsed = stack(
+        _parse_rows(_read_lines(spark, [file for file, own in files if own == source.name]), source)
+        for source in EXPORT_SOURCES
+    )
+    with session_settings(spark, _LOAD_SETTINGS):
+        return store_tables([parsed], location, prefix)
+
+
+def _read_lines(spark: SparkSession, files: Sequence[str]) -> DataFrame:
+    """Each ``line`` that should be a row, with its ``file_name``."""
+    lines = spark.read.text([literal_path(file) for file in files]).select(
         F.col("_metadata.file_path").alias("file_name"), F.make_valid_utf8("value").alias("line")
     )
-    rows = lines.where(has_ending(F.col("file_name"), endings) & ~F.col("line").rlike(_FRAME))
-    return store_tables([stack(_parse_rows(rows, source) for source in EXPORT_SOURCES)], location, prefix)
+    return lines.where(~F.col("line").rlike(_FRAME))
 
 
 def _parse_rows(lines: DataFrame, source: ExportSource) -> DataFrame:
-    """One source's lines in the form that ``parse_records`` gives. Other files are not opened."""
-    line, attributes = F.col("line"), {name: f"_{source.header_of(name)}" for name in source.kinds}
-    as_text = schema_of(dict.fromkeys([*attributes.values(), _UNPARSED], TEXT))
-    read = lines.where(source_of(F.col("file_name")) == source.name).withColumn(
-        "texts", F.when(line.rlike(_ONE_ROW), F.from_xml(F.trim(line), as_text, _OPTIONS))
-    )
-    texts = {name: F.col("texts")[attribute] for name, attribute in attributes.items()}
-    row = F.struct(*(parse_as(texts[name], kind).alias(name) for name, kind in source.kinds.items()))
+    """One source's lines in the form that ``parse_records`` gives."""
+    read = with_attributes(lines, {name: source.header_of(name) for name in source.kinds})
+    row = F.struct(*(parse_as(F.col(name), kind).alias(name) for name, kind in source.kinds.items()))
 
-    loses_value = reduce(or_, ((text != "") & F.col("row")[name].isNull() for name, text in texts.items()))
-    reason = F.when(F.isnull("texts") | F.col("texts")[_UNPARSED].isNotNull(), BAD_MARKUP).when(loses_value, BAD_VALUE)
+    loses_value = reduce(or_, ((F.col(name) != "") & F.col("row")[name].isNull() for name in source.kinds))
+    reason = F.when(~F.col("is_row"), BAD_MARKUP).when(loses_value, BAD_VALUE)
     return read.withColumn("row", row).select(
         "file_name",
         F.lit(None).cast("bigint").alias("record_no"),
         F.lit(source.name).alias("source_table"),
-        line.alias("csv_text"),
+        F.col("line").alias("csv_text"),
         "row",
         reason.alias("reason"),
         reason.isNull().alias("is_loadable"),
