store_votes_by_year: hold a bounded number of votes in each task

Symptom: Storing a large delivery of votes spilled to disk, and the memory of a task grew with the delivery.
Evidence: Dropping copies kept nearly every vote in a hash table before and after the shuffle, and the writer sorted them again; on 6 million votes these tasks held 134, 101 and 50 MB.
Fix: Hold votes only in one sort by id, with a task for every million rows, and write each year to its own open file; much-repeated votes are still thinned before the shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 541 -> 427 s, shuffle 2.68 -> 2.51 GB, spill 1.40 -> 0.00 GB, read 0.77 -> 0.95 GB, longest task 21 -> 6 s, peak JVM execution memory of a task 738 -> 168 MB; at 6 GB of input CPU 2239 -> 1797 s, shuffle 16.58 -> 15.81 GB, spill 8.41 -> 0.00 GB, read 4.65 -> 5.71 GB, longest task 23 -> 11 s, peak JVM execution memory of a task 1074 -> 638 MB; with hot keys, at 1 GB of input CPU 536 -> 431 s, shuffle 2.83 -> 2.60 GB, spill 1.49 -> 0.00 GB, read 0.73 -> 0.91 GB, longest task 22 -> 6 s, peak JVM execution memory of a task 738 -> 168 MB.

@@ -1,13 +1,29 @@
 """A named table of votes, divided by year, that takes overlapping deliveries."""
 
-from pyspark.sql import DataFrame
+import math
+from collections import Counter
+from collections.abc import Sequence
+from statistics import median
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from askmill.functions.columns import or_zero
 from askmill.functions.votes import has_vote_type
+from askmill.operators.ranking import top_k_per_group
 from askmill.operators.reshape import stack
+from askmill.session import session_settings, shuffle_partitions
 from askmill.sources.catalog import append_to_table, open_partitioned_table
 
+# Sorting this many votes takes about 100 MB.
+VOTES_PER_TASK = 1_000_000
+# Up to about this many copies of a vote may meet in one task.
+MOST_COPIES = 50_000
+
+_ID_BUCKETS = 64
+# With an open file for each of its years, a task need not sort its votes before writing them.
+_WRITE_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+
 
 def store_votes(votes: DataFrame, table: str, folder: str) -> None:
     """Add the votes that ``table`` does not hold yet, creating it in ``folder`` if need be.
@@ -16,18 +32,23 @@ def store_votes(votes: DataFrame, table: str, folder: str) -> None:
     is new is judged from the stored files, so a rerun after a stop adds just what is missing.
     """
     spark = votes.sparkSession
-    delivered = votes.withColumn("year", F.year("creation_date"))
+    delivered = _with_year(votes)
     # This also finds any year that a stopped run wrote but never told the catalog of.
     open_partitioned_table(spark, table, folder, delivered.schema, "year")
 
-    years = [row.year for row in delivered.select("year").distinct().collect()]
+    sizes = delivered.groupBy("year", _id_bucket().alias("bucket")).agg(F.count("*").alias("rows")).collect()
+    years = {size.year for size in sizes}
     in_delivery = F.col("year").isin([year for year in years if year is not None])
     if None in years:
         in_delivery |= F.isnull("year")
     held = spark.table(table).where(in_delivery).select("id")
-    new = delivered.dropDuplicates(["id"]).join(held, "id", "anti")
-    # Rebalancing gathers each year into few files, yet splits a year too large for one task.
-    append_to_table(new.hint("rebalance", "year"), table)
+
+    rows = sum(size.rows for size in sizes) + held.count()
+    tasks = max(shuffle_partitions(spark), math.ceil(rows / VOTES_PER_TASK))
+    new = _with_year(_new_votes(_thinned(votes, sizes), held, tasks))
+    with session_settings(spark, _WRITE_SETTINGS):
+        # Rebalancing gathers each year into few files, yet splits a year too large for one task.
+        append_to_table(new.hint("rebalance", "year"), table)
 
 
 def summarise_votes(delivered: DataFrame, stored: DataFrame) -> DataFrame:
@@ -45,3 +66,38 @@ def summarise_votes(delivered: DataFrame, stored: DataFrame) -> DataFrame:
     )
     both = stack([sent, held])
     return both.groupBy("year").agg(*(or_zero(F.sum(name)).alias(name) for name in both.columns[1:]))
+
+
+def _with_year(votes: DataFrame) -> DataFrame:
+    return votes.withColumn("year", F.year("creation_date"))
+
+
+def _id_bucket() -> Column:
+    return F.pmod(F.xxhash64("id"), F.lit(_ID_BUCKETS))
+
+
+def _thinned(votes: DataFrame, sizes: Sequence[Row]) -> DataFrame:
+    """The votes without the copies of any that comes so often that it would crowd one task.
+
+    Ids spread evenly over the buckets, so such a vote makes its bucket stand out in ``sizes``.
+    """
+    rows = Counter()
+    for size in sizes:
+        rows[size.bucket] += size.rows
+    usual = median(rows[bucket] for bucket in range(_ID_BUCKETS))
+    crowded = [bucket for bucket in rows if rows[bucket] > usual + MOST_COPIES]
+    if not crowded:
+        return votes
+    is_crowded = _id_bucket().isin(crowded)
+    return votes.where(~is_crowded).unionByName(votes.where(is_crowded).dropDuplicates(["id"]))
+
+
+def _new_votes(votes: DataFrame, held: DataFrame, tasks: int) -> DataFrame:
+    """One row for each id that is not ``held``, found by one sort in each of so many ``tasks``.
+
+    ``dropDuplicates`` would keep nearly every vote in a hash table, both before and after its shuffle.
+    """
+    once = top_k_per_group(votes.repartition(tasks, "id"), 1, ["id"], ["id"])
+    # A left join shares that shuffle and sort, whereas an anti join would be run first and sort once more.
+    marked = once.join(held.withColumn("is_held", F.lit(True)), "id", "left")
+    return marked.where(F.isnull("is_held")).select(*votes.columns)

@@ -1,6 +1,7 @@
 """Stored tables end up the same however the input is cut up, repeated or interrupted."""
 
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from askmill.sources.site import Site
 from askmill.sources.store import Store
 from askmill.upkeep import duckdb_sql, posts, users, view_totals, votes_by_year
 from askmill.workspace import fresh_name
-from tests.support import assert_matches_sql, assert_rows, rows_of, table
+from tests.support import assert_matches_sql, assert_rows, plan_of, rows_of, table
 
 
 @pytest.fixture
@@ -38,6 +39,23 @@ def stopped(monkeypatch):
     return run
 
 
+@pytest.fixture
+def appended_plans(monkeypatch):
+    """The plan of the rows that each delivery of votes adds to its table."""
+    plans, append_to_table = [], votes_by_year.append_to_table
+
+    def explained(rows, name):
+        plans.append(plan_of(rows))
+        append_to_table(rows, name)
+
+    monkeypatch.setattr(votes_by_year, "append_to_table", explained)
+    return plans
+
+
+def votes_with_ids(spark, ids):
+    return table(spark, "votes", [(own, 9, 2, "2020-05-01") for own in ids])
+
+
 def exported_in(rows, first_year, last_year):
     return rows.where(F.year("exported_at").between(first_year, last_year))
 
@@ -75,6 +93,45 @@ def test_votes_written_by_a_stopped_run_are_not_doubled(spark, target, left_in):
     assert_rows(spark.table(name).select("id"), [(1,), (2,), (3,)])
 
 
+def test_one_sort_of_the_votes_finds_both_copies_and_held_ones(spark, target, appended_plans, as_if_huge):
+    name = fresh_name("votes")
+    for ids in ([1, 2, 2], [2, 3, 3]):
+        votes_by_year.store_votes(votes_with_ids(spark, ids), name, target)
+    steps = re.findall(r"^\(\d+\) (\w+)", appended_plans[-1], re.MULTILINE)
+    # The held ids take a shuffle and a sort too, and the last shuffle gathers the years.
+    assert [steps.count(step) for step in ("HashAggregate", "Sort", "Exchange")] == [0, 2, 3]
+    assert_rows(spark.table(name).select("id"), [(1,), (2,), (3,)])
+
+
+def test_more_delivered_or_held_votes_get_more_tasks(spark, target, appended_plans, monkeypatch):
+    monkeypatch.setattr(votes_by_year, "VOTES_PER_TASK", 10)
+    name = fresh_name("votes")
+    for ids in (range(200), range(190, 240)):
+        votes_by_year.store_votes(votes_with_ids(spark, ids), name, target)
+    tasks = [set(re.findall(r"hashpartitioning\(id#\w+, (\d+)\)", plan)) for plan in appended_plans]
+    assert tasks == [{"20"}, {"25"}]
+    assert_rows(spark.table(name).select("id"), zip(range(240)))
+
+
+@pytest.mark.parametrize("repeated", [7, None])
+def test_a_much_repeated_vote_is_thinned_before_it_is_shuffled(spark, target, appended_plans, monkeypatch, repeated):
+    monkeypatch.setattr(votes_by_year, "MOST_COPIES", 50)
+    name, ids = fresh_name("votes"), [*range(400), *[repeated] * 100]
+    votes_by_year.store_votes(votes_with_ids(spark, ids), name, target)
+    assert "partial_first" in appended_plans[0]
+    assert_rows(spark.table(name).select("id"), zip(set(ids)))
+
+
+def test_empty_deliveries_null_values_and_unequal_copies_leave_one_row_per_id(spark, target):
+    name = fresh_name("votes")
+    votes_by_year.store_votes(table(spark, "votes", []), name, target)
+    assert spark.table(name).isEmpty()
+    firsts = [(1, None, None, None), (2, 9, 2, "2019-05-01"), (None, 9, 2, "2020-05-01")]
+    repeats = [firsts[0], (2, 8, 3, "2021-05-01"), (None, 8, 3, None)]
+    votes_by_year.store_votes(table(spark, "votes", firsts + repeats).coalesce(1), name, target)
+    assert_rows(spark.table(name).drop("year"), rows_of(table(spark, "votes", firsts)))
+
+
 def test_updates_can_be_merged_out_of_order_and_after_a_stop(spark, site, target, stopped):
     posts.store_posts(site.posts, target)
     stopped(posts.merge_post_updates, site.post_updates, target)
