stream_daily_votes: count each batch once and reuse the counts

Symptom: Every micro-batch of votes was scanned five times to write three tables.
Evidence: A row count, the newest day, the votes to set aside, the closed days and the open days each took a pass; on 6 million votes that read 621 MB from the cached batch.
Fix: Let the pass that sets votes aside fill the cache, count the batch in one more pass, and take the newest, closed and open days from a checkpoint of those counts.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1463 -> 1201 s, shuffle 1.22 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 6.96 -> 2.05 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 21675 -> 6185 s, shuffle 24.35 -> 6.92 GB, spill 0.00 -> 0.00 GB, read 42.38 -> 12.28 GB, longest task 80 -> 32 s, peak JVM execution memory of a task 36 -> 36 MB; with hot keys, at 1 GB of input CPU 1108 -> 1205 s, shuffle 1.26 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 6.89 -> 2.03 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -4,7 +4,7 @@ A watermark would close days too, but Spark drops the rows that come after it wi
 the closing is done per batch, from the stored counts of the days that are still open.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,7 +14,7 @@ from askmill.operators.reshape import stack
 from askmill.sources.schemas import TEXT, VOTES, schema_of
 from askmill.sources.store import Store, StoredTable
 from askmill.streaming.runner import first_deliveries, keep_current
-from askmill.workspace import single_value
+from askmill.workspace import checkpoint, single_value
 
 LATE, UNDATED = "late", "undated"
 
@@ -28,26 +28,28 @@ def start(
     votes: DataFrame, folder: str, *, open_days: int = 30, every: str | None = None
 ) -> StreamingQuery:
     """Count each vote once. A day closes when a vote dated over ``open_days`` later has arrived."""
+    day = F.col("day")
+
+    def is_closed_by(counts: DataFrame) -> Column:
+        newest = F.lit(single_value(counts, F.max(F.unix_date(day)))).cast("int")
+        return newest - F.unix_date(day) > open_days
 
     def count_batch(batch: DataFrame, store: Store) -> None:
-        day = F.col("day")
         batch = batch.withColumn("day", day_of("creation_date"))
         was_open = store.read(OPEN_DAYS)
         # The newest day is always open, so the open days also tell how far the stream has come.
-        newest_before, newest_in_batch = (
-            F.lit(single_value(rows, F.max(F.unix_date(day)))).cast("int") for rows in (was_open, batch)
-        )
-        was_closed = newest_before - F.unix_date(day) > open_days
-        is_closed = F.greatest(newest_before, newest_in_batch) - F.unix_date(day) > open_days
-
+        was_closed = is_closed_by(was_open) if store.has(OPEN_DAYS) else F.lit(False)
         judged = batch.withColumn("reason", F.when(day.isNull(), UNDATED).when(was_closed, LATE))
-        on_time = judged.where(F.isnull("reason")).select(day, "vote_type_id", F.lit(1).alias("votes"))
-        counts = on_time.union(was_open).groupBy(day, "vote_type_id").agg(F.sum("votes").alias("votes"))
         store.append(SET_ASIDE, judged.where(F.isnotnull("reason")))
+
+        on_time = judged.where(F.isnull("reason")).select(day, "vote_type_id", F.lit(1).alias("votes"))
+        # All that follows reads these few rows instead of the batch.
+        counts = checkpoint(on_time.union(was_open).groupBy(day, "vote_type_id").agg(F.sum("votes").alias("votes")))
+        is_closed = is_closed_by(counts)
         store.append(CLOSED_DAYS, counts.where(is_closed))
         store.replace(OPEN_DAYS, counts.where(~is_closed))
 
-    return keep_current(first_deliveries(votes), folder, count_batch, every=every)
+    return keep_current(first_deliveries(votes), folder, count_batch, every=every, reads_whole_batch=True)
 
 
 def result(spark: SparkSession, folder: str) -> DataFrame:

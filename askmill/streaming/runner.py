@@ -29,6 +29,7 @@ def keep_current(
     *,
     output_mode: str = "append",
     every: str | None = None,
+    reads_whole_batch: bool = False,
 ) -> StreamingQuery:
     """Let ``step`` apply each micro-batch to the store in ``folder``, and publish after each.
 
@@ -37,6 +38,8 @@ def keep_current(
 
     With ``every``, such as ``"1 minute"``, the query keeps running. Without, it stops once it has
     worked through all input that is there.
+
+    Each batch is computed in a pass of its own first, unless ``step`` always ``reads_whole_batch``.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -44,10 +47,12 @@ def keep_current(
         # Coalescing moves no rows. It drops a sort order that Spark 4.1 fails to cache.
         batch = batch.coalesce(shuffle_partitions(spark)).persist()
         try:
-            # Even a skipped batch must be computed, since that is what saves the stream's state.
-            batch.count()
             store = Store(spark, folder)
-            if batch_id == store.last_batch:
+            is_replayed = batch_id == store.last_batch
+            # Even a skipped batch must be computed, since that is what saves the stream's state.
+            if is_replayed or not reads_whole_batch:
+                batch.count()
+            if is_replayed:
                 return
             if batch_id != store.last_batch + 1:
                 raise RuntimeError(f"The saved progress in {folder} does not match its tables.")

@@ -128,6 +128,41 @@ def test_a_day_closes_once_and_its_late_votes_are_set_aside(spark, deliver, catc
     )
 
 
+def test_daily_votes_take_two_passes_over_a_batch_and_one_over_its_replay(
+    spark, deliver, catch_up, target, monkeypatch
+):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    # In place of the cache, so that every pass shows.
+    monkeypatch.setattr(type(spark.range(0)), "persist", lambda batch: batch.mapInArrow(counted, batch.schema))
+    votes = [(1, 9, 2, "2020-01-01"), (2, 9, 2, "2020-03-01"), (3, 9, 2, None)]
+    counts = [(date(2020, 1, 1), 2, 1, 0), (date(2020, 3, 1), 2, 1, 0)]
+    deliver("votes", votes)
+    assert_rows(catch_up("stream_daily_votes"), counts)
+    assert rows_read.value == 2 * len(votes)
+    forget_last_batch(target)
+    assert_rows(catch_up("stream_daily_votes"), counts)
+    assert rows_read.value == 3 * len(votes)
+
+
+def test_batches_without_a_vote_on_time_leave_the_days_as_they_are(spark, deliver, catch_up, target):
+    undated, late = (1, None, None, None), (3, 9, None, "2020-01-01", 7, 50)
+    without_id = (None, 9, None, "2020-01-01")
+    for batch in [[], [undated, undated], [without_id, without_id, (2, 9, 2, "2020-03-01")], [late, late], [late]]:
+        deliver("votes", batch)
+        result = catch_up("stream_daily_votes")
+    store = Store(spark, str(target))
+    assert_rows(store.read(daily_votes.CLOSED_DAYS), [(date(2020, 1, 1), None, 1)])
+    assert_rows(store.read(daily_votes.OPEN_DAYS), [(date(2020, 3, 1), 2, 1)])
+    assert_rows(store.read(daily_votes.SET_ASIDE).drop("reason"), rows_of(table(spark, "votes", [undated, late])))
+    assert_rows(result, [(date(2020, 1, 1), None, 2, 1), (date(2020, 3, 1), 2, 1, 0)])
+
+
 def test_a_late_comment_joins_two_sessions(deliver, catch_up):
     deliver("post_comments", [(1, 9, 1, "2020-01-01 10:00", 7), (2, 9, None, "2020-01-01 11:00", 7)])
     assert catch_up("stream_comment_sessions").count() == 2
